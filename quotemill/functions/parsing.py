@@ -7,39 +7,53 @@ MAGNITUDES = {"K": 1e3, "M": 1e6, "B": 1e9, "T": 1e12}
 
 # The text forms that exports use: a month/day/year date, the number in front of a magnitude letter,
 # a plain decimal number or infinity, and NaN.
-_DATE = literal(r"\A[0-9]{1,2}/[0-9]{1,2}/(?!0000)[0-9]{4}\z")
-_LEADING_NUMBER = literal(r"\A-?[0-9]*[.]?[0-9]+")
-_DECIMAL = literal(r"(?i)\A[+-]?(?:(?:[0-9]++[.]?[0-9]*+|[.][0-9]++)(?:e[+-]?[0-9]++)?|inf|infinity)\z")
-_NAN = literal(r"(?i)\A[+-]?nan\z")
+_DATE = r"[0-9]{1,2}/[0-9]{1,2}/(?!0000)[0-9]{4}"
+_LEADING_NUMBER = r"-?[0-9]*[.]?[0-9]+"
+_DECIMAL = r"[+-]?+(?:(?:[0-9]++[.]?+[0-9]*+|[.][0-9]++)(?:[eE][+-]?[0-9]++)?|(?i:inf|infinity))"
+_NAN = r"[+-]?(?i:nan)"
 
 # One CSV cell with the comma that ends it: either quoted, inner quotes doubled, or bare.
 _CELL = literal(r'("(?:[^"]++|"")*+"|[^,]*+),')
 
 
+def _matches(text: str, pattern: str) -> str:
+    whole = literal(rf"\A(?:{pattern})\z")
+    return f"{text} RLIKE {whole}"
+
+
 def parse_date(text: str) -> str:
     """Read exactly month/day/year, with 1-2, 1-2 and 4 digits."""
     year_first = f"concat(right({text}, 4), '-', replace(substring_index({text}, '/', 2), '/', '-'))"
-    return f"if({text} RLIKE {_DATE}, try_cast({year_first} AS DATE), NULL)"
+    return f"if({_matches(text, _DATE)}, try_cast({year_first} AS DATE), NULL)"
 
 
 def parse_decimal(text: str) -> str:
     """Read a plain number; a bare cast would also take padding, ``7d`` and hexadecimal."""
     return (
-        f"CASE WHEN {text} RLIKE {_DECIMAL} THEN try_cast({text} AS DOUBLE) "
-        f"WHEN {text} RLIKE {_NAN} THEN double('nan') END"
+        f"CASE WHEN {_matches(text, _DECIMAL)} THEN try_cast({text} AS DOUBLE) "
+        f"WHEN {_matches(text, _NAN)} THEN double('nan') END"
     )
 
 
-def parse_number(text: str) -> str:
-    """Read a number that may hold commas and percent signs, or end in a magnitude letter."""
-    bare = f"replace(replace(string({text}), ','), '%')"
-    leading = f"try_cast(regexp_substr({bare}, {_LEADING_NUMBER}) AS DOUBLE)"
+def strip_marks(text: str) -> str:
+    """A numeric cell without its commas and percent signs, which carry no value."""
+    return f"replace(replace(string({text}), ','), '%')"
+
+
+def parse_number(bare: str) -> str:
+    """Read the result of ``strip_marks``: a plain number, or one that ends in a magnitude letter."""
+    leading = f"try_cast(regexp_substr({bare}, {literal('^' + _LEADING_NUMBER)}) AS DOUBLE)"
     scaled = " ".join(
         f"WHEN endswith({bare}, '{letter}') THEN {literal(factor)}" for letter, factor in MAGNITUDES.items()
     )
     return f"coalesce(CASE {scaled} END * {leading}, {parse_decimal(bare)})"
 
 
+def is_number(bare: str) -> str:
+    """Whether ``parse_number`` would give a value, at a third of the cost."""
+    return _matches(bare, f"{_DECIMAL}|{_LEADING_NUMBER}(?s:.*)[{''.join(MAGNITUDES)}]|{_NAN}")
+
+
 def split_cells(line: str) -> str:
     """Split a CSV line into an array of its cells, quotes still on."""
     return f"regexp_extract_all(concat({line}, ','), {_CELL}, 1)"

@@ -8,6 +8,10 @@ import numpy as np
 
 from quotemill.settings import Ewma
 
+# For each column, the column that it is multiplied with.
+Partners = slice | list[int]
+ITSELF = slice(None)
+
 
 def _in_blocks(array: np.ndarray, size: int, delay: int, filler: float | bool) -> np.ndarray:
     """Delay the series by some rows and fold it into blocks of ``size``."""
@@ -18,32 +22,35 @@ def _in_blocks(array: np.ndarray, size: int, delay: int, filler: float | bool) -
     return padded.reshape(width, -1, size)
 
 
-def _running_sums(values: np.ndarray, present: np.ndarray) -> tuple[np.ndarray, ...]:
-    """Each block's first finite value, and the running count, sum and sum of squares around it."""
+def _running_sums(values: np.ndarray, present: np.ndarray, partners: Partners) -> tuple[np.ndarray, ...]:
+    """Each block's first finite value, and the running count, sum and sum of products around it."""
     usable = present & np.isfinite(values)
     first = np.take_along_axis(values, usable.argmax(axis=-1, keepdims=True), axis=-1)
     anchor = np.where(usable.any(axis=-1, keepdims=True), first, 0.0)
     offsets = np.where(present, values - anchor, 0.0)
-    return anchor, present.cumsum(axis=-1, dtype=float), offsets.cumsum(axis=-1), (offsets**2).cumsum(axis=-1)
+    return anchor, *(part.cumsum(axis=-1, dtype=float) for part in (present, offsets, offsets * offsets[partners]))
 
 
-def frame_moments(values: np.ndarray, present: np.ndarray, window: int) -> list[np.ndarray]:
+def frame_moments(
+    values: np.ndarray, present: np.ndarray, window: int, partners: Partners = ITSELF
+) -> list[np.ndarray]:
     """Sample count, mean and sample variance of every trailing frame of ``window`` rows.
 
+    With ``partners``, the third is each column's covariance with its partner, which must have the same nulls.
+
     Cut into blocks as long as the frame, each frame is the tail of one block and the head of the next,
     and the two merge by the formula of Chan, Golub and LeVeque (1983). Nothing is ever subtracted from
     a running sum, so an outlier or a NaN leaves no trace once it is out of the frame. Sums are taken
-    around a value of the frame itself, so equal values have a variance of exactly zero.
+    around a value of the frame itself, so a variance is never negative, and exactly zero for equal values.
     """
     width, length = values.shape
     size = min(window, length)
-    anchor, count, total, squares = _running_sums(
-        _in_blocks(values, size, 0, np.nan), _in_blocks(present, size, 0, False)
-    )
-    in_tail = _in_blocks(present, size, size - 1, False)
+    heads = _in_blocks(values, size, 0, np.nan), _in_blocks(present, size, 0, False)
+    anchor, count, total, products = _running_sums(*heads, partners)
+    tails, in_tail = _in_blocks(values, size, size - 1, np.nan), _in_blocks(present, size, size - 1, False)
     in_tail[..., -1] = False
-    backwards = _running_sums(_in_blocks(values, size, size - 1, np.nan)[..., ::-1], in_tail[..., ::-1])
-    tail_anchor, tail_count, tail_total, tail_squares = (part[..., ::-1] for part in backwards)
+    backwards = _running_sums(tails[..., ::-1], in_tail[..., ::-1], partners)
+    tail_anchor, tail_count, tail_total, tail_products = (part[..., ::-1] for part in backwards)
 
     samples = count + tail_count
     offset, tail_offset = total / np.maximum(count, 1), tail_total / np.maximum(tail_count, 1)
@@ -52,19 +59,22 @@ def frame_moments(values: np.ndarray, present: np.ndarray, window: int) -> list[
         count > 0, anchor + (total + tail_total + tail_count * step) / samples, tail_anchor + tail_offset
     )
     apart = step + tail_offset - offset
-    within = (squares - total * offset) + (tail_squares - tail_total * tail_offset)
-    between = (apart * count) * (apart * tail_count) / samples
-    variance = np.maximum(within + between, 0.0) / (samples - 1)
-    return [part.reshape(width, -1)[:, :length] for part in (samples, mean, variance)]
+    within = (products - total * offset[partners]) + (tail_products - tail_total * tail_offset[partners])
+    between = (apart * count) * (apart[partners] * tail_count) / samples
+    moments = samples, mean, (within + between) / (samples - 1)
+    return [moment.reshape(width, -1)[:, :length] for moment in moments]
 
 
 def recurrence(keep: np.ndarray | float, term: np.ndarray) -> np.ndarray:
     """Solve ``y[t] = keep[t] * y[t - 1] + term[t]`` from zero, doubling the reach at every step."""
-    keep, total = (np.array(part, dtype=float) for part in np.broadcast_arrays(keep, term))
+    keep, total = np.array(keep, dtype=float, ndmin=1), np.array(np.broadcast_arrays(keep, term)[1], dtype=float, order="C")
     reach = 1
     while reach < total.shape[-1]:
-        total[..., reach:] += keep[..., reach:] * total[..., :-reach]
-        keep[..., reach:] = keep[..., reach:] * keep[..., :-reach]
+        if keep.shape[-1] == 1:
+            total[..., reach:] += keep**reach * total[..., :-reach]
+        else:
+            total[..., reach:] += keep[..., reach:] * total[..., :-reach]
+            keep[..., reach:] = keep[..., reach:] * keep[..., :-reach]
         reach *= 2
     return total
 

@@ -1,67 +1,96 @@
 """Groups of series that move alike, learned by k-means from their returns."""
 
-from collections.abc import Iterator
-
 import numpy as np
 import pyarrow as pa
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.ml.stat import Summarizer
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quotemill.functions.sql import aggregate, assign
-from quotemill.operators.vectors import MIN_RETURNS, comparable, day_axis, return_vectors, unit_rows, unpack
+from quotemill.models.return_matrix import ReturnMatrix
+from quotemill.operators.vectors import MIN_RETURNS
 from quotemill.sources.scratch import materialize
 
-MAX_ITERATIONS = 40
+MAX_STEPS = 60
+
+# Clusters are settled once at most this share of the series would still move to another.
+SETTLED = 0.02
+
+# Rows closer than this are copies of each other.
+SAME_ROW = 1e-6
+
+_SCHEMA = "series STRING, cluster_no INT, distance DOUBLE"
 
 
 def cluster_series(returns: DataFrame, clusters: int = 12, min_returns: int = MIN_RETURNS) -> DataFrame:
     """Give each series of a ``daily_returns`` table a cluster_no and its distance to that cluster's mean.
 
-    Series are compared as centred vectors of length 1, so closeness means correlation and not equal
-    volatility. No cluster is empty; with fewer distinct vectors than ``clusters`` there are fewer.
+    Closeness means correlation, not equal volatility. No cluster is empty; with fewer distinct series
+    than ``clusters`` there are fewer.
+    """
+    matrix = ReturnMatrix.of(returns, min_returns)
+    if matrix.series_count == 0:
+        return returns.sparkSession.createDataFrame([], _SCHEMA)
+    centres = _first_centres(matrix, clusters)
+    means, sizes, _ = _step(matrix, centres, centres)
+    for _ in range(MAX_STEPS):
+        successors = np.vstack([means[sizes > 0], *_strays(matrix, centres, means, clusters - (sizes > 0).sum())])
+        next_means, next_sizes, moved = _step(matrix, successors, centres)
+        if sizes.all() and len(successors) == len(centres) and moved <= SETTLED * matrix.series_count:
+            break
+        centres, means, sizes = successors, next_means, next_sizes
+    return _label(matrix, centres, means)
+
+
+def _first_centres(matrix: ReturnMatrix, clusters: int) -> np.ndarray:
+    """Centres from k-means on the leading principal components.
+
+    Across a thousand noisy days every series is closest to whichever mean includes it, so k-means from a
+    random start hardly moves. The leading components keep what series share and drop that noise.
     """
-    points = materialize(_unit_points(materialize(comparable(return_vectors(returns), min_returns))))
-    shapes = sorted(row.shape for row in points.select("shape").distinct().take(clusters + 1))
-    if len(shapes) <= clusters or clusters == 1:
-        numbers = {shape: number for number, shape in enumerate(shapes[:clusters])}
-        labelled = _relabel(assign(points, {"cluster_no": "0"}), numbers)
-    else:
-        kmeans = KMeans(k=clusters, seed=0, maxIter=MAX_ITERATIONS, featuresCol="point", predictionCol="cluster_no")
-        model = kmeans.fit(points)
-        empty = [number for number, size in enumerate(model.summary.clusterSizes) if size == 0]
-        labelled = _refill(model.transform(points), empty)
-
-    means = labelled.groupBy("cluster_no").agg(vector_to_array(Summarizer.mean(F.col("point"))).alias("mean"))
-    squares = "aggregate(zip_with(entries, mean, (x, m) -> (x - m) * (x - m)), 0D, (total, x) -> total + x)"
-    # There is one mean per cluster, no longer than the calendar.
-    measured = labelled.withColumn("entries", vector_to_array(F.col("point"))).join(F.broadcast(means), "cluster_no")
-    return measured.selectExpr("series", "cluster_no", f"sqrt({squares}) AS distance")
-
-
-def _unit_points(vectors: DataFrame) -> DataFrame:
-    """Each series as a dense ``point``, with a hash of it as ``shape`` to tell copies by."""
-    axis = day_axis(vectors)
-
-    def spread_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield pa.record_batch({"series": batch["series"], "entries": list(unit_rows(unpack(batch, axis)))})
-
-    dense = vectors.mapInArrow(spread_out, "series STRING, entries ARRAY<DOUBLE>")
-    return dense.select("series", array_to_vector(F.col("entries")).alias("point"), F.xxhash64("entries").alias("shape"))
-
-
-def _refill(labelled: DataFrame, empty: list[int]) -> DataFrame:
-    """Give each empty cluster one shape, never the last of another cluster."""
-    if not empty:
-        return labelled
-    keepers = [row.shape for row in aggregate(labelled, ["cluster_no"], {"shape": "min(shape)"}).collect()]
-    movers = labelled.where(~F.col("shape").isin(keepers)).select("shape").distinct().orderBy("shape")
-    return _relabel(labelled, {row.shape: number for row, number in zip(movers.take(len(empty)), empty)})
-
-
-def _relabel(labelled: DataFrame, numbers: dict[int, int]) -> DataFrame:
-    cases = " ".join(f"WHEN shape = {shape} THEN {number}" for shape, number in numbers.items())
-    return assign(labelled, {"cluster_no": f"CASE {cases} ELSE cluster_no END"}) if numbers else labelled
+    if matrix.series_count <= clusters or clusters == 1:
+        return np.array(list(matrix.rows(matrix.vectors.orderBy("series").limit(clusters)).values()))
+    _, directions = matrix.leading_directions(min(clusters, len(matrix.days)), tolerance=0.01)
+
+    def project(names: pa.Array, rows: np.ndarray) -> dict:
+        shared = rows @ directions
+        return {"point": list(shared / np.linalg.norm(shared, axis=1, keepdims=True).clip(SAME_ROW))}
+
+    points = matrix.map(project, "point ARRAY<DOUBLE>").select(array_to_vector(F.col("point")).alias("features"))
+    model = KMeans(k=clusters, seed=0).fit(materialize(points))
+    return np.array(model.clusterCenters()) @ directions.T
+
+
+def _nearest(rows: np.ndarray, centres: np.ndarray) -> np.ndarray:
+    return ((centres**2).sum(axis=1) - 2 * rows @ centres.T).round(13).argmin(axis=1)
+
+
+def _step(matrix: ReturnMatrix, centres: np.ndarray, earlier: np.ndarray) -> tuple[np.ndarray, np.ndarray, float]:
+    """The mean and number of the rows nearest each centre, and how many had another ``earlier`` centre."""
+
+    def tally(rows: np.ndarray) -> np.ndarray:
+        nearest = _nearest(rows, centres)
+        counted = np.column_stack([rows, np.ones(len(rows)), nearest != _nearest(rows, earlier)])
+        return np.eye(len(centres))[:, nearest] @ counted
+
+    totals = matrix.sum(tally, (len(centres), len(matrix.days) + 2))
+    sizes = totals[:, -2]
+    return totals[:, :-2] / sizes.clip(1)[:, None], sizes, totals[:, -1].sum()
+
+
+def _strays(matrix: ReturnMatrix, centres: np.ndarray, means: np.ndarray, wanted: int) -> list[np.ndarray]:
+    """Up to ``wanted`` rows that lie farthest from their cluster's mean, to start new clusters from."""
+    if wanted == 0:
+        return []
+    apart = _label(matrix, centres, means).where(f"distance > {SAME_ROW}")
+    names = [row.series for row in apart.orderBy(F.desc("distance"), "series").take(int(wanted))]
+    return list(matrix.rows(matrix.vectors.where(F.col("series").isin(names))).values())
+
+
+def _label(matrix: ReturnMatrix, centres: np.ndarray, means: np.ndarray) -> DataFrame:
+    def describe(names: pa.Array, rows: np.ndarray) -> dict:
+        nearest = _nearest(rows, centres)
+        distance = np.linalg.norm(rows - means[nearest], axis=1)
+        return {"series": names, "cluster_no": nearest.astype(np.int32), "distance": distance}
+
+    return matrix.map(describe, _SCHEMA)

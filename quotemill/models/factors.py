@@ -1,20 +1,17 @@
 """The principal components of all series' returns."""
 
-from collections.abc import Iterator
-
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
-from quotemill.operators.vectors import MIN_RETURNS, comparable, day_axis, return_vectors, unit_rows, unpack
-from quotemill.sources.scratch import materialize
+from quotemill.models.return_matrix import ReturnMatrix
+from quotemill.operators.vectors import MATRIX_CELLS, MIN_RETURNS
 
-# The day-by-direction matrices that are broadcast and summed hold about this many doubles at most.
-MATRIX_CELLS = 4_000_000
+TOLERANCE = 1e-5
 
-TOLERANCE = 1e-6
-MAX_PASSES = 200
+# A component with less than this share of the first one's variance has none.
+NO_VARIANCE = 1e-10
 
 _SCHEMA = "series STRING, component INT, eigenvalue DOUBLE, explained_share DOUBLE, loading DOUBLE"
 
@@ -24,94 +21,41 @@ def principal_components(
 ) -> DataFrame:
     """Each series' loading on the ``count`` leading components of a ``daily_returns`` table.
 
-    With one unit-length row of X per series, the correlation matrix is X X'. It has the same leading
-    eigenvalues as X' X, whose size depends on the calendar alone, so no pair of series is ever formed.
+    The correlation matrix X X' has the same leading eigenvalues as X' X, whose size depends on the
+    calendar alone, so no pair of series is ever formed.
     """
-    spark = returns.sparkSession
-    vectors = materialize(comparable(return_vectors(returns), min_returns))
-    series_count = vectors.count()
+    matrix = ReturnMatrix.of(returns, min_returns)
+    series_count = matrix.series_count
     if series_count == 0:
-        return spark.createDataFrame([], _SCHEMA)
-    axis = day_axis(vectors)
-    count = min(count, series_count, len(axis))
-    eigenvalues, directions = _leading_directions(vectors, axis, count, matrix_cells)
-
-    # Series that are all copies of a few leave components without variance. Any unit vectors at right
-    # angles to the others will do for those, and they are built on the first few series.
-    real = eigenvalues > TOLERANCE**2 * eigenvalues[0]
-    weights = np.where(real, directions / np.sqrt(np.where(real, eigenvalues, 1.0)), 0.0)
-    eigenvalues, spare = eigenvalues * real, {}
-    if not real.all():
-        first = vectors.orderBy("series").limit(count).toArrow()
-        right_angles = np.linalg.svd(unit_rows(unpack(first, axis)) @ weights)[0] * ~real
-        spare = dict(zip(first["series"].to_pylist(), right_angles * _signs(right_angles.sum(axis=0))))
-
-    def load(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            loadings = unit_rows(unpack(batch, axis)) @ weights
-            for name, extra in spare.items():
-                loadings[pc.equal(batch["series"], name).to_numpy(zero_copy_only=False)] += extra
-            rows, components = np.divmod(np.arange(loadings.size), count)
-            yield pa.record_batch(
-                {
-                    "series": batch["series"].take(rows),
-                    "component": (components + 1).astype(np.int32),
-                    "eigenvalue": eigenvalues[components],
-                    "explained_share": eigenvalues[components] / series_count,
-                    "loading": loadings.ravel(),
-                }
-            )
-
-    return vectors.mapInArrow(load, _SCHEMA)
-
-
-def _signs(totals: np.ndarray) -> np.ndarray:
-    return np.where(totals < 0, -1.0, 1.0)
-
-
-def _leading_directions(
-    vectors: DataFrame, axis: np.ndarray, count: int, matrix_cells: int
-) -> tuple[np.ndarray, np.ndarray]:
-    """The leading eigenvalues and eigenvectors of X' X, signed so that the loadings sum to zero or more.
-
-    This is subspace iteration on as many directions as ``matrix_cells`` allows. Up to about 2,000 days
-    that is all of them, and a single pass is exact.
+        return returns.sparkSession.createDataFrame([], _SCHEMA)
+    count = min(count, series_count, len(matrix.days))
+    eigenvalues, directions = matrix.leading_directions(count, TOLERANCE, matrix_cells)
+    real = eigenvalues > NO_VARIANCE * eigenvalues[0]
+    weights = real * directions / np.sqrt(np.where(real, eigenvalues, 1.0))
+    eigenvalues = np.where(real, eigenvalues, 0.0)
+    spare = {} if real.all() else _spare_loadings(matrix, weights, ~real)
+
+    def load(names: pa.Array, rows: np.ndarray) -> dict:
+        loadings = rows @ weights
+        for name, extra in spare.items():
+            loadings[np.asarray(pc.equal(names, name))] += extra
+        series, components = np.divmod(np.arange(loadings.size), count)
+        return {
+            "series": names.take(series),
+            "component": (components + 1).astype(np.int32),
+            "eigenvalue": eigenvalues[components],
+            "explained_share": eigenvalues[components] / series_count,
+            "loading": loadings.ravel(),
+        }
+
+    return matrix.map(load, _SCHEMA)
+
+
+def _spare_loadings(matrix: ReturnMatrix, weights: np.ndarray, empty: np.ndarray) -> dict[str, np.ndarray]:
+    """Loadings for the components without variance, which are left when all series copy one or two.
+
+    Any unit vectors at right angles to the real components will do, so they are built on a few series.
     """
-    days = len(axis)
-    width = min(days, max(4 * count, matrix_cells // days))
-    basis = np.eye(days) if width == days else np.linalg.qr(np.random.default_rng(0).normal(size=(days, width)))[0]
-    for _ in range(MAX_PASSES):
-        image, day_totals = _multiply(vectors, axis, basis)
-        eigenvalues, turn = np.linalg.eigh(basis.T @ image)
-        eigenvalues, turn = eigenvalues[::-1][:count], turn[:, ::-1][:, :count]
-        directions = basis @ turn
-        if np.linalg.norm(image @ turn - directions * eigenvalues, axis=0).max() <= TOLERANCE * eigenvalues[0]:
-            return eigenvalues, directions * _signs(day_totals @ directions)
-        basis = np.linalg.qr(image)[0]
-    raise ArithmeticError(f"the components did not converge in {MAX_PASSES} passes")
-
-
-def _multiply(vectors: DataFrame, axis: np.ndarray, basis: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """X' X times ``basis``, and the sum of X's rows. Tasks add up their share, then a shuffle adds theirs."""
-    days, width = basis.shape
-    shared_basis = vectors.sparkSession.sparkContext.broadcast(basis)
-    stripes = min(days, 64)
-
-    def multiply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros((days, width + 1))
-        for batch in batches:
-            x = unit_rows(unpack(batch, axis))
-            total += x.T @ np.column_stack([x @ shared_basis.value, np.ones(len(x))])
-        cells = [stripe.ravel() for stripe in np.array_split(total, stripes)]
-        yield pa.record_batch({"stripe": np.arange(stripes), "cells": cells})
-
-    def add_up(parts: pa.Table) -> pa.Table:
-        cells = pc.list_flatten(parts["cells"]).to_numpy().reshape(parts.num_rows, -1).sum(axis=0)
-        return pa.table({"stripe": parts["stripe"][:1], "cells": [cells]})
-
-    schema = "stripe BIGINT, cells ARRAY<DOUBLE>"
-    shares = vectors.coalesce(vectors.sparkSession.sparkContext.defaultParallelism).mapInArrow(multiply, schema)
-    summed = shares.groupBy("stripe").applyInArrow(add_up, schema).toArrow().sort_by("stripe")
-    shared_basis.unpersist()
-    total = pc.list_flatten(summed["cells"]).to_numpy().reshape(days, width + 1)
-    return total[:, :width], total[:, width]
+    first = matrix.rows(matrix.vectors.orderBy("series").limit(len(empty)))
+    right_angles = np.linalg.svd(np.array(list(first.values())) @ weights).U * empty
+    return dict(zip(first, right_angles * np.where(right_angles.sum(axis=0) < 0, -1, 1)))

@@ -137,14 +137,21 @@ def _quantiles(rows: DataFrame, error: str, shares: Sequence[float]) -> list[flo
 def forecast_prices(panel: DataFrame, since: date, model_path: str) -> DataFrame:
     """Forecast each quote from ``since`` on with the saved model, using only the quotes before it."""
     model = PriceModel.load(panel.sparkSession, model_path)
-    offsets = {"forecast": 0.0, "lower_bound": model.lower, "upper_bound": model.upper}
-    # The limit on the exponent keeps every figure finite and above zero, whatever the history.
-    prices = (
-        f"previous_price * exp(greatest(-20, least(20, scale * ({model.drift.prediction} + {literal(offset)})))) AS {name}"
-        for name, offset in offsets.items()
-    )
+
+    def price_at(offset: float) -> str:
+        # The limit on the exponent keeps every figure finite and above zero, whatever the history.
+        step = f"scale * ({model.drift.prediction} + {literal(offset)})"
+        return f"previous_price * exp(greatest(-20, least(20, {step})))"
+
     due = _price_features(panel).where(f"quote_date >= DATE '{since}'")
-    return due.selectExpr(*DAILY.columns, "price", "previous_price", *prices)
+    return due.selectExpr(
+        *DAILY.columns,
+        "price",
+        "previous_price",
+        f"{price_at(0.0)} AS forecast",
+        f"{price_at(model.lower)} AS lower_bound",
+        f"{price_at(model.upper)} AS upper_bound",
+    )
 
 
 _VOLATILITY_HALF_LIVES = {"size_3": 3, "size_10": 10, "size_40": 40}
@@ -153,7 +160,6 @@ _VOLATILITY_FEATURES = (*_VOLATILITY_HALF_LIVES, "size_ever")
 
 def _volatility_features(panel: DataFrame) -> DataFrame:
     """For each return: the deviations behind and ahead of it, and log volatilities relative to ``level``."""
-    ahead = DAILY.over(f"ROWS BETWEEN 1 FOLLOWING AND {HORIZON} FOLLOWING")
     rows = _tamed_returns(panel).selectExpr(
         *DAILY.columns,
         "return_no",
@@ -161,11 +167,12 @@ def _volatility_features(panel: DataFrame) -> DataFrame:
         "size",
         f"avg(size) {DAILY.over(SO_FAR)} AS size_ever",
         f"sqrt(avg(size * size) {DAILY.over(SO_FAR)}) AS level",
-        f"nvl2(lead(log_return, {HORIZON}) {DAILY.over()}, stddev_samp(log_return) {ahead}, NULL) AS future_std",
+        f"lead(log_return, {HORIZON}) {DAILY.over()} AS later_return",
     )
     measures = {name: ("size", Ewma(half_life=rows_back)) for name, rows_back in _VOLATILITY_HALF_LIVES.items()}
-    measured = add_named_trailing(rows, measures | {"trailing_std": ("log_return", RollingStd(HORIZON))})
-    moving = measured.where(f"return_no >= {WARM_UP_RETURNS} AND trailing_std > {STILL}")
+    measures["trailing_std"] = ("log_return", RollingStd(HORIZON))
+    measures["future_std"] = ("later_return", RollingStd(HORIZON, min_samples=HORIZON))
+    moving = add_named_trailing(rows, measures).where(f"return_no >= {WARM_UP_RETURNS} AND trailing_std > {STILL}")
     return assign(moving, {name: f"ln(0.05 + {name} / level)" for name in _VOLATILITY_FEATURES})
 
 

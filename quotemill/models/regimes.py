@@ -21,6 +21,8 @@ MAX_STEP_DAYS = 4
 # Each series' fit starts as if from this many typical moves that owe nothing to its peers.
 PRIOR_MOVES = 5
 
+UNGROUPED = -1
+
 
 def add_turbulence(df: DataFrame, column: str, timeline: Timeline = DAILY) -> DataFrame:
     """Fit a two-regime model to each series' ``column``, and add the probability of ``turbulence``."""
@@ -51,44 +53,16 @@ def fill_by_regime(panel: DataFrame, peer_groups: DataFrame) -> DataFrame:
 
     Gaps beside a price that is not positive are filled linearly. Like all interpolation, this looks ahead.
     """
-    moves = materialize(_standard_moves(panel).join(peer_groups.select("series", "cluster_no"), "series", "left").fillna(-1, "cluster_no"))
-    rows = join_lookup(moves, _group_days(moves), ["cluster_no", "quote_date"], ["series"])
-    peers = "(move_total - coalesce(move, 0)) / (movers - int(move IS NOT NULL) + 1)"
-    rows = assign(rows, {"peer_move": peers, "regime": REGIME})
-
-    def in_regime(term: str) -> str:
-        calm, turbulent = (
-            f"coalesce(sum(if(regime = '{name}' AND move IS NOT NULL, {term}, 0)) {DAILY.over(WHOLE_SERIES)}, 0)"
-            for name in ("calm", "turbulent")
-        )
-        return f"if(regime = 'calm', {calm}, {turbulent})"
-
-    rows = assign(rows, {"beta": f"{in_regime('move * peer_move')} / ({in_regime('peer_move * peer_move')} + {PRIOR_MOVES})"})
-    own_variance = f"({in_regime('pow(move - beta * peer_move, 2)')} + {PRIOR_MOVES}) / ({in_regime('1')} + {PRIOR_MOVES})"
-    rows = assign(rows, {"own_variance": own_variance})
-    rows = assign(
-        rows,
-        {
-            "followed": f"sum(beta * peer_move * coalesce(typical_move, 0)) {DAILY.over(SO_FAR)}",
-            "clock": f"sum(own_variance * greatest(movers / members, 0.01)) {DAILY.over(SO_FAR)}",
-        },
-    )
-    known = {"known_price": ieee.finite("price")}
-    known |= {f"known_{name}": f"if({ieee.is_finite('price')}, {name}, NULL)" for name in ("followed", "clock")}
-    rows = with_neighbours(assign(rows, known), list(known))
-    (p, q), (followed_p, followed_q), (clock_p, clock_q) = ((estimate(c, "ffill"), estimate(c, "bfill")) for c in known)
-    share = f"(clock - {clock_p}) / ({clock_q} - {clock_p})"
-    path = f"followed - {followed_p} + {share} * (ln({q} / {p}) - ({followed_q} - {followed_p}))"
-    bridge = f"if({p} > 0 AND {q} > 0, {p} * exp({path}), {estimate('known_price', 'linear')})"
-    return rows.selectExpr(
-        *DAILY.columns, f"coalesce(price, {bridge}) AS price", "tinyint(price IS NULL) AS price_was_null", "regime"
-    )
+    grouped = _standard_moves(panel).join(peer_groups.select("series", "cluster_no"), "series", "left")
+    moves = materialize(grouped.fillna(UNGROUPED, "cluster_no"))
+    with_peers = join_lookup(moves, _group_days(moves), ["cluster_no", "quote_date"], ["series"])
+    return _bridge_gaps(_learn_paths(DAILY.spread(with_peers)))
 
 
 def _standard_moves(panel: DataFrame) -> DataFrame:
     """Add each quote's one-day ``move``, in units of its series' ``typical_move``."""
     usable = f"price > 0 AND {ieee.is_finite('price')}"
-    logs = panel.selectExpr(
+    logs = DAILY.spread(panel).selectExpr(
         *DAILY.columns, "price", f"if({usable}, ln(price), NULL) AS level", f"if({usable}, quote_date, NULL) AS day"
     )
     days_apart = f"datediff(day, lag(day) IGNORE NULLS {DAILY.over()})"
@@ -113,3 +87,42 @@ def _group_days(moves: DataFrame) -> DataFrame:
         },
     )
     return add_turbulence(days, "move_size", Timeline(keys=("cluster_no",)))
+
+
+def _learn_paths(rows: DataFrame) -> DataFrame:
+    """Fit each series per regime, and add two running sums: the log move ``followed`` and the variance ``clock``."""
+
+    def in_regime(term: str) -> str:
+        calm, turbulent = (
+            f"sum(if(regime = '{name}' AND move IS NOT NULL, {term}, 0)) {DAILY.over(WHOLE_SERIES)}"
+            for name in ("calm", "turbulent")
+        )
+        return f"if(regime = 'calm', {calm}, {turbulent})"
+
+    peer_move = "(move_total - coalesce(move, 0)) / (movers - int(move IS NOT NULL) + 1)"
+    beta = f"{in_regime('move * peer_move')} / ({in_regime('peer_move * peer_move')} + {PRIOR_MOVES})"
+    unexplained = in_regime("pow(move - beta * peer_move, 2)")
+    rows = assign(rows, {"peer_move": peer_move, "regime": REGIME})
+    rows = assign(rows, {"beta": beta})
+    rows = assign(rows, {"own_variance": f"({unexplained} + {PRIOR_MOVES}) / ({in_regime('1')} + {PRIOR_MOVES})"})
+    return assign(
+        rows,
+        {
+            "followed": f"sum(beta * peer_move * coalesce(typical_move, 0)) {DAILY.over(SO_FAR)}",
+            "clock": f"sum(own_variance * greatest(movers / members, 0.01)) {DAILY.over(SO_FAR)}",
+        },
+    )
+
+
+def _bridge_gaps(rows: DataFrame) -> DataFrame:
+    """Follow the learned path through each gap, bent so that it meets the known price at the far end."""
+    known = {f"known_{name}": f"if({ieee.is_finite('price')}, {name}, NULL)" for name in ("price", "followed", "clock")}
+    start_price, start_followed, start_clock = (estimate(column, "ffill") for column in known)
+    end_price, end_followed, end_clock = (estimate(column, "bfill") for column in known)
+    shortfall = f"ln({end_price} / {start_price}) - ({end_followed} - {start_followed})"
+    share = f"(clock - {start_clock}) / ({end_clock} - {start_clock})"
+    path = f"{start_price} * exp(followed - {start_followed} + {share} * ({shortfall}))"
+    bridge = f"if({start_price} > 0 AND {end_price} > 0, {path}, {estimate('known_price', 'linear')})"
+    return with_neighbours(assign(rows, known), list(known)).selectExpr(
+        *DAILY.columns, f"coalesce(price, {bridge}) AS price", "tinyint(price IS NULL) AS price_was_null", "regime"
+    )

@@ -29,12 +29,12 @@ RULES = (
 
 
 def _by_field(panel: DataFrame, fields: Sequence[str]) -> DataFrame:
-    return stack_fields(panel.select(*DAILY.columns, *fields), DAILY.columns, fields)
+    return stack_fields(DAILY.spread(panel.select(*DAILY.columns, *fields)), DAILY.columns, fields)
 
 
 def choose_scalers(panel: DataFrame, fields: Sequence[str] = FIELDS) -> DataFrame:
     """One row per series and field_name, with the chosen ``scaler`` and its fitted parameters."""
-    values, x = _by_field(panel.repartition("series"), fields), ieee.finite("field_value")
+    values, x = _by_field(panel, fields), ieee.finite("field_value")
     low, median, high = (f"{scalers.quartiles(x)}[{index}]" for index in range(3))
     shapes = aggregate(
         values,

@@ -40,7 +40,6 @@ def map_series(
     df: DataFrame, timeline: Timeline, inputs: Sequence[str], outputs: Sequence[str], kernel: RowKernel
 ) -> DataFrame:
     """Add or replace the double columns ``outputs``; ``kernel`` yields values and not-null marks for each."""
-    timeline.require_bounded(df)
     order = [(name, "ascending") for name in timeline.order]
 
     def extend(series: pa.Table) -> pa.Table:
@@ -50,14 +49,14 @@ def map_series(
             columns[name] = pa.array(values, pa.float64(), mask=~present)
         return pa.table(columns)
 
-    return df.groupBy(*quoted(timeline.keys)).applyInArrow(extend, with_doubles(df.schema, outputs))
+    schema = with_doubles(df.schema, outputs)
+    return timeline.spread(df).groupBy(*quoted(timeline.keys)).applyInArrow(extend, schema)
 
 
 def summarise_series(
     df: DataFrame, timeline: Timeline, inputs: Sequence[str], outputs: Sequence[str], kernel: SummaryKernel
 ) -> DataFrame:
     """One row per series: its keys and the doubles ``outputs``, which ``kernel`` yields."""
-    timeline.require_bounded(df)
     keys, order = timeline.keys, [(name, "ascending") for name in timeline.order]
 
     def summarise(series: pa.Table) -> pa.Table:
@@ -68,5 +67,5 @@ def summarise_series(
         )
 
     schema = with_doubles((df.schema[key] for key in keys), outputs)
-    narrow = df.select(*quoted([*timeline.columns, *inputs]))
+    narrow = timeline.spread(df.select(*quoted([*timeline.columns, *inputs])))
     return narrow.groupBy(*quoted(keys)).applyInArrow(summarise, schema)

@@ -1,10 +1,10 @@
 """From raw export lines and repeated deliveries to one typed row per series and day."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 
-from quotemill.functions.parsing import parse_date, parse_number
+from quotemill.functions.parsing import parse_date, parse_number, strip_marks
 from quotemill.functions.sql import aggregate, assign, quoted
 from quotemill.schema import NUMERIC_CELLS
 from quotemill.timeline import DAILY, INTRADAY, Timeline
@@ -23,7 +23,8 @@ def parse_dates(lines: DataFrame) -> DataFrame:
 def parse_numbers(lines: DataFrame) -> DataFrame:
     """Replace each numeric text cell with its double, null for bad text. Absent cells are skipped."""
     cells = {cell: name for cell, name in NUMERIC_CELLS.items() if cell in lines.columns}
-    return assign(lines, {cell: parse_number(cell) for cell in cells}).withColumnsRenamed(cells)
+    bare = assign(lines, {cell: strip_marks(cell) for cell in cells})
+    return assign(bare, {cell: parse_number(cell) for cell in cells}).withColumnsRenamed(cells)
 
 
 def keep_first(df: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
@@ -32,18 +33,22 @@ def keep_first(df: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Data
     This is an aggregate and not a window, so each task thins its own rows before the shuffle and a key
     with millions of repeats costs no more than any other.
     """
-    return _keep_one(df, keys, order, "min_by")
+    return _keep_one(df, keys, order, "min_by", {})
 
 
-def keep_last(df: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """Keep the whole last row per key; see ``keep_first``."""
-    return _keep_one(df, keys, order, "max_by")
+def keep_last(
+    df: DataFrame, keys: Sequence[str], order: Sequence[str], totals: Mapping[str, str] | None = None
+) -> DataFrame:
+    """Keep the whole last row per key, along with any ``totals``: ``{name: aggregate of the key's rows}``."""
+    return _keep_one(df, keys, order, "max_by", totals or {})
 
 
-def _keep_one(df: DataFrame, keys: Sequence[str], order: Sequence[str], pick: str) -> DataFrame:
-    rest = ", ".join(quoted(name for name in df.columns if name not in keys))
-    kept = aggregate(df, keys, {"_kept": f"{pick}(struct({rest}), struct({', '.join(quoted(order))}))"})
-    return kept.select(*quoted(keys), "_kept.*")
+def _keep_one(
+    df: DataFrame, keys: Sequence[str], order: Sequence[str], pick: str, totals: Mapping[str, str]
+) -> DataFrame:
+    rest = ", ".join(quoted(name for name in df.columns if name not in (*keys, *totals)))
+    kept = aggregate(df, keys, {"_kept": f"{pick}(struct({rest}), struct({', '.join(quoted(order))}))", **totals})
+    return kept.select(*quoted(keys), "_kept.*", *quoted(totals))
 
 
 def first_lines(lines: DataFrame) -> DataFrame:

@@ -6,7 +6,8 @@ from quotemill.functions import ieee, parsing
 from quotemill.functions.sql import aggregate, assign, literal
 from quotemill.operators.cleaning import LINE_ORDER, parse_dates, parse_numbers
 from quotemill.operators.joins import join_lookup
-from quotemill.schema import CELL_HEADERS, DATE_HEADER
+from quotemill.operators.reshape import stack
+from quotemill.schema import DATE_HEADER, NUMERIC_CELLS
 from quotemill.sources.scratch import materialize
 from quotemill.timeline import DAILY
 
@@ -48,12 +49,11 @@ def audit_files(files: DataFrame) -> DataFrame:
 
 def bad_cells(lines: DataFrame) -> DataFrame:
     """One row per distinct line and cell that holds text, yet parses to null."""
-    checks = []
-    for cell in (cell for cell in CELL_HEADERS if cell in lines.columns):
-        parsed = parsing.parse_date(cell) if cell == "date_text" else parsing.parse_number(cell)
-        checks.append(f"{literal(cell)}, if({cell} != '' AND {parsed} IS NULL, {cell}, NULL)")
-    cells = f"stack({len(checks)}, {', '.join(checks)}) AS (cell_name, cell_text)"
-    return lines.selectExpr("series", *LINE_ORDER, cells).where("cell_text IS NOT NULL").distinct()
+    is_good = {cell: parsing.is_number(parsing.strip_marks(cell)) for cell in NUMERIC_CELLS if cell in lines.columns}
+    is_good["date_text"] = f"{parsing.parse_date('date_text')} IS NOT NULL"
+    judged = assign(lines, {cell: f"if({good}, NULL, {cell})" for cell, good in is_good.items()})
+    cells = stack(judged, ["series", *LINE_ORDER], ["cell_name"], {(cell,): {"cell_text": cell} for cell in is_good})
+    return cells.where("cell_text != ''").distinct()
 
 
 def conflicting_days(lines: DataFrame) -> DataFrame:

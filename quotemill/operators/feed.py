@@ -9,11 +9,10 @@ from quotemill.functions.sql import aggregate, assign, literal, quote
 from quotemill.operators.gaps import ROW
 from quotemill.operators.long_series import number_rows
 from quotemill.operators.reshape import stack_fields
+from quotemill.schema import FEED_FIELDS
 from quotemill.settings import Ewma, require_positive_int
 from quotemill.timeline import DAILY, EARLIER, Timeline
 
-FEED_FIELDS = ("price", "volume")
-
 
 def as_bars(quotes: DataFrame) -> DataFrame:
     """Each quote as a daily bar of its own. Prices and volumes that are not finite are left out."""

@@ -1,9 +1,10 @@
 """Flagging, dropping and filling missing values. Only null is missing; NaN is a value."""
 
 import warnings
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from typing import NamedTuple
 
+import numpy as np
 from pyspark.sql import DataFrame
 
 from quotemill.functions.names import flag_name
@@ -64,7 +65,7 @@ def drop_incomplete_days(
     needed = aggregate(by_series, data_set, {"_cells": "sum(_used)"})
     found = aggregate(rows, day, {"_cells": " + ".join(f"count({name})" for name in columns)})
     complete = found.join(needed, [*data_set, "_cells"], "left_semi").drop("_cells")
-    return join_lookup(rows, complete, day, timeline.columns, "inner").select(*quoted(df.columns))
+    return join_lookup(rows, complete, day, timeline.columns, "left_semi").select(*quoted(df.columns))
 
 
 def with_neighbours(df: DataFrame, columns: Sequence[str], timeline: Timeline = DAILY) -> DataFrame:
@@ -73,9 +74,8 @@ def with_neighbours(df: DataFrame, columns: Sequence[str], timeline: Timeline =
     Looking ahead uses ``lead``, since a frame that runs to the end of the series takes quadratic time.
     Catalyst prunes the helpers that the caller leaves unused.
     """
-    timeline.require_bounded(df)
-    along = timeline.over()
-    numbered = df if ROW in df.columns else assign(df, {ROW: f"row_number() {along}"})
+    rows, along = timeline.spread(df), timeline.over()
+    numbered = rows if ROW in df.columns else assign(rows, {ROW: f"row_number() {along}"})
     helpers = {}
     for column in columns:
         names, known_row = Neighbours.of(column), f"if({quote(column)} IS NULL, NULL, {ROW})"
@@ -108,6 +108,15 @@ def filled(column: str, method: str) -> str:
     return quote(column)
 
 
+def fill_from_curves(df: DataFrame, curves: Mapping[str, Curve], timeline: Timeline = DAILY) -> DataFrame:
+    """Fill the inner gaps of each column in ``{column: curve}`` from a curve through its finite values."""
+
+    def fit_each_column(values: np.ndarray, present: np.ndarray):
+        return map(fill_from_curve, curves.values(), values, present)
+
+    return map_series(df, timeline, list(curves), list(curves), fit_each_column)
+
+
 def fill_gaps(
     df: DataFrame, method: str | Curve, columns: Sequence[str] | None = None, timeline: Timeline = DAILY
 ) -> DataFrame:
@@ -120,10 +129,6 @@ def fill_gaps(
     require_fill_method(method)
     columns = value_columns(df, timeline) if columns is None else list(columns)
     if isinstance(method, Curve):
-
-        def fit_each_column(values, present):
-            return (fill_from_curve(method, *column) for column in zip(values, present))
-
-        return map_series(df, timeline, columns, columns, fit_each_column)
+        return fill_from_curves(df, dict.fromkeys(columns, method), timeline)
     fills = {column: filled(column, method) for column in columns}
     return assign(with_neighbours(df, columns, timeline), fills).select(*quoted(df.columns))

@@ -25,7 +25,7 @@ def join_lookup(
 
     A first pass counts the keys. The rows of a heavy key are dealt into slices by a hash of
     ``spread_by``, which a retried task repeats exactly, and its lookup row is copied to each slice.
-    ``how`` is ``left`` or ``inner``.
+    ``how`` is ``left``, ``left_semi`` or ``inner``.
     """
     keys = list(keys)
     sizes = aggregate(rows, keys, {"_slices": f"ceil(count(*) / {rows_per_slice})"})

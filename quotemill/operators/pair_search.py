@@ -16,8 +16,8 @@ from pyspark.sql import DataFrame
 from quotemill.functions.sql import aggregate, assign
 from quotemill.operators.joins import join_lookup
 from quotemill.operators.peers import STRONG_CORRELATION
-from quotemill.operators.tiles import TILE_SERIES, TilePair, compare_tiles, deal
-from quotemill.operators.vectors import MIN_RETURNS, comparable, return_vectors, unit_rows, unpack
+from quotemill.operators.tiles import TILE_SERIES, TilePair, compare_tiles, deal, tiles_needed
+from quotemill.operators.vectors import MIN_RETURNS, comparable, in_slices, return_vectors, unit_rows, unpack
 from quotemill.sources.scratch import materialize
 
 # With buckets of about this many series, comparing a vector costs as much as shuffling it.
@@ -28,9 +28,11 @@ COHORT_SPREAD = 1.25
 
 
 class _Cohort(NamedTuple):
+    """``common`` are the days that all members' histories span, and ``extent`` those that any does."""
+
     key: int
-    first_day: int
-    last_day: int
+    common: range
+    extent: range
     bits: int
     tables: int
 
@@ -52,15 +54,16 @@ def strong_pairs(
         raise ValueError("threshold and miss_rate must lie between 0 and 1")
     vectors = materialize(_with_cohort(comparable(return_vectors(returns), min_shared)))
     cohorts = _plan_cohorts(vectors, threshold, miss_rate, bucket_series)
-    seats = materialize(_hash_into_buckets(vectors, cohorts, min_shared))
+    longest = max((len(cohort.extent) for cohort in cohorts), default=1)
+    seats = materialize(_hash_into_buckets(vectors, cohorts, min_shared, longest))
 
     # Residents meet every tile of their bucket. Visitors meet only residents, having cohorts of their own.
     sizes = aggregate(
         seats,
         ["bucket"],
         {
-            "home_tiles": f"int(ceil(count_if(resident) / {tile_series}))",
-            "guest_tiles": f"int(ceil(count_if(NOT resident) / {tile_series}))",
+            "home_tiles": tiles_needed("count_if(resident)", tile_series, str(longest)),
+            "guest_tiles": tiles_needed("count_if(NOT resident)", tile_series, str(longest)),
             "seated": "count(*)",
         },
     ).where("home_tiles > 0 AND seated > 1")
@@ -98,36 +101,38 @@ def _with_cohort(vectors: DataFrame) -> DataFrame:
 def _plan_cohorts(vectors: DataFrame, threshold: float, miss_rate: float, bucket_series: int) -> list[_Cohort]:
     """Size each cohort's hash. How many cohorts there can be depends on the calendar alone."""
     same_side = 1 - math.acos(threshold) / math.pi
-    shared_days = {"first_day": "max(first_day)", "last_day": "min(last_day)", "members": "count(*)"}
+    spans = {f"{end}_{day}": f"{end}({day})" for end in ("min", "max") for day in ("first_day", "last_day")}
     cohorts = []
-    for key, first_day, last_day, members in sorted(aggregate(vectors, ["cohort"], shared_days).collect()):
-        bits = max(0, math.floor(math.log2(members / bucket_series)))
+    for row in sorted(aggregate(vectors, ["cohort"], spans | {"members": "count(*)"}).collect()):
+        bits = max(0, math.floor(math.log2(row.members / bucket_series)))
         tables = math.ceil(math.log(miss_rate) / math.log1p(-(same_side**bits))) if bits else 1
-        cohorts.append(_Cohort(key, first_day, last_day, bits, tables))
+        common, extent = range(row.max_first_day, row.min_last_day + 1), range(row.min_first_day, row.max_last_day + 1)
+        cohorts.append(_Cohort(row.cohort, common, extent, bits, tables))
     return cohorts
 
 
-def _hash_into_buckets(vectors: DataFrame, cohorts: list[_Cohort], min_shared: int) -> DataFrame:
+def _hash_into_buckets(vectors: DataFrame, cohorts: list[_Cohort], min_shared: int, longest: int) -> DataFrame:
     """One narrow row per series and bucket; the vectors are attached only where a bucket has work."""
 
     def seat(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in in_slices(batches, longest):
             own, first, last = (batch[name].to_numpy() for name in ("cohort", "first_day", "last_day"))
             first_bucket = 0
             for cohort in cohorts:
-                slack = (cohort.last_day - cohort.first_day + 1) * (COHORT_SPREAD**4 - 1)
-                overlap = np.minimum(last, cohort.last_day) - np.maximum(first, cohort.first_day) + 1
-                taking_part = (own >= cohort.key) & (overlap + slack >= min_shared)
-                members = batch.filter(taking_part)
-                days = np.arange(cohort.first_day, cohort.last_day + 1 if cohort.bits else 0)
-                directions = unit_rows(unpack(members, days))
-                for table in range(cohort.tables):
-                    planes = np.random.default_rng(table).standard_normal((directions.shape[1], cohort.bits))
-                    codes = (directions @ planes > 0) @ (1 << np.arange(cohort.bits))
-                    resident = own[taking_part] == cohort.key
-                    yield pa.record_batch(
-                        {"series": members["series"], "bucket": first_bucket + codes, "resident": resident}
-                    )
+                overlap = np.minimum(last + 1, cohort.extent.stop) - np.maximum(first, cohort.extent.start)
+                taking_part = (own >= cohort.key) & (overlap >= min_shared)
+                members, resident = batch.filter(taking_part), own[taking_part] == cohort.key
+                for codes in _hash_codes(members, cohort):
+                    buckets = first_bucket + codes
+                    yield pa.record_batch({"series": members["series"], "bucket": buckets, "resident": resident})
                     first_bucket += 1 << cohort.bits
 
     return vectors.mapInArrow(seat, "series STRING, bucket BIGINT, resident BOOLEAN")
+
+
+def _hash_codes(members: pa.RecordBatch, cohort: _Cohort) -> Iterator[np.ndarray]:
+    """The members' bucket in each of the cohort's tables. Every task draws the same hyperplanes."""
+    directions = unit_rows(unpack(members, np.array(cohort.common if cohort.bits else [], dtype=int)))
+    for table in range(cohort.tables):
+        planes = np.random.default_rng(table).standard_normal((directions.shape[1], cohort.bits))
+        yield (directions @ planes > 0) @ (1 << np.arange(cohort.bits))

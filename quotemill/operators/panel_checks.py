@@ -6,13 +6,13 @@ from pyspark.sql import DataFrame
 
 from quotemill.functions import ieee
 from quotemill.functions.sql import aggregate, assign, literal, quote
-from quotemill.operators.gaps import ROW, estimate, fill_gaps, with_neighbours
+from quotemill.operators.gaps import ROW, estimate, fill_from_curves, fill_gaps, with_neighbours
 from quotemill.operators.reshape import stack
 from quotemill.operators.returns import add_log_returns, quote_returns
 from quotemill.operators.trailing import add_named_trailing
 from quotemill.schema import FIELDS
-from quotemill.settings import DEFAULT_WINDOWS, RollingStd
-from quotemill.timeline import DAILY, SO_FAR
+from quotemill.settings import DEFAULT_WINDOWS, Curve, RollingStd
+from quotemill.timeline import DAILY, SO_FAR, Timeline
 
 
 def _report(rows: DataFrame, labels: Sequence[str], figures: dict[tuple, dict[str, str]]) -> DataFrame:
@@ -81,6 +81,23 @@ def fill_errors(panel: DataFrame, fields: Sequence[str] = FIELDS) -> DataFrame:
     return _report(with_neighbours(finite, fields), ["field_name"], figures)
 
 
+def curve_errors(panel: DataFrame, folds: int = 5) -> DataFrame:
+    """Cross-validate the curve fills on each series' prices: tested, and each curve's mean absolute error.
+
+    Every finite price is hidden in exactly one of ``folds`` copies of its series. The linear fill is given too,
+    as the mark that a curve has to beat.
+    """
+    known = panel.selectExpr(*DAILY.columns, f"{ieee.finite('price')} AS actual")
+    dealt = assign(DAILY.spread(known), {"own_fold": f"count(actual) {DAILY.over(SO_FAR)} % {folds}"})
+    curves, by_fold = {curve.value: curve for curve in Curve}, Timeline(keys=("series", "fold"))
+    copies = assign(dealt, {"fold": f"explode(sequence(0, {folds - 1}))"})
+    trials = assign(copies, dict.fromkeys(["linear", *curves], "if(fold = own_fold, NULL, actual)"))
+    restored = fill_from_curves(fill_gaps(trials, "linear", ["linear"], by_fold), curves, by_fold)
+    errors = {name: f"if(fold = own_fold, abs({name} - actual), NULL)" for name in ("linear", *curves)}
+    means = {f"{name}_error": f"avg({error})" for name, error in errors.items()}
+    return aggregate(restored, ["series"], {"tested": f"count({errors['linear']})"} | means)
+
+
 def spoiled_volatilities(
     panel: DataFrame, fields: Sequence[str] = FIELDS, windows: Sequence[int] = DEFAULT_WINDOWS
 ) -> DataFrame:

@@ -10,7 +10,7 @@ from quotemill.functions.sql import aggregate, assign
 from quotemill.operators.components import connected_components
 from quotemill.operators.joins import join_lookup
 from quotemill.operators.matrices import CORRELATION, COVARIANCE
-from quotemill.operators.tiles import TILE_SERIES, TilePair, all_against_all, compare_tiles, deal
+from quotemill.operators.tiles import TILE_SERIES, TilePair, all_against_all, compare_tiles, deal, tiles_needed
 from quotemill.operators.vectors import MIN_RETURNS, comparable, return_vectors
 from quotemill.sources.scratch import materialize
 
@@ -20,7 +20,7 @@ STRONG_CORRELATION = 0.7
 def market_correlations(returns: DataFrame, catalog: DataFrame, tile_series: int = TILE_SERIES) -> DataFrame:
     """Each market's covariance and correlation matrix, as its upper triangle. Large markets are tiled."""
     vectors = materialize(return_vectors(returns).join(catalog.select("series", "market"), "series"))
-    sizes = aggregate(vectors, ["market"], {"meets": f"int(ceil(count(*) / {tile_series}))"})
+    sizes = aggregate(vectors, ["market"], {"meets": tiles_needed("count(*)", tile_series)})
     tiled = assign(join_lookup(vectors, sizes, ["market"], ["series"]), {"tile": deal("meets")})
     figures = ("shared", "squares_a", "squares_b", "products")
 
@@ -69,8 +69,8 @@ def closest_peers(
     tiled = all_against_all(materialize(comparable(return_vectors(returns), min_shared)), tile_series)
     schema = "series STRING, peer STRING, shared_days BIGINT, correlation DOUBLE, score DOUBLE"
     place = "row_number() OVER (PARTITION BY series ORDER BY score DESC, peer) AS place"
-    ranked = compare_tiles(tiled, best_of_tile, schema).selectExpr("series", place, "peer", "shared_days", "correlation")
-    return ranked.where(f"place <= {count}")
+    candidates = compare_tiles(tiled, best_of_tile, schema)
+    return candidates.selectExpr("series", place, "peer", "shared_days", "correlation").where(f"place <= {count}")
 
 
 def _highest_per_row(score: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray]:
@@ -97,7 +97,8 @@ def linked_groups(
         size = pair.members.num_rows
         links = np.bincount(np.append(a, b), minlength=size)
         linked = np.flatnonzero(links)
-        return {"node": pair.names(linked), "root": pair.names(_least_reached(a, b, size)[linked]), "links": links[linked]}
+        least = _least_reached(a, b, size)
+        return {"node": pair.names(linked), "root": pair.names(least[linked]), "links": links[linked]}
 
     vectors = materialize(return_vectors(returns))
     tiled = all_against_all(comparable(vectors, min_shared), tile_series)

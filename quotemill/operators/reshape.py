@@ -10,7 +10,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 
 from quotemill.functions.sql import aggregate, assign, literal, quote, quoted
-from quotemill.schema import FIELDS
+from quotemill.schema import DATE_HEADER, FIELD_HEADERS, FIELDS
 
 
 def stack(
@@ -62,6 +62,23 @@ def widen(
     return aggregate(df, row_keys, cells)
 
 
+def side_by_side(df: DataFrame, names: Sequence[str]) -> DataFrame:
+    """Present chosen series of a panel or feature table under the exports' headers, one row per ``Date``.
+
+    Columns are named like ``Gold_Vol._ma_20d``, and come by feature, then series, then field.
+    """
+    features: dict[str, dict[str, str]] = {}
+    for column in df.columns:
+        for field, header in FIELD_HEADERS.items():
+            if f"{column}_".startswith(f"{field}_"):
+                suffix = column.removeprefix(field)
+                features.setdefault(suffix, {})[column] = header + suffix
+    titles = {column: title for columns in features.values() for column, title in columns.items()}
+    titled = df.withColumnsRenamed(titles | {"quote_date": DATE_HEADER})
+    order = [f"{name}_{title}" for columns in features.values() for name in names for title in columns.values()]
+    return widen(titled, names, "series", [DATE_HEADER], list(titles.values())).select(DATE_HEADER, *quoted(order))
+
+
 def lengthen(
     wide: DataFrame,
     name_column: str = "series",

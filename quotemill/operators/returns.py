@@ -65,7 +65,7 @@ def quote_returns(panel: DataFrame) -> DataFrame:
 
     Columns: series, quote_date, price, previous_date, previous_price and log_return.
     """
-    quotes = panel.where(f"price > 0 AND {ieee.is_finite('price')}")
+    quotes = DAILY.spread(panel.where(f"price > 0 AND {ieee.is_finite('price')}"))
     steps = quotes.selectExpr(
         "series",
         "quote_date",

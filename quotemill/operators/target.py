@@ -1,11 +1,14 @@
 """Comparing every series with one target series. Both take the output of ``daily_returns``."""
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quotemill.functions.sql import aggregate, assign
+from quotemill.kernels.trailing import frame_moments
+from quotemill.operators.by_series import map_series
 from quotemill.operators.matrices import CORRELATION
-from quotemill.timeline import DAILY, last_rows
+from quotemill.timeline import DAILY
 
 
 def _target_returns(returns: DataFrame, target: str) -> DataFrame:
@@ -17,21 +20,19 @@ def _target_returns(returns: DataFrame, target: str) -> DataFrame:
 def rolling_correlation(returns: DataFrame, target: str, window: int = 50, min_shared: int = 20) -> DataFrame:
     """Correlation and beta against the target over each row's last ``window`` rows."""
     paired = returns.join(_target_returns(returns, target), F.expr("quote_date = target_date"), "left")
-    frame = f"(log_return, target_return) {DAILY.over(last_rows(window))}"
-    moments = assign(
-        paired,
-        {
-            "shared_days": f"regr_count{frame}",
-            "squares_a": f"regr_syy{frame}",
-            "squares_b": f"regr_sxx{frame}",
-            "products": f"regr_sxy{frame}",
-        },
-    )
+
+    def kernel(values: np.ndarray, present: np.ndarray):
+        shared = np.tile(present.all(axis=0), (3, 1))
+        count, _, covariances = frame_moments(values[[0, 1, 0]], shared, window, partners=[0, 1, 1])
+        return (count[0], count[0] >= 0), *((moment, count[0] >= 2) for moment in covariances)
+
+    inputs, outputs = ["log_return", "target_return"], ["shared_days", "squares_a", "squares_b", "products"]
+    moments = map_series(paired.drop("target_date"), DAILY, inputs, outputs, kernel)
     known = f"shared_days >= {min_shared} AND squares_a > 0 AND squares_b > 0"
     return moments.selectExpr(
         "series",
         "quote_date",
-        "shared_days",
+        "bigint(shared_days) AS shared_days",
         f"if({known}, {CORRELATION}, NULL) AS correlation",
         f"if({known}, products / squares_b, NULL) AS beta",
     )

@@ -4,7 +4,6 @@ Series are dealt into tiles, and one task compares two tiles. Pairs exist only a
 matrices; what leaves the task is whatever the caller picks from them.
 """
 
-import math
 from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
@@ -14,7 +13,7 @@ from pyspark.sql import DataFrame
 
 from quotemill.functions.sql import assign, quoted
 from quotemill.kernels.moments import CoMoments, co_moments
-from quotemill.operators.vectors import unpack
+from quotemill.operators.vectors import MATRIX_CELLS, unpack
 
 TILE_SERIES = 1024
 
@@ -43,7 +42,15 @@ class TilePair(NamedTuple):
     def ends(self, picked: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The members of the picked cells, in the cells' order: the lesser names, then the greater."""
         rows, columns = np.nonzero(picked)
-        return np.minimum(self.left[rows], self.right[columns]), np.maximum(self.left[rows], self.right[columns])
+        a, b = self.left[rows], self.right[columns]
+        return np.minimum(a, b), np.maximum(a, b)
+
+
+def tiles_needed(
+    series_count: str, tile_series: int, day_count: str = "max(array_max(days)) - min(array_min(days)) + 1"
+) -> str:
+    """SQL that aggregates vectors into their number of tiles. Tiles hold fewer series on a long calendar."""
+    return f"int(ceil({series_count} / greatest(1, least({tile_series}, {MATRIX_CELLS} / ({day_count})))))"
 
 
 def deal(tile_count: str) -> str:
@@ -53,7 +60,7 @@ def deal(tile_count: str) -> str:
 
 def all_against_all(vectors: DataFrame, tile_series: int = TILE_SERIES) -> DataFrame:
     """Deal vectors into tiles that all meet each other. This counts them, so materialize them first."""
-    tile_count = str(max(1, math.ceil(vectors.count() / tile_series)))
+    tile_count = str(max(1, vectors.selectExpr(tiles_needed("count(*)", tile_series)).first()[0]))
     return assign(vectors, {"tile": deal(tile_count), "meets": tile_count})
 
 
@@ -74,5 +81,6 @@ def compare_tiles(
         once = (left[:, None] <= right) | (low != high)
         return pa.table(pick(TilePair(members, left, right, co_moments(matrix[left], matrix[right]), once)))
 
-    columns = quoted([*within, "low", "high"])
-    return meetings.select(*columns, "tile", "series", "days", "returns").groupBy(*columns).applyInArrow(compare, schema)
+    meeting = quoted([*within, "low", "high"])
+    members = meetings.select(*meeting, "tile", "series", "days", "returns")
+    return members.groupBy(*meeting).applyInArrow(compare, schema)

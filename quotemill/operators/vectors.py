@@ -1,5 +1,7 @@
 """Each series' returns packed into one row, so that whole series can be compared by matrix products."""
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -10,6 +12,9 @@ from quotemill.kernels.moments import centre
 
 MIN_RETURNS = 60
 
+# A dense series-by-day matrix holds about this many doubles at most, however long the calendar is.
+MATRIX_CELLS = 4_000_000
+
 
 def return_vectors(returns: DataFrame) -> DataFrame:
     """One row per series of a ``daily_returns`` table, with arrays no longer than the calendar.
@@ -30,6 +35,12 @@ def comparable(vectors: DataFrame, min_returns: int = MIN_RETURNS) -> DataFrame:
     return vectors.where(f"varies AND size(days) >= {min_returns}").drop("varies")
 
 
+def in_slices(batches: Iterator[pa.RecordBatch], day_count: int) -> Iterator[pa.RecordBatch]:
+    """Cut batches of vectors into pieces that unpack to at most ``MATRIX_CELLS``."""
+    rows = max(1, MATRIX_CELLS // max(day_count, 1))
+    return (batch.slice(start, rows) for batch in batches for start in range(0, batch.num_rows, rows))
+
+
 def unpack(vectors: pa.Table | pa.RecordBatch, axis: np.ndarray | None = None) -> np.ndarray:
     """Vectors as matrix rows, NaN where a return is missing.
 
@@ -50,9 +61,3 @@ def unit_rows(matrix: np.ndarray) -> np.ndarray:
     centred, _ = centre(matrix, np.isfinite(matrix))
     lengths = np.linalg.norm(centred, axis=1, keepdims=True)
     return centred / np.where(lengths > 0, lengths, 1.0)
-
-
-def day_axis(vectors: DataFrame) -> np.ndarray:
-    """The sorted day numbers on which any series has a return."""
-    days = vectors.selectExpr("explode(days) AS day").distinct().toArrow()["day"]
-    return np.sort(days.to_numpy())

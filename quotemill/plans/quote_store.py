@@ -2,17 +2,11 @@
 
 from pyspark.sql import DataFrame
 
-from quotemill.functions.sql import aggregate, assign
+from quotemill.functions.parsing import parse_number, strip_marks
+from quotemill.functions.sql import assign
 from quotemill.operators.calendar import align_calendar, date_range
-from quotemill.operators.cleaning import (
-    DELIVERY_ORDER,
-    LINE_ORDER,
-    first_lines,
-    keep_first,
-    parse_dates,
-    parse_numbers,
-)
-from quotemill.schema import FIELDS
+from quotemill.operators.cleaning import DELIVERY_ORDER, LINE_ORDER, first_lines, keep_first, keep_last, parse_dates
+from quotemill.schema import FIELDS, NUMERIC_CELLS
 from quotemill.sources.stored_table import StoredTable
 from quotemill.timeline import DAILY, Timeline
 
@@ -21,10 +15,17 @@ def merge_exports(table: StoredTable, lines: DataFrame) -> None:
     """Merge one load of export lines into a table of clean quotes.
 
     Stored rows remember their file_name and line_no, so the first line wins whichever load brings it,
-    and no earlier load is cleaned again.
+    and no earlier load is cleaned again. Numbers are parsed only on the lines that win.
     """
-    quotes = parse_numbers(parse_dates(lines)).where("quote_date IS NOT NULL")
-    table.merge(quotes.select(*DAILY.columns, *FIELDS, *LINE_ORDER), first_lines)
+    cells = {field: cell for cell, field in NUMERIC_CELLS.items() if field in FIELDS and cell in lines.columns}
+
+    def combine(rows: DataFrame) -> DataFrame:
+        first = assign(first_lines(rows), {cell: strip_marks(cell) for cell in cells.values()})
+        parsed = {field: f"coalesce({field}, {parse_number(cell)})" for field, cell in cells.items()}
+        return assign(first, parsed).drop(*cells.values())
+
+    dated = assign(parse_dates(lines).where("quote_date IS NOT NULL"), dict.fromkeys(FIELDS, "double(NULL)"))
+    table.merge(dated.select(*DAILY.columns, *FIELDS, *LINE_ORDER, *cells.values()), combine)
 
 
 def merge_exports_by_year(table: StoredTable, lines: DataFrame) -> None:
@@ -66,14 +67,12 @@ def upsert_revisions(table: StoredTable, updates: DataFrame) -> None:
 
     ``outcome`` compares a row with the panel as it was first stored: ``kept``, ``updated`` or ``inserted``.
     """
-    version = (*FIELDS, *DELIVERY_ORDER)
 
     def resolve(rows: DataFrame) -> DataFrame:
-        # A saved row has no delivery stamps, and a struct of nulls sorts before any delivery's.
-        latest = f"max_by(struct({', '.join(version)}), struct({', '.join(DELIVERY_ORDER)}))"
-        days = aggregate(rows, DAILY.columns, {"latest": latest, "is_new": "every(outcome = 'inserted')"})
-        outcome = "CASE WHEN is_new THEN 'inserted' WHEN latest.update_id IS NULL THEN 'kept' ELSE 'updated' END"
-        return days.selectExpr(*DAILY.columns, "latest.*", f"{outcome} AS outcome")
+        # A saved row has null delivery stamps, which sort before those of any delivery.
+        days = keep_last(rows, DAILY.columns, DELIVERY_ORDER, totals={"is_new": "every(outcome = 'inserted')"})
+        outcome = "CASE WHEN is_new THEN 'inserted' WHEN update_id IS NULL THEN 'kept' ELSE 'updated' END"
+        return assign(days, {"outcome": outcome}).drop("is_new")
 
     dated = updates.where("quote_date IS NOT NULL")
-    table.merge(dated.selectExpr(*DAILY.columns, *version, "'inserted' AS outcome"), resolve)
+    table.merge(dated.selectExpr(*DAILY.columns, *FIELDS, *DELIVERY_ORDER, "'inserted' AS outcome"), resolve)

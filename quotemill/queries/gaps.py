@@ -72,3 +72,8 @@ def price_gap_runs(spark: SparkSession, data_dir: str) -> DataFrame:
 def compare_fill_methods(spark: SparkSession, data_dir: str) -> DataFrame:
     """How well forward, backward and linear fill recover known values, per series and field."""
     return panel_checks.fill_errors(read_table(spark, data_dir, "saved_panel"))
+
+
+def compare_curve_fills(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How well each curve fill recovers hidden prices, beside the linear fill, to choose one per series."""
+    return panel_checks.curve_errors(read_table(spark, data_dir, "saved_panel"))

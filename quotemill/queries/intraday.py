@@ -6,27 +6,31 @@ from quotemill.operators.cleaning import drop_repeats
 from quotemill.operators.closes import add_prior_close
 from quotemill.operators.gaps import flag_nulls
 from quotemill.operators.long_series import split_series
+from quotemill.operators.reshape import stack_fields
 from quotemill.operators.trailing import name_features
 from quotemill.plans.features import add_features
+from quotemill.schema import FEED_FIELDS
 from quotemill.settings import DEFAULT_EWMAS, DEFAULT_WINDOWS, Ewma, FeatureSettings
 from quotemill.sources.tables import read_table
 from quotemill.timeline import INTRADAY
 
 
-def _prices(spark: SparkSession, data_dir: str) -> DataFrame:
-    return drop_repeats(read_table(spark, data_dir, "intraday_quotes").select("quote_id", "series", "quoted_at", "price"))
+def _quotes(spark: SparkSession, data_dir: str, *fields: str) -> DataFrame:
+    quotes = read_table(spark, data_dir, "intraday_quotes")
+    return drop_repeats(quotes.select("quote_id", "series", "quoted_at", *fields))
 
 
 def long_series_fill(spark: SparkSession, data_dir: str) -> DataFrame:
     """Missing intraday prices marked, and filled forward, backward and linearly."""
     methods = {"price_forward": "ffill", "price_backward": "bfill", "price_linear": "linear"}
-    blocks = split_series(flag_nulls(_prices(spark, data_dir), ["price"]))
+    blocks = split_series(flag_nulls(_quotes(spark, data_dir, "price"), ["price"]))
     return blocks.fill({name: ("price", method) for name, method in methods.items()}).result().drop("price")
 
 
 def long_series_rolling_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The default averages, returns and return volatilities of intraday prices; frames count quotes."""
-    features = add_features(_prices(spark, data_dir), FeatureSettings(flag_nulls=False, ewmas=[]), timeline=INTRADAY)
+    settings = FeatureSettings(flag_nulls=False, ewmas=[])
+    features = add_features(_quotes(spark, data_dir, "price"), settings, timeline=INTRADAY)
     return features.selectExpr(
         "quote_id",
         "series",
@@ -41,9 +45,15 @@ def long_series_rolling_features(spark: SparkSession, data_dir: str) -> DataFram
 def long_series_ewma(spark: SparkSession, data_dir: str) -> DataFrame:
     """The default EWMAs of intraday prices, and one that remembers tens of thousands of quotes."""
     features = name_features(["price"], [*DEFAULT_EWMAS, Ewma(half_life=10_000)])
-    return split_series(_prices(spark, data_dir)).add_ewmas(features).result().drop("price")
+    return split_series(_quotes(spark, data_dir, "price")).add_ewmas(features).result().drop("price")
+
+
+def long_series_default_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The whole default feature run on intraday prices and volumes, with one row per quote and field."""
+    features = add_features(_quotes(spark, data_dir, *FEED_FIELDS), timeline=INTRADAY)
+    return stack_fields(features, ["quote_id", "series", "quoted_at"], FEED_FIELDS)
 
 
 def prior_close_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every intraday quote with the last daily close before its day, and its return against that close."""
-    return add_prior_close(_prices(spark, data_dir), read_table(spark, data_dir, "saved_panel")).drop("price")
+    return add_prior_close(_quotes(spark, data_dir, "price"), read_table(spark, data_dir, "saved_panel")).drop("price")

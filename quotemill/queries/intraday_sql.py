@@ -5,6 +5,7 @@ from quotemill.queries.shared_sql import WINDOWS, each
 
 _BY_TIME = "PARTITION BY series ORDER BY quoted_at, quote_id"
 _QUOTES = f"(SELECT *, row_number() OVER ({_BY_TIME}) AS t FROM (SELECT DISTINCT * FROM intraday_quotes))"
+_FIELD_VALUES = sql.by_field(_QUOTES, "quote_id, series, quoted_at", ["price", "volume"])
 _DECAYS = sql.DECAYS | {"hl_10000": "pow(2, -1 / 10000)"}
 
 FILLS = f"""
@@ -19,6 +20,7 @@ ROLLING_FEATURES = f"""
     FROM (SELECT *, {sql.log_return("price", _BY_TIME)} AS price_log_return
           FROM (SELECT quote_id, series, quoted_at, {sql.carried("price", _BY_TIME)} AS price FROM {_QUOTES}))"""
 
+_NO_SUMS = each(lambda k: f"0e0 AS total_{k}, 0e0 AS weight_{k}", _DECAYS)
 _NEXT_SUMS = each(
     lambda k: f"total_{k} * {_DECAYS[k]} + coalesce(price, 0), weight_{k} * {_DECAYS[k]} + (price IS NOT NULL)::INT",
     _DECAYS,
@@ -26,14 +28,27 @@ _NEXT_SUMS = each(
 
 EWMAS = f"""
     WITH RECURSIVE quotes AS MATERIALIZED {_QUOTES}, walk AS (
-        SELECT DISTINCT series, 0::BIGINT AS t, {each(lambda k: f"0e0 AS total_{k}, 0e0 AS weight_{k}", _DECAYS)}
-        FROM quotes
+        SELECT DISTINCT series, 0::BIGINT AS t, {_NO_SUMS} FROM quotes
         UNION ALL
         SELECT series, quotes.t, {_NEXT_SUMS} FROM walk JOIN quotes USING (series) WHERE quotes.t = walk.t + 1)
     SELECT quote_id, series, quoted_at,
            {each(lambda k: f"if(price IS NULL, NULL, total_{k} / weight_{k}) AS price_ewma_{k}", _DECAYS)}
     FROM quotes JOIN walk USING (series, t)"""
 
+DEFAULT_FEATURES = f"""
+    WITH RECURSIVE features AS MATERIALIZED (
+        SELECT *, row_number() OVER (PARTITION BY series, field_name ORDER BY quoted_at, quote_id) AS t
+        FROM ({sql.default_features(_FIELD_VALUES, time="quoted_at, quote_id")})),
+    walk AS (
+        SELECT DISTINCT series, field_name, 0::BIGINT AS t, {_NO_SUMS} FROM features
+        UNION ALL
+        SELECT series, field_name, next.t, {_NEXT_SUMS}
+        FROM walk JOIN (SELECT *, field_value AS price FROM features) AS next USING (series, field_name)
+        WHERE next.t = walk.t + 1)
+    SELECT features.* EXCLUDE (t)
+           REPLACE ({each(lambda k: f"total_{k} / nullif(weight_{k}, 0) AS ewma_{k}", sql.DECAYS)})
+    FROM features JOIN walk USING (series, field_name, t)"""
+
 PRIOR_CLOSES = f"""
     SELECT quote_id, quotes.series, quoted_at, quote_date AS close_date, closes.price AS prior_close,
            quotes.price / closes.price - 1 AS percent_return

@@ -31,4 +31,13 @@ LONG_PANELS = " UNION ALL ".join(
     for name in ("cocoa", "copper", "wheat")
 )
 
+COMBINED_SOURCES = f"""
+    WITH quotes AS (
+        SELECT 'saved' AS source, * FROM saved_panel
+        UNION ALL BY NAME SELECT 'exports' AS source, * FROM ({cleaned()})
+        UNION ALL BY NAME SELECT panel_id::VARCHAR AS source, commodity AS series, * FROM ({LONG_PANELS}))
+    SELECT source, series, quote_date, {FIELD_LIST}, change_pct
+    FROM (SELECT DISTINCT source, series FROM quotes) JOIN ({all_days("quotes", "quotes")}) USING (series)
+         LEFT JOIN quotes USING (source, series, quote_date)"""
+
 COMPLETE_DAYS = "SELECT * FROM wide_panels WHERE COLUMNS(*) IS NOT NULL"

@@ -5,8 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from quotemill.models import scalers
 from quotemill.models.scaler_choice import apply_chosen_scalers, choose_scalers
 from quotemill.operators.cleaning import drop_repeats
-from quotemill.operators.feed import FEED_FIELDS
-from quotemill.schema import FIELDS
+from quotemill.schema import FEED_FIELDS, FIELDS
 from quotemill.sources.panels import load_table, save_table
 from quotemill.sources.scratch import scratch_path
 from quotemill.sources.tables import read_table

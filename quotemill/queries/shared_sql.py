@@ -79,9 +79,9 @@ def by_field(table: str, keys: str, fields: Iterable[str] = FIELDS, label: str =
     return " UNION ALL ".join(f"SELECT {keys}, '{field}' AS {label}, {field} AS x FROM {table}" for field in fields)
 
 
-def default_features(rows: str, keys: str = "series, field_name") -> str:
+def default_features(rows: str, keys: str = "series, field_name", time: str = "quote_date") -> str:
     """The 21 default columns in place of ``x``."""
-    order = f"PARTITION BY {keys} ORDER BY quote_date"
+    order = f"PARTITION BY {keys} ORDER BY {time}"
     so_far = f"OVER ({order} ROWS UNBOUNDED PRECEDING)"
     constant = f"min(field_value) {so_far} = max(field_value) {so_far}"
     averages = each(lambda n: f"{mean('field_value', n, 1, order)} AS ma_{n}d", WINDOWS)

@@ -10,6 +10,9 @@ FIELD_HEADERS = {
 }
 FIELDS = tuple(FIELD_HEADERS)
 
+# The fields of an intraday quote.
+FEED_FIELDS = ("price", "volume")
+
 DATE_HEADER = "Date"
 
 # The raw text columns of an export line, with the header that each is bound to.

@@ -10,7 +10,10 @@ def local_session(cores: int = 8, memory: str = "8g") -> SparkSession:
         .appName("quotemill")
         .config("spark.driver.memory", memory)
         .config("spark.sql.shuffle.partitions", cores)
+        .config("spark.sql.sources.parallelPartitionDiscovery.parallelism", cores)
+        .config("spark.sql.files.openCostInBytes", "256k")
         .config("spark.sql.session.timeZone", "UTC")
+        .config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .getOrCreate()

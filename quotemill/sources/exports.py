@@ -190,7 +190,7 @@ def _number_split_lines(raw_lines: DataFrame, cells: Mapping[str, str]) -> DataF
         "uri", "piece", "lines_before", f"{_decode('uri')} AS file_path", *_layout(cells)
     )
     numbered = assign(
-        ordered.join(layouts, ["uri", "piece"]),
+        ordered.join(layouts, ["uri", "piece"], "left"),
         {
             "is_header": f"piece = 0 AND row_number() {in_piece.over()} = 1",
             "line_no": f"lines_before + count_if(line != '') {in_piece.over(SO_FAR)} - 1",

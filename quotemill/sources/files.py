@@ -34,6 +34,20 @@ class Location:
         entries = self._fs.listStatus(self._path) if self.exists() else []
         return [entry.getPath().getName() for entry in entries]
 
+    def last_match(self, pattern: str) -> "Location | None":
+        """Of a folder's entries that match a glob pattern, the one with the greatest name."""
+        matches = self._fs.globStatus(Location(self._spark, f"{escape_glob(self.url)}/{pattern}")._path)
+        return self.child(matches[len(matches) - 1].getPath().getName()) if matches else None
+
+    def beside(self, purpose: str) -> "Location":
+        """A new, unused path next to this one."""
+        return Location(self._spark, f"{self.url}.{purpose}-{uuid.uuid4().hex}")
+
+    def move_to(self, target: "Location") -> None:
+        """Rename this file or folder, but never in place of another."""
+        if target.exists() or not self._fs.rename(self._path, target._path):
+            raise FileExistsError(f"{target.url} was created by another writer")
+
     def read_text(self) -> str:
         stream = self._fs.open(self._path)
         try:
@@ -43,14 +57,13 @@ class Location:
 
     def create_text(self, text: str) -> None:
         """Create a file that appears whole or not at all, and never in place of another."""
-        draft = self._path.suffix(f".{uuid.uuid4().hex}.draft")
-        stream = self._fs.create(draft, False)
+        draft = self.beside("draft")
+        stream = self._fs.create(draft._path, False)
         try:
             stream.write(text.encode())
         finally:
             stream.close()
-        if self.exists() or not self._fs.rename(draft, self._path):
-            raise FileExistsError(f"{self.url} was created by another writer")
+        draft.move_to(self)
 
 
 def escape_glob(path: str) -> str:

@@ -1,19 +1,40 @@
 """Saving and loading panels and feature tables as plain Parquet."""
 
-from pyspark.sql import DataFrame, SparkSession
+import re
+
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 from quotemill.functions.sql import assign, quote
 from quotemill.sources.files import Location, escape_glob
 from quotemill.timeline import DAILY, Timeline
 
+# The names that Spark gives to what it puts in a Parquet folder.
+_SAVED_ENTRY = re.compile(r"part-.*\.parquet|_SUCCESS|_temporary|\..*\.crc")
+
+
+def parquet_writer(table: DataFrame) -> DataFrameWriter:
+    """A writer that builds no dictionaries for doubles, since they hardly ever repeat."""
+    plain = {f"parquet.enable.dictionary#{name}": False for name, kind in table.dtypes if kind == "double"}
+    return table.write.options(**plain)
+
 
 def save_table(table: DataFrame, path: str) -> None:
-    """Write a table to ``path`` in place of any earlier save. A folder with other content is refused."""
+    """Write a table to ``path`` in place of any earlier save. A folder with other content is refused.
+
+    The earlier save is set aside as ``{path}.replaced-...`` only once the new one is complete, so a failed
+    job loses nothing, and a table may be saved over the files that it is computed from.
+    """
     target = Location(table.sparkSession, path)
-    foreign = [name for name in target.names() if not (name.startswith(("_", ".")) or name.endswith(".parquet"))]
-    if foreign:
-        raise ValueError(f"{path} is not an earlier save: it holds {foreign[0]!r}")
-    table.write.mode("overwrite").parquet(target.url)
+    if not target.exists():
+        parquet_writer(table).parquet(target.url)
+        return
+    is_save = all(map(_SAVED_ENTRY.fullmatch, target.names())) if target.is_folder() else target.url.endswith(".parquet")
+    if not is_save:
+        raise ValueError(f"{path} holds something other than an earlier save")
+    draft = target.beside("draft")
+    parquet_writer(table).parquet(draft.url)
+    target.move_to(target.beside("replaced"))
+    draft.move_to(target)
 
 
 def load_table(spark: SparkSession, path: str) -> DataFrame:

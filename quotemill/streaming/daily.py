@@ -5,7 +5,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from quotemill.functions.sql import aggregate, assign
 from quotemill.operators.calendar import close_calendar_gaps
-from quotemill.operators.cleaning import DELIVERY_ORDER, latest_versions
+from quotemill.operators.cleaning import DELIVERY_ORDER, keep_last, latest_versions
 from quotemill.plans.feature_store import rebuild_tails
 from quotemill.plans.features import add_features
 from quotemill.plans.quote_store import merge_exports
@@ -41,9 +41,7 @@ def upsert_deliveries(updates: DataFrame, path: str, interval: str | None = None
     version = ("update_id", "received_at", *FIELDS)
 
     def combine(rows: DataFrame) -> DataFrame:
-        latest = f"max_by(struct({', '.join(version)}), struct({', '.join(DELIVERY_ORDER)}))"
-        days = aggregate(rows, DAILY.columns, {"latest": latest, "version_count": "sum(version_count)"})
-        return days.select(*DAILY.columns, "latest.*", "version_count")
+        return keep_last(rows, DAILY.columns, DELIVERY_ORDER, totals={"version_count": "sum(version_count)"})
 
     def absorb(batch: DataFrame) -> None:
         table, ledger = StoredTable(batch.sparkSession, path), StoredTable(batch.sparkSession, f"{path}/ledger")

@@ -75,7 +75,7 @@ def maintain_latest_ewmas(
         dated = {"quote_date": "date(quoted_at)"}
         touched = assign(batch, dated).select(*DAILY.columns).distinct()
         nearby = assign(ledger.read(ledger.partitions_of(batch)), dated)
-        day_quotes = join_lookup(nearby, touched, DAILY.columns, ["quote_id"], "inner")
+        day_quotes = join_lookup(nearby, touched, DAILY.columns, ["quote_id"], "left_semi")
 
         # Counts only ever grow, so of two versions of a row the one with more quotes is the newer.
         sums = StoredTable(batch.sparkSession, f"{path}/daily_sums", by_period("week"))

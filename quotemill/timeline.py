@@ -68,6 +68,16 @@ class Timeline:
                 "order them by a date, or use quotemill.operators.long_series"
             )
 
+    def spread(self, df: DataFrame) -> DataFrame:
+        """Shuffle bounded series over all shuffle partitions; Spark skips this if it is already done.
+
+        Left alone, adaptive execution would merge partitions by the bytes that go in, although per-series
+        work is heavy for its bytes and often writes twenty times as many.
+        """
+        self.require_bounded(df)
+        partitions = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        return df.repartition(partitions, *quoted(self.keys)) if self.keys else df
+
 
 DAILY = Timeline()
 INTRADAY = Timeline(order=("quoted_at", "quote_id"))
