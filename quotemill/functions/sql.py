@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 
 def quote(name: str) -> str:
     """Quote a column name, which may hold dots, spaces or backticks."""
+    if "${" in name:
+        raise ValueError(f"Spark would read part of the column name {name!r} as a variable")
     return "`" + name.replace("`", "``") + "`"
 
 
@@ -23,7 +25,7 @@ def quoted(names: Iterable[str]) -> list[str]:
 def literal(value: str | int | float) -> str:
     """Write a Python value as a SQL string, integer or double."""
     if isinstance(value, str):
-        return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
+        return "'" + value.replace("\\", "\\\\").replace("'", "\\'").replace("${", "$\\{") + "'"
     if isinstance(value, float):
         return f"double('{float(value)!r}')"
     return str(value)

@@ -30,6 +30,14 @@ def with_doubles(fields: Iterable[StructField], names: Iterable[str]) -> StructT
     return StructType(list(({field.name: field for field in fields} | doubles).values()))
 
 
+def _apply(df: DataFrame, timeline: Timeline, step: Callable[[pa.Table], pa.Table], schema: StructType) -> DataFrame:
+    """Run ``step`` on each series, in order. Columns travel by position, as PySpark trips over dots in names."""
+    names, order = df.columns, [(name, "ascending") for name in timeline.order]
+    numbered = timeline.spread(df).toDF(*(f"_{place}" for place in range(len(names))))
+    groups = numbered.groupBy(*(f"_{names.index(key)}" for key in timeline.keys))
+    return groups.applyInArrow(lambda series: step(series.rename_columns(names).sort_by(order)), schema)
+
+
 def _run_kernel(kernel: RowKernel | SummaryKernel, series: pa.Table, inputs: Sequence[str]) -> list:
     present = np.array([series[name].is_valid().to_numpy() for name in inputs])
     with np.errstate(all="ignore"):
@@ -40,32 +48,28 @@ def map_series(
     df: DataFrame, timeline: Timeline, inputs: Sequence[str], outputs: Sequence[str], kernel: RowKernel
 ) -> DataFrame:
     """Add or replace the double columns ``outputs``; ``kernel`` yields values and not-null marks for each."""
-    order = [(name, "ascending") for name in timeline.order]
 
     def extend(series: pa.Table) -> pa.Table:
-        series = series.sort_by(order)
         columns = dict(zip(series.column_names, series.columns))
         for name, (values, present) in zip(outputs, _run_kernel(kernel, series, inputs), strict=True):
             columns[name] = pa.array(values, pa.float64(), mask=~present)
         return pa.table(columns)
 
-    schema = with_doubles(df.schema, outputs)
-    return timeline.spread(df).groupBy(*quoted(timeline.keys)).applyInArrow(extend, schema)
+    return _apply(df, timeline, extend, with_doubles(df.schema, outputs))
 
 
 def summarise_series(
     df: DataFrame, timeline: Timeline, inputs: Sequence[str], outputs: Sequence[str], kernel: SummaryKernel
 ) -> DataFrame:
     """One row per series: its keys and the doubles ``outputs``, which ``kernel`` yields."""
-    keys, order = timeline.keys, [(name, "ascending") for name in timeline.order]
+    keys = timeline.keys
 
     def summarise(series: pa.Table) -> pa.Table:
-        results = zip(outputs, _run_kernel(kernel, series.sort_by(order), inputs), strict=True)
+        results = zip(outputs, _run_kernel(kernel, series, inputs), strict=True)
         return pa.table(
             {key: series[key][:1] for key in keys}
             | {name: pa.array([result], pa.float64()) for name, result in results}
         )
 
     schema = with_doubles((df.schema[key] for key in keys), outputs)
-    narrow = timeline.spread(df.select(*quoted([*timeline.columns, *inputs])))
-    return narrow.groupBy(*quoted(keys)).applyInArrow(summarise, schema)
+    return _apply(df.select(*quoted([*timeline.columns, *inputs])), timeline, summarise, schema)

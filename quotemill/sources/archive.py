@@ -10,7 +10,10 @@ from quotemill.sources.files import Location, task_file_system, write_whole
 
 def restore_folder(files: DataFrame, root: str) -> int:
     """Have the executors write each ``file_text`` to its ``file_path`` below ``root``; return the count."""
-    url = Location(files.sparkSession, root).url
+    target = Location(files.sparkSession, root)
+    if target.names():
+        raise ValueError(f"{root} is not empty")
+    url = target.url
 
     def write_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         file_system, folder = task_file_system(url)

@@ -4,7 +4,24 @@ from pathlib import Path
 import pytest
 
 from quotemill.session import local_session
-from tests.support import DataSet
+from tests.odd_tables import write_odd_tables
+from tests.support import DataSet, write_files
+
+# Exports made up for the tests.
+HEADER = '"Date","Price","Open","High","Low","Vol.","Change %"\n'
+EXPORTS = {
+    "Gold/a.csv": f"\ufeff{HEADER}"
+    '"01/08/2024","2,030.00","2,050.00","2,055.00","2,020.00","1.5M","-0.98%"\n'
+    '"01/05/2024","2,050.00","2,040.00","2,060.00","2,035.00","12.5K","0.49%"\n'
+    '"01/05/2024","1.00","1.00","1.00","1.00","1K","0.00%"\n',
+    "Gold/b.CSV": f"{HEADER}"
+    '"01/09/2024","2,040.00","2,030.00","2,045.00","2,025.00","","0.49%"\n'
+    '"01/08/2024","2.00","2.00","2.00","2.00","2K","0.00%"\n'
+    '"bad","3.00","3.00","3.00","3.00","3K","0.00%"\n'
+    '"02/30/2024","4.00","4.00","4.00","4.00","4K","0.00%"\n',
+    "US Coffee/a.csv": "Vol.,Date,Price\r\n20K,01/08/2024,182\r\n\r\n-,1/4/2024,185",
+    **dict.fromkeys(["stray.csv", "Gold/notes.txt", "Gold/old/c.csv"], "Date,Price\n1/1/2020,1\n"),
+}
 
 
 def pytest_addoption(parser):
@@ -12,9 +29,10 @@ def pytest_addoption(parser):
 
 
 def pytest_generate_tests(metafunc):
-    if "data_set" in metafunc.fixturenames:
-        names = metafunc.config.getoption("data_sets", "sf0.01").split(",")
-        metafunc.parametrize("data_set", names, indirect=True, scope="session")
+    names = metafunc.config.getoption("data_sets", "sf0.01").split(",")
+    for fixture, choices in (("data_set", names), ("tables", [*names, "odd rows"])):
+        if fixture in metafunc.fixturenames:
+            metafunc.parametrize(fixture, choices, indirect=True)
 
 
 @pytest.fixture(scope="session")
@@ -24,6 +42,41 @@ def spark():
     return session
 
 
-@pytest.fixture(scope="session")
+def shared_data(name: str) -> DataSet:
+    return DataSet(Path(os.environ["TEST_DATA_DIR"]) / name)
+
+
+@pytest.fixture
 def data_set(request):
-    return DataSet(Path(os.environ["TEST_DATA_DIR"]) / request.param)
+    """Each of the chosen folders of realistic data."""
+    return shared_data(request.param)
+
+
+@pytest.fixture
+def tables(request, odd_tables):
+    """Each ``data_set``, and then the odd tables."""
+    return odd_tables if request.param == "odd rows" else shared_data(request.param)
+
+
+@pytest.fixture(scope="session")
+def odd_tables(spark, tmp_path_factory):
+    return DataSet(write_odd_tables(tmp_path_factory.mktemp("odd_tables")))
+
+
+@pytest.fixture
+def downloads(tmp_path):
+    return write_files(tmp_path / "downloads", EXPORTS)
+
+
+@pytest.fixture
+def configure(spark):
+    """Set session options for one test."""
+    earlier = {}
+
+    def set_option(key, value):
+        earlier.setdefault(key, spark.conf.get(key))
+        spark.conf.set(key, value)
+
+    yield set_option
+    for key, value in earlier.items():
+        spark.conf.set(key, value)

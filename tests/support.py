@@ -39,6 +39,19 @@ def daily(spark, column="x", **series):
     return spark.createDataFrame(rows[::-1], f"series STRING, quote_date DATE, `{column}` DOUBLE")
 
 
+def return_table(spark, matrix):
+    """A table like that of ``daily_returns``, from a pandas frame with one column per series."""
+    series = {name: [None if np.isnan(value) else value for value in matrix[name]] for name in matrix}
+    return daily(spark, "log_return", **series)
+
+
+def write_files(root: Path, files: dict[str, str]) -> Path:
+    for name, text in files.items():
+        (root / name).parent.mkdir(parents=True, exist_ok=True)
+        (root / name).write_bytes(text.encode())
+    return root
+
+
 def columns_of(df, order=("series", "quote_date")) -> dict[str, list]:
     return df.toArrow().sort_by([(name, "ascending") for name in order]).to_pydict()
 

@@ -26,16 +26,16 @@ def frame(df) -> pd.DataFrame:
     return df.toArrow().to_pandas()
 
 
-def saved_columns(data_set) -> dict[str, list]:
-    return data_set.sql("FROM saved_panel ORDER BY series, quote_date").to_pydict()
+def saved_columns(tables) -> dict[str, list]:
+    return tables.sql("FROM saved_panel ORDER BY series, quote_date").to_pydict()
 
 
-def return_matrix(data_set) -> pd.DataFrame:
-    return data_set.sql(DAILY_RETURNS).to_pandas().pivot(index="quote_date", columns="series", values="r")
+def return_matrix(tables) -> pd.DataFrame:
+    return tables.sql(DAILY_RETURNS).to_pandas().pivot(index="quote_date", columns="series", values="r")
 
 
-def test_cubic_spline_matches_a_dense_solve(spark, data_set):
-    saved, filled = saved_columns(data_set), columns_of(gaps.fill_cubic_spline(spark, data_set.folder))
+def test_cubic_spline_matches_a_dense_solve(spark, tables):
+    saved, filled = saved_columns(tables), columns_of(gaps.fill_cubic_spline(spark, tables.folder))
     expected, prices = list(saved["price"]), np.array(saved["price"], dtype=float)
     for rows in pd.Series(saved["series"]).groupby(saved["series"]).indices.values():
         knots = rows[np.isfinite(prices[rows])]
@@ -50,8 +50,8 @@ def test_cubic_spline_matches_a_dense_solve(spark, data_set):
 @pytest.mark.parametrize(
     "query", [gaps.fill_b_spline, gaps.fill_chebyshev, gaps.fill_radial_basis, gaps.fill_regime_aware]
 )
-def test_fitted_fills_close_inner_gaps_and_change_nothing_else(spark, data_set, query):
-    saved, filled = saved_columns(data_set), columns_of(query(spark, data_set.folder))
+def test_fitted_fills_close_inner_gaps_and_change_nothing_else(spark, tables, query):
+    saved, filled = saved_columns(tables), columns_of(query(spark, tables.folder))
     assert [filled[key] for key in BY_ROW] == [saved[key] for key in BY_ROW]
     for field in (field for field in FIELDS if field in filled):
         before, after = (np.array(table[field], dtype=object) for table in (saved, filled))
@@ -85,18 +85,18 @@ def test_fitted_fills_recover_held_out_prices(spark, data_set, method, error_vs_
     assert median_error(filled) < error_vs_linear * median_error(fill_gaps(holed, "linear"))
 
 
-def test_strong_pairs_are_exact_and_nearly_all_found(spark, data_set):
-    returns = return_matrix(data_set)
-    strong, found = brute_force.strong_pairs(returns), correlations.approx_correlated_pairs(spark, data_set.folder).collect()
+def test_strong_pairs_are_exact_and_nearly_all_found(spark, tables):
+    returns = return_matrix(tables)
+    strong, found = brute_force.strong_pairs(returns), correlations.approx_correlated_pairs(spark, tables.folder).collect()
     assert len({row[:2] for row in found}) == len(found) >= math.floor(0.9 * len(strong))
     for a, b, shared_days, correlation in found:
         assert correlation == pytest.approx(strong[a, b], abs=1e-10)
         assert shared_days == len(returns[[a, b]].dropna())
 
 
-def test_factors_are_the_leading_eigenvectors(spark, data_set):
-    vectors = brute_force.unit_vectors(return_matrix(data_set))
-    matrix, result = (vectors.T @ vectors).to_numpy(), frame(correlations.common_return_factors(spark, data_set.folder))
+def test_factors_are_the_leading_eigenvectors(spark, tables):
+    vectors = brute_force.unit_vectors(return_matrix(tables))
+    matrix, result = (vectors.T @ vectors).to_numpy(), frame(correlations.common_return_factors(spark, tables.folder))
     loadings = result.pivot(index="series", columns="component", values="loading").loc[vectors.columns].to_numpy()
     eigenvalues = np.linalg.eigvalsh(matrix)[::-1][:3]
     assert len(result) == loadings.size
@@ -107,11 +107,11 @@ def test_factors_are_the_leading_eigenvectors(spark, data_set):
     assert (loadings.sum(axis=0) >= 0).all()
 
 
-def test_repaired_matrices_are_valid_and_nearest(spark, data_set):
-    result = correlations.repair_correlation_matrices(spark, data_set.folder).toArrow()
+def test_repaired_matrices_are_valid_and_nearest(spark, tables):
+    result = correlations.repair_correlation_matrices(spark, tables.folder).toArrow()
     raw = f"""SELECT panel_id, column_a, column_b,
         if(column_a = column_b, 1, coalesce(correlation, 0)) AS raw_correlation FROM ({WIDE_MATRICES})"""
-    assert_same_table(result.drop_columns("repaired_correlation"), data_set.sql(raw))
+    assert_same_table(result.drop_columns("repaired_correlation"), tables.sql(raw))
     for _, cells in result.to_pandas().sort_values(["column_a", "column_b"]).groupby("panel_id"):
         given, repaired = (cells[f"{kind}_correlation"].to_numpy().reshape(15, 15) for kind in ("raw", "repaired"))
         assert np.array_equal(repaired, repaired.T) and (np.diag(repaired) == 1).all()
@@ -121,9 +121,9 @@ def test_repaired_matrices_are_valid_and_nearest(spark, data_set):
         assert np.linalg.eigvalsh(change)[0] >= -1e-6 and np.abs(change @ repaired).max() <= 1e-6
 
 
-def test_clusters_are_tight_and_settled(spark, data_set):
-    vectors = brute_force.unit_vectors(return_matrix(data_set)).T
-    result = frame(correlations.cluster_series_by_returns(spark, data_set.folder)).set_index("series")
+def test_clusters_are_tight_and_settled(spark, tables):
+    vectors = brute_force.unit_vectors(return_matrix(tables)).T
+    result = frame(correlations.cluster_series_by_returns(spark, tables.folder)).set_index("series")
     assert sorted(result.index) == sorted(vectors.index)
     result, n, k = result.loc[vectors.index], len(vectors), min(12, len(vectors.drop_duplicates()))
     assert set(result.cluster_no) == set(range(k))
@@ -136,9 +136,9 @@ def test_clusters_are_tight_and_settled(spark, data_set):
         assert (result.distance**2).sum() <= 0.95 * (n - k) / (n - 1) * total
 
 
-def test_quantile_scale_is_close_to_the_true_rank_and_keeps_order(spark, data_set):
-    quotes = data_set.sql("SELECT DISTINCT * FROM intraday_quotes").to_pandas()
-    result = frame(scaling.quantile_scale(spark, data_set.folder))
+def test_quantile_scale_is_close_to_the_true_rank_and_keeps_order(spark, tables):
+    quotes = tables.sql("SELECT DISTINCT * FROM intraday_quotes").to_pandas()
+    result = frame(scaling.quantile_scale(spark, tables.folder))
     both = quotes.merge(result, on=["quote_id", "series"], validate="1:1")
     assert len(both) == len(quotes) == len(result)
     for field in ("price", "volume"):
@@ -150,9 +150,9 @@ def test_quantile_scale_is_close_to_the_true_rank_and_keeps_order(spark, data_se
             assert (np.diff(scaled) >= 0).all() and (np.diff(scaled)[np.diff(values) == 0] == 0).all()
 
 
-def test_power_scale_finds_the_most_likely_exponent(spark, data_set):
-    result = columns_of(scaling.power_scale(spark, data_set.folder))
-    assert_close(result["volume"], saved_columns(data_set)["volume"], rtol=0, atol=0)
+def test_power_scale_finds_the_most_likely_exponent(spark, tables):
+    result = columns_of(scaling.power_scale(spark, tables.folder))
+    assert_close(result["volume"], saved_columns(tables)["volume"], rtol=0, atol=0)
     rows = pd.DataFrame(result)
     assert (rows.volume_scaled.notna() == np.isfinite(rows.volume)).all()
     assert (rows.groupby("series").exponent.nunique(dropna=False) == 1).all()
@@ -165,9 +165,9 @@ def test_power_scale_finds_the_most_likely_exponent(spark, data_set):
         np.testing.assert_allclose(own.volume_scaled, ((y - y.mean()) / y.std()).astype(float), atol=1e-6)
 
 
-def test_each_chosen_scaler_does_what_its_name_says(spark, data_set):
-    rows = frame(scaling.choose_scaler(spark, data_set.folder))
-    assert len(rows) == len(FIELDS) * len(saved_columns(data_set)["series"])
+def test_each_chosen_scaler_does_what_its_name_says(spark, tables):
+    rows = frame(scaling.choose_scaler(spark, tables.folder))
+    assert len(rows) == len(FIELDS) * len(saved_columns(tables)["series"])
     assert (rows.scaled_value.notna() == np.isfinite(rows.field_value)).all() and rows.scaler.nunique() > 1
     for _, own in rows[rows.scaled_value.notna()].sort_values("field_value").groupby(["series", "field_name"]):
         (scaler,), scaled = own.scaler.unique(), own.scaled_value.to_numpy()
@@ -185,9 +185,9 @@ def test_each_chosen_scaler_does_what_its_name_says(spark, data_set):
             assert scaler == "quantile" and scaled.mean() == pytest.approx(0.5, abs=0.01)
 
 
-def test_tuned_alpha_has_the_least_error(spark, data_set):
-    returns = data_set.sql(f"FROM ({QUOTE_RETURNS}) ORDER BY quote_date").to_pandas().groupby("series").log_return
-    result = forecasting.tune_ewma_alpha(spark, data_set.folder).collect()
+def test_tuned_alpha_has_the_least_error(spark, tables):
+    returns = tables.sql(f"FROM ({QUOTE_RETURNS}) ORDER BY quote_date").to_pandas().groupby("series").log_return
+    result = forecasting.tune_ewma_alpha(spark, tables.folder).collect()
     assert {row.series: row.return_count for row in result} == returns.size()[returns.size() >= 50].to_dict()
     for row in result:
         sizes = returns.get_group(row.series).abs()
@@ -196,11 +196,11 @@ def test_tuned_alpha_has_the_least_error(spark, data_set):
         assert row.mean_squared_error == pytest.approx(min(errors.values()), rel=1e-9, abs=0)
 
 
-def test_regimes_are_distinct_and_lasting(spark, data_set):
-    result = forecasting.volatility_regimes(spark, data_set.folder).toArrow()
+def test_regimes_are_distinct_and_lasting(spark, tables):
+    result = forecasting.volatility_regimes(spark, tables.folder).toArrow()
     eligible = f"""SELECT series, quote_date, log_return FROM ({QUOTE_RETURNS})
         WINDOW own AS (PARTITION BY series) QUALIFY count(*) OVER own >= 200 AND var_pop(log_return) OVER own > 0"""
-    assert_same_table(result.drop_columns("regime"), data_set.sql(eligible))
+    assert_same_table(result.drop_columns("regime"), tables.sql(eligible))
     rows = result.to_pandas().sort_values(BY_ROW)
     sizes = rows.log_return.abs().groupby([rows.series, rows.regime]).mean().unstack()
     assert list(sizes.columns) == ["calm", "turbulent"] and sizes.notna().all(axis=1).mean() >= 0.8
@@ -209,10 +209,10 @@ def test_regimes_are_distinct_and_lasting(spark, data_set):
     assert len(rows) / (rows.regime != rows.groupby("series").regime.shift()).sum() >= 15
 
 
-def test_price_forecasts_hold_up_on_later_quotes(spark, data_set):
-    result = forecasting.forecast_next_price(spark, data_set.folder).toArrow()
+def test_price_forecasts_hold_up_on_later_quotes(spark, tables):
+    result = forecasting.forecast_next_price(spark, tables.folder).toArrow()
     due = f"SELECT * EXCLUDE (log_return, t) FROM ({QUOTE_RETURNS}) WHERE t >= 50 AND quote_date >= '2024-07-01'"
-    assert_same_table(result.select([*BY_ROW, "price", "previous_price"]), data_set.sql(due))
+    assert_same_table(result.select([*BY_ROW, "price", "previous_price"]), tables.sql(due))
     rows = result.to_pandas()
     assert rows.eval("0 < lower_bound <= forecast <= upper_bound < inf").all()
     if len(rows) >= 2000:
@@ -222,14 +222,14 @@ def test_price_forecasts_hold_up_on_later_quotes(spark, data_set):
         assert np.log(rows.upper_bound / rows.lower_bound).median() <= 8 * naive
 
 
-def test_volatility_forecasts_beat_the_trailing_deviation(spark, data_set):
-    result = forecasting.forecast_volatility(spark, data_set.folder).toArrow()
+def test_volatility_forecasts_beat_the_trailing_deviation(spark, tables):
+    result = forecasting.forecast_volatility(spark, tables.folder).toArrow()
     due = f"""SELECT series, quote_date, stddev_samp(log_return) OVER ({BY_DAY} ROWS 19 PRECEDING) AS trailing_std,
             stddev_samp(log_return) OVER ahead AS future_std
         FROM ({QUOTE_RETURNS}) WINDOW ahead AS ({BY_DAY} ROWS BETWEEN 1 FOLLOWING AND 20 FOLLOWING)
         QUALIFY t >= 50 AND count(*) OVER ahead = 20 AND least(trailing_std, future_std) > 1e-12
             AND quote_date >= '2024-07-01'"""
-    assert_same_table(result.drop_columns("forecast_std"), data_set.sql(due))
+    assert_same_table(result.drop_columns("forecast_std"), tables.sql(due))
     rows = result.to_pandas()
     assert rows.eval("0 < forecast_std < inf").all()
     model, naive = (np.log(rows[guess] / rows.future_std).abs().mean() for guess in ("forecast_std", "trailing_std"))
@@ -237,11 +237,11 @@ def test_volatility_forecasts_beat_the_trailing_deviation(spark, data_set):
         assert model <= (0.95 if len(rows) >= 20_000 else 0.99) * naive
 
 
-def test_return_quantiles_are_within_their_rank_error(spark, data_set):
+def test_return_quantiles_are_within_their_rank_error(spark, tables):
     pooled = f"""SELECT coalesce(commodity, 'unlisted') AS commodity, list(log_return ORDER BY log_return) AS returns
         FROM ({QUOTE_RETURNS}) LEFT JOIN series_catalog USING (series) GROUP BY ALL"""
-    returns = dict(zip(*data_set.sql(pooled).to_pydict().values()))
-    result = sorted(features.approx_return_quantiles(spark, data_set.folder).collect())
+    returns = dict(zip(*tables.sql(pooled).to_pydict().values()))
+    result = sorted(features.approx_return_quantiles(spark, tables.folder).collect())
     assert [row[:2] for row in result] == [(name, p) for name in sorted(returns) for p in (1, 5, 25, 50, 75, 95, 99)]
     for commodity, point, count, quantile in result:
         assert count == len(returns[commodity])
@@ -250,9 +250,9 @@ def test_return_quantiles_are_within_their_rank_error(spark, data_set):
         assert low - 1e-12 <= quantile <= high + 1e-12
 
 
-def test_overlap_estimates_are_within_five_percent(spark, data_set):
-    exact = data_set.sql(f"{exports_sql.EXACT_OVERLAP} ORDER BY month_start").to_pydict()
-    result = columns_of(exports.approx_export_overlap(spark, data_set.folder), ["month_start"])
+def test_overlap_estimates_are_within_five_percent(spark, tables):
+    exact = tables.sql(f"{exports_sql.EXACT_OVERLAP} ORDER BY month_start").to_pydict()
+    result = columns_of(exports.approx_export_overlap(spark, tables.folder), ["month_start"])
     assert (result["month_start"], result["line_count"]) == (exact["month_start"], exact["line_count"])
     for kind in ("series", "quote"):
         assert result[f"{kind}_estimate"] == pytest.approx(exact[f"{kind}_count"], rel=0.05, abs=2)
