@@ -67,7 +67,8 @@ def frame_moments(
 
 def recurrence(keep: np.ndarray | float, term: np.ndarray) -> np.ndarray:
     """Solve ``y[t] = keep[t] * y[t - 1] + term[t]`` from zero, doubling the reach at every step."""
-    keep, total = np.array(keep, dtype=float, ndmin=1), np.array(np.broadcast_arrays(keep, term)[1], dtype=float, order="C")
+    keep = np.array(keep, dtype=float, ndmin=1)
+    total = term + np.zeros_like(keep)
     reach = 1
     while reach < total.shape[-1]:
         if keep.shape[-1] == 1:

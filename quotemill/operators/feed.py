@@ -6,12 +6,11 @@ from pyspark.sql import DataFrame
 
 from quotemill.functions import ieee
 from quotemill.functions.sql import aggregate, assign, literal, quote
-from quotemill.operators.gaps import ROW
-from quotemill.operators.long_series import number_rows
+from quotemill.operators.long_series import split_series
 from quotemill.operators.reshape import stack_fields
 from quotemill.schema import FEED_FIELDS
 from quotemill.settings import Ewma, require_positive_int
-from quotemill.timeline import DAILY, EARLIER, Timeline
+from quotemill.timeline import DAILY, INTRADAY, SO_FAR, WHOLE_SERIES, Timeline
 
 
 def as_bars(quotes: DataFrame) -> DataFrame:
@@ -113,26 +112,29 @@ def _statistics(rows: DataFrame, count: str, mean: str, std: str, least: str, gr
 
 def daily_ewma_sums(quotes: DataFrame, ewmas: Sequence[Ewma]) -> DataFrame:
     """Per series and day: the last quote, and the weighted sums of prices as seen from that quote."""
-    backwards = {"_time": "TIMESTAMP_NTZ '1970-01-01' - quoted_at", "_id": "~quote_id"}
-    dated = assign(quotes, {"quote_date": "date(quoted_at)"} | backwards)
-    newest_first, _ = number_rows(dated, Timeline(tuple(DAILY.columns), tuple(backwards)))
-    sums = {"quote_count": "count(*)", "latest_at": "max(quoted_at)", "latest_price": f"min_by(price, {ROW})"}
+    by_day = Timeline(tuple(DAILY.columns), INTRADAY.order)
+    blocks = split_series(assign(quotes, {"quote_date": "date(quoted_at)"}), by_day)
+    single = {"quote_count": "1L", "latest_at": "quoted_at", "latest_price": "price"}
     for ewma in ewmas:
-        weight = f"pow({literal(1.0 - ewma.rate)}, {ROW})"
-        sums |= {f"total_{ewma.suffix}": f"sum(price * {weight})", f"weight_{ewma.suffix}": f"sum({weight})"}
-    return aggregate(newest_first, DAILY.columns, sums)
+        single |= {f"total_{ewma.suffix}": "price", f"weight_{ewma.suffix}": "1D"}
+    return _fold(_fold(assign(blocks.rows, single), blocks.within, ewmas), blocks.across, ewmas)
 
 
 def latest_ewmas(daily_sums: DataFrame, ewmas: Sequence[Ewma]) -> DataFrame:
-    """Fold ``daily_ewma_sums`` into one row per series, fading each day by the quotes that follow it."""
-    later = f"coalesce(sum(quote_count) OVER (PARTITION BY series ORDER BY quote_date DESC {EARLIER}), 0)"
-    values = {
+    """Fold ``daily_ewma_sums`` into one row per series, with its last quote and its weighted means."""
+    means = (f"`total_{ewma.suffix}` / `weight_{ewma.suffix}` AS `price_{ewma.suffix}`" for ewma in ewmas)
+    return _fold(daily_sums, DAILY, ewmas).selectExpr("series", "quote_count", "latest_at", "latest_price", *means)
+
+
+def _fold(sums: DataFrame, timeline: Timeline, ewmas: Sequence[Ewma]) -> DataFrame:
+    """Merge the sums of consecutive runs of quotes, fading each run by the quotes that follow it."""
+    later = f"sum(quote_count) {timeline.over(WHOLE_SERIES)} - sum(quote_count) {timeline.over(SO_FAR)}"
+    merged = {
         "quote_count": "sum(quote_count)",
         "latest_at": "max(latest_at)",
-        "latest_price": "max_by(latest_price, quote_date)",
+        "latest_price": f"max_by(latest_price, {quote(timeline.time)})",
     }
     for ewma in ewmas:
-        fade = f"pow({literal(1.0 - ewma.rate)}, later_quotes)"
-        total, weight = quote(f"total_{ewma.suffix}"), quote(f"weight_{ewma.suffix}")
-        values[f"price_{ewma.suffix}"] = f"sum({total} * {fade}) / sum({weight} * {fade})"
-    return aggregate(assign(daily_sums, {"later_quotes": later}), ["series"], values)
+        for name in (f"total_{ewma.suffix}", f"weight_{ewma.suffix}"):
+            merged[name] = f"sum({quote(name)} * pow({literal(1.0 - ewma.rate)}, later_quotes))"
+    return aggregate(assign(sums, {"later_quotes": later}), timeline.keys, merged)

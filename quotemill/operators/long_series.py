@@ -1,6 +1,6 @@
 """Exact fills, frames and weighted averages for series that are too long for one task.
 
-``split_series`` numbers the rows and cuts every series into blocks of equal length. Work then runs
+``split_series`` numbers the rows and cuts every series into blocks of bounded length. Work then runs
 block by block. What a block needs from the others reaches it either as a copy of the preceding rows or
 as a summary carried along the blocks, so no task ever sees a whole series.
 """
@@ -19,45 +19,40 @@ from quotemill.operators.by_series import map_series, summarise_series
 from quotemill.operators.gaps import ROW, Neighbours, filled, with_neighbours
 from quotemill.settings import Curve, Ewma, require_fill_method
 from quotemill.sources.scratch import materialize
-from quotemill.timeline import EARLIER, INTRADAY, Timeline
+from quotemill.timeline import INTRADAY, Timeline
 
 BLOCK = "_block"
 BLOCK_ROWS = 8192
 
 
-def number_rows(df: DataFrame, timeline: Timeline) -> tuple[DataFrame, int]:
-    """Add ``ROW``, counting from 0 within each series; also return the number of rows in all.
+def split_series(df: DataFrame, timeline: Timeline = INTRADAY, block_rows: int = BLOCK_ROWS) -> "Blocks":
+    """Number all rows by keys and order as ``ROW``, and cut a new block every ``block_rows`` rows.
+
+    A range shuffle balances the rows whatever their skew. Its boundaries are sampled, so the result is
+    checkpointed: after a lost executor, a second shuffle could cut elsewhere. Keys must not be null.
 
-    A range shuffle on keys and order balances the rows whatever their skew. Its boundaries are sampled,
-    so the result is checkpointed: after a lost executor, a second shuffle could cut elsewhere.
+    On a large table, blocks grow to its square root. That bounds a series' number of blocks as well: a
+    trillion rows make a million blocks of a million rows.
     """
     timeline.require_columns(df)
-    columns, piece = quoted(timeline.columns), [*timeline.keys, "_piece"]
+    columns = quoted(timeline.columns)
     in_order = df.repartitionByRange(*columns).sortWithinPartitions(*columns)
-    ranged = materialize(
-        assign(in_order, {"_piece": "spark_partition_id()", ROW: "monotonically_increasing_id()"})
-    )
-    sizes = aggregate(ranged, piece, {"_size": "count(*)", "_first": f"min({ROW})"})
-    before = f"coalesce(sum(_size) {Timeline(timeline.keys, ('_piece',)).over(EARLIER)}, 0)"
-    shifts = sizes.selectExpr(*quoted(piece), f"{before} - _first AS _shift")
-    numbered = assign(ranged.join(shifts, piece), {ROW: f"{ROW} + _shift"})
-    return numbered.select(*quoted(df.columns), ROW), ranged.count()
+    ranged = materialize(assign(in_order, {"_part": "spark_partition_id()", ROW: "monotonically_increasing_id()"}))
 
+    # Ids run on within a partition, so one number per partition makes them run on across the table.
+    shifts, total = {}, 0
+    for part, first, count in sorted(aggregate(ranged, ["_part"], {"first": f"min({ROW})", "n": "count(*)"}).collect()):
+        shifts[part], total = total - first, total + count
+    by_part = ", ".join(f"{shifts.get(part, 0)}L" for part in range(max(shifts, default=0) + 1))
+    numbered = assign(ranged, {ROW: f"{ROW} + array({by_part})[_part]"}).drop("_part")
 
-def split_series(df: DataFrame, timeline: Timeline = INTRADAY, block_rows: int = BLOCK_ROWS) -> "Blocks":
-    """Cut every series into blocks of at least ``block_rows`` rows. Keys must not be null.
-
-    Blocks grow with the square root of the table, which bounds a series' number of blocks as well: a
-    trillion rows make at most a million blocks of a million rows.
-    """
-    numbered, total = number_rows(df, timeline)
     size = max(block_rows, math.isqrt(total))
     return Blocks(assign(numbered, {BLOCK: f"{ROW} DIV {size}"}), timeline.keys, size)
 
 
 @dataclass(frozen=True)
 class Blocks:
-    """Series cut into blocks of ``size`` rows. Methods chain, and ``result`` gives the table."""
+    """Series cut wherever ``ROW`` is a multiple of ``size``. Methods chain, and ``result`` gives the table."""
 
     rows: DataFrame
     keys: tuple[str, ...]
@@ -151,8 +146,7 @@ class Blocks:
             *(f"{quote(name)} AS {quote(f'_start{name}')}" for name in terms),
         )
         opening = {
-            name: f"{quote(name)} + if({ROW} > 0 AND {ROW} % {self.size} = 0, "
-            f"{quote(keep)} * {quote(f'_start{name}')}, 0)"
+            name: f"{quote(name)} + if({ROW} % {self.size} = 0, {quote(keep)} * nvl({quote(f'_start{name}')}, 0), 0)"
             for name, keep in zip(terms, keeps)
         }
         started = assign(posed.join(starts, list(self.within.keys), "left"), opening)

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from quotemill.operators import panel_checks, signals
-from quotemill.operators.cleaning import clean_quotes
+from quotemill.operators.cleaning import LINE_ORDER, clean_quotes
 from quotemill.operators.columns import base_columns, select_features
 from quotemill.operators.ordering import latest_rows
 from quotemill.operators.reshape import stack_fields
@@ -106,7 +106,7 @@ def volatility_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def trading_day_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Averages, returns and volatility over quoted days only, so that filled weekends do not damp them."""
-    lines = read_table(spark, data_dir, "quote_lines").select("series", "file_name", "line_no", "date_text", "price_text")
+    lines = read_table(spark, data_dir, "quote_lines").select("series", *LINE_ORDER, "date_text", "price_text")
     prices = clean_quotes(lines).select(*DAILY.columns, "price").where("quote_date IS NOT NULL AND price IS NOT NULL")
     returns = prices.transform(add_percent_returns, ["price"]).transform(add_log_returns, ["price"])
     averages = name_features(["price"], [MovingAverage(size) for size in TRADING_DAY_WINDOWS])

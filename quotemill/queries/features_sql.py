@@ -100,7 +100,8 @@ ROLLING_STATS_SWEEP = f"""
     FROM (SELECT *, unnest(list_distinct(coalesce(stat_names, ['std', 'var']))) AS stat_name,
                  {sql.variance("price", "window_size", 2, _BY_SETTING)} AS spread
           FROM {_with_settings("rolling")}
-          WHERE window_size > 0 AND coalesce(len([s FOR s IN stat_names IF s IN ('std', 'var')]) = len(stat_names), true))"""
+          WHERE window_size > 0
+            AND coalesce(len([s FOR s IN stat_names IF s IN ('std', 'var')]) = len(stat_names), true))"""
 
 EWMA_SWEEP = f"""
     WITH RECURSIVE steps AS MATERIALIZED (

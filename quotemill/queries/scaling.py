@@ -7,7 +7,7 @@ from quotemill.models.scaler_choice import apply_chosen_scalers, choose_scalers
 from quotemill.operators.cleaning import drop_repeats
 from quotemill.schema import FEED_FIELDS, FIELDS
 from quotemill.sources.panels import load_table, save_table
-from quotemill.sources.scratch import scratch_path
+from quotemill.sources.scratch import materialize, scratch_path
 from quotemill.sources.tables import read_table
 from quotemill.timeline import INTRADAY, Timeline
 
@@ -44,7 +44,7 @@ def scale_new_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quantile_scale(spark: SparkSession, data_dir: str) -> DataFrame:
     """Intraday prices and volumes on an even scale from 0 to 1 within each series, however long it is."""
-    quotes = drop_repeats(read_table(spark, data_dir, "intraday_quotes").drop("received_at"))
+    quotes = materialize(drop_repeats(read_table(spark, data_dir, "intraday_quotes").drop("received_at")))
     fitted = scalers.fit_quantile(quotes, FEED_FIELDS, INTRADAY)
     scaled = scalers.apply_quantile(quotes, fitted, FEED_FIELDS, INTRADAY)
     return scaled.select("quote_id", "series", "price_scaled", "volume_scaled")

@@ -73,9 +73,8 @@ def scan_folder(spark: SparkSession, root: str, whole_file_bytes: int = WHOLE_FI
     # Spark lists empty files but never opens them, so only its listing can tell that they are there.
     uris = spark.createDataFrame(pa.table({"uri": pa.array(files.inputFiles(), pa.string())}))
     listed = _by_series(uris.selectExpr(f"{_decode('uri')} AS file_path"), folder)
-    unopened = listed.join(lines.where("line_no = 0"), ["series", "file_name"], "left_anti")
-    accepted, rejected = _sort_out(lines)
-    return FolderScan(accepted, rejected.unionByName(assign(unopened, {"reason": "'empty file'"})))
+    headers = lines.where("line_no = 0").unionByName(listed, allowMissingColumns=True)
+    return _sort_out(lines, aggregate(headers, ["series", "file_name"], {"accepted": "max(accepted)"}))
 
 
 def watch_folder(spark: SparkSession, root: str, files_per_batch: int = 100_000) -> DataFrame:
@@ -89,8 +88,9 @@ def watch_folder(spark: SparkSession, root: str, files_per_batch: int = 100_000)
 def bind_batch(raw_lines: DataFrame, root: str) -> FolderScan:
     """Bind one batch from ``watch_folder`` to its files' headers."""
     folder = Location(raw_lines.sparkSession, root)
-    lines = _bind_cells(_number_split_lines(raw_lines, CELL_HEADERS), CELL_HEADERS)
-    return _sort_out(materialize(_by_series(lines, folder)))
+    bound = _bind_cells(_number_split_lines(raw_lines, CELL_HEADERS), CELL_HEADERS)
+    lines = materialize(_by_series(bound, folder))
+    return _sort_out(lines, lines.where("line_no = 0"))
 
 
 def report_rejected(rejected: DataFrame) -> bool:
@@ -110,11 +110,11 @@ def _require_folder(spark: SparkSession, root: str) -> Location:
     return folder
 
 
-def _sort_out(lines: DataFrame) -> FolderScan:
-    return FolderScan(
-        lines.where("accepted").drop("accepted"),
-        lines.where("NOT accepted").selectExpr("series", "file_name", "'no date column' AS reason"),
-    )
+def _sort_out(lines: DataFrame, files: DataFrame) -> FolderScan:
+    """``files`` has one row per file, whose ``accepted`` is null if it was never opened."""
+    reason = "if(accepted IS NULL, 'empty file', 'no date column') AS reason"
+    rejected = files.where("accepted IS NOT TRUE").selectExpr("series", "file_name", reason)
+    return FolderScan(lines.where("accepted").drop("accepted"), rejected)
 
 
 def _decode(uri: str) -> str:

@@ -28,8 +28,7 @@ def save_table(table: DataFrame, path: str) -> None:
     if not target.exists():
         parquet_writer(table).parquet(target.url)
         return
-    is_save = all(map(_SAVED_ENTRY.fullmatch, target.names())) if target.is_folder() else target.url.endswith(".parquet")
-    if not is_save:
+    if not _is_save(target):
         raise ValueError(f"{path} holds something other than an earlier save")
     draft = target.beside("draft")
     parquet_writer(table).parquet(draft.url)
@@ -37,6 +36,12 @@ def save_table(table: DataFrame, path: str) -> None:
     draft.move_to(target)
 
 
+def _is_save(target: Location) -> bool:
+    if target.is_folder():
+        return all(_SAVED_ENTRY.fullmatch(name) for name in target.names())
+    return target.url.endswith(".parquet")
+
+
 def load_table(spark: SparkSession, path: str) -> DataFrame:
     """Read any saved table as it is."""
     return spark.read.parquet(escape_glob(path))

@@ -31,7 +31,8 @@ def watch_exports(spark: SparkSession, root: str, path: str, interval: str | Non
         lines, rejected = bind_batch(batch, root)
         merge_exports(StoredTable(batch.sparkSession, path), lines)
         if report_rejected(rejected):
-            StoredTable(batch.sparkSession, f"{path}/rejected", UNPARTITIONED).merge(rejected, lambda rows: rows.distinct())
+            report = StoredTable(batch.sparkSession, f"{path}/rejected", UNPARTITIONED)
+            report.merge(rejected, lambda rows: rows.distinct())
 
     return start(watch_folder(spark, root), absorb, path, interval)
 

@@ -39,7 +39,7 @@ def record_new(ledger: StoredTable, batch: DataFrame, id_column: str) -> None:
     and only from the touched partitions' files whose range of ids overlaps the batch's. A table that sums
     up the ledger keeps the ledger's version as its mark, and reads what was written since.
     """
-    rows, identifier = batch.dropDuplicates([id_column]), quote(id_column)
+    rows, identifier = batch.dropDuplicates(["series", id_column]), quote(id_column)
     if ledger.exists():
         least, greatest = batch.selectExpr(f"min({identifier})", f"max({identifier})").first()
         if least is None:

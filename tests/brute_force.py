@@ -23,6 +23,10 @@ def frame_statistic(values, stat, window, min_samples=1):
     return results
 
 
+def measure(values, setting):
+    return frame_statistic(values, setting.stat, setting.window_size, setting.min_samples)
+
+
 def ewma(values, setting):
     results, mean, weight, seen = [], None, 0.0, 0
     fresh = 1.0 if setting.adjust else setting.rate

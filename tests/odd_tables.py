@@ -121,7 +121,8 @@ def _intraday(draw):
         moment = datetime(2024, 3, 9) + minutes
         ordinary = None if draw.random() < 0.2 else 1e9 + draw.random() * 100
         price = {TARGET_SERIES: ordinary, "Constant": 0.1, "Mute": None}.get(name, _spoil(draw, draw.uniform(9, 11)))
-        yield from [(quote_id, name, moment, moment, price, _spoil(draw, float(draw.randint(1, 4))))] * draw.randint(1, 2)
+        volume = _spoil(draw, float(draw.randint(1, 4)))
+        yield from [(quote_id, name, moment, moment, price, volume)] * draw.randint(1, 2)
 
 
 def _cells(draw) -> list:
@@ -148,7 +149,8 @@ def _files(draw):
 
         extras = {"Note": 'see "x", C:\\', "Open Int.": "12.5"}
         records = [dict(zip(usual, _cells(draw))) | extras for _ in range(30)]
-        rows = [[*map(record.get, header), "surplus"][: draw.choice([0, 2, *[len(header)] * 8, 99])] for record in records]
+        lengths = [0, 2, *[len(header)] * 8, len(header) + 1]
+        rows = [[*map(record.get, header), "surplus"][: draw.choice(lengths)] for record in records]
         return mark + ending.join(map(line, [header, *rows])) + draw.choice(["", ending])
 
     copied = export(usual, "\r\n", "\ufeff", always_quote=True)
@@ -172,9 +174,10 @@ def _files(draw):
 
 def _settings():
     options = itertools.product([{"alpha": 1.0}, {"span": 3.0}, {"half_life": 40.0}], [None, False], [None, True])
+    frames = (1, 1), (9, 3), (3, 4), (3, None)
     entries = [
         *({"stage": "fill", "fill_method": name} for name in ("ffill", "bfill", "linear", "None", "Linear", None)),
-        *({"stage": "moving_average", "window_size": n, "min_samples": m} for n, m in ((1, 1), (9, 3), (3, 4), (3, None))),
+        *({"stage": "moving_average", "window_size": n, "min_samples": m} for n, m in frames),
         *({"stage": "ewma", **decay, "adjust": adjust, "ignore_nulls": skip} for decay, adjust, skip in options),
         *({"stage": "ewma", "alpha": alpha, "min_samples": least} for alpha, least in ((0.3, 0), (0.3, 7), (NAN, 1))),
         *({"stage": "rolling", "window_size": 4, "stat_names": s} for s in (None, [], ["std", "std"], ["std", None])),

@@ -18,8 +18,9 @@ def settings_file(tmp_path):
 
 
 def test_from_exports_to_a_wide_feature_table(spark, downloads, tmp_path, settings_file):
-    run("ingest", downloads, tmp_path / "panel", "--rejected", tmp_path / "rejected")
-    run("features", tmp_path / "wide", "--panel", tmp_path / "panel", "--settings", settings_file, "--side-by-side", "Gold")
+    panel = tmp_path / "panel"
+    run("ingest", downloads, panel, "--rejected", tmp_path / "rejected")
+    run("features", tmp_path / "wide", "--panel", panel, "--settings", settings_file, "--side-by-side", "Gold")
     wide = spark.read.parquet(str(tmp_path / "wide"))
     assert (wide.count(), wide.columns[-1]) == (6, "Gold_Vol._ma_3d")
     run("features", tmp_path / "long", "--exports", downloads)

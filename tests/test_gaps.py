@@ -56,7 +56,8 @@ def test_curves_follow_a_smooth_series_better_than_a_line(spark, curve):
 @pytest.mark.parametrize("curve", Curve)
 def test_curves_cope_with_few_and_odd_values(spark, curve):
     panel = daily(spark, a=[None, 1, None, NAN, None, 5, None, INF], b=[None, 2, None], c=[None], d=[3, None, 3, 3])
-    assert_close(columns_of(fill_gaps(panel, curve))["x"], [None, 1, 2, NAN, 4, 5, None, INF, None, 2, None, None, 3, 3, 3, 3])
+    expected = [None, 1, 2, NAN, 4, 5, None, INF] + [None, 2, None] + [None] + [3, 3, 3, 3]
+    assert_close(columns_of(fill_gaps(panel, curve))["x"], expected)
 
 
 def test_cross_validation_hides_every_inner_price_once(spark):

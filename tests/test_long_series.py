@@ -56,13 +56,7 @@ def test_fills_reach_across_blocks(blocks):
 def test_frames_may_be_longer_than_a_block(blocks):
     measures = [MovingAverage(2), MovingAverage(100, 20), RollingStd(29)]
     result = blocks.with_history(99, lambda rows, block: add_trailing(rows, measures, ["price"], block)).result()
-    check(
-        result,
-        {
-            f"price_{m.suffix}": lambda prices, m=m: brute_force.frame_statistic(prices, m.stat, m.window_size, m.min_samples)
-            for m in measures
-        },
-    )
+    check(result, {f"price_{m.suffix}": lambda prices, m=m: brute_force.measure(prices, m) for m in measures})
 
 
 def test_weighted_averages_keep_their_whole_memory(blocks):

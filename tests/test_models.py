@@ -6,6 +6,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
+from quotemill.functions.sql import assign
 from quotemill.models import forecasts, scalers
 from quotemill.models.clusters import cluster_series
 from quotemill.models.factors import principal_components
@@ -97,7 +98,8 @@ def test_clusters_recover_planted_groups(spark):
 @pytest.mark.parametrize(("distinct", "copies"), [(0, 0), (1, 20), (3, 2), (5, 4), (12, 1), (13, 1)])
 def test_no_cluster_is_empty(spark, distinct, copies):
     columns = {f"{n}-{copy}": grouped_returns().iloc[:, n] for n in range(distinct) for copy in range(copies)}
-    result = columns_of(cluster_series(return_table(spark, pd.DataFrame(columns | {"flat": np.zeros(150)}))), ["series"])
+    returns = return_table(spark, pd.DataFrame(columns | {"flat": np.zeros(150)}))
+    result = columns_of(cluster_series(returns), ["series"])
     assert set(result["cluster_no"]) == set(range(min(distinct, 12)))
     assert distinct > 12 or max(result["distance"], default=0) < 1e-9
 
@@ -120,9 +122,13 @@ def test_a_halted_series_follows_its_peers(spark):
     truth = dict(zip("abcdef", np.exp(moves.cumsum(axis=1))))
     halted = [None if 280 <= row < 380 else price for row, price in enumerate(truth["a"])]
     panel = daily(spark, "price", **truth | {"a": halted, "z": [-1, None, 3, None]})
-    filled = columns_of(fill_by_regime(panel, spark.createDataFrame([(s, 0) for s in truth], "series STRING, cluster_no INT")))
-    errors = (np.abs(np.log(guess[:600] / truth["a"])).mean() for guess in (filled["price"], brute_force.fill(halted, "linear")))
-    assert next(errors) < 0.4 * next(errors)
+    one_group = spark.createDataFrame([(name, 0) for name in truth], "series STRING, cluster_no INT")
+    filled = columns_of(fill_by_regime(panel, one_group))
+
+    def error(guess):
+        return np.abs(np.log(guess[:600] / truth["a"])).mean()
+
+    assert error(filled["price"]) < 0.4 * error(brute_force.fill(halted, "linear"))
     assert set(filled["regime"][305:355]) == {"turbulent"} and filled["price"][-4:] == [-1, 1, 3, None]
 
 
@@ -144,7 +150,7 @@ def test_forecasts_never_see_the_future(spark, odd_tables, tmp_path):
         return prices.drop("price").toArrow(), risks.where("quote_date < '2024-08-01'").drop("future_std").toArrow()
 
     panel = read_table(spark, odd_tables.folder, "saved_panel")
-    changed = panel.selectExpr("series", "quote_date", "price * if(quote_date < '2024-08-01', 1, day(quote_date) + 1) AS price")
+    changed = assign(panel, {"price": "price * if(quote_date < '2024-08-01', 1, day(quote_date) + 1)"})
     for original, rerun in zip(run(panel, "original"), run(changed, "changed")):
         assert original.num_rows > 100
         assert_same_table(rerun, original, rtol=0, atol=0)

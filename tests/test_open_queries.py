@@ -87,7 +87,8 @@ def test_fitted_fills_recover_held_out_prices(spark, data_set, method, error_vs_
 
 def test_strong_pairs_are_exact_and_nearly_all_found(spark, tables):
     returns = return_matrix(tables)
-    strong, found = brute_force.strong_pairs(returns), correlations.approx_correlated_pairs(spark, tables.folder).collect()
+    strong = brute_force.strong_pairs(returns)
+    found = correlations.approx_correlated_pairs(spark, tables.folder).collect()
     assert len({row[:2] for row in found}) == len(found) >= math.floor(0.9 * len(strong))
     for a, b, shared_days, correlation in found:
         assert correlation == pytest.approx(strong[a, b], abs=1e-10)

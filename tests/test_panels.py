@@ -2,6 +2,7 @@
 
 import pytest
 
+from quotemill.functions.sql import assign
 from quotemill.operators.calendar import align_calendar, close_calendar_gaps
 from quotemill.operators.columns import base_columns, prefix_columns, select_features
 from quotemill.operators.reshape import bind_series, lengthen, side_by_side, union_relaxed, widen
@@ -13,11 +14,12 @@ ROWS = "series STRING, quote_date DATE, x INT"
 
 
 def test_every_series_gets_every_day(spark):
-    rows = [("a", day(1), 1), ("a", day(3), 3), ("a", None, 9), ("b", day(0), 0), ("b", day(4), 4), *[("c", None, 9)] * 2]
-    panel = columns_of(align_calendar(spark.createDataFrame(rows, ROWS)))
+    dated = [("a", day(1), 1), ("a", day(3), 3), ("b", day(0), 0), ("b", day(4), 4)]
+    quotes = spark.createDataFrame([*dated, ("a", None, 9), ("c", None, 9), ("c", None, 9)], ROWS)
+    panel = columns_of(align_calendar(quotes))
     assert panel["quote_date"] == [day(n) for n in range(5)] * 3
     assert panel["x"] == [None, 1, None, 3, None, 0, None, None, None, 4, *[None] * 5]
-    assert columns_of(close_calendar_gaps(spark.createDataFrame(rows, ROWS)))["x"] == [1, None, 3, 0, None, None, None, 4]
+    assert columns_of(close_calendar_gaps(quotes))["x"] == [1, None, 3, 0, None, None, None, 4]
 
 
 def test_a_repeated_date_is_an_error(spark):
@@ -75,7 +77,7 @@ def test_series_side_by_side_carry_the_export_headers(spark, downloads):
 def test_columns_are_chosen_by_name(spark):
     base = ["x", "x_log_return", "x_percent_return", "Copper_ma_blend_Price", "Vol."]
     derived = ["x_was_null", "x_ma_3d", "x_ewma_alpha_0.1", "x_rolling_var_2d", "x_percent_return_log_return"]
-    table = spark.createDataFrame([], ROWS).selectExpr("series", "quote_date", "'m' AS market", *(f"1 AS `{c}`" for c in base + derived))
+    table = assign(spark.createDataFrame([], ROWS), {"market": "'m'"} | dict.fromkeys(base + derived, "1"))
     assert base_columns(table) == base
     chosen = select_features(table, prefix="x_", containing=["ma", "var"], without=["x_ma_3d"])
     assert chosen.columns == ["series", "quote_date", "x_ewma_alpha_0.1", "x_rolling_var_2d"]

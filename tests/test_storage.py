@@ -6,6 +6,7 @@ from types import SimpleNamespace
 
 import pytest
 
+from quotemill.functions.sql import assign
 from quotemill.plans import feature_store, quote_store
 from quotemill.plans.features import add_features
 from quotemill.queries import panels_sql, upkeep_sql
@@ -85,10 +86,9 @@ def test_a_refresh_keeps_what_it_cannot_affect_and_settles(spark, odd_tables, tm
     panel = read_table(spark, odd_tables.folder, "saved_panel").where("series NOT IN ('One row', 'Missing rows')")
     table = StoredTable(spark, str(tmp_path))
     # A marker in place of one feature shows which stored rows survive.
-    table.replace(add_features(panel, FEW_FEATURES).selectExpr("* EXCEPT (price_ma_5d)", "-1D AS price_ma_5d"))
-    resent = panel.where("quote_date = '2024-08-01'").selectExpr(
-        "* EXCEPT (price)", "if(series = 'Gold', 1, price) AS price", "1L AS update_id", "localtimestamp() AS received_at"
-    )
+    table.replace(assign(add_features(panel, FEW_FEATURES), {"price_ma_5d": "-1D"}))
+    correction = {"price": "if(series = 'Gold', 1, price)", "update_id": "1L", "received_at": "localtimestamp()"}
+    resent = assign(panel.where("quote_date = '2024-08-01'"), correction)
     feature_store.refresh_features(table, resent, FEW_FEATURES)
     rebuilt = table.read().where("price_ma_5d != -1").groupBy("series").agg({"quote_date": "min"})
     assert rebuilt.collect() == [("Gold", date(2024, 8, 1))]
@@ -108,6 +108,7 @@ def test_market_panels_may_span_files_and_replace_earlier_saves(spark, odd_table
     save_market_panels(panel, catalog, str(tmp_path), cells_per_file=1000)
     described = describe_market_panels(spark, str(tmp_path))
     assert_same_table(described.toArrow(), odd_tables.sql(panels_sql.MARKET_FILE_COLUMNS))
-    assert columns_of(load_market_panel(spark, str(tmp_path), "Flat"), ["Date"])["One step_Price"][149:151] == [0.1, 0.3]
+    flat = load_market_panel(spark, str(tmp_path), "Flat")
+    assert columns_of(flat, ["Date"])["One step_Price"][149:151] == [0.1, 0.3]
     with pytest.raises(ValueError, match="no panel"):
         load_market_panel(spark, str(tmp_path), "Gone")

@@ -14,7 +14,7 @@ def test_different_values_are_noticed(left, right):
         assert_same_table(left, right)
 
 
-@pytest.mark.parametrize("other", [{"key": [1, 3]}, {"key": [1]}, {"id": [1, 2]}, {"key": pa.array([1, 2], pa.int32())}])
+@pytest.mark.parametrize("other", [{"key": [1, 3]}, {"key": [1]}, {"id": [1, 2]}, {"key": ["1", "2"]}])
 def test_different_keys_names_and_types_are_noticed(other):
     assert_same_table(pa.table({"key": [1, 2]}), pa.table({"key": [2, 1]}))
     with pytest.raises(AssertionError):

@@ -59,8 +59,8 @@ def test_both_routes_give_the_same_frames(spark, monkeypatch, budget):
     measures = [MovingAverage(3), MovingAverage(4, 3), RollingStd(3), RollingVar(1), RollingVar(50, 4)]
     result = columns_of(add_trailing(daily(spark, "Vol.", a=ODD, b=[7]), measures))
     for measure in measures:
-        a, b = (brute_force.frame_statistic(x, measure.stat, measure.window_size, measure.min_samples) for x in (ODD, [7]))
-        assert_close(result[f"Vol._{measure.suffix}"], a + b, rtol=1e-6, atol=0)
+        expected = brute_force.measure(ODD, measure) + brute_force.measure([7], measure)
+        assert_close(result[f"Vol._{measure.suffix}"], expected, rtol=1e-6, atol=0)
     assert result["Vol._ma_3d"][1:4] == [0.1] * 3
 
 
