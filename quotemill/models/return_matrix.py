@@ -23,6 +23,7 @@ from quotemill.operators.vectors import (
     unit_rows,
     unpack,
 )
+from quotemill.session import full_parallelism
 from quotemill.sources.scratch import materialize
 
 # Every task that sums sends one matrix, in stripes of this many doubles, so none takes on just a few series.
@@ -77,8 +78,7 @@ class ReturnMatrix:
             return pa.table({"stripe": parts["stripe"][:1], "cells": [cells]})
 
         schema = "stripe BIGINT, cells ARRAY<DOUBLE>"
-        cores = self.vectors.sparkSession.sparkContext.defaultParallelism
-        tasks = min(cores, math.ceil(self.series_count / MIN_SERIES_PER_TASK))
+        tasks = min(full_parallelism(self.vectors.sparkSession), math.ceil(self.series_count / MIN_SERIES_PER_TASK))
         shares = self.vectors.coalesce(tasks).mapInArrow(add_batches, schema)
         summed = shares.groupBy("stripe").applyInArrow(add_tasks, schema).toArrow().sort_by("stripe")
         return pc.list_flatten(summed["cells"]).to_numpy().reshape(shape)

@@ -16,6 +16,7 @@ from quotemill.kernels.power import fit_power
 from quotemill.operators.by_series import summarise_series
 from quotemill.operators.joins import join_lookup
 from quotemill.schema import FIELDS
+from quotemill.sources.scratch import materialize
 from quotemill.timeline import DAILY, Timeline
 
 # A quantile scaler keeps 2**8 - 1 evenly spaced quantiles, so a value is placed in eight halving steps.
@@ -78,8 +79,13 @@ def quantile_knots(x: str) -> str:
 
 
 def fit_quantile(df: DataFrame, columns: Sequence[str] = FIELDS, timeline: Timeline = DAILY) -> DataFrame:
-    """Fit ``{column}_knots``. Series may be of any length."""
-    return aggregate(df, timeline.keys, {f"{c}_knots": quantile_knots(ieee.finite(quote(c))) for c in columns})
+    """Fit ``{column}_knots``. Series may be of any length.
+
+    A sketch depends on the order of its rows, so the knots are checkpointed: a retried task must not scale
+    its share of a series by slightly different ones.
+    """
+    knots = {f"{column}_knots": quantile_knots(ieee.finite(quote(column))) for column in columns}
+    return materialize(aggregate(df, timeline.keys, knots))
 
 
 def place_among_knots(rows: DataFrame, columns: Sequence[str]) -> DataFrame:

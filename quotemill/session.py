@@ -2,19 +2,39 @@
 
 from pyspark.sql import SparkSession
 
+# Batch work wants throughput over short pauses, and the code generated for wide tables is worth compiling.
+JVM_OPTIONS = (
+    "-XX:+UseParallelGC",
+    "-XX:+UseTransparentHugePages",
+    "-XX:InitialRAMPercentage=10",
+    "-XX:-DontCompileHugeMethods",
+)
+
 
 def local_session(cores: int = 8, memory: str = "8g") -> SparkSession:
-    """Start, or join, a local session with one shuffle partition per core."""
-    return (
-        SparkSession.builder.master(f"local[{cores}]")
-        .appName("quotemill")
-        .config("spark.driver.memory", memory)
-        .config("spark.sql.shuffle.partitions", cores)
-        .config("spark.sql.sources.parallelPartitionDiscovery.parallelism", cores)
-        .config("spark.sql.files.openCostInBytes", "256k")
-        .config("spark.sql.session.timeZone", "UTC")
-        .config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
-        .config("spark.ui.enabled", "false")
-        .config("spark.ui.showConsoleProgress", "false")
-        .getOrCreate()
-    )
+    """Start, or join, a local session that is sized for ``cores`` and for many small files."""
+    options = {
+        "spark.driver.memory": memory,
+        "spark.driver.extraJavaOptions": " ".join(JVM_OPTIONS),
+        "spark.sql.shuffle.partitions": cores,
+        "spark.sql.sources.parallelPartitionDiscovery.parallelism": cores,
+        "spark.sql.files.openCostInBytes": "256k",
+        "spark.sql.codegen.cache.maxEntries": 1000,
+        "spark.sql.session.timeZone": "UTC",
+        "spark.cleaner.referenceTracking.cleanCheckpoints": True,
+        "spark.ui.enabled": False,
+        "spark.ui.showConsoleProgress": False,
+    }
+    return SparkSession.builder.master(f"local[{cores}]").appName("quotemill").config(map=options).getOrCreate()
+
+
+def is_local(spark: SparkSession) -> bool:
+    """Whether the whole session runs in one process on this machine."""
+    return spark.sparkContext.master.partition("[")[0] == "local"
+
+
+def full_parallelism(spark: SparkSession) -> int:
+    """How many tasks a heavy stage should get: all shuffle partitions, or one per core on a single machine."""
+    if is_local(spark):
+        return spark.sparkContext.defaultParallelism
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))

@@ -5,12 +5,14 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+from quotemill.session import is_local
+
 
 def _shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     if context.getCheckpointDir() is None:
         folder = spark.conf.get("spark.checkpoint.dir", None)
-        if folder is None and context.master.partition("[")[0] != "local":
+        if folder is None and not is_local(spark):
             raise ValueError("set spark.checkpoint.dir to a folder that every executor can reach")
         context.setCheckpointDir(folder or tempfile.mkdtemp(prefix="quotemill-"))
     return context.getCheckpointDir()

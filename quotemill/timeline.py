@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.types import DateType
 
 from quotemill.functions.sql import quoted
+from quotemill.session import full_parallelism
 
 SO_FAR = "ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW"
 EARLIER = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
@@ -69,14 +70,13 @@ class Timeline:
             )
 
     def spread(self, df: DataFrame) -> DataFrame:
-        """Shuffle bounded series over all shuffle partitions; Spark skips this if it is already done.
+        """Shuffle bounded series over all tasks; Spark skips this if it is already done.
 
         Left alone, adaptive execution would merge partitions by the bytes that go in, although per-series
         work is heavy for its bytes and often writes twenty times as many.
         """
         self.require_bounded(df)
-        partitions = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        return df.repartition(partitions, *quoted(self.keys)) if self.keys else df
+        return df.repartition(full_parallelism(df.sparkSession), *quoted(self.keys)) if self.keys else df
 
 
 DAILY = Timeline()
