@@ -115,4 +115,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     args = _parser().parse_args(argv)
     logging.basicConfig(format="%(levelname)s %(name)s: %(message)s")
     spark = local_session(args.local) if args.local else SparkSession.builder.appName("quotemill").getOrCreate()
-    args.job(spark, args)
+    try:
+        args.job(spark, args)
+    except (ValueError, FileNotFoundError) as refusal:
+        raise SystemExit(f"quotemill: {refusal}") from refusal

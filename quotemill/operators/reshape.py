@@ -63,7 +63,7 @@ def widen(
 
 
 def side_by_side(df: DataFrame, names: Sequence[str]) -> DataFrame:
-    """Present chosen series of a panel or feature table under the exports' headers, one row per ``Date``.
+    """Present chosen series of a panel or feature table under the exports' headers, by ascending ``Date``.
 
     Columns are named like ``Gold_Vol._ma_20d``, and come by feature, then series, then field.
     """
@@ -74,9 +74,10 @@ def side_by_side(df: DataFrame, names: Sequence[str]) -> DataFrame:
                 suffix = column.removeprefix(field)
                 features.setdefault(suffix, {})[column] = header + suffix
     titles = {column: title for columns in features.values() for column, title in columns.items()}
-    titled = df.withColumnsRenamed(titles | {"quote_date": DATE_HEADER})
+    titled = df.where(df["series"].isin(list(names))).withColumnsRenamed(titles | {"quote_date": DATE_HEADER})
     order = [f"{name}_{title}" for columns in features.values() for name in names for title in columns.values()]
-    return widen(titled, names, "series", [DATE_HEADER], list(titles.values())).select(DATE_HEADER, *quoted(order))
+    wide = widen(titled, names, "series", [DATE_HEADER], list(titles.values()))
+    return wide.select(DATE_HEADER, *quoted(order)).orderBy(DATE_HEADER)
 
 
 def lengthen(

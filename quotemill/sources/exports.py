@@ -2,20 +2,20 @@
 
 Spark's CSV reader binds a whole scan to one header and knows no line numbers, while exports differ in
 their columns and the first line of a day has to win. Files are therefore scanned as text and split by
-SQL expressions. As with every Spark source, names that start with ``_`` or ``.`` count as hidden.
+SQL expressions.
 """
 
 import logging
 from collections.abc import Mapping, Sequence
 from typing import NamedTuple
 
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from quotemill.functions import parsing
 from quotemill.functions.sql import aggregate, assign, literal, quote
 from quotemill.schema import CELL_HEADERS, DATE_HEADER
 from quotemill.sources.files import Location, escape_glob
+from quotemill.sources.overlooked import overlooked_files
 from quotemill.sources.scratch import materialize
 from quotemill.timeline import EARLIER, SO_FAR, Timeline
 
@@ -55,30 +55,24 @@ def scan_files(
     """
     if isinstance(paths, str) or not paths:
         raise ValueError("give a list of at least one file")
-    lines = _read_lines(_list_files(spark, paths), paths, whole_file_bytes, cells).where("line_no > 0")
+    urls = list(dict.fromkeys(Location(spark, path).url for path in paths))
+    lines = _read_lines(spark, urls, cells, whole_file_bytes).where("line_no > 0")
     if relative_to is not None:
         lines = assign(lines, {"file_path": _below(Location(spark, relative_to))})
     return lines.drop("accepted")
 
 
 def scan_folder(spark: SparkSession, root: str, whole_file_bytes: int = WHOLE_FILE_BYTES) -> FolderScan:
-    """Read the ``.csv`` files exactly one folder below ``root``; each folder is a series.
-
-    Opening files is the costly part, so the lines are landed once for all the passes that follow.
-    """
+    """Read the ``.csv`` files exactly one folder below ``root``; each folder is a series."""
     folder = _require_folder(spark, root)
-    files = _list_files(spark, [folder.url])
-    lines = materialize(_by_series(_read_lines(files, [folder.url], whole_file_bytes, CELL_HEADERS), folder))
-
-    # Spark lists empty files but never opens them, so only its listing can tell that they are there.
-    uris = spark.createDataFrame(pa.table({"uri": pa.array(files.inputFiles(), pa.string())}))
-    listed = _by_series(uris.selectExpr(f"{_decode('uri')} AS file_path"), folder)
-    headers = lines.where("line_no = 0").unionByName(listed, allowMissingColumns=True)
-    return _sort_out(lines, aggregate(headers, ["series", "file_name"], {"accepted": "max(accepted)"}))
+    return _land(_read_lines(spark, [folder.url], CELL_HEADERS, whole_file_bytes), folder)
 
 
 def watch_folder(spark: SparkSession, root: str, files_per_batch: int = 100_000) -> DataFrame:
-    """A stream of the raw lines of CSV files as they arrive below ``root``, for ``bind_batch``."""
+    """A stream of the raw lines of CSV files as they arrive below ``root``, for ``bind_batch``.
+
+    Names that start with ``_`` or ``.`` count as still being written, and empty files go unnoticed.
+    """
     folder = _require_folder(spark, root)
     # Without the age limit lifted, a backfill copied in with its old modification time would be skipped.
     reader = spark.readStream.options(**_CSV_FILES, maxFilesPerTrigger=files_per_batch, maxFileAge="36500d")
@@ -87,10 +81,8 @@ def watch_folder(spark: SparkSession, root: str, files_per_batch: int = 100_000)
 
 def bind_batch(raw_lines: DataFrame, root: str) -> FolderScan:
     """Bind one batch from ``watch_folder`` to its files' headers."""
-    folder = Location(raw_lines.sparkSession, root)
-    bound = _bind_cells(_number_split_lines(raw_lines, CELL_HEADERS), CELL_HEADERS)
-    lines = materialize(_by_series(bound, folder))
-    return _sort_out(lines, lines.where("line_no = 0"))
+    lines = _bind_cells(_number_split_lines(raw_lines, CELL_HEADERS), CELL_HEADERS)
+    return _land(lines, Location(raw_lines.sparkSession, root))
 
 
 def report_rejected(rejected: DataFrame) -> bool:
@@ -110,42 +102,33 @@ def _require_folder(spark: SparkSession, root: str) -> Location:
     return folder
 
 
-def _sort_out(lines: DataFrame, files: DataFrame) -> FolderScan:
-    """``files`` has one row per file, whose ``accepted`` is null if it was never opened."""
-    reason = "if(accepted IS NULL, 'empty file', 'no date column') AS reason"
-    rejected = files.where("accepted IS NOT TRUE").selectExpr("series", "file_name", reason)
-    return FolderScan(lines.where("accepted").drop("accepted"), rejected)
+def _land(lines: DataFrame, folder: Location) -> FolderScan:
+    """Keep the lines from exactly one folder deep. Opening files is the costly part, so they are stored once."""
+    path = _below(folder)
+    names = {"series": f"substring_index({path}, '/', 1)", "file_name": f"substring_index({path}, '/', -1)"}
+    one_deep = lines.where(f"octet_length({path}) - octet_length(replace({path}, '/')) = 1")
+    landed = materialize(assign(one_deep, names).drop("file_path"))
+    rejected = landed.where("NOT accepted").selectExpr("series", "file_name", "'no date column' AS reason")
+    return FolderScan(landed.where("accepted").drop("accepted"), rejected)
 
 
 def _decode(uri: str) -> str:
     """SQL that turns a file's URI into the form of ``Location.url``. In a URI, a plus is no space."""
-    return f"regexp_replace(url_decode(replace({uri}, '+', '%2B')), '^([^:/]+):///', '$1:/')"
+    return f"url_decode(replace({uri}, '+', '%2B'))"
 
 
 def _below(folder: Location) -> str:
     return f"substr(file_path, {len(folder.url.rstrip('/')) + 2})"
 
 
-def _by_series(files: DataFrame, folder: Location) -> DataFrame:
-    """Keep what lies exactly one folder deep, with series and file_name in place of file_path."""
-    path = _below(folder)
-    names = {"series": f"substring_index({path}, '/', 1)", "file_name": f"substring_index({path}, '/', -1)"}
-    one_deep = files.where(f"octet_length({path}) - octet_length(replace({path}, '/')) = 1")
-    return assign(one_deep, names).drop("file_path")
-
-
-def _list_files(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
-    return spark.read.format("binaryFile").options(**_CSV_FILES).load([escape_glob(path) for path in paths])
-
-
-def _read_lines(
-    files: DataFrame, paths: Sequence[str], whole_file_bytes: int, cells: Mapping[str, str]
-) -> DataFrame:
-    is_large = f"_metadata.file_size > {whole_file_bytes}"
-    lines = _number_whole_files(files.where(f"NOT {is_large}"), cells)
+def _read_lines(spark: SparkSession, urls: Sequence[str], cells: Mapping[str, str], whole_file_bytes: int) -> DataFrame:
+    """Every file's header as line 0, and the accepted files' lines from 1, with file_path and ``accepted``."""
+    paths, is_large = [escape_glob(url) for url in urls], f"_metadata.file_size > {whole_file_bytes}"
+    files = spark.read.format("binaryFile").options(**_CSV_FILES).load(paths)
+    small = files.where(f"NOT {is_large}").selectExpr(f"{_decode('_metadata.file_path')} AS file_path", "content")
+    lines = _number_whole_files(small.unionByName(overlooked_files(spark, urls)), cells)
     if not files.where(is_large).isEmpty():
-        reader = files.sparkSession.read.options(**_CSV_FILES)
-        large = reader.text([escape_glob(path) for path in paths], lineSep="\n").where(is_large)
+        large = spark.read.options(**_CSV_FILES).text(paths, lineSep="\n").where(is_large)
         lines = lines.unionByName(_number_split_lines(_with_origin(large), cells))
     return _bind_cells(lines, cells)
 
@@ -157,7 +140,7 @@ def _layout(cells: Mapping[str, str]) -> list[str]:
 
 
 def _number_whole_files(files: DataFrame, cells: Mapping[str, str]) -> DataFrame:
-    texts = files.selectExpr(f"{_decode('_metadata.file_path')} AS file_path", "string(content) AS text")
+    texts = files.selectExpr("file_path", "string(content) AS text")
     headed = assign(texts, {"header": parsing.header_names(parsing.header_line("text"))})
     lines = f"concat(array(string(NULL)), if(accepted, {parsing.data_lines('text')}, array()))"
     return headed.selectExpr("file_path", "text", *_layout(cells)).selectExpr(

@@ -7,6 +7,8 @@ from urllib.parse import urlsplit
 from pyarrow import fs as arrow_fs
 from pyspark.sql import SparkSession
 
+_CONNECTIONS: dict[tuple[str, str], tuple[arrow_fs.FileSystem, str]] = {}
+
 
 class Location:
     """A path on any file system that the session can reach, resolved as Spark would resolve it."""
@@ -75,7 +77,9 @@ def task_file_system(url: str) -> tuple[arrow_fs.FileSystem, str]:
     """Split a ``Location.url`` into an Arrow file system and a path on it, for use inside tasks."""
     scheme, host = urlsplit(url)[:2]
     path = url.removeprefix(f"{scheme}:").removeprefix(f"//{host}")
-    file_system, top = arrow_fs.FileSystem.from_uri(f"{'s3' if scheme == 's3a' else scheme}://{host}/")
+    if (scheme, host) not in _CONNECTIONS:
+        _CONNECTIONS[scheme, host] = arrow_fs.FileSystem.from_uri(f"{'s3' if scheme == 's3a' else scheme}://{host}/")
+    file_system, top = _CONNECTIONS[scheme, host]
     return file_system, top.rstrip("/") + path
 
 

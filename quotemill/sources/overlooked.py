@@ -1,0 +1,51 @@
+"""The CSV files that Spark's readers pass over in silence: empty ones, and those with hidden names.
+
+An export called ``_old.csv`` still holds quotes, and an empty download has to be reported.
+"""
+
+import re
+from collections.abc import Iterator, Sequence
+
+import pyarrow as pa
+from pyarrow.fs import FileSelector
+from pyspark.sql import DataFrame, SparkSession
+
+from quotemill.session import full_parallelism
+from quotemill.sources.files import task_file_system
+
+# A path that Spark hides: one of its names starts with a dot, or starts with an underscore and is neither
+# a partition nor a metadata folder.
+_HIDDEN = re.compile(r"/\.|/_(?!(common_)?metadata[^/]*/)[^/=]*(/|$)")
+
+
+def overlooked_files(spark: SparkSession, urls: Sequence[str]) -> DataFrame:
+    """The file_path and content of such files at or below ``urls``. Tasks share out the subfolders."""
+    given = spark.createDataFrame(pa.table({"url": urls}))
+    entries = given.mapInArrow(_list_entries, "url STRING").repartition(full_parallelism(spark), "url")
+    return entries.mapInArrow(_read_overlooked, "file_path STRING, content BINARY")
+
+
+def _urls(batches: Iterator[pa.RecordBatch]) -> Iterator[str]:
+    return (url for batch in batches for url in batch["url"].to_pylist())
+
+
+def _list_entries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for url in _urls(batches):
+        file_system, path = task_file_system(url)
+        entries = [url]
+        if not file_system.get_file_info(path).is_file:
+            entries = [f"{url}/{entry.base_name}" for entry in file_system.get_file_info(FileSelector(path))]
+        yield pa.record_batch({"url": pa.array(entries, pa.string())})
+
+
+def _read_overlooked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for url in _urls(batches):
+        file_system, path = task_file_system(url)
+        entry = file_system.get_file_info(path)
+        everything = FileSelector(path, allow_not_found=True, recursive=True)
+        for file in [entry] if entry.is_file else file_system.get_file_info(everything):
+            below = file.path.removeprefix(path)
+            is_csv = file.is_file and file.path.lower().endswith(".csv")
+            if is_csv and (file.size == 0 or _HIDDEN.search(f"/{entry.base_name}{below}")):
+                with file_system.open_input_file(file.path) as stream:
+                    yield pa.record_batch({"file_path": [url + below], "content": [stream.read()]})

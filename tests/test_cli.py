@@ -45,3 +45,8 @@ def test_bad_settings_stop_the_job_before_it_starts(settings_file, capsys):
     with pytest.raises(SystemExit):
         run("features", "unused", "--panel", "unused", "--settings", settings_file)
     assert "unknown fill method 'nearest'" in capsys.readouterr().err
+
+
+def test_refused_input_ends_the_job_with_its_reason(spark, tmp_path):
+    with pytest.raises(SystemExit, match="does not exist"):
+        run("ingest", tmp_path / "nowhere", tmp_path / "panel")

@@ -24,7 +24,7 @@ def test_only_csv_files_one_folder_deep_count(spark, downloads):
 def test_rejected_files_are_listed_and_logged(spark, downloads, caplog):
     write_files(downloads, {"Gold/empty.csv": "", "Tin 5%/page.csv": "<html>\n", "empty.csv": ""})
     assert sorted(map(tuple, ingest_folder(spark, str(downloads)).rejected.collect())) == [
-        ("Gold", "empty.csv", "empty file"),
+        ("Gold", "empty.csv", "no date column"),
         ("Tin 5%", "page.csv", "no date column"),
     ]
     assert "rejected Tin 5%/page.csv: no date column" in caplog.text
@@ -37,6 +37,15 @@ def test_a_series_with_only_a_header_gets_its_calendar_days(spark, downloads):
     assert columns_of(panel.where("series = 'Tin'"))["price"] == [None] * 6
 
 
+def test_files_and_folders_with_hidden_names_are_read_once(spark, tmp_path):
+    names = ["_a/a.csv", ".a/a.csv", "a/_a.CSV", "a/.csv", "_a=b/_a=b.csv", "_metadata/a.csv", "a/_metadata.csv"]
+    root = str(write_files(tmp_path / ".root", dict.fromkeys([*names, "_a/_deep/a.csv"], "Date\n1/2/2024")))
+    lines = scan_folder(spark, root).lines.where("line_no = 1").collect()
+    assert sorted(f"{row.series}/{row.file_name}" for row in lines) == sorted(names)
+    listed = scan_files(spark, [f"{root}/{name}" for name in names], relative_to=root).collect()
+    assert sorted(row.file_path for row in listed) == sorted(names)
+
+
 def test_the_root_may_have_any_name(spark, tmp_path):
     root = write_files(tmp_path / "[a] {b}+50% é*", {"Tin/a.csv": "Date,Price\n1/2/2024,7"})
     assert columns_of(ingest_folder(spark, f"{root}/").table)["series"] == ["Tin"]
