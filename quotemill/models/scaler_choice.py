@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from quotemill.functions import ieee
-from quotemill.functions.sql import aggregate, assign
+from quotemill.functions.sql import aggregate, assign, literal
 from quotemill.models import scalers
 from quotemill.operators.reshape import stack_fields
 from quotemill.schema import FIELDS
@@ -28,13 +28,24 @@ RULES = (
 )
 
 
-def _by_field(panel: DataFrame, fields: Sequence[str]) -> DataFrame:
-    return stack_fields(DAILY.spread(panel.select(*DAILY.columns, *fields)), DAILY.columns, fields)
+def _by_series(panel: DataFrame, fields: Sequence[str]) -> DataFrame:
+    return DAILY.spread(panel.select(*DAILY.columns, *fields))
+
+
+def _with_choices(panel: DataFrame, chosen: DataFrame, fields: Sequence[str]) -> DataFrame:
+    """One row per panel row and field, with its choice. Joining first means shuffling a fifth as many rows."""
+    details = ", ".join(name for name in chosen.columns if name not in BY_FIELD.keys)
+    packed = {
+        f"{field}_choice": f"any_value(struct({details})) FILTER (WHERE field_name = {literal(field)})"
+        for field in fields
+    }
+    rows = _by_series(panel, fields).join(aggregate(chosen, ["series"], packed), "series", "left")
+    return stack_fields(rows, DAILY.columns, fields).select(*DAILY.columns, "field_name", "field_value", "choice.*")
 
 
 def choose_scalers(panel: DataFrame, fields: Sequence[str] = FIELDS) -> DataFrame:
     """One row per series and field_name, with the chosen ``scaler`` and its fitted parameters."""
-    values, x = _by_field(panel, fields), ieee.finite("field_value")
+    values, x = stack_fields(_by_series(panel, fields), ["series"], fields), ieee.finite("field_value")
     low, median, high = (f"{scalers.quartiles(x)}[{index}]" for index in range(3))
     shapes = aggregate(
         values,
@@ -60,14 +71,14 @@ def choose_scalers(panel: DataFrame, fields: Sequence[str] = FIELDS) -> DataFram
             "if(scaler = 'quantile', knots, NULL) AS field_value_knots",
         )
     )
-    skewed = values.join(chosen.where("scaler = 'power'"), list(BY_FIELD.keys), "left_semi")
+    skewed = _with_choices(panel, chosen.select(*BY_FIELD.keys, "scaler"), fields).where("scaler = 'power'")
     exponents = scalers.fit_power_transform(skewed, ["field_value"], BY_FIELD)
     return chosen.join(exponents, list(BY_FIELD.keys), "left")
 
 
 def apply_chosen_scalers(panel: DataFrame, chosen: DataFrame, fields: Sequence[str] = FIELDS) -> DataFrame:
     """One row per panel row and field_name, with field_value, scaler and scaled_value."""
-    rows = _by_field(panel, fields).join(chosen, list(BY_FIELD.keys), "left")
+    rows = _with_choices(panel, chosen, fields)
     linear = f"({ieee.finite('field_value')} - centre_and_spread[0]) / centre_and_spread[1]"
     return scalers.place_among_knots(rows, ["field_value"]).selectExpr(
         *DAILY.columns,

@@ -52,7 +52,8 @@ def fit_linear(
 ) -> DataFrame:
     """Fit ``{column}_centre`` and ``{column}_spread`` for ``standard``, ``minmax`` or ``robust`` scaling."""
     if method == "robust":
-        timeline.require_bounded(df)
+        # Exact quantiles need all of a series' values in one place, so there is nothing to combine early.
+        df = timeline.spread(df)
     parameters = {}
     for column in columns:
         centre, spread = linear_parameters(method, ieee.finite(quote(column)))

@@ -1,4 +1,4 @@
-"""Joins that hold up when one key has a large share of the rows."""
+"""Joins that hold up when a side is larger, or a key heavier, than expected."""
 
 from collections.abc import Sequence
 
@@ -12,6 +12,13 @@ ROWS_PER_SLICE = 2_000_000
 # Keys beyond the heaviest are joined unsalted; none of them can hold over 1/10,000 of the rows.
 MAX_HOT_KEYS = 10_000
 
+MAX_BROADCAST_ROWS = 1_000_000
+
+
+def broadcast_if_small(narrow: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
+    """Count a table of a few short columns, and broadcast it if it is small; otherwise a join shuffles it."""
+    return F.broadcast(narrow) if narrow.count() <= max_rows else narrow
+
 
 def join_lookup(
     rows: DataFrame,
