@@ -5,6 +5,7 @@ MLlib fits it in a single pass; what it learns is a few numbers, which SQL expre
 """
 
 import json
+import math
 from collections.abc import Mapping, Sequence
 from dataclasses import asdict, dataclass
 from datetime import date
@@ -117,8 +118,10 @@ def train_price_model(panel: DataFrame, before: date, model_path: str, coverage:
         raise ValueError("coverage must lie between 0 and 1")
     features = ["last", "week", "month"]
     rows = materialize(_price_features(panel.where(f"quote_date < DATE '{before}'")).select(*features, "move"))
-    model = PriceModel(LinearModel(0.0, {}), float(np.log(1 - coverage)), float(-np.log(1 - coverage)))
-    if rows.count() >= MIN_TRAINING_ROWS:
+    if rows.count() < MIN_TRAINING_ROWS:
+        laplace_reach = -math.log(1 - coverage)
+        model = PriceModel(LinearModel(0.0, {}), -laplace_reach, laplace_reach)
+    else:
         drift = LinearModel.fit(rows, features, "move", shrinkage=1.0)
         tail = (1 - coverage) / 2
         lower, upper = _quantiles(rows, f"move - {drift.prediction}", [tail, 1 - tail])
@@ -179,7 +182,7 @@ def _volatility_features(panel: DataFrame) -> DataFrame:
 def train_volatility_model(panel: DataFrame, before: date) -> LinearModel:
     """Learn how volatility returns to a series' usual level, from the prices ahead of ``before`` alone."""
     history = _volatility_features(panel.where(f"quote_date < DATE '{before}'"))
-    labelled = history.selectExpr(*_VOLATILITY_FEATURES, "ln(future_std / level) AS outcome")
+    labelled = history.selectExpr(*_VOLATILITY_FEATURES, "ln(try_divide(future_std, level)) AS outcome")
     # An outcome this far off is a bad print or a frozen price, which nothing could have foretold.
     rows = materialize(labelled.where("abs(outcome) < 2"))
     if rows.count() < MIN_TRAINING_ROWS:

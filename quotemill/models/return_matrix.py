@@ -28,7 +28,7 @@ from quotemill.sources.scratch import materialize
 
 # Every task that sums sends one matrix, in stripes of this many doubles, so none takes on just a few series.
 STRIPE_CELLS = 20_000
-MIN_SERIES_PER_TASK = 1000
+MIN_SERIES_PER_TASK = 400
 
 MAX_PASSES = 200
 
@@ -45,8 +45,9 @@ class ReturnMatrix:
     def of(cls, returns: DataFrame, min_returns: int = MIN_RETURNS) -> "ReturnMatrix":
         """From a ``daily_returns`` table, leaving out series with too few returns or only equal ones."""
         vectors = materialize(comparable(return_vectors(returns), min_returns))
-        days = vectors.selectExpr("explode(days) AS day").distinct().toArrow()["day"]
-        return cls(vectors, vectors.count(), np.sort(days.to_numpy()))
+        series_count, days = vectors.count(), vectors.selectExpr("explode(days) AS day").distinct().toArrow()["day"]
+        tasks = min(full_parallelism(returns.sparkSession), 1 + series_count // MIN_SERIES_PER_TASK)
+        return cls(vectors.coalesce(tasks), series_count, np.sort(days.to_numpy()))
 
     def rows(self, vectors: DataFrame) -> dict[str, np.ndarray]:
         """Fetch the rows of a few chosen ``vectors``, by series."""
@@ -78,8 +79,7 @@ class ReturnMatrix:
             return pa.table({"stripe": parts["stripe"][:1], "cells": [cells]})
 
         schema = "stripe BIGINT, cells ARRAY<DOUBLE>"
-        tasks = min(full_parallelism(self.vectors.sparkSession), math.ceil(self.series_count / MIN_SERIES_PER_TASK))
-        shares = self.vectors.coalesce(tasks).mapInArrow(add_batches, schema)
+        shares = self.vectors.mapInArrow(add_batches, schema)
         summed = shares.groupBy("stripe").applyInArrow(add_tasks, schema).toArrow().sort_by("stripe")
         return pc.list_flatten(summed["cells"]).to_numpy().reshape(shape)
 

@@ -104,8 +104,7 @@ def estimate(column: str, method: str) -> str:
     return {
         "ffill": before,
         "bfill": after,
-        "linear": f"{before} + (double({after}) - {before}) * ({ROW} - {before_row}) "
-        f"/ ({after_row} - {before_row})",
+        "linear": f"{before} + (double({after}) - {before}) * ({ROW} - {before_row}) / ({after_row} - {before_row})",
     }[method]
 
 

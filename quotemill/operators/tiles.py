@@ -4,6 +4,7 @@ Series are dealt into tiles, and one task compares two tiles. Pairs exist only a
 matrices; what leaves the task is whatever the caller picks from them.
 """
 
+import math
 from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
@@ -14,7 +15,9 @@ from pyspark.sql import DataFrame
 from quotemill.functions.sql import assign, quoted
 from quotemill.kernels.moments import CoMoments, co_moments
 from quotemill.operators.vectors import MATRIX_CELLS, unpack
+from quotemill.session import full_parallelism
 
+# Tiles hold this many series, or down to a third of that where tasks would otherwise stand idle.
 TILE_SERIES = 1024
 
 
@@ -60,7 +63,9 @@ def deal(tile_count: str) -> str:
 
 def all_against_all(vectors: DataFrame, tile_series: int = TILE_SERIES) -> DataFrame:
     """Deal vectors into tiles that all meet each other. This counts them, so materialize them first."""
-    tile_count = str(max(1, vectors.selectExpr(tiles_needed("count(*)", tile_series)).first()[0]))
+    fewest, series_count = vectors.selectExpr(tiles_needed("count(*)", tile_series), "count(*)").first()
+    to_keep_busy = math.ceil(2 * math.sqrt(full_parallelism(vectors.sparkSession)))
+    tile_count = str(max(1, fewest, min(to_keep_busy, 3 * series_count // tile_series)))
     return assign(vectors, {"tile": deal(tile_count), "meets": tile_count})
 
 
@@ -83,4 +88,5 @@ def compare_tiles(
 
     meeting = quoted([*within, "low", "high"])
     members = meetings.select(*meeting, "tile", "series", "days", "returns")
-    return members.groupBy(*meeting).applyInArrow(compare, schema)
+    spread = members.repartition(full_parallelism(vectors.sparkSession), *meeting)
+    return spread.groupBy(*meeting).applyInArrow(compare, schema)

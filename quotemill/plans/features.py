@@ -73,8 +73,8 @@ def _run_in_blocks(
 ) -> DataFrame:
     ewmas = {name: feature for name, feature in features.items() if isinstance(feature[1], Ewma)}
     frames = {name: feature for name, feature in features.items() if name not in ewmas}
-    # A frame of n returns rests on the n rows before its last.
-    reach = max((measure.window_size for _, measure in frames.values()), default=1)
+    # A frame of n returns rests on the n rows before its last, and a return of a return on two.
+    reach = max([2, *(measure.window_size for _, measure in frames.values())])
     return (
         split_series(panel, timeline)
         .fill({column: (column, settings.fill) for column in columns})

@@ -155,6 +155,7 @@ class Ewma:
 
 Measure = FrameStat | Ewma
 
+# Default decays of the weighted averages.
 DEFAULT_EWMAS = (Ewma(alpha=0.1), Ewma(span=20), Ewma(half_life=10))
 
 

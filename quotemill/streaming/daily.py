@@ -12,8 +12,9 @@ from quotemill.plans.quote_store import merge_exports
 from quotemill.schema import FIELDS
 from quotemill.settings import Ewma, FeatureSettings, MovingAverage, RollingStd
 from quotemill.sources.exports import bind_batch, report_rejected, watch_folder
-from quotemill.sources.stored_table import UNPARTITIONED, StoredTable
-from quotemill.streaming.runner import record_new, start
+from quotemill.sources.stored_table import UNPARTITIONED, StoredTable, by_period
+from quotemill.streaming.ledger import Ledger
+from quotemill.streaming.runner import start
 from quotemill.timeline import DAILY
 
 LIVE_FEATURES = FeatureSettings(
@@ -45,9 +46,10 @@ def upsert_deliveries(updates: DataFrame, path: str, interval: str | None = None
         return keep_last(rows, DAILY.columns, DELIVERY_ORDER, totals={"version_count": "sum(version_count)"})
 
     def absorb(batch: DataFrame) -> None:
-        table, ledger = StoredTable(batch.sparkSession, path), StoredTable(batch.sparkSession, f"{path}/ledger")
-        record_new(ledger, batch, "update_id")
-        fresh = ledger.read(since=table.mark).selectExpr(*DAILY.columns, *version, "1L AS version_count")
+        ledger = Ledger(batch.sparkSession, f"{path}/ledger", "update_id", by_period("quarter"))
+        ledger.record(batch)
+        table = StoredTable(batch.sparkSession, path)
+        fresh = ledger.recorded_since(table.mark).selectExpr(*DAILY.columns, *version, "1L AS version_count")
         table.merge(fresh, combine, mark=ledger.version)
 
     return start(updates.where("quote_date IS NOT NULL"), absorb, path, interval)

@@ -13,13 +13,14 @@ from quotemill.operators.joins import join_lookup
 from quotemill.settings import DEFAULT_EWMAS, Ewma
 from quotemill.sources.scratch import materialize
 from quotemill.sources.stored_table import UNPARTITIONED, StoredTable, by_period
-from quotemill.streaming.runner import record_new, start
+from quotemill.streaming.ledger import Ledger
+from quotemill.streaming.runner import start
 from quotemill.timeline import DAILY
 
 
-def _ledger_with(batch: DataFrame, path: str) -> StoredTable:
-    ledger = StoredTable(batch.sparkSession, f"{path}/ledger", by_period("day", "quoted_at"))
-    record_new(ledger, batch, "quote_id")
+def _ledger_with(batch: DataFrame, path: str) -> Ledger:
+    ledger = Ledger(batch.sparkSession, f"{path}/ledger", "quote_id", by_period("day", "quoted_at"))
+    ledger.record(batch)
     return ledger
 
 
@@ -28,7 +29,7 @@ def maintain_daily_bars(quotes: DataFrame, path: str, interval: str | None = Non
 
     def absorb(batch: DataFrame) -> None:
         bars, ledger = StoredTable(batch.sparkSession, path, by_period("day")), _ledger_with(batch, path)
-        bars.merge(feed.as_bars(ledger.read(since=bars.mark)), feed.combine_bars, mark=ledger.version)
+        bars.merge(feed.as_bars(ledger.recorded_since(bars.mark)), feed.combine_bars, mark=ledger.version)
 
     return start(quotes.drop("received_at"), absorb, path, interval)
 
@@ -38,7 +39,7 @@ def maintain_scaler_statistics(quotes: DataFrame, path: str, interval: str | Non
 
     def absorb(batch: DataFrame) -> None:
         table, ledger = StoredTable(batch.sparkSession, path, UNPARTITIONED), _ledger_with(batch, path)
-        fresh = feed.field_statistics(ledger.read(since=table.mark))
+        fresh = feed.field_statistics(ledger.recorded_since(table.mark))
         table.merge(fresh, feed.combine_statistics, mark=ledger.version)
 
     return start(quotes.drop("received_at"), absorb, path, interval)
@@ -74,7 +75,7 @@ def maintain_latest_ewmas(
         ledger = _ledger_with(batch, path)
         dated = {"quote_date": "date(quoted_at)"}
         touched = assign(batch, dated).select(*DAILY.columns).distinct()
-        nearby = assign(ledger.read(ledger.partitions_of(batch)), dated)
+        nearby = assign(ledger.near(batch), dated)
         day_quotes = join_lookup(nearby, touched, DAILY.columns, ["quote_id"], "left_semi")
 
         # Counts only ever grow, so of two versions of a row the one with more quotes is the newer.

@@ -1,4 +1,4 @@
-"""Starting the streaming jobs, and counting every row once however late or often it is sent.
+"""Starting the streaming jobs.
 
 No job sets a watermark, because no row may be dropped for being late. Their state therefore lives in
 stored tables, of which a batch reads only the partitions that it touches, and not in executor memory.
@@ -9,9 +9,6 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from quotemill.functions.sql import quote
-from quotemill.sources.stored_table import StoredTable
-
 
 def start(stream: DataFrame, absorb: Callable[[DataFrame], None], path: str, interval: str | None) -> StreamingQuery:
     """Hand each batch to ``absorb``, which must tolerate a repeat of the batch that was in progress.
@@ -30,20 +27,3 @@ def start(stream: DataFrame, absorb: Callable[[DataFrame], None], path: str, int
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     writer = stream.writeStream.foreachBatch(absorb_batch).option("checkpointLocation", f"{path}/progress")
     return writer.trigger(**trigger).start()
-
-
-def record_new(ledger: StoredTable, batch: DataFrame, id_column: str) -> None:
-    """Append the rows whose id the ledger has not seen.
-
-    Copies of a row fall into one partition and ids roughly follow arrival, so the search reads only ids,
-    and only from the touched partitions' files whose range of ids overlaps the batch's. A table that sums
-    up the ledger keeps the ledger's version as its mark, and reads what was written since.
-    """
-    rows, identifier = batch.dropDuplicates(["series", id_column]), quote(id_column)
-    if ledger.exists():
-        least, greatest = batch.selectExpr(f"min({identifier})", f"max({identifier})").first()
-        if least is None:
-            return
-        seen = ledger.read(ledger.partitions_of(batch)).where(f"{identifier} BETWEEN {least} AND {greatest}")
-        rows = rows.join(seen, id_column, "left_anti")
-    ledger.write(rows)

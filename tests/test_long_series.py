@@ -3,15 +3,18 @@
 import itertools
 import random
 from datetime import datetime, timedelta
+from functools import partial
 
 import pytest
 
 from quotemill.operators.joins import join_lookup
 from quotemill.operators.long_series import BLOCK, split_series
 from quotemill.operators.trailing import add_trailing
-from quotemill.settings import NEIGHBOUR_FILLS, Ewma, MovingAverage, RollingStd
+from quotemill.plans import features
+from quotemill.settings import NEIGHBOUR_FILLS, Ewma, FeatureSettings, MovingAverage, RollingStd
+from quotemill.timeline import Timeline
 from tests import brute_force
-from tests.support import INF, NAN, assert_close, assert_same_table, columns_of
+from tests.support import INF, NAN, assert_close, assert_same_table, columns_of, daily
 
 _draw = random.Random(0)
 PRICES = {
@@ -81,3 +84,13 @@ def test_a_hot_key_is_joined_in_slices(spark, configure, how):
     assert_same_table(joined.toArrow(), rows.join(lookup, "key", how).toArrow())
     per_task = joined.selectExpr("spark_partition_id() AS task").groupBy("task").count().collect()
     assert max(row["count"] for row in per_task) < 1500
+
+
+@pytest.mark.parametrize("rolling", [[], [RollingStd(40)]])
+def test_the_feature_run_is_the_same_in_blocks(spark, monkeypatch, rolling):
+    monkeypatch.setattr(features, "split_series", partial(split_series, block_rows=1))
+    settings = FeatureSettings("linear", moving_averages=[], returns=["percent", "log"], rolling=rolling)
+    panel = daily(spark, **PRICES)
+    numbered = panel.selectExpr("*", "unix_date(quote_date) AS step")
+    in_blocks = features.add_features(numbered, settings, timeline=Timeline(order=("step",))).drop("step")
+    assert_same_table(in_blocks.toArrow(), features.add_features(panel, settings).toArrow())
