@@ -45,15 +45,23 @@ def _run_kernel(kernel: RowKernel | SummaryKernel, series: pa.Table, inputs: Seq
 
 
 def map_series(
-    df: DataFrame, timeline: Timeline, inputs: Sequence[str], outputs: Sequence[str], kernel: RowKernel
+    df: DataFrame,
+    timeline: Timeline,
+    inputs: Sequence[str],
+    outputs: Sequence[str],
+    kernel: RowKernel,
+    only: str | None = None,
 ) -> DataFrame:
-    """Add or replace the double columns ``outputs``; ``kernel`` yields values and not-null marks for each."""
+    """Add or replace the double columns ``outputs``; ``kernel`` yields values and not-null marks for each.
+
+    If ``only`` names a boolean column, the kernel sees all rows but just the marked ones are sent back.
+    """
 
     def extend(series: pa.Table) -> pa.Table:
         columns = dict(zip(series.column_names, series.columns))
         for name, (values, present) in zip(outputs, _run_kernel(kernel, series, inputs), strict=True):
             columns[name] = pa.array(values, pa.float64(), mask=~present)
-        return pa.table(columns)
+        return pa.table(columns).filter(series[only]) if only else pa.table(columns)
 
     return _apply(df, timeline, extend, with_doubles(df.schema, outputs))
 

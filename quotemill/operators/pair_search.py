@@ -47,8 +47,9 @@ def strong_pairs(
 ) -> DataFrame:
     """Nearly all pairs with a correlation of ``threshold`` or more, each once and with exact figures.
 
-    A pair right at the threshold is missed with a chance of about ``miss_rate``, and a stronger one far
-    less often. Crowded buckets are tiled and never cut short.
+    Where the longer history covers the shorter, as on an aligned panel, a pair right at the threshold is
+    missed with a chance of about ``miss_rate``, and a stronger one far less often. Histories that only
+    partly overlap are missed more often. Crowded buckets are tiled and never cut short.
     """
     if not (0 < threshold < 1 and 0 < miss_rate < 1):
         raise ValueError("threshold and miss_rate must lie between 0 and 1")

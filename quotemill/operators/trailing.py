@@ -38,13 +38,19 @@ def add_trailing(
     return add_named_trailing(df, name_features(columns, measures), timeline)
 
 
-def add_named_trailing(df: DataFrame, features: Features, timeline: Timeline = DAILY) -> DataFrame:
-    """Add any mix of measures under names of the caller's choice, all in one pass over each series."""
+def add_named_trailing(
+    df: DataFrame, features: Features, timeline: Timeline = DAILY, only: str | None = None
+) -> DataFrame:
+    """Add any mix of measures under names of the caller's choice, all in one pass over each series.
+
+    If ``only`` names a boolean column, the rows that it does not mark serve as history and are then dropped.
+    """
     timeline.require_bounded(df)
     measures = [measure for _, measure in features.values()]
     if any(isinstance(m, Ewma) for m in measures) or sum(m.window_size for m in measures) > WINDOW_ROW_BUDGET:
-        return _by_running_sums(df, features, timeline)
-    return assign(df, {name: _by_window(*feature, timeline) for name, feature in features.items()})
+        return _by_running_sums(df, features, timeline, only)
+    measured = assign(df, {name: _by_window(*feature, timeline) for name, feature in features.items()})
+    return measured.where(quote(only)) if only else measured
 
 
 def _by_window(column: str, measure: FrameStat, timeline: Timeline) -> str:
@@ -58,7 +64,7 @@ def _by_window(column: str, measure: FrameStat, timeline: Timeline) -> str:
     return f"if(count({x}) {frame} >= {measure.min_samples}, {statistic}, NULL)"
 
 
-def _by_running_sums(df: DataFrame, features: Features, timeline: Timeline) -> DataFrame:
+def _by_running_sums(df: DataFrame, features: Features, timeline: Timeline, only: str | None) -> DataFrame:
     requests = list(features.values())
     smoothed = list(dict.fromkeys(column for column, measure in requests if isinstance(measure, Ewma)))
     inputs = list(dict.fromkeys([*smoothed, *(column for column, _ in requests)]))
@@ -78,4 +84,4 @@ def _by_running_sums(df: DataFrame, features: Features, timeline: Timeline) -> D
                     spread = np.sqrt(variance) if measure.stat == "std" else variance
                     yield spread, count >= max(measure.min_samples, 2)
 
-    return map_series(df, timeline, inputs, list(features), kernel)
+    return map_series(df, timeline, inputs, list(features), kernel, only)

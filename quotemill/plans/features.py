@@ -2,6 +2,7 @@
 
 import warnings
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -25,12 +26,14 @@ def add_features(
     columns: Sequence[str] | None = None,
     timeline: Timeline = DAILY,
     data_set: Sequence[str] = (),
+    only: str | None = None,
 ) -> DataFrame:
     """Add the features of ``columns``, by default of all base columns, to a long or wide panel.
 
     New columns come by stage, then setting, then source column: flags, moving averages, EWMAs, returns,
     and rolling statistics of the values and their plain returns. With ``drop_incomplete``, series with
-    equal ``data_set`` columns lose their incomplete days together.
+    equal ``data_set`` columns lose their incomplete days together. If ``only`` names a boolean column, the
+    rows that it does not mark serve as history and are then dropped.
 
     Daily series take one shuffle and one pass. Series in any other order are split into blocks first.
     """
@@ -46,44 +49,26 @@ def add_features(
     returns = [f"{column}_{kind}_return" for kind in RETURN_KINDS if kind in settings.returns for column in columns]
     averages = name_features(columns, [*settings.moving_averages, *settings.ewmas])
     spreads = name_features([*columns, *returns], settings.rolling)
-    run = _run_whole if timeline.fits_one_task(panel) else _run_in_blocks
-    table = run(panel, settings, columns, averages | spreads, timeline)
+    features = averages | spreads
+
+    def finish(filled: DataFrame, along: Timeline, pending: Features) -> DataFrame:
+        stepped = add_returns(filled, settings.returns, columns, along) if settings.returns else filled
+        return add_named_trailing(stepped, pending, along, only)
+
+    if timeline.fits_one_task(panel):
+        table = finish(fill_gaps(panel, settings.fill, columns, timeline), timeline, features)
+    else:
+        ewmas = {name: feature for name, feature in features.items() if isinstance(feature[1], Ewma)}
+        frames = {name: feature for name, feature in features.items() if name not in ewmas}
+        # A frame of n returns rests on the n rows before its last, and a return of a return on two.
+        reach = max([2, *(measure.window_size for _, measure in frames.values())])
+        blocks = split_series(panel, timeline).fill({column: (column, settings.fill) for column in columns})
+        table = blocks.add_ewmas(ewmas).with_history(reach, partial(finish, pending=frames)).result()
 
     others = [name for name in table.columns if name not in spreads]
     return table.select(*quoted(dict.fromkeys([*panel.columns, *averages, *others, *spreads])))
 
 
-def _returns_then_trailing(
-    rows: DataFrame, settings: FeatureSettings, columns: list[str], features: Features, timeline: Timeline
-) -> DataFrame:
-    if settings.returns:
-        rows = add_returns(rows, settings.returns, columns, timeline)
-    return add_named_trailing(rows, features, timeline)
-
-
-def _run_whole(
-    panel: DataFrame, settings: FeatureSettings, columns: list[str], features: Features, timeline: Timeline
-) -> DataFrame:
-    filled = fill_gaps(panel, settings.fill, columns, timeline)
-    return _returns_then_trailing(filled, settings, columns, features, timeline)
-
-
-def _run_in_blocks(
-    panel: DataFrame, settings: FeatureSettings, columns: list[str], features: Features, timeline: Timeline
-) -> DataFrame:
-    ewmas = {name: feature for name, feature in features.items() if isinstance(feature[1], Ewma)}
-    frames = {name: feature for name, feature in features.items() if name not in ewmas}
-    # A frame of n returns rests on the n rows before its last, and a return of a return on two.
-    reach = max([2, *(measure.window_size for _, measure in frames.values())])
-    return (
-        split_series(panel, timeline)
-        .fill({column: (column, settings.fill) for column in columns})
-        .add_ewmas(ewmas)
-        .with_history(reach, lambda rows, block: _returns_then_trailing(rows, settings, columns, frames, block))
-        .result()
-    )
-
-
 def features_from_folder(spark: SparkSession, root: str, settings: FeatureSettings = DEFAULTS) -> Ingested:
     """The daily feature table of a folder with one subfolder of CSV exports per series."""
     panel, rejected = panel_from_folder(spark, root)

@@ -1,4 +1,14 @@
-"""The Parquet tables of a data folder, each at ``{data_dir}/{name}.parquet``."""
+"""The Parquet tables of a data folder, each at ``{data_dir}/{name}.parquet``.
+
+- ``export_files``: the download folder, archived with one row per file.
+- ``quote_lines``: the data lines of exports, split into cells but otherwise raw. Rows may repeat.
+- ``saved_panel``: clean, unfilled quotes, with one row per series and day.
+- ``wide_panels``: many saved panels by ``panel_id``, with ``{commodity}_{field}`` columns of their own choice.
+- ``series_catalog``: the market and commodity of each series.
+- ``quote_updates``: daily quotes delivered later, including corrections. Rows may repeat.
+- ``intraday_quotes``: the live feed. Rows may repeat or arrive late.
+- ``feature_settings``: settings as users entered them, valid or not.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 

@@ -7,7 +7,6 @@ from quotemill.functions.sql import aggregate, assign
 from quotemill.operators.calendar import close_calendar_gaps
 from quotemill.operators.cleaning import DELIVERY_ORDER, keep_last, latest_versions
 from quotemill.plans.feature_store import rebuild_tails
-from quotemill.plans.features import add_features
 from quotemill.plans.quote_store import merge_exports
 from quotemill.schema import FIELDS
 from quotemill.settings import Ewma, FeatureSettings, MovingAverage, RollingStd
@@ -17,9 +16,7 @@ from quotemill.streaming.ledger import Ledger
 from quotemill.streaming.runner import start
 from quotemill.timeline import DAILY
 
-LIVE_FEATURES = FeatureSettings(
-    moving_averages=[MovingAverage(20)], ewmas=[Ewma(alpha=0.1)], rolling=[RollingStd(20)]
-)
+LIVE_FEATURES = FeatureSettings(moving_averages=[MovingAverage(20)], ewmas=[Ewma(alpha=0.1)], rolling=[RollingStd(20)])
 
 
 def watch_exports(spark: SparkSession, root: str, path: str, interval: str | None = None) -> StreamingQuery:
@@ -69,7 +66,7 @@ def maintain_price_features(
         days = close_calendar_gaps(quotes.selectExpr(*DAILY.columns, "price", "quote_date >= earliest AS changed"))
         # Days without a quote may be new as well, if they lead up to a changed one.
         history = assign(days, {"changed": f"coalesce(changed, lead(changed) IGNORE NULLS {DAILY.over()})"})
-        rebuild_tails(StoredTable(batch.sparkSession, path), history, lambda rows: add_features(rows, settings))
+        rebuild_tails(StoredTable(batch.sparkSession, path), history, settings)
 
     dated = updates.where("quote_date IS NOT NULL").select(*DAILY.columns, "price", *DELIVERY_ORDER)
     return start(dated, absorb, path, interval)
