@@ -126,31 +126,30 @@ class Blocks:
         A whole block acts like a single row with a keep and a term of its own, so the same recurrence,
         solved along the blocks, gives the value that each block starts from.
         """
-        terms = list(recurrences)
-        keeps = [f"_keep{name}" for name in terms]
-        count, inputs = len(terms), [*keeps, *terms]
+        names = list(recurrences)
+        # Recurrences share most of their keeps and terms, and each distinct one is sent to the tasks once.
+        parts = list(dict.fromkeys(part for pair in recurrences.values() for part in pair))
+        keeps, terms = ([parts.index(part) for part in side] for side in zip(*recurrences.values()))
+        inputs = {f"_input{place}": f"double({part})" for place, part in enumerate(parts)}
+        summary = [*(f"_keep{name}" for name in names), *names]
 
         def as_one_row(values: np.ndarray, present: np.ndarray):
-            return *values[:count].prod(axis=1), *recurrence(values[:count], values[count:])[:, -1]
-
-        def run(values: np.ndarray, present: np.ndarray):
-            return zip(recurrence(values[:count], values[count:]), present)
-
-        parts = [part for side in zip(*recurrences.values()) for part in side]
-        posed = assign(rows, {name: f"double({sql})" for name, sql in zip(inputs, parts)})
-        posed = posed.select(*quoted([*self.rows.columns, *inputs]))
-        summaries = summarise_series(posed, self.within, inputs, inputs, as_one_row)
-        starts = map_series(summaries, self.across, inputs, terms, run).selectExpr(
-            *quoted(self.keys),
-            f"{BLOCK} + 1 AS {BLOCK}",
-            *(f"{quote(name)} AS {quote(f'_start{name}')}" for name in terms),
-        )
-        opening = {
-            name: f"{quote(name)} + if({ROW} % {self.size} = 0, {quote(keep)} * nvl({quote(f'_start{name}')}, 0), 0)"
-            for name, keep in zip(terms, keeps)
-        }
-        started = assign(posed.join(starts, list(self.within.keys), "left"), opening)
-        return map_series(started.select(*quoted(posed.columns)), self.within, inputs, terms, run)
+            return *values[keeps].prod(axis=1), *recurrence(values[keeps], values[terms])[:, -1]
+
+        def along_blocks(values: np.ndarray, present: np.ndarray):
+            return zip(recurrence(*np.split(values, 2)), present)
+
+        def from_start(values: np.ndarray, present: np.ndarray):
+            keep, term = values[keeps], values[terms]
+            term[:, 0] += keep[:, 0] * np.where(present[len(parts) :, 0], values[len(parts) :, 0], 0.0)
+            return ((solution, present[0]) for solution in recurrence(keep, term))
+
+        posed = assign(rows, inputs).select(*quoted([*self.rows.columns, *inputs]))
+        summaries = summarise_series(posed, self.within, list(inputs), summary, as_one_row)
+        ends = map_series(summaries, self.across, summary, names, along_blocks)
+        starts = ends.selectExpr(*quoted(self.keys), f"{BLOCK} + 1 AS {BLOCK}", *quoted(names))
+        started = self.within.spread(posed).join(starts, list(self.within.keys), "left")
+        return map_series(started, self.within, [*inputs, *names], names, from_start)
 
 
 def _ewma_as_recurrences(name: str, column: str, ewma: Ewma) -> tuple[dict[str, tuple[str, str]], str]:
