@@ -31,10 +31,12 @@ def split_words(texts: pa.Array) -> Words:
     """Split at ASCII white space, so that costly work is done once per distinct word."""
     lists = pc.ascii_split_whitespace(texts)
     coded = lists.values.dictionary_encode()
-    codes = np.asarray(coded.indices)
-    blanks = np.flatnonzero(codes == coded.dictionary.index("").as_py())
-    offsets = np.asarray(lists.offsets)
-    return Words(coded.dictionary, np.delete(codes, blanks), offsets - np.searchsorted(blanks, offsets))
+    vocabulary, codes, offsets = coded.dictionary, np.asarray(coded.indices), np.asarray(lists.offsets, np.int64)
+    if (blank := vocabulary.index("").as_py()) >= 0:
+        blanks = np.flatnonzero(codes == blank)
+        vocabulary = pa.concat_arrays([vocabulary[:blank], vocabulary[blank + 1 :]])
+        codes, offsets = np.delete(codes - (codes > blank), blanks), offsets - np.searchsorted(blanks, offsets)
+    return Words(vocabulary, codes, offsets)
 
 
 def balanced_ranges(sizes, limit: int) -> Iterator[tuple[int, int]]:

@@ -5,15 +5,23 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 from quotemill.functions.sql import assign
+from quotemill.llm.bpe import encode_documents
 from quotemill.llm.corpus import read_corpus_table
+from quotemill.llm.decontamination import flag_contaminated
+from quotemill.llm.jaccard_join import jaccard_join
 from quotemill.llm.line_dedup import dedup_lines
+from quotemill.llm.lm_scoring import score_documents
+from quotemill.llm.page_archive import archive_pages, index_pages
 from quotemill.llm.quality import judge_quality
 from quotemill.llm.sharding import assign_shards, rebalance
 from quotemill.llm.token_counts import count_tokens
+from quotemill.llm.toxicity import score_toxicity, train_toxicity
 from quotemill.sources.scratch import scratch_path
 
 CONTEXT_TOKENS = 4096
 SHARDS = 16
+PIECE_BPE = "piece_bpe_32k.model"
+WORD_BPE = "word_bpe_49k.json"
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -26,9 +34,26 @@ def line_dedup(spark: SparkSession, sf_dir: str) -> DataFrame:
     return dedup_lines(read_corpus_table(spark, sf_dir).select("doc_id", "text"))
 
 
+def ngram_jaccard_join(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each document's class of near duplicates and its number of links, at 0.8 over five-word shingles."""
+    return jaccard_join(read_corpus_table(spark, sf_dir))
+
+
+def lm_scoring(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each document's log probability under a recurrent model that is trained on six sevenths of them."""
+    return score_documents(read_corpus_table(spark, sf_dir), training="crc32(string(doc_id)) % 7 != 2")
+
+
+def warc_round_trip(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Archive all pages as WARC files in the shared folder, and list what reading them back finds."""
+    path = scratch_path(spark, "archive")
+    archive_pages(read_corpus_table(spark, sf_dir, "pages"), path)
+    return index_pages(spark, path)
+
+
 def token_counts(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each document's length in bytes and in SentencePiece tokens, and whether it overflows the context."""
-    counts = count_tokens(read_corpus_table(spark, sf_dir), tokenizer_file("piece_bpe_32k.model"))
+    counts = count_tokens(read_corpus_table(spark, sf_dir), tokenizer_file(PIECE_BPE))
     return assign(counts, {"over_limit": f"n_tokens > {CONTEXT_TOKENS}"})
 
 
@@ -43,3 +68,26 @@ def sharding(spark: SparkSession, sf_dir: str) -> DataFrame:
 def quality_rules(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each document's counts, and its verdict by the thresholds of its language and source."""
     return judge_quality(read_corpus_table(spark, sf_dir))
+
+
+def toxicity(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each document's toxicity, by a machine that never sees the labels of the fifth that is ``held_out``."""
+    docs, held_out = read_corpus_table(spark, sf_dir), "crc32(string(doc_id)) % 5 = 0"
+    model = train_toxicity(docs, read_corpus_table(spark, sf_dir, "labels").where(f"NOT ({held_out})"))
+    return score_toxicity(docs, model).selectExpr("doc_id", f"{held_out} AS held_out", "score", "predicted")
+
+
+def benchmark_decontamination(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Whether each document holds benchmark items, as written or with other numbers, names or units."""
+    return flag_contaminated(read_corpus_table(spark, sf_dir), read_corpus_table(spark, sf_dir, "benchmark"))
+
+
+def bpe_round_trip(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Encode and decode every document, and give digests of its ids and of the decoded text."""
+    docs = read_corpus_table(spark, sf_dir)
+    return encode_documents(docs, tokenizer_file(WORD_BPE), with_decoded=True).selectExpr(
+        "doc_id",
+        "bigint(size(ids)) AS n_tokens",
+        "sha2(concat_ws(' ', CAST(ids AS ARRAY<STRING>)), 256) AS ids_sha256",
+        "sha2(decoded, 256) AS decoded_sha256",
+    )
