@@ -28,7 +28,7 @@ class SubsequenceKernel:
     length: int = 3
     decay: float = 0.6
     max_gaps: int = 2
-    degree: int = 3
+    degree: int = 4
 
     def __post_init__(self) -> None:
         if not (self.length >= 2 and 0 < self.decay <= 1 and 0 <= self.max_gaps < 1 << _GAP_BITS and self.degree >= 1):

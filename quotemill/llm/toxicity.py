@@ -2,11 +2,13 @@
 
 Two sentences are compared by the sum of a subsequence kernel over their pairs of words, so an insult is still
 recognised with letters inserted or left out. The Nyström method reduces that kernel to a few hundred landmark
-words. A document is as toxic as its worst sentence.
+words. A document is judged by its worst few sentences, so length neither hides an insult nor adds up to one.
 """
 
-from collections.abc import Iterator, Sequence
+import random
+from collections.abc import Iterator
 from dataclasses import dataclass
+from string import ascii_lowercase
 from typing import NamedTuple
 
 import numpy as np
@@ -25,6 +27,8 @@ from quotemill.operators.joins import broadcast_if_small
 # Text without full stops is read as sentences of this many words.
 SENTENCE_WORDS = 12
 
+WORST_SENTENCES = 3
+
 # So many single letters in a row are read as one word that was spelled out.
 SPELLED_LETTERS = 4
 
@@ -39,7 +43,7 @@ class Training:
     toxic_landmarks: int = 256
     clean_landmarks: int = 192
     passes: int = 3
-    cost: float = 3.0
+    cost: float = 1.0
     kernel: SubsequenceKernel = SubsequenceKernel()
 
 
@@ -52,7 +56,7 @@ class Sentences(NamedTuple):
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """A sentence's margin is ``bias`` plus, for each of its words, a weighted sum of kernels with the landmarks."""
+    """The margin of some sentences is ``bias`` plus, for each word, a weighted sum of kernels with the landmarks."""
 
     kernel: SubsequenceKernel
     landmarks: list[str]
@@ -63,13 +67,14 @@ class ToxicityModel:
         blocks = self.kernel.blocks(words, pa.array(self.landmarks, pa.string()))
         return np.concatenate([[], *(block @ self.weights.astype(np.float32) for block in blocks)])
 
-    def margins(self, sentences: Sentences) -> tuple[np.ndarray, np.ndarray]:
-        """The margin of each sentence, and the greatest of each text; minus infinity for a text without words."""
-        vocabulary, codes, offsets = sentences.words
-        margins = self.bias + np.bincount(batches.owners_of(offsets), self.word_scores(vocabulary)[codes])
-        worst = np.full(len(sentences.texts) - 1, -np.inf)
-        np.maximum.at(worst, batches.owners_of(sentences.texts), margins)
-        return margins, worst
+    def margins(self, sentences: Sentences) -> tuple[np.ndarray, pa.ListArray]:
+        """Each text's margin, minus infinity without words, and the numbers of the worst sentences that make it."""
+        (vocabulary, codes, offsets), texts = sentences
+        scores = np.bincount(batches.owners_of(offsets), self.word_scores(vocabulary)[codes])
+        owners, counts = batches.owners_of(texts), np.minimum(np.diff(texts), WORST_SENTENCES)
+        worst = np.lexsort([-scores, owners])[batches.run_indices(texts[:-1], counts)]
+        margins = np.where(counts > 0, self.bias + np.bincount(owners[worst], scores[worst], len(counts)), -np.inf)
+        return margins, batches.list_array(batches.offsets_of(counts), worst)
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
@@ -81,8 +86,8 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
 
     def score(incoming: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches.text_batches(incoming, 4 * batches.BATCH_BYTES):
-            _, worst = model.margins(split_sentences(batch["text"]))
-            yield pa.record_batch({"doc_id": batch["doc_id"], "score": (1 + np.tanh(1.5 * worst)) / 2})
+            margins, _ = model.margins(split_sentences(batch["text"]))
+            yield pa.record_batch({"doc_id": batch["doc_id"], "score": (1 + np.tanh(1.5 * margins)) / 2})
 
     scored = docs.selectExpr(ID_SQL, TEXT_SQL).mapInArrow(score, "doc_id BIGINT, score DOUBLE")
     return scored.selectExpr("*", "int(score >= 0.5) AS predicted")
@@ -91,8 +96,8 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
 def train_toxicity(docs: DataFrame, labels: DataFrame, training: Training = Training()) -> ToxicityModel:
     """Learn from the documents that ``labels`` marks, by ``doc_id``, as ``toxic`` (1) or not (0).
 
-    The machine is fitted on labelled sentences. Each text lends its label to its most suspicious sentence, which
-    is the text itself if it has only one. Executors pick those again after each fit, and the clean ones pile up.
+    The machine is fitted on labelled sentences. Each text lends its label to its most suspicious sentences, which
+    are the whole text if it is short. Executors pick those again after each fit, and the clean ones pile up.
 
     Null labels and labels without a document are ignored. Equal texts count once, and as toxic if any is. With no
     toxic example the model calls everything clean.
@@ -105,15 +110,16 @@ def train_toxicity(docs: DataFrame, labels: DataFrame, training: Training = Trai
         clean: set[str] = set()
         for _ in range(training.passes):
             picked = _worst_sentences(sample, model)
-            clean |= {row.sentence for row in picked if not row.toxic}
+            clean |= {row.sentences for row in picked if not row.toxic}
             lookalikes = _lookalikes(model, sorted(clean), training.clean_landmarks // training.passes)
-            toxic = sorted({row.sentence for row in picked if row.toxic})
+            toxic = sorted({row.sentences for row in picked if row.toxic})
             model = fit_sentences(toxic, sorted(clean), [*model.landmarks, *lookalikes], training)
         return model
 
 
-def fit_sentences(toxic: Sequence[str], clean: Sequence[str], landmarks: list[str], training: Training) -> ToxicityModel:
-    """Fit the machine on labelled sentences, in the feature space that the landmark words span."""
+def fit_sentences(toxic: list[str], clean: list[str], landmarks: list[str], training: Training) -> ToxicityModel:
+    """Fit the machine in the space that the landmarks span. It also sees a disguised copy of each toxic sentence."""
+    toxic = [*toxic, *map(_disguised, toxic)]
     kernel, marks = training.kernel, pa.array(landmarks, pa.string())
     to_features = nystrom_map(kernel.matrix(marks, marks)).astype(np.float32)
     texts = pa.array([*toxic, *clean], pa.string())
@@ -185,18 +191,28 @@ def _first_guess(sample: DataFrame, training: Training) -> ToxicityModel:
 
 
 def _worst_sentences(sample: DataFrame, model: ToxicityModel) -> list:
-    """One ``sentence`` of each sampled text that has any, with the text's label."""
+    """The worst ``sentences`` of each sampled text, with the text's label."""
 
     def pick(incoming: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches.text_batches(incoming):
-            (vocabulary, codes, offsets), texts = sentences = split_sentences(batch["text"])
-            (margins, worst), owners = model.margins(sentences), batches.owners_of(texts)
-            tied = np.flatnonzero(margins == worst[owners])
-            rows, firsts = np.unique(owners[tied], return_index=True)
-            words = batches.list_array(offsets, vocabulary.take(codes)).take(tied[firsts])
-            yield pa.record_batch({"sentence": pc.binary_join(words, " "), "toxic": batch["toxic"].take(rows)})
-
-    return sample.mapInArrow(pick, "sentence STRING, toxic BOOLEAN").collect()
+            (vocabulary, codes, offsets), _ = sentences = split_sentences(batch["text"])
+            _, worst = model.margins(sentences)
+            written = pc.binary_join(batches.list_array(offsets, vocabulary.take(codes)).take(worst.values), " ")
+            joined = pc.binary_join(batches.list_array(worst.offsets, written), " ")
+            yield pa.record_batch({"sentences": joined, "toxic": batch["toxic"]})
+
+    return sample.mapInArrow(pick, "sentences STRING, toxic BOOLEAN").where("sentences != ''").collect()
+
+
+def _disguised(sentence: str) -> str:
+    """The sentence with a letter slipped into each longer word, as a writer would do to get past a filter."""
+    draw = random.Random(sentence)
+
+    def slip(word: str) -> str:
+        place = draw.randrange(1, len(word))
+        return word[:place] + draw.choice(ascii_lowercase) + word[place:]
+
+    return " ".join(slip(word) if len(word) > 3 else word for word in sentence.split(" "))
 
 
 def _lookalikes(model: ToxicityModel, clean: list[str], count: int) -> list[str]:
