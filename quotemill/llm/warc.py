@@ -2,6 +2,9 @@
 
 The reader packs files into partitions by size. Filters on header columns are pushed down and decided from a
 record's header, so the blocks of unwanted records are never decoded, and none are if no column needs them.
+
+Prefer ``read_warc`` to ``format("warc")``. Spark 4.1 keeps the filters last pushed into a loaded Python source for
+all queries on it, so a table that is loaded directly must be loaded again for each different filter.
 """
 
 import io
@@ -21,7 +24,7 @@ from pyspark.sql import datasource as sources
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from quotemill.functions.sql import quote
+from quotemill.functions.sql import quote, quoted
 from quotemill.llm.batches import BATCH_BYTES, balanced_ranges
 from quotemill.llm.warc_format import RecordReader, header_block, record_bytes, split_http
 from quotemill.session import full_parallelism
@@ -41,6 +44,9 @@ HEADER_FIELDS = {
 BLOCK_COLUMNS = {"http_status": "INT", "http_headers": "MAP<STRING, STRING>", "payload": "BINARY"}
 COLUMNS = dict.fromkeys(["file", *HEADER_FIELDS], "STRING") | {"content_length": "BIGINT"} | BLOCK_COLUMNS
 
+# A column under this prefix is a copy that takes no pushed filter.
+_COPY = "copy_of_"
+
 _OPEN_COST_BYTES = 64 << 10
 _BATCH_RECORDS = 4096
 _TESTS = {
@@ -62,11 +68,15 @@ def read_warc(spark: SparkSession, path: str, columns: Iterable[str] = COLUMNS,
     Name only the ``columns`` you need, since Spark does not tell Python sources which are used. An absent header
     field is null. ``payload`` is the body of an HTTP message as it was sent, and otherwise the whole block. A folder
     without archives gives no rows, and a damaged file fails the read with its name.
+
+    Only ``where`` is pushed down. The result's columns are copies, so it can safely serve any number of queries.
     """
     register(spark)
-    schema = ", ".join(f"{quote(name)} {COLUMNS.get(name, 'STRING')}" for name in columns)
+    copies = {_COPY + name: name for name in columns}
+    loaded = copies | {name: name for name in (*COLUMNS, *copies.values()) if name.lower() in where.lower()}
+    schema = ", ".join(f"{quote(alias)} {COLUMNS.get(name, 'STRING')}" for alias, name in loaded.items())
     reader = spark.read.format("warc").schema(schema).option("minPartitions", full_parallelism(spark))
-    return reader.load(Location(spark, path).url).where(where)
+    return reader.load(Location(spark, path).url).where(where).select(quoted(copies)).toDF(*copies.values())
 
 
 def write_warc(records: DataFrame, path: str, level: int = 1, file_bytes: int = 128 << 20) -> None:
@@ -142,13 +152,20 @@ class WarcReader(sources.DataSourceReader):
             rows.append(row)
             size += len(row.get("payload", b""))
             if size >= BATCH_BYTES or len(rows) >= _BATCH_RECORDS:
-                yield pa.RecordBatch.from_pylist(rows, self.schema)
+                yield self._batch(rows)
                 rows, size = [], 0
         if rows:
-            yield pa.RecordBatch.from_pylist(rows, self.schema)
+            yield self._batch(rows)
+
+    @property
+    def _columns(self) -> list[str]:
+        return [name.removeprefix(_COPY) for name in self.schema.names]
+
+    def _batch(self, rows: list[dict]) -> pa.RecordBatch:
+        return pa.record_batch([[row[name] for row in rows] for name in self._columns], schema=self.schema)
 
     def _rows(self, path: str) -> Iterator[dict]:
-        names = {name: HEADER_FIELDS.get(name, name.replace("_", "-")).lower() for name in self.schema.names}
+        names = {name: HEADER_FIELDS.get(name, name.replace("_", "-")).lower() for name in self._columns}
         needs_block = [names.pop(name) for name in BLOCK_COLUMNS if name in names]
         try:
             with io.BufferedReader(task_file_system(self.url)[0].open_input_file(path), 1 << 16) as file:
@@ -197,8 +214,8 @@ class WarcWriter(sources.DataSourceArrowWriter):
 def _is_on_header(condition: sources.Filter) -> bool:
     if isinstance(condition, sources.Not):
         return _is_on_header(condition.child)
-    known = (*_TESTS, sources.IsNull, sources.IsNotNull)
-    return type(condition) in known and len(condition.attribute) == 1 and condition.attribute[0] not in BLOCK_COLUMNS
+    known, column = (*_TESTS, sources.IsNull, sources.IsNotNull), condition.attribute[0]
+    return type(condition) in known and column not in BLOCK_COLUMNS and not column.startswith(_COPY)
 
 
 def _holds(condition: sources.Filter, row: dict) -> bool | None:
