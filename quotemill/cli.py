@@ -12,13 +12,12 @@ from pyspark.sql import SparkSession
 
 from quotemill.models import forecasts
 from quotemill.operators.reshape import side_by_side
-from quotemill.plans.feature_store import refresh_features
+from quotemill.plans.feature_store import refresh_features, series_table
 from quotemill.plans.features import features_from_folder, features_from_saved
 from quotemill.plans.ingest import panel_from_folder
 from quotemill.session import local_session
 from quotemill.settings import FeatureSettings
 from quotemill.sources.panels import load_panel, load_table, save_table
-from quotemill.sources.stored_table import StoredTable
 from quotemill.streaming.daily import watch_exports
 
 
@@ -32,8 +31,10 @@ def ingest(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def features(spark: SparkSession, args: argparse.Namespace) -> None:
     """Build the feature table, from a folder of CSV exports or from a saved panel, and save it."""
+    if args.keep_extra_columns and (args.panel or args.side_by_side):
+        raise ValueError("extra columns come from --exports, and cannot be put side by side")
     if args.exports:
-        table = features_from_folder(spark, args.exports, args.settings).table
+        table = features_from_folder(spark, args.exports, args.settings, args.keep_extra_columns).table
     else:
         table = features_from_saved(spark, args.panel, args.settings)
     save_table(side_by_side(table, args.side_by_side) if args.side_by_side else table, args.output)
@@ -41,12 +42,12 @@ def features(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def store(spark: SparkSession, args: argparse.Namespace) -> None:
     """Store a saved panel's features as a table that can be refreshed."""
-    StoredTable(spark, args.table).replace(features_from_saved(spark, args.panel, args.settings))
+    series_table(spark, args.table).replace(features_from_saved(spark, args.panel, args.settings))
 
 
 def refresh(spark: SparkSession, args: argparse.Namespace) -> None:
     """Apply new days, new series and corrections to a stored feature table."""
-    refresh_features(StoredTable(spark, args.table), load_table(spark, args.updates), args.settings)
+    refresh_features(series_table(spark, args.table), load_table(spark, args.updates), args.settings)
 
 
 def train(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -103,6 +104,7 @@ def _parser() -> argparse.ArgumentParser:
     source.add_argument("--exports", metavar="ROOT", help="a folder with one subfolder of CSV files per series")
     source.add_argument("--panel", metavar="PATH", help="a panel that ingest saved")
     commands[features].add_argument("--side-by-side", nargs="+", metavar="SERIES", help="give one row per day")
+    commands[features].add_argument("--keep-extra-columns", action="store_true", help="such as open interest")
     for job in (features, store, refresh):
         commands[job].add_argument("--settings", type=_settings_file, default=FeatureSettings(), metavar="JSON_FILE")
     commands[train].add_argument("--before", type=date.fromisoformat, required=True, help="first day not to learn from")

@@ -4,9 +4,12 @@ Arrays hold one row per column of the table, with time along the last axis. ``pr
 the table has a null, and ``values`` is NaN there.
 """
 
+from collections.abc import Callable
+from functools import cache
+
 import numpy as np
 
-from quotemill.settings import Ewma
+from quotemill.settings import Ewma, Measure
 
 # For each column, the column that it is multiplied with.
 Partners = slice | list[int]
@@ -100,3 +103,19 @@ def weighted_mean(values: np.ndarray, present: np.ndarray, setting: Ewma) -> np.
     # NaN and infinities never wear off, so they bypass the weights, which underflow to zero.
     spoiled = recurrence(float(decay > 0), np.where(present & ~finite, values, 0.0))
     return np.where(spoiled == 0, mean, spoiled)
+
+
+def measurer(values: np.ndarray, present: np.ndarray) -> Callable[[Measure], tuple[np.ndarray, np.ndarray]]:
+    """A function that gives any measure of these series, with its not-null marks. Measures share their frames."""
+    moments = cache(lambda window: frame_moments(values, present, window))
+
+    @cache
+    def measured(measure: Measure) -> tuple[np.ndarray, np.ndarray]:
+        if isinstance(measure, Ewma):
+            return weighted_mean(values, present, measure), present & (present.cumsum(axis=1) >= measure.min_samples)
+        count, mean, variance = moments(measure.window_size)
+        if measure.stat == "mean":
+            return mean, count >= measure.min_samples
+        return np.sqrt(variance) if measure.stat == "std" else variance, count >= max(measure.min_samples, 2)
+
+    return measured

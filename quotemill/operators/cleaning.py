@@ -27,19 +27,21 @@ def parse_numbers(lines: DataFrame) -> DataFrame:
     return assign(bare, {cell: parse_number(cell) for cell in cells}).withColumnsRenamed(cells)
 
 
-def keep_first(df: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """Keep the whole first row per key.
+def keep_first(
+    df: DataFrame, keys: Sequence[str], order: Sequence[str], totals: Mapping[str, str] | None = None
+) -> DataFrame:
+    """Keep the whole first row per key, along with any ``totals``: ``{name: aggregate of the key's rows}``.
 
     This is an aggregate and not a window, so each task thins its own rows before the shuffle and a key
     with millions of repeats costs no more than any other.
     """
-    return _keep_one(df, keys, order, "min_by", {})
+    return _keep_one(df, keys, order, "min_by", totals or {})
 
 
 def keep_last(
     df: DataFrame, keys: Sequence[str], order: Sequence[str], totals: Mapping[str, str] | None = None
 ) -> DataFrame:
-    """Keep the whole last row per key, along with any ``totals``: ``{name: aggregate of the key's rows}``."""
+    """Like ``keep_first``, for the last row."""
     return _keep_one(df, keys, order, "max_by", totals or {})
 
 

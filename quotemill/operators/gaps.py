@@ -6,15 +6,15 @@ from typing import NamedTuple
 
 import numpy as np
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from quotemill.functions.names import flag_name
 from quotemill.functions.sql import aggregate, assign, quote, quoted
 from quotemill.kernels.curves import fill_from_curve
 from quotemill.operators.by_series import map_series
 from quotemill.operators.columns import value_columns
-from quotemill.operators.joins import join_lookup
+from quotemill.operators.joins import broadcast_if_small
 from quotemill.settings import NEIGHBOUR_FILLS, PLACEHOLDER_FILLS, Curve, require_fill_method
+from quotemill.sources.scratch import materialize
 from quotemill.timeline import DAILY, WHOLE_SERIES, Timeline
 
 ROW = "_row"
@@ -55,8 +55,6 @@ def drop_incomplete_days(
 
     This is ``drop_incomplete_rows`` for the long layout: one series' gap, or missing row, removes the
     day from all of them. Series with equal ``within`` columns form one data set.
-
-    Each series is handed its data set's list of complete days, so rows are only ever shuffled by series.
     """
     rows, time = timeline.spread(df), quote(timeline.time)
     columns = quoted(value_columns(df, timeline) if columns is None else columns)
@@ -66,16 +64,8 @@ def drop_incomplete_days(
     cells = {"_used": "sum(_used)", "_found": " + ".join(f"count({name})" for name in columns)}
     needed = f"sum(_used) {Timeline(tuple(within), timeline.order).over(WHOLE_SERIES)}"
     days = assign(aggregate(counted, [*within, timeline.time], cells), {"_needed": needed})
-    complete = days.where("_found = _needed").select(*quoted(within), time)
-    if not within:
-        # A single data set has no more complete days than the calendar has days.
-        return rows.join(F.broadcast(complete), timeline.time, "left_semi").select(*quoted(df.columns))
-
-    day_lists = aggregate(complete, within, {"_days": f"collect_list({time})"})
-    members = df.select(*quoted(dict.fromkeys([*within, *timeline.keys]))).distinct()
-    by_series = join_lookup(members, day_lists, within, timeline.keys, "inner").select(*quoted(timeline.keys), "_days")
-    kept = rows.join(by_series, list(timeline.keys)).where(f"coalesce(array_contains(_days, {time}), false)")
-    return kept.select(*quoted(df.columns))
+    complete = materialize(days.where("_found = _needed").select(*quoted(within), time))
+    return df.join(broadcast_if_small(complete), [*within, timeline.time], "left_semi").select(*quoted(df.columns))
 
 
 def with_neighbours(df: DataFrame, columns: Sequence[str], timeline: Timeline = DAILY) -> DataFrame:

@@ -22,3 +22,9 @@ def latest_rows(df: DataFrame, count: int = 5, timeline: Timeline = DAILY) -> Da
     require_positive_int("count", count)
     newest_first = Window.partitionBy(*quoted(timeline.keys)).orderBy(*map(F.desc, quoted(timeline.order)))
     return df.withColumn("_age", F.row_number().over(newest_first)).where(f"_age <= {count}").drop("_age")
+
+
+def mark_latest_rows(df: DataFrame, count: int = 5, timeline: Timeline = DAILY) -> DataFrame:
+    """Add ``is_latest`` for the rows that ``latest_rows`` would keep, in the order that features use anyway."""
+    require_positive_int("count", count)
+    return assign(timeline.spread(df), {"is_latest": f"lead(true, {count}) {timeline.over()} IS NULL"})

@@ -86,13 +86,19 @@ def lengthen(
     row_keys: Sequence[str] = ("quote_date",),
     fields: Sequence[str] = FIELDS,
 ) -> DataFrame:
-    """Undo ``widen``, finding the series from the column names. A field that a series lacks is null."""
+    """Undo ``widen``, finding the series from the column names. A field that a series lacks is null.
+
+    The exports' headers serve as well as the fields' own names, as in ``Date`` and ``Gold_Vol.``.
+    """
+    if "quote_date" in row_keys and "quote_date" not in wide.columns:
+        wide = wide.withColumnRenamed(DATE_HEADER, "quote_date")
+    endings = {f"_{name}": field for field in fields for name in (FIELD_HEADERS.get(field, field), field)}
     found: dict[str, dict[str, str]] = {}
     for column in (name for name in wide.columns if name not in row_keys):
-        field = max((field for field in fields if column.endswith(f"_{field}")), key=len, default=None)
-        if field is None:
+        ending = max(filter(column.endswith, endings), key=len, default=None)
+        if ending is None:
             raise ValueError(f"the column {column!r} ends in none of the fields {list(fields)}")
-        found.setdefault(column.removesuffix(f"_{field}"), {})[field] = column
+        found.setdefault(column.removesuffix(ending), {})[endings[ending]] = column
     if not found:
         raise ValueError("the table has no value columns")
     present = [field for field in fields if any(field in sources for sources in found.values())]

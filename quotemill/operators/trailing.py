@@ -7,7 +7,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 
 from quotemill.functions.sql import assign, quote
-from quotemill.kernels.trailing import frame_moments, weighted_mean
+from quotemill.kernels.trailing import measurer
 from quotemill.operators.by_series import map_series
 from quotemill.operators.columns import base_columns
 from quotemill.settings import Ewma, FrameStat, Measure, require_distinct_names
@@ -65,23 +65,19 @@ def _by_window(column: str, measure: FrameStat, timeline: Timeline) -> str:
 
 
 def _by_running_sums(df: DataFrame, features: Features, timeline: Timeline, only: str | None) -> DataFrame:
-    requests = list(features.values())
-    smoothed = list(dict.fromkeys(column for column, measure in requests if isinstance(measure, Ewma)))
-    inputs = list(dict.fromkeys([*smoothed, *(column for column, _ in requests)]))
+    inputs = list(dict.fromkeys(column for column, _ in features.values()))
+    # An average or a frame is computed once, for just the inputs that use it.
+    uses: dict[Ewma | int, dict[int, None]] = {}
+    requests = []
+    for column, measure in features.values():
+        rows = uses.setdefault(measure if isinstance(measure, Ewma) else measure.window_size, {})
+        rows[inputs.index(column)] = None
+        requests.append((measure, rows, list(rows).index(inputs.index(column))))
 
     def kernel(values: np.ndarray, present: np.ndarray):
-        moments = cache(lambda window: frame_moments(values, present, window))
-        means = cache(lambda ewma: weighted_mean(values[: len(smoothed)], present[: len(smoothed)], ewma))
-        for column, measure in requests:
-            row = inputs.index(column)
-            if isinstance(measure, Ewma):
-                yield means(measure)[row], present[row] & (present[row].cumsum() >= measure.min_samples)
-            else:
-                count, mean, variance = (part[row] for part in moments(measure.window_size))
-                if measure.stat == "mean":
-                    yield mean, count >= measure.min_samples
-                else:
-                    spread = np.sqrt(variance) if measure.stat == "std" else variance
-                    yield spread, count >= max(measure.min_samples, 2)
+        measurer_of = cache(lambda *rows: measurer(values[list(rows)], present[list(rows)]))
+        for measure, rows, place in requests:
+            results, valid = measurer_of(*rows)(measure)
+            yield results[place], valid[place]
 
     return map_series(df, timeline, inputs, list(features), kernel, only)

@@ -1,21 +1,25 @@
 """The whole feature run: flags, fill, averages, returns and volatilities."""
 
 import warnings
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from dataclasses import replace
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from quotemill.functions.sql import quoted
+from quotemill.functions.sql import aggregate, assign, quote, quoted
 from quotemill.operators.columns import base_columns
-from quotemill.operators.gaps import drop_incomplete_days, fill_gaps, flag_nulls
+from quotemill.operators.gaps import drop_incomplete_days, drop_incomplete_rows, fill_gaps, flag_nulls
 from quotemill.operators.long_series import split_series
+from quotemill.operators.reshape import lengthen
 from quotemill.operators.returns import add_returns
 from quotemill.operators.trailing import Features, add_named_trailing, name_features
-from quotemill.plans.ingest import Ingested, aligned_panel, panel_from_folder
+from quotemill.plans.ingest import Ingested, aligned_panel, fields_from_folder, panel_from_folder
+from quotemill.schema import DATE_HEADER
 from quotemill.settings import RETURN_KINDS, Ewma, FeatureSettings
-from quotemill.sources.panels import load_panel
-from quotemill.timeline import DAILY, Timeline
+from quotemill.sources.market_files import BY_COLUMN, load_market_cells, save_market_columns
+from quotemill.sources.panels import as_panel, load_table
+from quotemill.timeline import BY_FIELD, DAILY, Timeline
 
 DEFAULTS = FeatureSettings()
 
@@ -27,18 +31,24 @@ def add_features(
     timeline: Timeline = DAILY,
     data_set: Sequence[str] = (),
     only: str | None = None,
+    inputs: Mapping[str, str] | None = None,
 ) -> DataFrame:
     """Add the features of ``columns``, by default of all base columns, to a long or wide panel.
 
     New columns come by stage, then setting, then source column: flags, moving averages, EWMAs, returns,
     and rolling statistics of the values and their plain returns. With ``drop_incomplete``, series with
     equal ``data_set`` columns lose their incomplete days together. If ``only`` names a boolean column, the
-    rows that it does not mark serve as history and are then dropped.
+    rows that it does not mark serve as history and are then dropped. ``inputs`` lets averages of daily series, by
+    name, read a SQL expression over the filled rows in place of their column.
 
-    Daily series take one shuffle and one pass. Series in any other order are split into blocks first.
+    Daily series take one shuffle and one pass. Series in any other order are split into blocks first, and the
+    columns of a single wide panel are spread over the tasks as series of their own.
     """
     timeline.require_columns(panel)
     columns = base_columns(panel, timeline) if columns is None else list(columns)
+    if not timeline.keys and len(columns) > 1 and timeline.fits_one_task(panel):
+        table = _column_by_column(panel, settings, columns, timeline)
+        return table.where(quote(only)) if only else table
     if settings.flag_nulls:
         if settings.drop_incomplete:
             warnings.warn("nulls are flagged, so no incomplete day is dropped", stacklevel=2)
@@ -56,7 +66,8 @@ def add_features(
         return add_named_trailing(stepped, pending, along, only)
 
     if timeline.fits_one_task(panel):
-        table = finish(fill_gaps(panel, settings.fill, columns, timeline), timeline, features)
+        filled = assign(fill_gaps(panel, settings.fill, columns, timeline), inputs or {})
+        table = finish(filled, timeline, features | {name: (name, averages[name][1]) for name in inputs or {}})
     else:
         ewmas = {name: feature for name, feature in features.items() if isinstance(feature[1], Ewma)}
         frames = {name: feature for name, feature in features.items() if name not in ewmas}
@@ -69,10 +80,20 @@ def add_features(
     return table.select(*quoted(dict.fromkeys([*panel.columns, *averages, *others, *spreads])))
 
 
-def features_from_folder(spark: SparkSession, root: str, settings: FeatureSettings = DEFAULTS) -> Ingested:
-    """The daily feature table of a folder with one subfolder of CSV exports per series."""
-    panel, rejected = panel_from_folder(spark, root)
-    return Ingested(add_features(panel, settings), rejected)
+def features_from_folder(
+    spark: SparkSession, root: str, settings: FeatureSettings = DEFAULTS, keep_extra_columns: bool = False
+) -> Ingested:
+    """The daily feature table of a folder with one subfolder of CSV exports per series.
+
+    With ``keep_extra_columns``, numeric columns such as ``Open Int.`` get features too. Series then differ in their
+    fields, so the table has one row per field, as ``fields_from_folder`` describes.
+    """
+    if not keep_extra_columns:
+        panel, rejected = panel_from_folder(spark, root)
+        return Ingested(add_features(panel, settings), rejected)
+    fields, rejected = fields_from_folder(spark, root)
+    table = add_features(fields.select(*DAILY.columns, *BY_FIELD.keys[1:], "field_value"), settings, timeline=BY_FIELD)
+    return Ingested(table.toDF(*(name.removeprefix("field_value_") for name in table.columns)), rejected)
 
 
 def features_from_lines(lines: DataFrame, settings: FeatureSettings = DEFAULTS) -> DataFrame:
@@ -83,5 +104,43 @@ def features_from_lines(lines: DataFrame, settings: FeatureSettings = DEFAULTS)
 def features_from_saved(
     spark: SparkSession, path: str, settings: FeatureSettings = DEFAULTS, timeline: Timeline = DAILY
 ) -> DataFrame:
-    """The feature table of a saved panel, long or wide, without reading any export."""
-    return add_features(load_panel(spark, path, timeline), settings, timeline=timeline)
+    """The feature table of a saved panel, long or wide, without reading any export.
+
+    A panel of ``Date`` and columns such as ``Gold_Vol.`` gives a long table, unless ``timeline`` says it is wide.
+    """
+    saved = load_table(spark, path)
+    if timeline == DAILY and DATE_HEADER in saved.columns and "series" not in saved.columns:
+        saved = lengthen(saved)
+    return add_features(as_panel(saved, timeline), settings, timeline=timeline)
+
+
+def save_market_features(spark: SparkSession, panels: str, root: str, settings: FeatureSettings = DEFAULTS) -> None:
+    """Turn each market's saved wide panel into a wide feature table at ``root``, in place of any earlier save.
+
+    Columns are named like ``Gold_High_ewma_alpha_0.1``, and come by feature and then in the panel's order.
+    """
+    cells = load_market_cells(spark, panels)
+    table = add_features(cells, settings, ["value"], BY_COLUMN, data_set=["market"])
+    titles = {f"value_{ewma.suffix}": f"value_{ewma.title}" for ewma in settings.ewmas}
+    added = [name for name in table.columns if name not in cells.columns]
+    save_market_columns(table, {name: titles.get(name, name).removeprefix("value") for name in ["value", *added]}, root)
+
+
+def _column_by_column(panel: DataFrame, settings: FeatureSettings, columns: list[str], timeline: Timeline) -> DataFrame:
+    """The features of one wide panel, by making each column a series and gathering each day's results again."""
+    if settings.drop_incomplete and not settings.flag_nulls:
+        panel, settings = drop_incomplete_rows(panel, columns), replace(settings, drop_incomplete=False)
+    values = ", ".join(f"double({name})" for name in quoted(columns))
+    cells = panel.selectExpr(*quoted(timeline.order), f"posexplode(array({values})) AS (column_no, value)")
+    table = add_features(cells, settings, ["value"], replace(timeline, keys=("column_no",)))
+    results = [name for name in table.columns if name not in timeline.order]
+    gathered = f"sort_array(collect_list(struct({', '.join(quoted(results))})))"
+    days = aggregate(table, timeline.order, {"_cells": gathered})
+    if len(panel.columns) > len(columns) + len(timeline.order):
+        days = days.join(panel.drop(*columns), list(timeline.order))
+    picks = {name: quote(name) for name in panel.columns} | {
+        column + result.removeprefix("value"): f"_cells[{place}].{quote(result)}"
+        for result in results[1:]
+        for place, column in enumerate(columns)
+    }
+    return days.selectExpr(*(f"{sql} AS {quote(name)}" for name, sql in picks.items()))

@@ -1,22 +1,25 @@
-"""Running every setting that users entered in a settings table, side by side, in one pass."""
+"""Running every setting that users entered in a settings table, side by side."""
 
 import logging
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
+from functools import reduce
+from itertools import batched
 from typing import Any, NamedTuple
 
 from pyspark.sql import DataFrame, Row
 
 from quotemill.functions.sql import assign
 from quotemill.operators.gaps import filled, with_neighbours
+from quotemill.operators.long_series import split_series
 from quotemill.operators.reshape import stack
 from quotemill.operators.trailing import add_named_trailing
 from quotemill.settings import Ewma, Measure, MovingAverage, require_fill_method, rolling_stats
-from quotemill.timeline import DAILY
+from quotemill.timeline import DAILY, Timeline
 
 log = logging.getLogger(__name__)
 
-# Each setting becomes a column of one query plan, so their number is checked before they are fetched.
-MAX_SETTINGS = 2_000
+# Each setting becomes a column of a pass over the panel. More than this many take several passes.
+SETTINGS_PER_PASS = 500
 
 
 class SettingsReview(NamedTuple):
@@ -48,11 +51,8 @@ def review_settings(settings: DataFrame, stage: str) -> SettingsReview:
     """Check one stage's rows by the same rules as settings made in code, and log each invalid one."""
     if stage not in _READERS:
         raise ValueError(f"unknown stage {stage!r}; choose from {list(_READERS)}")
-    rows = settings.where(f"stage = '{stage}'").orderBy("setting_id").take(MAX_SETTINGS + 1)
-    if len(rows) > MAX_SETTINGS:
-        raise ValueError(f"more than {MAX_SETTINGS} {stage} settings; sweep them in several runs")
     review = SettingsReview({}, {})
-    for row in rows:
+    for row in sorted(settings.where(f"stage = '{stage}'").collect(), key=lambda row: row.setting_id):
         try:
             review.valid[row.setting_id] = _READERS[stage](row)
         except ValueError as reason:
@@ -63,10 +63,13 @@ def review_settings(settings: DataFrame, stage: str) -> SettingsReview:
 
 def sweep_fills(panel: DataFrame, settings: DataFrame, column: str = "price") -> DataFrame:
     """One row per valid fill setting and panel row, with ``column`` filled by that method."""
-    methods = review_settings(settings, "fill").valid
-    fills = {f"_fill{setting_id}": filled(column, method) for setting_id, method in methods.items()}
-    results = assign(with_neighbours(panel, [column]), fills)
-    return _by_setting(results, {"setting_id": "BIGINT"}, dict(zip(zip(methods), fills)), column)
+    methods = {(key,): method for key, method in review_settings(settings, "fill").valid.items()}
+    neighboured = with_neighbours(panel, [column])
+
+    def fill(named: Mapping[str, str]) -> DataFrame:
+        return assign(neighboured, {name: filled(column, method) for name, method in named.items()})
+
+    return _by_setting(fill, {"setting_id": "BIGINT"}, methods, column)
 
 
 def sweep_moving_averages(panel: DataFrame, settings: DataFrame, column: str = "price") -> DataFrame:
@@ -75,10 +78,10 @@ def sweep_moving_averages(panel: DataFrame, settings: DataFrame, column: str = "
     return _sweep(panel, column, {"setting_id": "BIGINT"}, averages, f"{column}_ma")
 
 
-def sweep_ewmas(panel: DataFrame, settings: DataFrame, column: str = "price") -> DataFrame:
-    """One row per valid EWMA setting and panel row, with ``{column}_ewma``."""
+def sweep_ewmas(panel: DataFrame, settings: DataFrame, column: str = "price", timeline: Timeline = DAILY) -> DataFrame:
+    """One row per valid EWMA setting and panel row, with ``{column}_ewma``. Series may be of any length."""
     ewmas = {(key,): ewma for key, ewma in review_settings(settings, "ewma").valid.items()}
-    return _sweep(panel, column, {"setting_id": "BIGINT"}, ewmas, f"{column}_ewma")
+    return _sweep(panel, column, {"setting_id": "BIGINT"}, ewmas, f"{column}_ewma", timeline)
 
 
 def sweep_rolling_stats(panel: DataFrame, settings: DataFrame, column: str = "price") -> DataFrame:
@@ -89,19 +92,36 @@ def sweep_rolling_stats(panel: DataFrame, settings: DataFrame, column: str = "pr
 
 
 def _sweep(
-    panel: DataFrame, column: str, labels: Mapping[str, str], measures: Mapping[tuple, Measure], output: str
+    panel: DataFrame,
+    column: str,
+    labels: Mapping[str, str],
+    measures: Mapping[tuple, Measure],
+    output: str,
+    timeline: Timeline = DAILY,
 ) -> DataFrame:
-    features = {f"_measure{number}": (column, measure) for number, measure in enumerate(measures.values())}
-    results = add_named_trailing(panel.select(*DAILY.columns, column), features)
-    return _by_setting(results, labels, dict(zip(measures, features)), output)
+    rows = panel.select(*timeline.columns, column)
+    blocks = None if timeline.fits_one_task(rows) else split_series(rows, timeline)
+
+    def measure(named: Mapping[str, Measure]) -> DataFrame:
+        features = {name: (column, each) for name, each in named.items()}
+        return blocks.add_ewmas(features).result() if blocks else add_named_trailing(rows, features, timeline)
+
+    return _by_setting(measure, labels, measures, output, timeline)
 
 
 def _by_setting(
-    results: DataFrame, labels: Mapping[str, str], sources: Mapping[tuple, str], output: str
+    compute: Callable[[Mapping[str, Any]], DataFrame],
+    labels: Mapping[str, str],
+    settings: Mapping[tuple, Any],
+    output: str,
+    timeline: Timeline = DAILY,
 ) -> DataFrame:
-    """Stack one result column per setting into ``output``; ``labels`` gives the label columns' types."""
-    if sources:
-        rows = stack(results, DAILY.columns, list(labels), {key: {output: name} for key, name in sources.items()})
-    else:
-        rows = assign(results, dict.fromkeys([*labels, output], "double(NULL)")).limit(0)
-    return rows.selectExpr(*(f"CAST({name} AS {kind})" for name, kind in labels.items()), *DAILY.columns, output)
+    """Have ``compute`` add a column per setting, and stack those into ``output``. ``labels`` gives the keys' types."""
+    passes = []
+    for keys in batched(settings, SETTINGS_PER_PASS):
+        names = {key: f"_result{number}" for number, key in enumerate(keys)}
+        results = compute({name: settings[key] for key, name in names.items()})
+        passes.append(stack(results, timeline.columns, list(labels), {key: {output: names[key]} for key in keys}))
+    passes = passes or [assign(compute({}), dict.fromkeys([*labels, output], "double(NULL)")).limit(0)]
+    typed = (f"CAST({name} AS {kind})" for name, kind in labels.items())
+    return reduce(DataFrame.union, passes).selectExpr(*typed, *timeline.columns, output)

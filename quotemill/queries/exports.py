@@ -9,7 +9,7 @@ from quotemill.operators.calendar import daily_coverage, series_bounds
 from quotemill.operators.cleaning import LINE_ORDER, clean_quotes, parse_dates
 from quotemill.operators.ordering import sort_series
 from quotemill.operators.sketches import monthly_overlap
-from quotemill.plans.ingest import ingest_folder, quarantine
+from quotemill.plans.ingest import ingest_folder, ingest_lists, quarantine
 from quotemill.schema import CELL_HEADERS
 from quotemill.sources.archive import restore_folder
 from quotemill.sources.exports import scan_files
@@ -34,6 +34,11 @@ def ingest_quote_folders(spark: SparkSession, data_dir: str) -> DataFrame:
     return ingest_folder(spark, download_folder(spark, data_dir)).table
 
 
+def bind_export_list(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clean daily quotes from each series' listed exports, where the caller's order decides which line wins."""
+    return ingest_lists(read_table(spark, data_dir, "export_lists"), download_folder(spark, data_dir)).table
+
+
 def scan_export_cells(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every line of every export, at any depth and in any layout, as raw cells with their origin."""
     root = download_folder(spark, data_dir)

@@ -21,12 +21,17 @@ _FILES = rf"""
     FROM (SELECT *, regexp_split_to_array(regexp_replace(file_text, '^\x{{FEFF}}', ''), '\r?\n') AS lines
           FROM export_files)"""
 
-EXPORT_CELLS = f"""
+_SPLIT_LINES = f"""
+    SELECT *, {_cells("line")} AS cells
+    FROM (SELECT file_path, header, unnest(body) AS line, generate_subscripts(body, 1) AS line_no
+          FROM ({_FILES}) WHERE has_date)"""
+
+_ALL_CELLS = f"""
     SELECT file_path, line_no, {each(lambda name: f"{_cell(CELL_HEADERS[name])} AS {name}", CELL_HEADERS)},
            {_cell("Note")} AS note_text, {decimal_of(_cell("Open Int."))} AS open_interest
-    FROM (SELECT *, {_cells("line")} AS cells
-          FROM (SELECT file_path, header, unnest(body) AS line, generate_subscripts(body, 1) AS line_no
-                FROM ({_FILES}) WHERE is_csv AND has_date))"""
+    FROM ({_SPLIT_LINES})"""
+
+EXPORT_CELLS = f"FROM ({_ALL_CELLS}) WHERE file_path ILIKE '%.csv'"
 
 FOLDER_SERIES = f"""
     (SELECT split_part(file_path, '/', 1) AS series FROM ({_FILES}) WHERE is_csv AND has_date AND depth = 1)"""
@@ -37,6 +42,21 @@ FOLDER_LINES = f"""
 
 FOLDER_QUOTES = f"SELECT * EXCLUDE (change_pct, file_name, line_no) FROM ({cleaned(FOLDER_LINES)})"
 
+_LISTED_LINES = f"(SELECT *, place AS file_name FROM export_lists JOIN ({_ALL_CELLS}) USING (file_path))"
+
+LISTED_QUOTES = f"""
+    SELECT quotes.* EXCLUDE (file_name, line_no), file_path, line_no
+    FROM ({cleaned(_LISTED_LINES)}) quotes
+         JOIN export_lists lists ON lists.series = quotes.series AND place = file_name"""
+
+EXTRA_CELLS = f"""
+    SELECT * EXCLUDE (cell), {decimal_of("cell")} AS x
+    FROM (SELECT series, file_name, line_no, field_name, cells[list_position(header, field_name)] AS cell
+          FROM (SELECT series, file_name, line_no, header, cells, unnest(list_distinct(header)) AS field_name
+                FROM ({_SPLIT_LINES}) JOIN {FOLDER_LINES} USING (file_path, line_no)))
+    WHERE cell IS NOT NULL AND field_name NOT IN {tuple(CELL_HEADERS.values())}
+    QUALIFY bool_and(x IS NOT NULL) OVER (PARTITION BY series, field_name)"""
+
 CLEAN_QUOTES = f"""
     SELECT * EXCLUDE (file_name, line_no), row_number() OVER ({BY_DAY} NULLS FIRST) AS row_no
     FROM ({cleaned()})"""

@@ -5,7 +5,8 @@ from pyspark.sql import DataFrame, SparkSession
 from quotemill.operators import panel_checks, signals
 from quotemill.operators.cleaning import LINE_ORDER, clean_quotes
 from quotemill.operators.columns import base_columns, select_features
-from quotemill.operators.ordering import latest_rows
+from quotemill.operators.ordering import mark_latest_rows
+from quotemill.operators.point_in_time import features_as_known
 from quotemill.operators.reshape import stack_fields
 from quotemill.operators.returns import add_log_returns, add_percent_returns
 from quotemill.operators.sketches import commodity_return_quantiles
@@ -55,6 +56,12 @@ def build_default_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return stack_fields(default_feature_table(spark, data_dir), DAILY.columns)
 
 
+def build_extra_column_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The default features of the exports' further numeric columns, such as open interest."""
+    table = features_from_folder(spark, download_folder(spark, data_dir), keep_extra_columns=True).table
+    return table.where("is_extra").drop("is_extra")
+
+
 def build_custom_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole run with linear fill, stricter averages, a recursive EWMA, percent returns and variances."""
     return features_from_lines(read_table(spark, data_dir, "quote_lines"), CUSTOM_SETTINGS)
@@ -95,8 +102,13 @@ def daily_high_features(spark: SparkSession, data_dir: str, settings: FeatureSet
 
 def latest_feature_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The last five days of every default feature of the daily high, per series."""
-    features = daily_high_features(spark, data_dir, FeatureSettings())
-    return latest_rows(select_features(features, prefix="high_price"), 5)
+    highs = select_features(read_table(spark, data_dir, "saved_panel"), prefix="high_price")
+    return add_features(mark_latest_rows(highs, 5), only="is_latest").drop("is_latest")
+
+
+def point_in_time_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The default price features as they were known on each delivery day, free of later corrections."""
+    return features_as_known(read_table(spark, data_dir, "saved_panel"), read_table(spark, data_dir, "quote_updates"))
 
 
 def volatility_history(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,7 +1,7 @@
 """DuckDB statements of the queries in ``features``."""
 
 from quotemill.queries import shared_sql as sql
-from quotemill.queries.exports_sql import FOLDER_QUOTES, FOLDER_SERIES
+from quotemill.queries.exports_sql import EXTRA_CELLS, FOLDER_LINES, FOLDER_QUOTES, FOLDER_SERIES
 from quotemill.queries.panels_sql import ALIGNED_PANEL
 from quotemill.queries.shared_sql import BY_DAY, DECAYS, WINDOWS, by_field, default_features, each
 from quotemill.schema import FIELDS
@@ -17,6 +17,33 @@ FOLDER_FEATURES = f"""
          panel AS (FROM ({sql.all_days(FOLDER_SERIES, "quotes")}) LEFT JOIN quotes USING (series, quote_date))
     {default_features(by_field("panel", "series, quote_date"))}"""
 
+EXTRA_COLUMN_FEATURES = f"""
+    WITH quotes AS ({sql.cleaned(FOLDER_LINES)}), extras AS ({EXTRA_CELLS}),
+         panel AS (
+             SELECT series, quote_date, field_name, x
+             FROM (SELECT DISTINCT series, field_name FROM extras)
+                  JOIN ({sql.all_days("extras", "quotes")}) USING (series)
+                  LEFT JOIN quotes USING (series, quote_date)
+                  LEFT JOIN extras USING (series, field_name, file_name, line_no))
+    {default_features("FROM panel")}"""
+
+FEATURES_AS_KNOWN = f"""
+    WITH dated AS (FROM quote_updates WHERE quote_date IS NOT NULL),
+         asked AS (SELECT DISTINCT series, received_at::DATE AS as_of_date FROM dated),
+         known AS (
+             FROM asked JOIN (FROM dated UNION ALL BY NAME FROM saved_panel) USING (series)
+             WHERE greatest(quote_date, received_at::DATE) <= as_of_date
+             QUALIFY row_number() OVER (
+                 PARTITION BY series, as_of_date, quote_date ORDER BY received_at DESC, update_id DESC) = 1),
+         days AS (
+             SELECT series, as_of_date,
+                    unnest(generate_series(least(min(quote_date), as_of_date), as_of_date, INTERVAL 1 DAY))::DATE
+                    AS quote_date
+             FROM asked LEFT JOIN known USING (series, as_of_date) GROUP BY series, as_of_date),
+         histories AS (SELECT days.*, price AS x FROM days LEFT JOIN known USING (series, as_of_date, quote_date))
+    SELECT * EXCLUDE (quote_date) FROM ({default_features("FROM histories", "series, as_of_date")})
+    WHERE quote_date = as_of_date"""
+
 WIDE_FEATURES = default_features(
     by_field("wide_panels", "panel_id, quote_date", sql.WIDE_COLUMNS, "column_name"), "panel_id, column_name"
 )
@@ -103,24 +130,7 @@ ROLLING_STATS_SWEEP = f"""
           WHERE window_size > 0
             AND coalesce(len([s FOR s IN stat_names IF s IN ('std', 'var')]) = len(stat_names), true))"""
 
-EWMA_SWEEP = f"""
-    WITH RECURSIVE steps AS MATERIALIZED (
-        SELECT setting_id, series, quote_date, t, price AS x, coalesce(adjust, true) AS adjusted,
-               coalesce(min_samples, 1) AS needed, coalesce(alpha, 2 / (span + 1), 1 - pow(2, -1 / half_life)) AS a,
-               if(adjusted, 1, a) AS u, if(x IS NULL AND coalesce(ignore_nulls, false), 1, 1 - a) AS fade
-        FROM {_with_settings("ewma")}
-        WHERE list_count([alpha, span, half_life]) = 1 AND isfinite(coalesce(alpha, span, half_life))
-          AND coalesce(alpha > 0 AND alpha <= 1, span >= 1, half_life > 0)),
-    walk AS (
-        SELECT DISTINCT setting_id, series, 0::BIGINT AS t, NULL::DOUBLE AS m, 0::DOUBLE AS w, 0 AS seen FROM steps
-        UNION ALL
-        SELECT setting_id, series, steps.t,
-               CASE WHEN x IS NULL THEN m WHEN m IS NULL THEN x ELSE (w * fade * m + u * x) / (w * fade + u) END,
-               CASE WHEN x IS NULL THEN w * fade WHEN adjusted THEN w * fade + 1 ELSE 1 END,
-               seen + (x IS NOT NULL)::INT
-        FROM walk JOIN steps USING (setting_id, series) WHERE steps.t = walk.t + 1)
-    SELECT setting_id, series, quote_date, if(x IS NOT NULL AND seen >= needed, m, NULL) AS price_ewma
-    FROM steps JOIN walk USING (setting_id, series, t)"""
+EWMA_SWEEP = sql.ewmas_by_setting(sql.NUMBERED_PANEL, "series, quote_date")
 
 _VOLATILITIES = each(lambda n: f"log_return_rolling_std_{n}d", WINDOWS)
 

@@ -9,6 +9,7 @@ from quotemill.operators.long_series import split_series
 from quotemill.operators.reshape import stack_fields
 from quotemill.operators.trailing import name_features
 from quotemill.plans.features import add_features
+from quotemill.plans.sweeps import sweep_ewmas
 from quotemill.schema import FEED_FIELDS
 from quotemill.settings import DEFAULT_EWMAS, DEFAULT_WINDOWS, Ewma, FeatureSettings
 from quotemill.sources.tables import read_table
@@ -48,6 +49,13 @@ def long_series_ewma(spark: SparkSession, data_dir: str) -> DataFrame:
     return split_series(_quotes(spark, data_dir, "price")).add_ewmas(features).result().drop("price")
 
 
+def long_series_ewma_options(spark: SparkSession, data_dir: str) -> DataFrame:
+    """EWMAs of intraday prices for every valid decay and option that users configured."""
+    settings = read_table(spark, data_dir, "feature_settings")
+    averages = sweep_ewmas(_quotes(spark, data_dir, "price"), settings, timeline=INTRADAY)
+    return averages.select("setting_id", "quote_id", "series", "quoted_at", "price_ewma")
+
+
 def long_series_default_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole default feature run on intraday prices and volumes, with one row per quote and field."""
     features = add_features(_quotes(spark, data_dir, *FEED_FIELDS), timeline=INTRADAY)
@@ -56,4 +64,6 @@ def long_series_default_features(spark: SparkSession, data_dir: str) -> DataFram
 
 def prior_close_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every intraday quote with the last daily close before its day, and its return against that close."""
-    return add_prior_close(_quotes(spark, data_dir, "price"), read_table(spark, data_dir, "saved_panel")).drop("price")
+    # Repeats go last, so that the lookup's passes over the quotes need no shuffle of their own.
+    quotes = read_table(spark, data_dir, "intraday_quotes").select("quote_id", "series", "quoted_at", "price")
+    return drop_repeats(add_prior_close(quotes, read_table(spark, data_dir, "saved_panel")).drop("price"))

@@ -54,3 +54,5 @@ PRIOR_CLOSES = f"""
            quotes.price / closes.price - 1 AS percent_return
     FROM {_QUOTES} AS quotes ASOF LEFT JOIN (FROM saved_panel WHERE price IS NOT NULL) AS closes
          ON quotes.series = closes.series AND quoted_at::DATE > quote_date"""
+
+EWMAS_BY_SETTING = sql.ewmas_by_setting(_QUOTES, "quote_id, series, quoted_at")

@@ -1,7 +1,16 @@
 """DuckDB statements of the queries in ``panels``."""
 
 from quotemill.queries.panels import COMMODITIES
-from quotemill.queries.shared_sql import FIELD_LIST, all_days, by_field, cleaned, each
+from quotemill.queries.shared_sql import (
+    DECAYS,
+    FIELD_LIST,
+    WINDOWS,
+    all_days,
+    by_field,
+    cleaned,
+    default_features,
+    each,
+)
 from quotemill.schema import FIELD_HEADERS
 
 ALIGNED_PANEL = f"""
@@ -21,6 +30,32 @@ MARKET_FILE_COLUMNS = f"""
            count(x) AS value_count, arg_max(x, quote_date) AS latest_value
     FROM cells GROUP BY market, series, place, day_count"""
 
+_FEATURES = [
+    "was_null",
+    *(f"ma_{size}d" for size in WINDOWS),
+    *(f"ewma_{decay}" for decay in DECAYS),
+    "log_return",
+    *(f"{source}rolling_std_{size}d" for size in WINDOWS for source in ("", "log_return_")),
+]
+_SUFFIXES = ["", *(f"_{name}".replace("0_1", "0.1") for name in _FEATURES)]
+
+MARKET_FEATURE_COLUMNS = f"""
+    WITH listed AS (FROM {_LISTED_VALUES}),
+         grid AS (
+             SELECT market, series, field_name, quote_date, x
+             FROM (SELECT DISTINCT market, series, field_name FROM listed)
+                  JOIN (SELECT DISTINCT market, quote_date FROM listed) USING (market)
+                  LEFT JOIN listed USING (market, series, field_name, quote_date)),
+         cells AS (
+             SELECT market, series, list_position({list(FIELD_HEADERS)}, field_name) AS place, quote_date,
+                    unnest([field_value, {", ".join(_FEATURES)}]) AS x, unnest(range({len(_SUFFIXES)})) + 1 AS block
+             FROM ({default_features("FROM grid")}))
+    SELECT market, (1 + row_number() OVER (PARTITION BY market ORDER BY block, series, place))::INT AS column_no,
+           series || '_' || {list(FIELD_HEADERS.values())}[place] || {_SUFFIXES}[block] AS column_name,
+           count(*) AS day_count, count(x) AS value_count, avg(abs(x)) FILTER (isfinite(x)) AS mean_magnitude,
+           arg_max(x, quote_date) AS latest_value
+    FROM cells GROUP BY market, series, place, block"""
+
 WIDE_MARKETS = f"""
     SELECT market, quote_date, field_name,
            {each(lambda name: f"max(x) FILTER (commodity = '{name}') AS {name}", COMMODITIES)}

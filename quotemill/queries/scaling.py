@@ -38,8 +38,9 @@ def scale_new_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Newly delivered quotes as z-scores, by scalers that were fitted on the saved history and stored."""
     path = scratch_path(spark, "scalers")
     save_table(scalers.fit_linear(read_table(spark, data_dir, "saved_panel")), path)
-    updates = drop_repeats(read_table(spark, data_dir, "quote_updates").drop("received_at"), DELIVERIES)
-    return scalers.apply_linear(updates, load_table(spark, path), timeline=DELIVERIES).drop(*FIELDS)
+    updates = read_table(spark, data_dir, "quote_updates").drop("received_at")
+    scaled = scalers.apply_linear(updates, load_table(spark, path), timeline=DELIVERIES)
+    return drop_repeats(scaled.drop(*FIELDS), DELIVERIES)
 
 
 def quantile_scale(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -74,6 +74,29 @@ def weighted_mean(x: str, decay: str, order: str = BY_DAY) -> str:
     return f"(CASE WHEN {x} IS NOT NULL THEN sum({x} * {weight}) {over} / {weights} END)"
 
 
+def ewmas_by_setting(rows: str, keys: str) -> str:
+    """The price EWMA of rows numbered as ``t``, for each valid setting, by walking along the series."""
+    return f"""
+        WITH RECURSIVE steps AS MATERIALIZED (
+            SELECT setting_id, {keys}, t, price AS x, coalesce(adjust, true) AS adjusted,
+                   coalesce(alpha, 2 / (span + 1), 1 - pow(2, -1 / half_life)) AS a, if(adjusted, 1, a) AS u,
+                   if(x IS NULL AND coalesce(ignore_nulls, false), 1, 1 - a) AS fade, coalesce(min_samples, 1) AS needed
+            FROM {rows}, feature_settings
+            WHERE stage = 'ewma' AND list_count([alpha, span, half_life]) = 1
+              AND isfinite(coalesce(alpha, span, half_life))
+              AND coalesce(alpha > 0 AND alpha <= 1, span >= 1, half_life > 0)),
+        walk AS (
+            SELECT DISTINCT setting_id, series, 0::BIGINT AS t, NULL::DOUBLE AS m, 0::DOUBLE AS w, 0 AS seen FROM steps
+            UNION ALL
+            SELECT setting_id, series, steps.t,
+                   CASE WHEN x IS NULL THEN m WHEN m IS NULL THEN x ELSE (w * fade * m + u * x) / (w * fade + u) END,
+                   CASE WHEN x IS NULL THEN w * fade WHEN adjusted THEN w * fade + 1 ELSE 1 END,
+                   seen + (x IS NOT NULL)::INT
+            FROM walk JOIN steps USING (setting_id, series) WHERE steps.t = walk.t + 1)
+        SELECT setting_id, {keys}, if(x IS NOT NULL AND seen >= needed, m, NULL) AS price_ewma
+        FROM steps JOIN walk USING (setting_id, series, t)"""
+
+
 def by_field(table: str, keys: str, fields: Iterable[str] = FIELDS, label: str = "field_name") -> str:
     """One row per field, with its value as ``x``."""
     return " UNION ALL ".join(f"SELECT {keys}, '{field}' AS {label}, {field} AS x FROM {table}" for field in fields)

@@ -6,10 +6,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from quotemill.queries.exports import download_folder
-from quotemill.sources.scratch import scratch_path
+from quotemill.schema import FIELDS
+from quotemill.sources.files import Location, escape_glob
+from quotemill.sources.scratch import materialize, scratch_path
 from quotemill.sources.stored_table import StoredTable
-from quotemill.sources.tables import stream_table
+from quotemill.sources.tables import read_table, stream_table
 from quotemill.streaming import daily, intraday
+from quotemill.timeline import DAILY
+
+LAST_BATCH_BEFORE_STOP = 3
 
 
 def _catch_up(
@@ -38,6 +43,35 @@ def stream_daily_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return features.drop("price_rolling_std_20d")
 
 
+def stream_late_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A forward-filled panel kept current batch by batch, beside what it held when the stream was stopped midway."""
+    deliveries, work = read_table(spark, data_dir, "quote_batches"), Location(spark, scratch_path(spark, "backfill"))
+    waiting, arrived, path = work.child("waiting"), work.child("arrived"), work.child("panel").url
+    deliveries.selectExpr("*", "batch_no AS batch").write.partitionBy("batch").parquet(waiting.url)
+    numbers = sorted(int(name.removeprefix("batch=")) for name in waiting.names() if name.startswith("batch="))
+    arrived.make_folder()
+
+    def run(due: list[int]) -> DataFrame:
+        reader = spark.readStream.schema(deliveries.schema).option("recursiveFileLookup", True)
+        query = daily.maintain_filled_panel(reader.parquet(escape_glob(arrived.url)), path, "100 milliseconds")
+        try:
+            for number in due:
+                waiting.child(f"batch={number}").move_to(arrived.child(f"batch{number}"))
+                while StoredTable(spark, path).mark <= numbers.index(number):
+                    query.processAllAvailable()
+        finally:
+            query.stop()
+        table = StoredTable(spark, path)
+        return table.read() if table.exists() else daily.as_panel_rows(deliveries.limit(0))
+
+    before = run([number for number in numbers if number <= LAST_BATCH_BEFORE_STOP])
+    at_stop = materialize(before.selectExpr(*DAILY.columns, "true AS was_stored", "price AS price_at_stop"))
+    after = run([number for number in numbers if number > LAST_BATCH_BEFORE_STOP])
+    origin = ("winner.delivery_id", "winner.batch_no", "rows_read")
+    then = ("was_stored IS NOT NULL AS stored_at_stop", "price_at_stop")
+    return after.join(at_stop, DAILY.columns, "left").selectExpr(*DAILY.columns, *FIELDS, *origin, *then)
+
+
 def stream_daily_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     """The live feed rolled up into daily quotes with the same five fields as the exports."""
     return _catch_up(spark, data_dir, "intraday_quotes", intraday.maintain_daily_bars).drop("opened", "closed")

@@ -29,6 +29,27 @@ LIVE_FEATURES = f"""
                  {sql.log_return("price")} AS price_log_return
           FROM filled)"""
 
+
+def _filled_panel(batches: str) -> str:
+    return f"""
+        WITH winners AS (
+            SELECT *, count(*) OVER (PARTITION BY series, quote_date) AS copies
+            FROM quote_batches WHERE quote_date IS NOT NULL AND {batches}
+            QUALIFY row_number() OVER (
+                PARTITION BY series, quote_date ORDER BY issued_at DESC, delivery_id DESC, batch_no) = 1),
+        days AS (
+            SELECT series, unnest(generate_series(min(quote_date), max(quote_date), INTERVAL 1 DAY))::DATE AS quote_date
+            FROM winners GROUP BY series)
+        SELECT series, quote_date, {each(lambda field: f"{sql.carried(field)} AS {field}")}, delivery_id, batch_no,
+               coalesce(copies, 0) AS rows_read
+        FROM days LEFT JOIN winners USING (series, quote_date)"""
+
+
+BACKFILLED_PANEL = f"""
+    SELECT at_end.*, at_stop.series IS NOT NULL AS stored_at_stop, at_stop.price AS price_at_stop
+    FROM ({_filled_panel("true")}) at_end
+         LEFT JOIN ({_filled_panel("batch_no <= 3")}) at_stop USING (series, quote_date)"""
+
 DAILY_BARS = f"""
     SELECT series, quoted_at::DATE AS quote_date,
            last(p ORDER BY quoted_at, quote_id) FILTER (p IS NOT NULL) AS price,

@@ -149,8 +149,13 @@ class Ewma:
     @property
     def suffix(self) -> str:
         """What the feature adds to its source column's name, as in ``ewma_alpha_0_1``."""
+        return self.title.replace(".", "_")
+
+    @property
+    def title(self) -> str:
+        """The suffix as wide tables show it, as in ``ewma_alpha_0.1``."""
         name, value = self._decay_setting()
-        return f"ewma_{'hl' if name == 'half_life' else name}_{value}".replace(".", "_")
+        return f"ewma_{'hl' if name == 'half_life' else name}_{value}"
 
 
 Measure = FrameStat | Ewma

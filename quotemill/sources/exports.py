@@ -1,7 +1,7 @@
 """Reading CSV exports, each by its own header, with every cell as text.
 
 Spark's CSV reader binds a whole scan to one header and knows no line numbers, while exports differ in
-their columns and the first line of a day has to win. Files are therefore scanned as text and split by
+their columns and the first line of a day has to win. Files are therefore read as text and split by
 SQL expressions.
 """
 
@@ -12,33 +12,33 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 
 from quotemill.functions import parsing
-from quotemill.functions.sql import aggregate, assign, literal, quote
+from quotemill.functions.sql import assign, literal, quote, quoted
 from quotemill.schema import CELL_HEADERS, DATE_HEADER
-from quotemill.sources.files import Location, escape_glob
-from quotemill.sources.overlooked import overlooked_files
-from quotemill.sources.scratch import materialize
-from quotemill.timeline import EARLIER, SO_FAR, Timeline
+from quotemill.sources.files import Location
+from quotemill.sources.text_files import PIECE_BYTES, list_csv_files, read_pieces
 
 log = logging.getLogger(__name__)
 
-# Files up to this size are read whole, which needs no shuffle. Larger ones are split across tasks.
-WHOLE_FILE_BYTES = 16 * 2**20
-
 LOGGED_REJECTS = 20
 
-_CSV_FILES = {"recursiveFileLookup": True, "pathGlobFilter": "*.[cC][sS][vV]"}
-_ACCEPTED = f"coalesce(array_contains(header, {literal(DATE_HEADER)}), false)"
-
 
 class FolderScan(NamedTuple):
-    """What a download folder holds.
+    """What some series' exports hold. ``rows`` has series, file_name, line_no, ``accepted`` and the cells.
 
-    ``lines`` has series, file_name, line_no and the text cells. Line 0 stands for a file's header and
-    has no cells, so a series shows up even without data. ``rejected`` has series, file_name and reason.
+    Line 0 stands for a file's header and has no cells, so every file and series shows up even without data.
     """
 
-    lines: DataFrame
-    rejected: DataFrame
+    rows: DataFrame
+
+    @property
+    def lines(self) -> DataFrame:
+        """The rows of the accepted files."""
+        return self.rows.where("accepted").drop("accepted")
+
+    @property
+    def rejected(self) -> DataFrame:
+        """The series, file_name and reason of the others."""
+        return self.rows.where("NOT accepted").selectExpr("series", "file_name", "'no date column' AS reason")
 
 
 def scan_files(
@@ -46,7 +46,7 @@ def scan_files(
     paths: Sequence[str],
     cells: Mapping[str, str] = CELL_HEADERS,
     relative_to: str | None = None,
-    whole_file_bytes: int = WHOLE_FILE_BYTES,
+    piece_bytes: int = PIECE_BYTES,
 ) -> DataFrame:
     """Read a list of CSV files, or folders of them, into file_path, line_no and the text ``cells``.
 
@@ -56,33 +56,57 @@ def scan_files(
     if isinstance(paths, str) or not paths:
         raise ValueError("give a list of at least one file")
     urls = list(dict.fromkeys(Location(spark, path).url for path in paths))
-    lines = _read_lines(spark, urls, cells, whole_file_bytes).where("line_no > 0")
+    lines = read_lines(list_csv_files(spark, urls), cells, piece_bytes).where("line_no > 0")
     if relative_to is not None:
         lines = assign(lines, {"file_path": _below(Location(spark, relative_to))})
     return lines.drop("accepted")
 
 
-def scan_folder(spark: SparkSession, root: str, whole_file_bytes: int = WHOLE_FILE_BYTES) -> FolderScan:
+def scan_folder(spark: SparkSession, root: str, piece_bytes: int = PIECE_BYTES, extras: bool = False) -> FolderScan:
     """Read the ``.csv`` files exactly one folder below ``root``; each folder is a series."""
-    folder = _require_folder(spark, root)
-    return _land(_read_lines(spark, [folder.url], CELL_HEADERS, whole_file_bytes), folder)
+    folder = require_folder(spark, root)
+    files = series_files(list_csv_files(spark, [folder.url]), folder)
+    return FolderScan(read_lines(files, CELL_HEADERS, piece_bytes, extras).drop("file_path"))
 
 
-def watch_folder(spark: SparkSession, root: str, files_per_batch: int = 100_000) -> DataFrame:
-    """A stream of the raw lines of CSV files as they arrive below ``root``, for ``bind_batch``.
+def series_files(files: DataFrame, folder: Location) -> DataFrame:
+    """Keep the listed files that lie exactly one folder deep, and add their series and file_name."""
+    names = assign(files, {"names": f"split({_below(folder)}, '/')"}).where("size(names) = 2")
+    return assign(names, {"series": "get(names, 0)", "file_name": "get(names, 1)"}).drop("names")
 
-    Names that start with ``_`` or ``.`` count as still being written, and empty files go unnoticed.
-    """
-    folder = _require_folder(spark, root)
-    # Without the age limit lifted, a backfill copied in with its old modification time would be skipped.
-    reader = spark.readStream.options(**_CSV_FILES, maxFilesPerTrigger=files_per_batch, maxFileAge="36500d")
-    return _with_origin(reader.text(escape_glob(folder.url), lineSep="\n"))
 
+def read_lines(
+    files: DataFrame, cells: Mapping[str, str] = CELL_HEADERS, piece_bytes: int = PIECE_BYTES, extras: bool = False
+) -> DataFrame:
+    """Every file's header as line 0, and the ``accepted`` files' lines from 1, beside the columns of ``files``.
 
-def bind_batch(raw_lines: DataFrame, root: str) -> FolderScan:
-    """Bind one batch from ``watch_folder`` to its files' headers."""
-    lines = _bind_cells(_number_split_lines(raw_lines, CELL_HEADERS), CELL_HEADERS)
-    return _land(lines, Location(raw_lines.sparkSession, root))
+    With ``extras``, a column of that name lists the ``name`` and ``cell`` of each line's other non-empty cells.
+    """
+    kept = quoted(name for name in files.columns if name != "size")
+    header = parsing.header_names(parsing.header_line("first_line"))
+    pieces = assign(read_pieces(files, piece_bytes), {"header": header})
+    known = ", ".join(map(literal, cells.values()))
+    layout = {
+        "accepted": f"coalesce(array_contains(header, {literal(DATE_HEADER)}), false)",
+        "places": f"transform(array({known}), name -> int(array_position(header, name)) - 1)",
+        "others": f"""transform(array_except(array_compact(header), array({known})),
+            name -> struct(name, int(array_position(header, name)) - 1 AS place))""",
+    }
+    body = parsing.data_lines(r"concat('\n', text)")
+    lines = assign(pieces, layout).selectExpr(
+        *kept,
+        *layout,
+        "piece",
+        "lines_before",
+        f"posexplode_outer(concat(array(string(NULL)), if(accepted, {body}, array()))) AS (line_no, line)",
+    )
+    split = assign(lines.where("piece = 0 OR line_no > 0"), {"line": parsing.split_cells("line")})
+    picks = [f"get(line, places[{index}]) AS {quote(name)}" for index, name in enumerate(cells)]
+    if extras:
+        named = f"struct(other.name, {parsing.unquote_cell('get(line, other.place)')} AS cell)"
+        picks.append(f"filter(transform(others, other -> {named}), extra -> extra.cell IS NOT NULL) AS extras")
+    picked = split.selectExpr(*kept, "accepted", "lines_before + line_no AS line_no", *picks)
+    return assign(picked, {name: parsing.unquote_cell(quote(name)) for name in cells})
 
 
 def report_rejected(rejected: DataFrame) -> bool:
@@ -95,101 +119,13 @@ def report_rejected(rejected: DataFrame) -> bool:
     return bool(examples)
 
 
-def _require_folder(spark: SparkSession, root: str) -> Location:
+def require_folder(spark: SparkSession, root: str) -> Location:
+    """Refuse a root that is missing or is no folder."""
     folder = Location(spark, root)
     if not folder.is_folder():
         raise ValueError(f"{root} {'is not a folder' if folder.exists() else 'does not exist'}")
     return folder
 
 
-def _land(lines: DataFrame, folder: Location) -> FolderScan:
-    """Keep the lines from exactly one folder deep. Opening files is the costly part, so they are stored once."""
-    path = _below(folder)
-    names = {"series": f"substring_index({path}, '/', 1)", "file_name": f"substring_index({path}, '/', -1)"}
-    one_deep = lines.where(f"octet_length({path}) - octet_length(replace({path}, '/')) = 1")
-    landed = materialize(assign(one_deep, names).drop("file_path"))
-    rejected = landed.where("NOT accepted").selectExpr("series", "file_name", "'no date column' AS reason")
-    return FolderScan(landed.where("accepted").drop("accepted"), rejected)
-
-
-def _decode(uri: str) -> str:
-    """SQL that turns a file's URI into the form of ``Location.url``. In a URI, a plus is no space."""
-    return f"url_decode(replace({uri}, '+', '%2B'))"
-
-
 def _below(folder: Location) -> str:
     return f"substr(file_path, {len(folder.url.rstrip('/')) + 2})"
-
-
-def _read_lines(spark: SparkSession, urls: Sequence[str], cells: Mapping[str, str], whole_file_bytes: int) -> DataFrame:
-    """Every file's header as line 0, and the accepted files' lines from 1, with file_path and ``accepted``."""
-    paths, is_large = [escape_glob(url) for url in urls], f"_metadata.file_size > {whole_file_bytes}"
-    files = spark.read.format("binaryFile").options(**_CSV_FILES).load(paths)
-    small = files.where(f"NOT {is_large}").selectExpr(f"{_decode('_metadata.file_path')} AS file_path", "content")
-    lines = _number_whole_files(small.unionByName(overlooked_files(spark, urls)), cells)
-    if not files.where(is_large).isEmpty():
-        large = spark.read.options(**_CSV_FILES).text(paths, lineSep="\n").where(is_large)
-        lines = lines.unionByName(_number_split_lines(_with_origin(large), cells))
-    return _bind_cells(lines, cells)
-
-
-def _layout(cells: Mapping[str, str]) -> list[str]:
-    """From a file's ``header``: whether it is accepted, and each wanted cell's place, or -1."""
-    places = ", ".join(f"int(array_position(header, {literal(name)})) - 1" for name in cells.values())
-    return [f"{_ACCEPTED} AS accepted", f"array({places}) AS places"]
-
-
-def _number_whole_files(files: DataFrame, cells: Mapping[str, str]) -> DataFrame:
-    texts = files.selectExpr("file_path", "string(content) AS text")
-    headed = assign(texts, {"header": parsing.header_names(parsing.header_line("text"))})
-    lines = f"concat(array(string(NULL)), if(accepted, {parsing.data_lines('text')}, array()))"
-    return headed.selectExpr("file_path", "text", *_layout(cells)).selectExpr(
-        "file_path", "accepted", "places", f"posexplode({lines}) AS (line_no, line)"
-    )
-
-
-def _with_origin(text: DataFrame) -> DataFrame:
-    return text.selectExpr(
-        "_metadata.file_path AS uri",
-        "_metadata.file_block_start AS piece",
-        f"{parsing.drop_carriage_return('value')} AS line",
-    )
-
-
-def _number_split_lines(raw_lines: DataFrame, cells: Mapping[str, str]) -> DataFrame:
-    """Number the lines of files that were read in pieces, without bringing a file's pieces together."""
-    ordered = assign(raw_lines, {"seq": "monotonically_increasing_id()"})
-    pieces = aggregate(
-        ordered, ["uri", "piece"], {"lines": "count_if(line != '')", "top_line": "min_by(line, seq)"}
-    )
-    in_file, in_piece = Timeline(("uri",), ("piece",)), Timeline(("uri", "piece"), ("seq",))
-    headed = pieces.selectExpr(
-        "uri",
-        "piece",
-        f"coalesce(sum(lines) {in_file.over(EARLIER)}, 0) AS lines_before",
-        f"first(top_line) {in_file.over(SO_FAR)} AS top_line",
-    )
-    layouts = assign(headed, {"header": parsing.header_names("top_line")}).selectExpr(
-        "uri", "piece", "lines_before", f"{_decode('uri')} AS file_path", *_layout(cells)
-    )
-    numbered = assign(
-        ordered.join(layouts, ["uri", "piece"], "left"),
-        {
-            "is_header": f"piece = 0 AND row_number() {in_piece.over()} = 1",
-            "line_no": f"lines_before + count_if(line != '') {in_piece.over(SO_FAR)} - 1",
-        },
-    )
-    return numbered.where("is_header OR (accepted AND line != '')").selectExpr(
-        "file_path", "accepted", "places", "greatest(line_no, 0) AS line_no", "if(is_header, NULL, line) AS line"
-    )
-
-
-def _bind_cells(lines: DataFrame, cells: Mapping[str, str]) -> DataFrame:
-    split = assign(lines, {"line": parsing.split_cells("line")})
-    picked = split.selectExpr(
-        "file_path",
-        "accepted",
-        "bigint(line_no) AS line_no",
-        *(f"get(line, places[{index}]) AS {quote(name)}" for index, name in enumerate(cells)),
-    )
-    return assign(picked, {name: parsing.unquote_cell(quote(name)) for name in cells})

@@ -50,6 +50,13 @@ class Location:
         if target.exists() or not self._fs.rename(self._path, target._path):
             raise FileExistsError(f"{target.url} was created by another writer")
 
+    def make_folder(self) -> None:
+        self._fs.mkdirs(self._path)
+
+    def remove(self) -> None:
+        """Delete this file or folder. Jobs call this only for what they made themselves in the same run."""
+        self._fs.delete(self._path, True)
+
     def read_text(self) -> str:
         stream = self._fs.open(self._path)
         try:

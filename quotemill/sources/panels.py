@@ -22,18 +22,28 @@ def save_table(table: DataFrame, path: str) -> None:
     """Write a table to ``path`` in place of any earlier save. A folder with other content is refused.
 
     The earlier save is set aside as ``{path}.replaced-...`` only once the new one is complete, so a failed
-    job loses nothing, and a table may be saved over the files that it is computed from.
+    job loses nothing, and a table may be saved over the files that it is computed from. While the two change
+    places the earlier one is ``{path}.previous``, which is what gets loaded if the job stops just then.
     """
-    target = Location(table.sparkSession, path)
-    if not target.exists():
+    target, previous = _places(table.sparkSession, path)
+    if target.exists() and not _is_save(target):
+        raise ValueError(f"{path} holds something other than an earlier save")
+    if not target.exists() and not previous.exists():
         parquet_writer(table).parquet(target.url)
         return
-    if not _is_save(target):
-        raise ValueError(f"{path} holds something other than an earlier save")
     draft = target.beside("draft")
     parquet_writer(table).parquet(draft.url)
-    target.move_to(target.beside("replaced"))
+    if target.exists():
+        if previous.exists():
+            previous.move_to(target.beside("replaced"))
+        target.move_to(previous)
     draft.move_to(target)
+    previous.move_to(target.beside("replaced"))
+
+
+def _places(spark: SparkSession, path: str) -> tuple[Location, Location]:
+    target = Location(spark, path)
+    return target, Location(spark, f"{target.url}.previous")
 
 
 def _is_save(target: Location) -> bool:
@@ -44,11 +54,22 @@ def _is_save(target: Location) -> bool:
 
 def load_table(spark: SparkSession, path: str) -> DataFrame:
     """Read any saved table as it is."""
-    return spark.read.parquet(escape_glob(path))
+    target, previous = _places(spark, path)
+    return spark.read.parquet(escape_glob(previous.url if not target.exists() and previous.exists() else path))
 
 
 def load_panel(spark: SparkSession, path: str, timeline: Timeline = DAILY) -> DataFrame:
-    """Read a saved panel, long or wide. Days that were saved as midnight timestamps become dates."""
-    panel = load_table(spark, path)
-    timeline.require_columns(panel)
-    return assign(panel, {timeline.time: f"date({quote(timeline.time)})"})
+    """Read a saved panel, long or wide, and check it with ``as_panel``."""
+    return as_panel(load_table(spark, path), timeline)
+
+
+def as_panel(table: DataFrame, timeline: Timeline = DAILY) -> DataFrame:
+    """Turn days that were saved as midnight timestamps into dates, refusing other times. Intraday times stay."""
+    timeline.require_columns(table)
+    if not timeline.is_daily:
+        return table
+    time = quote(timeline.time)
+    day = f"date({time})"
+    if dict(table.dtypes)[timeline.time].startswith("timestamp"):
+        day = f"if({time} != {day}, raise_error('a daily panel holds a time other than midnight'), {day})"
+    return assign(table, {timeline.time: day})

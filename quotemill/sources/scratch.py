@@ -8,6 +8,7 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 
 from quotemill.session import is_local
+from quotemill.sources.files import Location, escape_glob
 
 
 def _shared_folder(spark: SparkSession) -> str:
@@ -28,17 +29,22 @@ def scratch_path(spark: SparkSession, purpose: str) -> str:
 @contextmanager
 def scratch_folder(spark: SparkSession, purpose: str) -> Iterator[str]:
     """Make a new folder inside the shared one, and remove it with its content when the block ends."""
-    url = scratch_path(spark, purpose)
-    folder = spark._jvm.org.apache.hadoop.fs.Path(url)
-    file_system = folder.getFileSystem(spark._jsc.hadoopConfiguration())
-    file_system.mkdirs(folder)
+    folder = Location(spark, scratch_path(spark, purpose))
+    folder.make_folder()
     try:
-        yield url
+        yield folder.url
     finally:
-        file_system.delete(folder, True)
+        folder.remove()
 
 
 def materialize(df: DataFrame) -> DataFrame:
     """Compute ``df`` once into the shared folder and cut its lineage."""
     _shared_folder(df.sparkSession)
     return df.checkpoint()
+
+
+def land(df: DataFrame, purpose: str) -> DataFrame:
+    """Like ``materialize``, but as Parquet, so that each later reader takes only the columns it needs."""
+    path = scratch_path(df.sparkSession, purpose)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(escape_glob(path))

@@ -8,6 +8,8 @@
 - ``quote_updates``: daily quotes delivered later, including corrections. Rows may repeat.
 - ``intraday_quotes``: the live feed. Rows may repeat or arrive late.
 - ``feature_settings``: settings as users entered them, valid or not.
+- ``export_lists``: each series' exports as a caller listed them, by place.
+- ``quote_batches``: versions of daily quotes, with the number of the batch that brought each. Rows may repeat.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -26,6 +28,9 @@ SCHEMAS = {
     "quote_updates": f"update_id BIGINT, series STRING, quote_date DATE, received_at TIMESTAMP_NTZ, {_FIELDS}",
     "intraday_quotes": "quote_id BIGINT, series STRING, quoted_at TIMESTAMP_NTZ, received_at TIMESTAMP_NTZ, "
     "price DOUBLE, volume DOUBLE",
+    "export_lists": "series STRING, place BIGINT, file_path STRING",
+    "quote_batches": "delivery_id BIGINT, batch_no BIGINT, series STRING, quote_date DATE, issued_at TIMESTAMP_NTZ, "
+    f"{_FIELDS}",
     "feature_settings": "setting_id BIGINT, stage STRING, fill_method STRING, window_size INT, "
     "min_samples INT, alpha DOUBLE, span DOUBLE, half_life DOUBLE, adjust BOOLEAN, ignore_nulls BOOLEAN, "
     "stat_names ARRAY<STRING>",

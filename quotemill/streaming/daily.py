@@ -6,14 +6,17 @@ from pyspark.sql.streaming import StreamingQuery
 from quotemill.functions.sql import aggregate, assign
 from quotemill.operators.calendar import close_calendar_gaps
 from quotemill.operators.cleaning import DELIVERY_ORDER, keep_last, latest_versions
-from quotemill.plans.feature_store import rebuild_tails
+from quotemill.operators.gaps import fill_gaps
+from quotemill.plans.feature_store import first_stale_days, read_tails, replace_tails, series_table, write_tails
 from quotemill.plans.quote_store import merge_exports
 from quotemill.schema import FIELDS
 from quotemill.settings import Ewma, FeatureSettings, MovingAverage, RollingStd
-from quotemill.sources.exports import bind_batch, report_rejected, watch_folder
+from quotemill.sources.exports import FolderScan, read_lines, report_rejected, require_folder, series_files
+from quotemill.sources.scratch import materialize
 from quotemill.sources.stored_table import UNPARTITIONED, StoredTable, by_period
+from quotemill.sources.watched_folder import watch_folder
 from quotemill.streaming.ledger import Ledger
-from quotemill.streaming.runner import start
+from quotemill.streaming.runner import start, start_numbered
 from quotemill.timeline import DAILY
 
 LIVE_FEATURES = FeatureSettings(moving_averages=[MovingAverage(20)], ewmas=[Ewma(alpha=0.1)], rolling=[RollingStd(20)])
@@ -22,17 +25,23 @@ LIVE_FEATURES = FeatureSettings(moving_averages=[MovingAverage(20)], ewmas=[Ewma
 def watch_exports(spark: SparkSession, root: str, path: str, interval: str | None = None) -> StreamingQuery:
     """Keep clean quotes current as CSV exports and new series folders arrive below ``root``.
 
-    Files must be moved in whole. Rejected ones are logged, and listed in a table at ``{path}/rejected``.
+    Files are chosen as in the batch ingest, and must be moved in whole. Each is read once, and then listed in a
+    table at ``{path}/finished``. Rejected ones are logged, and listed at ``{path}/rejected`` too.
     """
+    folder = require_folder(spark, root)
 
-    def absorb(batch: DataFrame) -> None:
-        lines, rejected = bind_batch(batch, root)
-        merge_exports(StoredTable(batch.sparkSession, path), lines)
-        if report_rejected(rejected):
-            report = StoredTable(batch.sparkSession, f"{path}/rejected", UNPARTITIONED)
-            report.merge(rejected, lambda rows: rows.distinct())
+    def absorb(listing: DataFrame) -> None:
+        session, names = listing.sparkSession, ["series", "file_name"]
+        finished, report = (StoredTable(session, f"{path}/{name}", UNPARTITIONED) for name in ("finished", "rejected"))
+        files = series_files(listing, folder)
+        files = materialize(files.join(finished.read(), names, "left_anti") if finished.exists() else files)
+        scan = FolderScan(materialize(read_lines(files).drop("file_path")))
+        merge_exports(StoredTable(session, path), scan.lines)
+        if report_rejected(scan.rejected):
+            report.merge(scan.rejected, lambda rows: rows.distinct())
+        finished.merge(files.select(names), lambda rows: rows)
 
-    return start(watch_folder(spark, root), absorb, path, interval)
+    return start(watch_folder(spark, folder.url), absorb, path, interval)
 
 
 def upsert_deliveries(updates: DataFrame, path: str, interval: str | None = None) -> StreamingQuery:
@@ -59,14 +68,41 @@ def maintain_price_features(
     settings.require_no_look_ahead()
 
     def absorb(batch: DataFrame) -> None:
-        prices = StoredTable(batch.sparkSession, f"{path}/prices")
+        prices, table = StoredTable(batch.sparkSession, f"{path}/prices"), series_table(batch.sparkSession, path)
         prices.merge(batch, latest_versions)
-        earliest = aggregate(batch, ["series"], {"earliest": "min(quote_date)"})
-        quotes = prices.read().join(earliest, "series")
-        days = close_calendar_gaps(quotes.selectExpr(*DAILY.columns, "price", "quote_date >= earliest AS changed"))
-        # Days without a quote may be new as well, if they lead up to a changed one.
-        history = assign(days, {"changed": f"coalesce(changed, lead(changed) IGNORE NULLS {DAILY.over()})"})
-        rebuild_tails(StoredTable(batch.sparkSession, path), history, settings)
+        touched = prices.read(prices.partitions_of(batch)).drop(*DELIVERY_ORDER)
+        replace_tails(table, first_stale_days(table, batch), touched, settings)
 
     dated = updates.where("quote_date IS NOT NULL").select(*DAILY.columns, "price", *DELIVERY_ORDER)
     return start(dated, absorb, path, interval)
+
+
+def as_panel_rows(deliveries: DataFrame) -> DataFrame:
+    """Deliveries with the columns of ``maintain_filled_panel``, not yet filled. The greatest ``winner`` wins."""
+    winner = f"struct(issued_at, delivery_id, ~batch_no AS earliness, batch_no, {', '.join(FIELDS)}) AS winner"
+    return deliveries.selectExpr(*DAILY.columns, winner, "1L AS rows_read", *(f"double(NULL) AS {f}" for f in FIELDS))
+
+
+def maintain_filled_panel(deliveries: DataFrame, path: str, interval: str | None = None) -> StreamingQuery:
+    """Keep a forward-filled panel on each series' own calendar, correcting filled days when backfills arrive.
+
+    Of a day's versions the latest issued wins, then the greatest delivery_id, then the earliest batch_no. It stays
+    beside the filled fields as ``winner``, and ``rows_read`` counts every row of the day exactly once.
+    """
+
+    def absorb(batch: DataFrame, number: int) -> None:
+        table = series_table(batch.sparkSession, path)
+        if table.mark >= number:
+            return
+        cuts, tally = first_stale_days(table, batch), {"winner": "max(winner)", "rows_read": "sum(rows_read)"}
+        rows = assign(as_panel_rows(batch), {"is_kept": "false"})
+        if table.exists():
+            # The last day that stays as it is hands on its filled values.
+            stored = assign(read_tails(table, cuts, 1), {"is_kept": "quote_date < stale_from"}).drop("stale_from")
+            rows = rows.unionByName(assign(stored, {field: f"if(is_kept, {field}, NULL)" for field in FIELDS}))
+        days = aggregate(rows, DAILY.columns, tally | {name: f"max({name})" for name in (*FIELDS, "is_kept")})
+        days = assign(days, {field: f"coalesce({field}, winner.{field})" for field in FIELDS})
+        filled = fill_gaps(close_calendar_gaps(days), "ffill", FIELDS).where("is_kept IS NOT TRUE").drop("is_kept")
+        write_tails(table, cuts, filled.fillna(0, "rows_read"), mark=number)
+
+    return start_numbered(deliveries.where("quote_date IS NOT NULL"), absorb, path, interval)

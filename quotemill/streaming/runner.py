@@ -9,20 +9,31 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from quotemill.sources.stored_table import clean_up_below
+
 
 def start(stream: DataFrame, absorb: Callable[[DataFrame], None], path: str, interval: str | None) -> StreamingQuery:
     """Hand each batch to ``absorb``, which must tolerate a repeat of the batch that was in progress.
 
     Progress is kept below ``path``, so a restart reads no finished file again. Without an ``interval``
-    such as ``"1 minute"``, the query stops once it has read what is there.
+    such as ``"1 minute"``, the query stops once it has read what is there. What the job replaces in its tables
+    is removed a few batches later, so its storage does not grow with their number.
     """
+    return start_numbered(stream, lambda batch, _: absorb(batch), path, interval)
+
+
+def start_numbered(
+    stream: DataFrame, absorb: Callable[[DataFrame, int], None], path: str, interval: str | None
+) -> StreamingQuery:
+    """Like ``start``, but ``absorb`` also gets the batch's number, from 1, by which it can tell a repeat."""
 
     def absorb_batch(batch: DataFrame, batch_id: int) -> None:
         batch.persist()
         try:
-            absorb(batch)
+            absorb(batch, batch_id + 1)
         finally:
             batch.unpersist()
+        clean_up_below(batch.sparkSession, path)
 
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     writer = stream.writeStream.foreachBatch(absorb_batch).option("checkpointLocation", f"{path}/progress")

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.types import DateType
 
 from quotemill.functions.sql import quoted
+from quotemill.schema import DATE_HEADER
 from quotemill.session import full_parallelism
 
 SO_FAR = "ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW"
@@ -45,6 +46,11 @@ class Timeline:
         """The date or time column."""
         return self.order[0]
 
+    @property
+    def is_daily(self) -> bool:
+        """Whether rows are ordered by a day column alone, whatever type that was saved with."""
+        return list(self.order) in (["quote_date"], [DATE_HEADER])
+
     def over(self, frame: str = "") -> str:
         """The ``OVER`` clause along a series. All share one partitioning and order, hence one shuffle."""
         partition = f"PARTITION BY {', '.join(quoted(self.keys))}" if self.keys else ""
@@ -80,4 +86,5 @@ class Timeline:
 
 
 DAILY = Timeline()
+BY_FIELD = Timeline(keys=("series", "field_name", "is_extra"))
 INTRADAY = Timeline(order=("quoted_at", "quote_id"))

@@ -38,6 +38,8 @@ def write_odd_tables(folder: Path, seed: int = 0) -> Path:
         "quote_lines": _lines(draw),
         "export_files": _files(draw),
         "feature_settings": _settings(),
+        "export_lists": _lists(),
+        "quote_batches": _batches(draw),
     }
     wide = "panel_id BIGINT, quote_date DATE, " + ", ".join(f"{column} DOUBLE" for column in WIDE_COLUMNS)
     for name, rows in tables.items():
@@ -168,10 +170,32 @@ def _files(draw):
         "Gold/notes.txt": export(usual),
         "Gold/old.csv/a.csv": export(usual),
         "root.csv": export(usual),
+        "Gold/_old.csv": export(usual),
+        "_Tin/.a.csv": export(usual),
+        "Extras/a.csv": "Date,price,Lots,,Lots,Mixed,Blank,Late\n1/3/2024,NaN,4,9,x,1\n1/5/2024,2,,9,x,2",
+        "Extras/b.csv": 'Late,Date,Lots,Mixed\n7,1/5/2024,6,3\n,soon,1e3,"1,000"',
     }
     return [(path, datetime(2024, 2, 1), text) for path, text in files.items()]
 
 
+def _lists():
+    lists = {
+        "Gold": ["root.csv", None, "Gold/notes.txt", "root.csv", "Gold/old.csv", "Gold/_old.csv", "Rejected/page.csv"],
+        "gold": ["Gold//a.csv", "Gold/b.csv", "Gold/../root.csv", "root.csv/a", "", "key=value/a.csv", "root.csv"],
+        "Nothing": ["Header only/a.csv", "Rejected/empty.csv", "gone.csv"],
+    }
+    return [(name, 7 * place - 9, path) for name, paths in lists.items() for place, path in enumerate(paths)]
+
+
+def _batches(draw):
+    for update_id, name, day, issued_at, *fields in _updates(draw):
+        for batch_no in draw.sample([1, 3, 5], draw.randint(1, 2)):
+            yield update_id, batch_no, name, day, issued_at, *fields
+    yield -1, 2, "Undated", None, datetime(2025, 1, 1), 1.0, 1.0, 1.0, 1.0, 1.0
+    for batch_no, day in ((1, 0), (3, 200), (5, 90)):
+        yield -2, batch_no, "Halted", START + timedelta(day), datetime(2025, 1, 1), float(day), None, 1.0, 1.0, 1.0
+
+
 def _settings():
     options = itertools.product([{"alpha": 1.0}, {"span": 3.0}, {"half_life": 40.0}], [None, False], [None, True])
     frames = (1, 1), (9, 3), (3, 4), (3, None)

@@ -2,8 +2,10 @@ from datetime import date
 
 import pytest
 
-from quotemill.plans.ingest import ingest_files, ingest_folder, panel_from_folder
+from quotemill.plans.features import features_from_folder
+from quotemill.plans.ingest import ingest_files, ingest_folder, ingest_lists, panel_from_folder
 from quotemill.queries.exports import download_folder
+from quotemill.schema import FIELDS
 from quotemill.sources.archive import restore_folder
 from quotemill.sources.exports import scan_files, scan_folder
 from tests.support import assert_same_table, columns_of, write_files
@@ -70,11 +72,35 @@ def test_a_file_list_keeps_the_callers_order(spark, downloads):
         scan_files(spark, [])
 
 
-def test_files_read_in_pieces_give_the_same_lines(spark, odd_tables, configure):
+def test_lists_of_many_series_keep_their_order_and_report_bad_entries(spark, downloads):
+    entries = [("a", 5, "Gold/a.csv"), ("a", 2, "Gold/b.CSV"), ("b", 1, "Gold/notes.txt"), ("b", 2, "gold/a.csv")]
+    lists = spark.createDataFrame([*entries, ("b", 3, "page")], ["series", "place", "file_path"])
+    table, rejected = ingest_lists(lists, str(write_files(downloads, {"page": "<html>"})))
+    assert (columns_of(table)["price"], columns_of(table)["line_no"]) == ([2050, 2, 2040, 3, 1], [2, 2, 1, 3, 1])
+    assert sorted(rejected.collect()) == [("b", "gold/a.csv", "no such file"), ("b", "page", "no date column")]
+    with pytest.raises(ValueError, match="at least one file"):
+        ingest_lists(lists.limit(0), str(downloads))
+
+
+def test_numeric_extra_columns_get_features_only_when_asked_for(spark, tmp_path):
+    root = str(write_files(tmp_path, {"Tin/a.csv": "Date,Price,Open Int.,Note\n1/1/2024,7,10,1\n1/3/2024,8,40,x"}))
+    assert len(features_from_folder(spark, root).table.columns) == 107
+    table = features_from_folder(spark, root, keep_extra_columns=True).table
+    rows = columns_of(table, ["field_name", "quote_date"])
+    assert set(rows["field_name"]) == {"Open Int.", *FIELDS}
+    assert (rows["ma_20d"][:3], rows["was_null"][:3]) == ([10, 10, 20], [0, 1, 0])
+
+
+def test_a_large_hidden_file_is_spread_over_tasks(spark, tmp_path):
+    root = write_files(tmp_path, {"_Tin/.a.csv": "Date\n" + "1/2/2024\n" * 500})
+    lines = scan_folder(spark, str(root), piece_bytes=100).lines.selectExpr("line_no", "spark_partition_id()").collect()
+    assert sorted(row[0] for row in lines) == list(range(501)) and len({row[1] for row in lines}) > 1
+
+
+@pytest.mark.parametrize("piece_bytes", [3, 300])
+def test_files_read_in_pieces_give_the_same_lines(spark, odd_tables, piece_bytes):
     root = download_folder(spark, odd_tables.folder)
-    whole = scan_folder(spark, root)
-    configure("spark.sql.files.maxPartitionBytes", "300")
-    pieces = scan_folder(spark, root, whole_file_bytes=16)
+    whole, pieces = scan_folder(spark, root), scan_folder(spark, root, piece_bytes)
     assert_same_table(pieces.lines.toArrow(), whole.lines.toArrow())
     assert_same_table(pieces.rejected.toArrow(), whole.rejected.toArrow())
 

@@ -1,7 +1,8 @@
 import pytest
 
+from quotemill.plans.sweeps import sweep_moving_averages
 from quotemill.settings import Curve, Ewma, FeatureSettings, MovingAverage, RollingStd, RollingVar, rolling_stats
-from tests.support import INF, NAN
+from tests.support import INF, NAN, columns_of, daily
 
 
 @pytest.mark.parametrize(
@@ -65,3 +66,9 @@ def test_decays_agree_and_name_their_columns():
 
 def test_rolling_stats_come_once_each_with_the_deviation_first():
     assert rolling_stats(5, ["var", "std", "var"]) == (RollingStd(5), RollingVar(5))
+
+
+def test_a_sweep_takes_any_number_of_settings(spark):
+    columns = ("id AS setting_id", "'moving_average' AS stage", "int(id) AS window_size", "1 AS min_samples")
+    swept = sweep_moving_averages(daily(spark, "price", a=[1, 3]), spark.range(1, 2002).selectExpr(*columns))
+    assert columns_of(swept, ["quote_date", "setting_id"])["price_ma"] == [1] * 2001 + [3] + [2] * 2000

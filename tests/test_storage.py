@@ -1,22 +1,28 @@
 """Saved panels, stored tables, and the batch jobs that keep them current."""
 
-from datetime import date
+import shutil
+from dataclasses import replace
+from datetime import date, datetime
 from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
 
 from quotemill.functions.sql import assign
+from quotemill.operators.cleaning import DELIVERY_ORDER
 from quotemill.plans import feature_store, quote_store
-from quotemill.plans.features import add_features
+from quotemill.plans.features import add_features, features_from_saved, save_market_features
 from quotemill.queries import panels_sql, upkeep_sql
-from quotemill.settings import Ewma, FeatureSettings, MovingAverage
+from quotemill.schema import FIELDS
+from quotemill.settings import Ewma, FeatureSettings, MovingAverage, RollingStd
+from quotemill.sources.files import Location
 from quotemill.sources.market_files import describe_market_panels, load_market_panel, save_market_panels
-from quotemill.sources.panels import load_panel, save_table
+from quotemill.sources.panels import as_panel, load_panel, save_table
 from quotemill.sources.scratch import scratch_path
 from quotemill.sources.stored_table import StoredTable, by_period
 from quotemill.sources.tables import read_table
-from tests.support import INF, NAN, assert_same_table, columns_of, daily, write_files
+from quotemill.timeline import DAILY, INTRADAY, Timeline
+from tests.support import INF, NAN, assert_same_table, columns_of, daily, day, write_files
 
 FEW_FEATURES = FeatureSettings(moving_averages=[MovingAverage(5)], ewmas=[Ewma(0.1)], rolling=[])
 
@@ -31,6 +37,43 @@ def test_a_save_replaces_the_earlier_one_even_if_computed_from_it(spark, tmp_pat
     assert columns_of(load_panel(spark, path))["US Vol."] == [2]
 
 
+def test_a_save_that_stops_between_its_renames_loses_nothing(spark, tmp_path, monkeypatch):
+    path, move = str(tmp_path / "panel"), Location.move_to
+
+    def stop_before_draft(source, target):
+        if ".draft-" in source.url:
+            raise OSError("stopped by the test")
+        move(source, target)
+
+    save_table(daily(spark, a=[1]), path)
+    with monkeypatch.context() as patch, pytest.raises(OSError, match="stopped"):
+        patch.setattr(Location, "move_to", stop_before_draft)
+        save_table(daily(spark, a=[2]), path)
+    save_table(assign(load_panel(spark, path), {"x": "x + 10"}), path)
+    assert columns_of(spark.read.parquet(path))["x"] == [11]
+
+
+def test_saved_times_survive_unless_the_panel_is_daily(spark, tmp_path):
+    rows = [("a", datetime(2024, 1, 1, 9, minute), quote_id, 2.0**minute) for minute, quote_id in enumerate([3, 1, 2])]
+    quotes, path = spark.createDataFrame(rows, [*INTRADAY.columns, "price"]), str(tmp_path / "quotes")
+    save_table(quotes, path)
+    features = features_from_saved(spark, path, replace(FEW_FEATURES, returns=["percent"]), INTRADAY)
+    assert columns_of(features, ["price"])["price_percent_return"] == [None, 1, 1]
+    with pytest.raises(Exception, match="other than midnight"):
+        as_panel(quotes.withColumnRenamed("quoted_at", "quote_date")).collect()
+
+
+def test_a_single_wide_panel_is_spread_over_tasks(spark, tmp_path, capsys):
+    rows = [(datetime(2024, 1, 1), 1.0, 10.0), (datetime(2024, 1, 2), 3.0, None)]
+    save_table(spark.createDataFrame(rows, "Date TIMESTAMP_NTZ, Gold_Price DOUBLE, `Gold_Vol.` DOUBLE"), str(tmp_path))
+    long = features_from_saved(spark, str(tmp_path), FEW_FEATURES)
+    wide = features_from_saved(spark, str(tmp_path), FEW_FEATURES, Timeline(keys=(), order=("Date",)))
+    assert columns_of(long)["price_ma_5d"] == columns_of(wide, ["Date"])["Gold_Price_ma_5d"] == [1, 2]
+    assert columns_of(long)["volume"] == columns_of(wide, ["Date"])["Gold_Vol."] == [10, 10]
+    long.explain(), wide.explain()
+    assert "SinglePartition" not in capsys.readouterr().out
+
+
 def test_a_save_leaves_other_content_alone(spark, tmp_path):
     write_files(tmp_path, {"other.parquet": "kept"})
     with pytest.raises(ValueError, match="other than an earlier save"):
@@ -55,6 +98,21 @@ def test_a_merge_rewrites_only_the_partitions_it_touches(spark, tmp_path):
     assert [Path(folder).name for folder in table.unused_folders()] == ["stored_in=2024-01-01"]
 
 
+def test_cleaning_up_removes_only_what_this_run_wrote_and_replaced(spark, tmp_path):
+    StoredTable(spark, str(tmp_path / "earlier")).write(daily(spark, a=[0]))
+    folder = shutil.copytree(tmp_path / "earlier", tmp_path / "table")
+    table, overtaken = StoredTable(spark, str(folder)), StoredTable(spark, str(folder))
+    for value in range(1, 5):
+        reader = table.read()
+        table.replace(daily(spark, a=[value]))
+        table.clean_up(kept_versions=2)
+        assert (columns_of(reader)["x"], columns_of(table.read())["x"]) == ([value - 1], [value])
+    for kind in ("data", "versions"):
+        assert sorted(int(entry.name[:10]) for entry in (folder / kind).glob("0*")) == [1, 4, 5]
+    with pytest.raises(FileExistsError):
+        overtaken.write(daily(spark, a=[9]))
+
+
 def test_a_stopped_or_second_writer_changes_nothing(spark, tmp_path):
     first, second = StoredTable(spark, str(tmp_path)), StoredTable(spark, str(tmp_path))
     with pytest.raises(FileNotFoundError):
@@ -102,11 +160,61 @@ def test_a_refresh_keeps_what_it_cannot_affect_and_settles(spark, odd_tables, tm
         feature_store.refresh_features(table, resent)
 
 
+@pytest.mark.parametrize("fill", ["ffill", "None"])
+def test_refreshes_touch_little_and_equal_a_rebuild(spark, tmp_path, monkeypatch, fill):
+    ewmas = [Ewma(0.5), Ewma(span=2, adjust=False, min_samples=3)]
+    settings = FeatureSettings(fill, moving_averages=[MovingAverage(5)], ewmas=ewmas, rolling=[RollingStd(90)])
+    names = ["a", "bb", "ccc", "dddd"]
+    prices = {name: [None if n % 7 > 4 else 9.0 + n * len(name) % 11 for n in range(500)] for name in names}
+    prices |= {"spoiled": [INF] + [1.0] * 499, "halted": [2.0] + [None] * 499, "late": [None] * 498 + [3.0, 5.0]}
+
+    def with_fields(rows):
+        return assign(rows, dict.fromkeys(FIELDS, "price"))
+
+    def deliver(name, number):
+        for values in (prices.setdefault(name, []), *prices.values()):
+            values += [None] * (max(number + 1, len(prices["a"])) - len(values))
+        prices[name][number] = 77.0
+        update = spark.createDataFrame([(name, day(number), 77.0, 1, 1)], [*DAILY.columns, "price", *DELIVERY_ORDER])
+        opened.clear()
+        feature_store.refresh_features(table, with_fields(update), settings)
+        return set(opened), table.partitions_of(table.read(since=table.version - 1))
+
+    table, opened = feature_store.series_table(spark, str(tmp_path)), []
+    table.replace(add_features(with_fields(daily(spark, "price", **prices)), settings))
+    read = table.read
+
+    def watched_read(names=None, since=0):
+        opened.extend(["every partition"] if names is None else names)
+        return read(names, since)
+
+    monkeypatch.setattr(table, "read", watched_read)
+
+    _, written = deliver("bb", 200)
+    assert len({name[10:] for name in written}) == 1 and min(written)[:10] == "2024-07-01"
+    needed, written = deliver("a", 503)
+    assert min(needed)[:10] == {"ffill": "2025-01-01", "None": "2024-01-01"}[fill]
+    assert min(written)[:10] == "2025-04-01"
+    needed, written = deliver("new", 10)
+    assert len({name[10:] for name in (*needed, *written)}) == 1
+    assert_same_table(read().toArrow(), add_features(with_fields(daily(spark, "price", **prices)), settings).toArrow())
+
+
+def test_market_features_keep_the_panels_names(spark, tmp_path):
+    panel = assign(daily(spark, "price", Gold=[1, None, 4], Tin_ma_2d=[5]), dict.fromkeys(FIELDS, "price"))
+    panels, features = str(tmp_path / "panels"), str(tmp_path / "features")
+    save_market_panels(panel, panel.selectExpr("series", "'M' AS market").distinct(), panels, 10, timestamps=True)
+    save_market_features(spark, panels, features, FEW_FEATURES)
+    wide = columns_of(load_market_panel(spark, features, "M"), ["Date"])
+    assert (wide["Gold_High_ma_5d"], wide["Tin_ma_2d_Vol._ewma_alpha_0.1"]) == ([1, 1, 2], [5, 5, 5])
+    assert list(wide)[10:12] == ["Tin_ma_2d_Vol.", "Gold_Price_was_null"] and wide["Date"][0] == datetime(2024, 1, 1)
+
+
 def test_market_panels_may_span_files_and_replace_earlier_saves(spark, odd_tables, tmp_path):
     panel, catalog = (read_table(spark, odd_tables.folder, name) for name in ("saved_panel", "series_catalog"))
     save_market_panels(panel, catalog.selectExpr("series", "'Gone' AS market"), str(tmp_path))
     save_market_panels(panel, catalog, str(tmp_path), cells_per_file=1000)
-    described = describe_market_panels(spark, str(tmp_path))
+    described = describe_market_panels(spark, str(tmp_path)).drop("mean_magnitude")
     assert_same_table(described.toArrow(), odd_tables.sql(panels_sql.MARKET_FILE_COLUMNS))
     flat = load_market_panel(spark, str(tmp_path), "Flat")
     assert columns_of(flat, ["Date"])["One step_Price"][149:151] == [0.1, 0.3]
