@@ -1,38 +1,44 @@
 """Finding strongly correlated series without comparing all of them, by Charikar's (2002) hashing.
 
-The sides on which a return vector lies of a few random hyperplanes name its bucket, and correlated
-vectors tend to share one. That holds only over the days that both series have, so series form cohorts of
-similar history, and every longer series visits a cohort's buckets, hashed over that cohort's days.
+The sides on which a return vector lies of a few random hyperplanes name its bucket, and correlated vectors tend
+to share one. That holds only if both are hashed over exactly the days that they share. Series with the same days
+therefore form cohorts, and each pair of cohorts is hashed over its own common days. A series whose days few
+others have gains nothing from that, and is compared exactly.
 """
 
 import math
 from collections.abc import Iterator
+from itertools import combinations_with_replacement
+from statistics import NormalDist
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from quotemill.functions.sql import aggregate, assign
-from quotemill.operators.joins import join_lookup
 from quotemill.operators.peers import STRONG_CORRELATION
-from quotemill.operators.tiles import TILE_SERIES, TilePair, compare_tiles, deal, tiles_needed
+from quotemill.operators.tiles import TILE_SERIES, StoredTiles, TilePair, count_tiles, deal, meetings
 from quotemill.operators.vectors import MIN_RETURNS, comparable, in_slices, return_vectors, unit_rows, unpack
 from quotemill.sources.scratch import materialize
 
-# With buckets of about this many series, comparing a vector costs as much as shuffling it.
+# With buckets of about this many series, comparing a sketch costs as much as shuffling it.
 BUCKET_SERIES = 64
 
-# The histories in one cohort differ in length by at most this factor.
-COHORT_SPREAD = 1.25
+# A series is hashed once per cohort, so only the largest are hashed. Series of the others are compared exactly.
+HASHED_COHORTS = 32
 
+# A sketch has one bit per hyperplane, in this many 64-bit words.
+SKETCH_WORDS = 8
 
-class _Cohort(NamedTuple):
-    """``common`` are the days that all members' histories span, and ``extent`` those that any does."""
 
-    key: int
-    common: range
-    extent: range
+class _CohortPair(NamedTuple):
+    """Two cohorts, or one with itself, and how they are hashed over their common ``days``."""
+
+    left: int
+    right: int
+    days: np.ndarray
     bits: int
     tables: int
 
@@ -47,33 +53,23 @@ def strong_pairs(
 ) -> DataFrame:
     """Nearly all pairs with a correlation of ``threshold`` or more, each once and with exact figures.
 
-    Where the longer history covers the shorter, as on an aligned panel, a pair right at the threshold is
-    missed with a chance of about ``miss_rate``, and a stronger one far less often. Histories that only
-    partly overlap are missed more often. Crowded buckets are tiled and never cut short.
+    Whatever their histories, a pair right at the threshold is missed with a chance of about ``miss_rate`` at most,
+    and a stronger one far less often. Buckets hold only short sketches; the vectors are stored once, in tiles.
     """
     if not (0 < threshold < 1 and 0 < miss_rate < 1):
         raise ValueError("threshold and miss_rate must lie between 0 and 1")
-    vectors = materialize(_with_cohort(comparable(return_vectors(returns), min_shared)))
-    cohorts = _plan_cohorts(vectors, threshold, miss_rate, bucket_series)
-    longest = max((len(cohort.extent) for cohort in cohorts), default=1)
-    seats = materialize(_hash_into_buckets(vectors, cohorts, min_shared, longest))
-
-    # Residents meet every tile of their bucket. Visitors meet only residents, having cohorts of their own.
-    sizes = aggregate(
-        seats,
-        ["bucket"],
-        {
-            "home_tiles": tiles_needed("count_if(resident)", tile_series, str(longest)),
-            "guest_tiles": tiles_needed("count_if(NOT resident)", tile_series, str(longest)),
-            "seated": "count(*)",
-        },
-    ).where("home_tiles > 0 AND seated > 1")
-    tiled = join_lookup(seats, sizes, ["bucket"], ["series"], "inner").selectExpr(
-        "series",
-        "bucket",
-        f"if(resident, {deal('home_tiles')}, home_tiles + {deal('guest_tiles')}) AS tile",
-        "home_tiles + if(resident, guest_tiles, 0) AS meets",
-    )
+    vectors = comparable(return_vectors(returns), min_shared)
+    vectors = materialize(assign(vectors, {"cohort": "xxhash64(sort_array(days))"}))
+    sizes = aggregate(vectors, ["cohort"], {"members": "count(*)", "days": "first(days)"})
+    cohorts = sizes.where(f"members >= {bucket_series}").orderBy(F.desc("members"), "cohort").take(HASHED_COHORTS)
+
+    is_hashed = f"cohort IN ({', '.join(f'{row.cohort}L' for row in cohorts)})" if cohorts else "false"
+    exact, hashed = (count_tiles(vectors.where(side), tile_series) for side in (f"NOT {is_hashed}", is_hashed))
+    tiled = assign(vectors, {"tile": f"if({is_hashed}, {exact} + {deal(str(hashed))}, {deal(str(exact))})"})
+    due = meetings(returns.sparkSession, exact, exact + hashed)
+    same_side = 1 - math.acos(threshold) / math.pi
+    if pairs := list(_plan(cohorts, same_side, miss_rate / 2, min_shared, bucket_series)):
+        due = due.union(_candidates(materialize(_hash_into_buckets(tiled, pairs)), same_side, miss_rate / 2))
 
     def strong(pair: TilePair) -> dict:
         correlation = pair.correlations(min_shared)
@@ -87,53 +83,49 @@ def strong_pairs(
         }
 
     schema = "series_a STRING, series_b STRING, shared_days BIGINT, correlation DOUBLE"
-    found = compare_tiles(tiled.join(vectors, "series"), strong, schema, within=["bucket"])
-    return found.dropDuplicates(["series_a", "series_b"])
-
+    return StoredTiles.of(tiled).compare(due, strong, schema)
 
-def _with_cohort(vectors: DataFrame) -> DataFrame:
-    """Add first_day, last_day and a cohort key that sorts shorter histories first."""
-    spans = assign(vectors, {"first_day": "array_min(days)", "last_day": "array_max(days)"})
-    length_class = f"floor(log({COHORT_SPREAD}, last_day - first_day + 1))"
-    end_class = f"floor(last_day / (pow({COHORT_SPREAD}, {length_class}) * {COHORT_SPREAD - 1}))"
-    return assign(spans, {"cohort": f"shiftleft({length_class}, 32) + {end_class}"})
 
-
-def _plan_cohorts(vectors: DataFrame, threshold: float, miss_rate: float, bucket_series: int) -> list[_Cohort]:
-    """Size each cohort's hash. How many cohorts there can be depends on the calendar alone."""
-    same_side = 1 - math.acos(threshold) / math.pi
-    spans = {f"{end}_{day}": f"{end}({day})" for end in ("min", "max") for day in ("first_day", "last_day")}
-    cohorts = []
-    for row in sorted(aggregate(vectors, ["cohort"], spans | {"members": "count(*)"}).collect()):
-        bits = max(0, math.floor(math.log2(row.members / bucket_series)))
+def _plan(cohorts: list, same_side: float, miss_rate: float, min_shared: int, bucket: int) -> Iterator[_CohortPair]:
+    for left, right in combinations_with_replacement(cohorts, 2):
+        days = np.intersect1d(left.days, right.days)
+        bits = math.floor(math.log2(min(left.members, right.members) / bucket))
         tables = math.ceil(math.log(miss_rate) / math.log1p(-(same_side**bits))) if bits else 1
-        common, extent = range(row.max_first_day, row.min_last_day + 1), range(row.min_first_day, row.max_last_day + 1)
-        cohorts.append(_Cohort(row.cohort, common, extent, bits, tables))
-    return cohorts
+        if len(days) >= max(min_shared, 2):
+            yield _CohortPair(left.cohort, right.cohort, days, bits, tables)
 
 
-def _hash_into_buckets(vectors: DataFrame, cohorts: list[_Cohort], min_shared: int, longest: int) -> DataFrame:
-    """One narrow row per series and bucket; the vectors are attached only where a bucket has work."""
+def _hash_into_buckets(vectors: DataFrame, pairs: list[_CohortPair]) -> DataFrame:
+    """One narrow row per series and bucket, saying on which sides it sits. Every task draws the same hyperplanes."""
+    words = [f"word{number}" for number in range(SKETCH_WORDS)]
 
     def seat(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in in_slices(batches, longest):
-            own, first, last = (batch[name].to_numpy() for name in ("cohort", "first_day", "last_day"))
-            first_bucket = 0
-            for cohort in cohorts:
-                overlap = np.minimum(last + 1, cohort.extent.stop) - np.maximum(first, cohort.extent.start)
-                taking_part = (own >= cohort.key) & (overlap >= min_shared)
-                members, resident = batch.filter(taking_part), own[taking_part] == cohort.key
-                for codes in _hash_codes(members, cohort):
-                    buckets = first_bucket + codes
-                    yield pa.record_batch({"series": members["series"], "bucket": buckets, "resident": resident})
-                    first_bucket += 1 << cohort.bits
-
-    return vectors.mapInArrow(seat, "series STRING, bucket BIGINT, resident BOOLEAN")
-
-
-def _hash_codes(members: pa.RecordBatch, cohort: _Cohort) -> Iterator[np.ndarray]:
-    """The members' bucket in each of the cohort's tables. Every task draws the same hyperplanes."""
-    directions = unit_rows(unpack(members, np.array(cohort.common if cohort.bits else [], dtype=int)))
-    for table in range(cohort.tables):
-        planes = np.random.default_rng(table).standard_normal((directions.shape[1], cohort.bits))
-        yield (directions @ planes > 0) @ (1 << np.arange(cohort.bits))
+        for batch in in_slices(batches, max(len(pair.days) for pair in pairs)):
+            own, first_bucket = batch["cohort"].to_numpy(), 0
+            for pair in pairs:
+                taking_part = np.isin(own, pair[:2])
+                members, draw = batch.filter(taking_part), np.random.default_rng(0)
+                directions = unit_rows(unpack(members, pair.days))
+                sides = directions @ draw.standard_normal((len(pair.days), 64 * SKETCH_WORDS)) > 0
+                seats = {"series": members["series"], "tile": members["tile"]}
+                seats |= {"on_left": own[taking_part] == pair.left, "on_right": own[taking_part] == pair.right}
+                seats |= zip(words, np.packbits(sides, axis=1).view(np.int64).T, strict=True)
+                for _ in range(pair.tables):
+                    sides = directions @ draw.standard_normal((len(pair.days), pair.bits)) > 0
+                    yield pa.record_batch(seats | {"bucket": first_bucket + sides @ (1 << np.arange(pair.bits))})
+                    first_bucket += 1 << pair.bits
+
+    longs = ", ".join(f"{name} BIGINT" for name in (*words, "bucket"))
+    return vectors.mapInArrow(seat, f"series STRING, tile INT, on_left BOOLEAN, on_right BOOLEAN, {longs}")
+
+
+def _candidates(seats: DataFrame, same_side: float, miss_rate: float) -> DataFrame:
+    """Meetings of tiles, for ``only`` those of their series whose sketches are close within some bucket."""
+    bits = 64 * SKETCH_WORDS
+    allowed = NormalDist(bits * (1 - same_side), math.sqrt(bits * same_side * (1 - same_side))).inv_cdf(1 - miss_rate)
+    apart = " + ".join(f"bit_count(a.word{number} ^ b.word{number})" for number in range(SKETCH_WORDS))
+    close = f"a.bucket = b.bucket AND (NOT a.on_right OR a.series < b.series) AND {apart} <= {math.ceil(allowed)}"
+    pairs = seats.where("on_left").alias("a").join(seats.where("on_right").alias("b"), F.expr(close))
+    tiles = ("least(a.tile, b.tile) AS low", "greatest(a.tile, b.tile) AS high")
+    members = pairs.selectExpr(*tiles, "explode(array(a.series, b.series)) AS series")
+    return aggregate(members, ["low", "high"], {"only": "collect_set(series)"})

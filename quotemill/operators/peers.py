@@ -10,7 +10,7 @@ from quotemill.functions.sql import aggregate, assign
 from quotemill.operators.components import connected_components
 from quotemill.operators.joins import join_lookup
 from quotemill.operators.matrices import CORRELATION, COVARIANCE
-from quotemill.operators.tiles import TILE_SERIES, TilePair, all_against_all, compare_tiles, deal, tiles_needed
+from quotemill.operators.tiles import TILE_SERIES, TilePair, compare_all, compare_within, deal, tiles_needed
 from quotemill.operators.vectors import MIN_RETURNS, comparable, return_vectors
 from quotemill.sources.scratch import materialize
 
@@ -30,7 +30,7 @@ def market_correlations(returns: DataFrame, catalog: DataFrame, tile_series: int
         return labels | {name: getattr(pair.moments, name)[pair.once] for name in figures}
 
     schema = "market STRING, series_a STRING, series_b STRING, " + ", ".join(f"{f} DOUBLE" for f in figures)
-    return compare_tiles(tiled, triangle, schema, within=["market"]).selectExpr(
+    return compare_within(tiled, triangle, schema, ["market"]).selectExpr(
         "market",
         "series_a",
         "series_b",
@@ -66,10 +66,10 @@ def closest_peers(
             "score": score[rows, columns],
         }
 
-    tiled = all_against_all(materialize(comparable(return_vectors(returns), min_shared)), tile_series)
+    vectors = materialize(comparable(return_vectors(returns), min_shared))
     schema = "series STRING, peer STRING, shared_days BIGINT, correlation DOUBLE, score DOUBLE"
     place = "row_number() OVER (PARTITION BY series ORDER BY score DESC, peer) AS place"
-    candidates = compare_tiles(tiled, best_of_tile, schema)
+    candidates = compare_all(vectors, best_of_tile, schema, tile_series)
     return candidates.selectExpr("series", place, "peer", "shared_days", "correlation").where(f"place <= {count}")
 
 
@@ -101,8 +101,8 @@ def linked_groups(
         return {"node": pair.names(linked), "root": pair.names(least[linked]), "links": links[linked]}
 
     vectors = materialize(return_vectors(returns))
-    tiled = all_against_all(comparable(vectors, min_shared), tile_series)
-    reports = materialize(compare_tiles(tiled, reach_in_tiles, "node STRING, root STRING, links BIGINT"))
+    schema = "node STRING, root STRING, links BIGINT"
+    reports = materialize(compare_all(comparable(vectors, min_shared), reach_in_tiles, schema, tile_series))
     roots = connected_components(reports.where("node != root"))
     facts = (
         vectors.selectExpr("series", "series AS root", "0L AS links")

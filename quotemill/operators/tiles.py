@@ -5,21 +5,27 @@ matrices; what leaves the task is whatever the caller picks from them.
 """
 
 import math
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from functools import lru_cache
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame, SparkSession
 
 from quotemill.functions.sql import assign, quoted
 from quotemill.kernels.moments import CoMoments, co_moments
 from quotemill.operators.vectors import MATRIX_CELLS, unpack
 from quotemill.session import full_parallelism
+from quotemill.sources.files import Location, task_file_system, write_whole
+from quotemill.sources.scratch import scratch_path
 
 # Tiles hold this many series, or down to a third of that where tasks would otherwise stand idle.
 TILE_SERIES = 1024
 
+_MEMBER = ["tile", "series", "days", "returns"]
+
 
 class TilePair(NamedTuple):
     """Two tiles that meet in a task.
@@ -49,6 +55,9 @@ class TilePair(NamedTuple):
         return np.minimum(a, b), np.maximum(a, b)
 
 
+Pick = Callable[[TilePair], dict]
+
+
 def tiles_needed(
     series_count: str, tile_series: int, day_count: str = "max(array_max(days)) - min(array_min(days)) + 1"
 ) -> str:
@@ -61,32 +70,86 @@ def deal(tile_count: str) -> str:
     return f"int(pmod(xxhash64(series), {tile_count}))"
 
 
-def all_against_all(vectors: DataFrame, tile_series: int = TILE_SERIES) -> DataFrame:
-    """Deal vectors into tiles that all meet each other. This counts them, so materialize them first."""
+def count_tiles(vectors: DataFrame, tile_series: int = TILE_SERIES) -> int:
+    """Into how many tiles, at least one, to deal some vectors. This counts them, so materialize them first."""
     fewest, series_count = vectors.selectExpr(tiles_needed("count(*)", tile_series), "count(*)").first()
     to_keep_busy = math.ceil(2 * math.sqrt(full_parallelism(vectors.sparkSession)))
-    tile_count = str(max(1, fewest, min(to_keep_busy, 3 * series_count // tile_series)))
-    return assign(vectors, {"tile": deal(tile_count), "meets": tile_count})
+    return max(1, fewest, min(to_keep_busy, 3 * series_count // tile_series))
+
+
+def meetings(spark: SparkSession, hosts: int, tile_count: int) -> DataFrame:
+    """Let each of the first ``hosts`` tiles meet itself and every later one, with all their series."""
+    later = f"explode(sequence(int(id), {tile_count - 1})) AS high"
+    return spark.range(hosts).selectExpr("int(id) AS low", later, "CAST(NULL AS ARRAY<STRING>) AS only")
+
+
+def compare_all(vectors: DataFrame, pick: Pick, schema: str, tile_series: int = TILE_SERIES) -> DataFrame:
+    """Let every series meet every other once. ``pick`` returns the columns of ``schema`` for two tiles."""
+    count = count_tiles(vectors, tile_series)
+    tiles = StoredTiles.of(assign(vectors, {"tile": deal(str(count))}))
+    return tiles.compare(meetings(vectors.sparkSession, count, count), pick, schema)
+
+
+class StoredTiles(NamedTuple):
+    """Tiles as files in the shared folder. A vector is shuffled once, however many tiles it meets."""
+
+    url: str
+    filled: frozenset[int]
 
+    @classmethod
+    def of(cls, vectors: DataFrame) -> "StoredTiles":
+        """Store vectors by their ``tile``."""
+        url = Location(vectors.sparkSession, scratch_path(vectors.sparkSession, "tiles")).url
 
-def compare_tiles(
-    vectors: DataFrame, pick: Callable[[TilePair], dict], schema: str, within: Sequence[str] = ()
-) -> DataFrame:
-    """Bring each vector's ``tile`` together with the tiles numbered below its ``meets``, per group.
+        def write(members: pa.Table) -> pa.Table:
+            content, (file_system, folder) = pa.BufferOutputStream(), task_file_system(url)
+            with pa.ipc.new_file(content, members.schema) as writer:
+                writer.write(members)
+            write_whole(file_system, f"{folder}/{members['tile'][0].as_py()}.arrow", content.getvalue())
+            return members.select(["tile"])[:1]
 
-    ``pick`` returns the columns of ``schema`` for one meeting.
+        written = vectors.select(_MEMBER).groupBy("tile").applyInArrow(write, "tile INT")
+        return cls(url, frozenset(row.tile for row in written.collect()))
+
+    def compare(self, due: DataFrame, pick: Pick, schema: str) -> DataFrame:
+        """Hold each meeting of a ``low`` and a ``high`` tile, among ``only`` some series unless that is null."""
+
+        def hold(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            read = lru_cache(2)(self._read)
+            for low, high, only in (row.values() for batch in batches for row in batch.to_pylist()):
+                if {low, high} <= self.filled:
+                    members = pa.concat_tables(map(read, sorted({low, high})))
+                    members = members.filter(pc.is_in(members["series"], pa.array(only))) if only else members
+                    yield from pa.table(pick(_meet(members, low, high))).to_batches()
+
+        spread = due.repartition(full_parallelism(due.sparkSession), "low", "high").sortWithinPartitions("low")
+        return spread.select("low", "high", "only").mapInArrow(hold, schema)
+
+    def _read(self, tile: int) -> pa.Table:
+        file_system, folder = task_file_system(self.url)
+        with file_system.open_input_file(f"{folder}/{tile}.arrow") as file:
+            return pa.ipc.open_file(file).read_all()
+
+
+def compare_within(vectors: DataFrame, pick: Pick, schema: str, within: Sequence[str]) -> DataFrame:
+    """Per group, send each vector's ``tile`` to meet all the ``meets`` tiles of its group.
+
+    This suits very many small groups, which mostly are one tile and would not be worth a file each.
     """
     copies = assign(vectors, {"other": "explode(sequence(0, meets - 1))"})
-    meetings = assign(copies, {"low": "least(tile, other)", "high": "greatest(tile, other)"})
+    paired = assign(copies, {"low": "least(tile, other)", "high": "greatest(tile, other)"})
 
     def compare(members: pa.Table) -> pa.Table:
-        members = members.sort_by("series")
-        tile, low, high = members["tile"].to_numpy(), members["low"][0].as_py(), members["high"][0].as_py()
-        left, right, matrix = np.flatnonzero(tile == low), np.flatnonzero(tile == high), unpack(members)
-        once = (left[:, None] <= right) | (low != high)
-        return pa.table(pick(TilePair(members, left, right, co_moments(matrix[left], matrix[right]), once)))
+        return pa.table(pick(_meet(members, members["low"][0].as_py(), members["high"][0].as_py())))
 
     meeting = quoted([*within, "low", "high"])
-    members = meetings.select(*meeting, "tile", "series", "days", "returns")
-    spread = members.repartition(full_parallelism(vectors.sparkSession), *meeting)
+    spread = paired.select(*meeting, *_MEMBER).repartition(full_parallelism(vectors.sparkSession), *meeting)
     return spread.groupBy(*meeting).applyInArrow(compare, schema)
+
+
+def _meet(members: pa.Table, low: int, high: int) -> TilePair:
+    members = members.sort_by("series")
+    tile, matrix = members["tile"].to_numpy(), unpack(members)
+    left, right = np.flatnonzero(tile == low), np.flatnonzero(tile == high)
+    once = (left[:, None] <= right) | (low != high)
+    return TilePair(members, left, right, co_moments(matrix[left], matrix[right]), once)

@@ -2,6 +2,7 @@
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import pytest
 
 from quotemill.operators import peers, target
@@ -85,6 +86,21 @@ def test_hashing_finds_pairs_near_the_threshold_whatever_their_histories(spark):
     assert [row.correlation for row in found] == pytest.approx([strong[row[:2]] for row in found])
 
 
+@pytest.mark.parametrize(
+    ("lacking", "partner_lacking"), [(slice(600, None), slice(500)), (slice(20, 550), slice(600, 1070))]
+)
+def test_hashing_finds_pairs_that_share_few_of_their_days(spark, lacking, partner_lacking):
+    draw, days, count = np.random.default_rng(0), 1094, 4200
+    series = np.repeat(draw.normal(size=(count // 2, days)), 2, axis=0) + 0.42 * draw.normal(size=(count, days))
+    series[0::2, lacking] = series[1::2, partner_lacking] = np.nan
+    vectors = spark.createDataFrame(pa.table({"series": [f"{n:04}" for n in range(count)], "returns": list(series)}))
+    rows = vectors.repartition(4).selectExpr("series", "posexplode(returns)")
+    returns = rows.selectExpr("series", "date_from_unix_date(pos) AS quote_date", "nanvl(col, NULL) AS log_return")
+    found = strong_pairs(returns).collect()
+    assert all(int(row.series_a) // 2 == int(row.series_b) // 2 for row in found)
+    assert len({row.series_a for row in found}) == len(found) >= 0.99 * count / 2
+
+
 def test_without_a_target_nothing_is_shared(returns):
     for result in (target.rolling_correlation(returns, "absent"), target.lead_lag(returns, "absent")):
         assert result.select("shared_days", "correlation").distinct().collect() == [(0, None)]

@@ -4,6 +4,8 @@ import re
 
 import pytest
 
+from quotemill.functions.sql import aggregate
+from quotemill.operators import joins
 from quotemill.queries import correlations, exports, features, gaps, intraday, scaling
 
 
@@ -26,6 +28,9 @@ def nodes(plan: str) -> list[str]:
         (features.features_from_saved_panel, 1, 1),
         (features.build_wide_features, 1, 1),
         (features.build_custom_features, 2, 1),
+        (features.latest_feature_rows, 1, 1),
+        (features.build_complete_day_features, 1, 1),
+        (scaling.scale_new_quotes, 1, 0),
         (features.ewma_sweep, 1, 1),
         (features.nonfinite_feature_report, 1, 0),
         (features.daily_volatility_leaders, 2, 0),
@@ -59,6 +64,24 @@ def test_nothing_is_crossed_or_gathered_in_one_partition(plan_of, query):
     assert not re.search("CartesianProduct|NestedLoop|SinglePartition|BatchEvalPython", plan_of(query))
 
 
+def test_complete_days_are_found_once_and_joined_by_key(plan_of):
+    plan = plan_of(features.build_complete_day_features)
+    assert nodes(plan).count("Scan") == 3 and "array_contains" not in plan
+
+
+@pytest.mark.parametrize("query", [intraday.prior_close_lookup, scaling.scale_new_quotes])
+def test_lookups_count_their_keys_on_the_raw_scan(spark, odd_tables, monkeypatch, capsys, query):
+    monkeypatch.setattr(joins, "aggregate", lambda rows, *rest: rows.explain() or aggregate(rows, *rest))
+    query(spark, odd_tables.folder)
+    counted = capsys.readouterr().out
+    assert "Scan" in counted and "Exchange" not in counted
+
+
+def test_tiles_meet_without_shuffling_their_vectors(plan_of):
+    for query in (correlations.top_correlated_peers, correlations.approx_correlated_pairs):
+        assert "returns#" not in plan_of(query)
+
+
 def test_only_the_needed_field_is_read(plan_of):
     assert "ReadSchema: struct<series:string,quote_date:date,high_price:double>" in plan_of(features.volatility_history)
 
