@@ -37,9 +37,9 @@ def cluster_series(returns: DataFrame, clusters: int = 12, min_returns: int = MI
         successors = np.vstack([means[sizes > 0], *_strays(matrix, centres, means, clusters - (sizes > 0).sum())])
         next_means, next_sizes, moved = _step(matrix, successors, centres)
         if sizes.all() and len(successors) == len(centres) and moved <= SETTLED * matrix.series_count:
-            break
+            return _label(matrix, centres, means)
         centres, means, sizes = successors, next_means, next_sizes
-    return _label(matrix, centres, means)
+    raise ArithmeticError(f"the clusters did not settle in {MAX_STEPS} steps")
 
 
 def _first_centres(matrix: ReturnMatrix, clusters: int) -> np.ndarray:

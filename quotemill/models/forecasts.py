@@ -1,18 +1,17 @@
 """Forecasters for the next price and for coming volatility.
 
 Both are linear models on features that carry no price scale, so one model is pooled over all series.
-MLlib fits it in a single pass; what it learns is a few numbers, which SQL expressions then apply.
+One aggregate fits it; what it learns is a few numbers, which SQL expressions then apply.
 """
 
 import json
 import math
+import warnings
 from collections.abc import Mapping, Sequence
 from dataclasses import asdict, dataclass
 from datetime import date
 
 import numpy as np
-from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -28,8 +27,8 @@ from quotemill.timeline import DAILY, EARLIER, SO_FAR
 HORIZON = 20
 WARM_UP_RETURNS = 50
 
-# Below this many training rows nothing is learned, and the past simply stands in for the future.
-MIN_TRAINING_ROWS = 200
+# Every fit starts from a prior, in which the past stands in for the future. It weighs like this many rows.
+PRIOR_ROWS = 20
 
 # Returns count as at most this many typical ones, so that a bad print does not distort later forecasts.
 MAX_MOVE = 15.0
@@ -45,13 +44,19 @@ class LinearModel:
     intercept: float
     weights: Mapping[str, float]
 
-    @classmethod
-    def fit(cls, rows: DataFrame, features: Sequence[str], label: str, shrinkage: float) -> "LinearModel":
-        inputs = rows.select(array_to_vector(F.array(*features)).alias("features"), label)
-        fitted = LinearRegression(labelCol=label, regParam=shrinkage, solver="normal").fit(inputs)
+    def fit(self, rows: DataFrame, label: str, shrinkage: float) -> "LinearModel":
+        """Ridge regression towards this model, which counts as ``PRIOR_ROWS`` rows and ``shrinkage`` of the others."""
+        terms = ["1D", *self.weights]
+        products = [f"coalesce(sum({a} * {b}), 0)" for a in terms for b in (*terms, f"({label} - {self.prediction})")]
+        sums = np.array(rows.selectExpr(*products).first()).reshape(len(terms), -1)
+        gram, count = sums[:, :-1], sums[0, 0]
+        if not count:
+            warnings.warn("there is nothing to train on, so the model is its prior", stacklevel=3)
+        scatter = gram.diagonal() - gram[0] ** 2 / max(count, 1)
+        steps = np.linalg.solve(gram + np.diag(PRIOR_ROWS + shrinkage * scatter), sums[:, -1])
         # Sums vary in their last digits with the order of the tasks; a model should not.
-        weights = np.append(fitted.intercept, fitted.coefficients.toArray()).round(8).tolist()
-        return cls(weights[0], dict(zip(features, weights[1:])))
+        weights = (steps + [self.intercept, *self.weights.values()]).round(8).tolist()
+        return LinearModel(weights[0], dict(zip(self.weights, weights[1:])))
 
     @property
     def prediction(self) -> str:
@@ -118,22 +123,22 @@ def train_price_model(panel: DataFrame, before: date, model_path: str, coverage:
         raise ValueError("coverage must lie between 0 and 1")
     features = ["last", "week", "month"]
     rows = materialize(_price_features(panel.where(f"quote_date < DATE '{before}'")).select(*features, "move"))
-    if rows.count() < MIN_TRAINING_ROWS:
-        laplace_reach = -math.log(1 - coverage)
-        model = PriceModel(LinearModel(0.0, {}), -laplace_reach, laplace_reach)
-    else:
-        drift = LinearModel.fit(rows, features, "move", shrinkage=1.0)
-        tail = (1 - coverage) / 2
-        lower, upper = _quantiles(rows, f"move - {drift.prediction}", [tail, 1 - tail])
-        model = PriceModel(drift, min(lower, 0.0), max(upper, 0.0))
+    drift = LinearModel(0.0, dict.fromkeys(features, 0.0)).fit(rows, "move", shrinkage=1.0)
+    tail = (1 - coverage) / 2
+    lower, upper = _quantiles(rows, f"move - {drift.prediction}", [tail, 1 - tail])
+    model = PriceModel(drift, min(lower, 0.0), max(upper, 0.0))
     model.save(panel.sparkSession, model_path)
     return model
 
 
 def _quantiles(rows: DataFrame, error: str, shares: Sequence[float]) -> list[float]:
-    """Quantiles from a histogram of about 3,000 bins, which unlike a sketch is the same on every run."""
-    binned = assign(rows, {"bin": f"rint(100 * greatest({-MAX_MOVE}, least({MAX_MOVE}, {error}))) / 100"})
-    bins, counts = np.array(sorted(aggregate(binned, ["bin"], {"rows": "count(*)"}).collect())).T
+    """Quantiles from a histogram, which unlike a sketch is the same on every run. Its prior is a Laplace density."""
+    reach = round(100 * MAX_MOVE)
+    bins = np.arange(-reach, reach + 1) / 100
+    counts = PRIOR_ROWS * np.exp(-np.abs(bins)) / 200
+    binned = assign(rows, {"bin": f"int(rint(100 * greatest({-MAX_MOVE}, least({MAX_MOVE}, {error})))) + {reach}"})
+    for row in aggregate(binned, ["bin"], {"rows": "count(*)"}).collect():
+        counts[row.bin] += row.rows
     return bins[np.searchsorted(counts.cumsum(), np.multiply(shares, counts.sum()))].tolist()
 
 
@@ -183,11 +188,9 @@ def train_volatility_model(panel: DataFrame, before: date) -> LinearModel:
     """Learn how volatility returns to a series' usual level, from the prices ahead of ``before`` alone."""
     history = _volatility_features(panel.where(f"quote_date < DATE '{before}'"))
     labelled = history.selectExpr(*_VOLATILITY_FEATURES, "ln(try_divide(future_std, level)) AS outcome")
+    prior = LinearModel(0.0, dict.fromkeys(_VOLATILITY_FEATURES, 0.0) | {"size_10": 0.5, "size_ever": -0.5})
     # An outcome this far off is a bad print or a frozen price, which nothing could have foretold.
-    rows = materialize(labelled.where("abs(outcome) < 2"))
-    if rows.count() < MIN_TRAINING_ROWS:
-        return LinearModel(0.0, {"size_10": 0.5, "size_ever": -0.5})
-    return LinearModel.fit(rows, _VOLATILITY_FEATURES, "outcome", shrinkage=0.01)
+    return prior.fit(labelled.where("abs(outcome) < 2"), "outcome", shrinkage=0.01)
 
 
 def forecast_volatilities(panel: DataFrame, since: date, model: LinearModel) -> DataFrame:

@@ -4,12 +4,14 @@ import numpy as np
 from pyspark.sql import DataFrame
 
 from quotemill.functions import ieee
+from quotemill.functions.names import flag_name
 from quotemill.functions.sql import aggregate, assign
 from quotemill.kernels.regimes import MAX_MOVE, turbulence
 from quotemill.operators.by_series import map_series
-from quotemill.operators.gaps import estimate, with_neighbours
+from quotemill.operators.gaps import estimate, flag_nulls, with_neighbours
 from quotemill.operators.joins import join_lookup
 from quotemill.operators.returns import quote_returns
+from quotemill.schema import FIELDS
 from quotemill.sources.scratch import materialize
 from quotemill.timeline import DAILY, SO_FAR, WHOLE_SERIES, Timeline
 
@@ -43,7 +45,7 @@ def label_regimes(panel: DataFrame, min_returns: int = 200) -> DataFrame:
 
 
 def fill_by_regime(panel: DataFrame, peer_groups: DataFrame) -> DataFrame:
-    """Fill inner price gaps along the path that a series' peers took meanwhile.
+    """Fill the inner gaps of every field along the path that a series' peers took meanwhile.
 
     ``peer_groups`` has series and cluster_no. Each group's daily move is divided into calm and turbulent
     spells, which are thus known even while one series is halted. Per series and regime the model learns
@@ -51,19 +53,21 @@ def fill_by_regime(panel: DataFrame, peer_groups: DataFrame) -> DataFrame:
     that follow from the peers. What is still missing to the next known price is shared out by variance,
     so turbulent trading days take most of it, and days on which no peer trades take almost none.
 
-    Gaps beside a price that is not positive are filled linearly. Like all interpolation, this looks ahead.
+    All prices follow the path of the close. Volume follows no move, but shares out its change in the same way.
+    Gaps beside a value that is not positive are filled linearly. Like all interpolation, this looks ahead.
     """
-    grouped = _standard_moves(panel).join(peer_groups.select("series", "cluster_no"), "series", "left")
+    fields = [field for field in FIELDS if field in panel.columns]
+    grouped = _standard_moves(panel, fields).join(peer_groups.select("series", "cluster_no"), "series", "left")
     moves = materialize(grouped.fillna(UNGROUPED, "cluster_no"))
     with_peers = join_lookup(moves, _group_days(moves), ["cluster_no", "quote_date"], ["series"])
-    return _bridge_gaps(_learn_paths(DAILY.spread(with_peers)))
+    return _bridge_gaps(_learn_paths(DAILY.spread(with_peers)), fields)
 
 
-def _standard_moves(panel: DataFrame) -> DataFrame:
+def _standard_moves(panel: DataFrame, fields: list[str]) -> DataFrame:
     """Add each quote's one-day ``move``, in units of its series' ``typical_move``."""
     usable = f"price > 0 AND {ieee.is_finite('price')}"
     logs = DAILY.spread(panel).selectExpr(
-        *DAILY.columns, "price", f"if({usable}, ln(price), NULL) AS level", f"if({usable}, quote_date, NULL) AS day"
+        *DAILY.columns, *fields, f"if({usable}, ln(price), NULL) AS level", f"if({usable}, quote_date, NULL) AS day"
     )
     days_apart = f"datediff(day, lag(day) IGNORE NULLS {DAILY.over()})"
     step = f"if({days_apart} <= {MAX_STEP_DAYS}, level - lag(level) IGNORE NULLS {DAILY.over()}, NULL)"
@@ -71,7 +75,7 @@ def _standard_moves(panel: DataFrame) -> DataFrame:
     # A geometric mean, which a misplaced decimal point hardly moves.
     scaled = assign(steps, {"typical_move": f"exp(avg(ln(abs(step))) {DAILY.over(WHOLE_SERIES)})"})
     move = f"sign(step) * least(coalesce(abs(step) / typical_move, 0), {2 * MAX_MOVE}) AS move"
-    return scaled.selectExpr(*DAILY.columns, "price", "typical_move", move)
+    return scaled.selectExpr(*DAILY.columns, *fields, "typical_move", move)
 
 
 def _group_days(moves: DataFrame) -> DataFrame:
@@ -114,15 +118,19 @@ def _learn_paths(rows: DataFrame) -> DataFrame:
     )
 
 
-def _bridge_gaps(rows: DataFrame) -> DataFrame:
-    """Follow the learned path through each gap, bent so that it meets the known price at the far end."""
-    known = {f"known_{name}": f"if({ieee.is_finite('price')}, {name}, NULL)" for name in ("price", "followed", "clock")}
-    start_price, start_followed, start_clock = (estimate(column, "ffill") for column in known)
-    end_price, end_followed, end_clock = (estimate(column, "bfill") for column in known)
-    shortfall = f"ln({end_price} / {start_price}) - ({end_followed} - {start_followed})"
-    share = f"(clock - {start_clock}) / ({end_clock} - {start_clock})"
-    path = f"{start_price} * exp(followed - {start_followed} + {share} * ({shortfall}))"
-    bridge = f"if({start_price} > 0 AND {end_price} > 0, {path}, {estimate('known_price', 'linear')})"
-    return with_neighbours(assign(rows, known), list(known)).selectExpr(
-        *DAILY.columns, f"coalesce(price, {bridge}) AS price", "tinyint(price IS NULL) AS price_was_null", "regime"
-    )
+def _bridge_gaps(rows: DataFrame, fields: list[str]) -> DataFrame:
+    """Follow the learned path through each gap, bent so that it meets the known value at the far end."""
+    known, fills = {}, {}
+    for field in fields:
+        followed = "0D" if field == "volume" else "followed"
+        marks = {f"known_{field}": field, f"followed_{field}": followed, f"clock_{field}": "clock"}
+        known |= {name: f"if({ieee.is_finite(field)}, {sql}, NULL)" for name, sql in marks.items()}
+        start, start_followed, start_clock = (estimate(column, "ffill") for column in marks)
+        end, end_followed, end_clock = (estimate(column, "bfill") for column in marks)
+        shortfall = f"ln({end} / {start}) - ({end_followed} - {start_followed})"
+        share = f"(clock - {start_clock}) / ({end_clock} - {start_clock})"
+        path = f"{start} * exp({followed} - {start_followed} + {share} * ({shortfall}))"
+        line = estimate(f"known_{field}", "linear")
+        fills[field] = f"coalesce({field}, if({start} > 0 AND {end} > 0, {path}, {line}))"
+    bridged = assign(flag_nulls(with_neighbours(assign(rows, known), list(known)), fields), fills)
+    return bridged.select(*DAILY.columns, *fields, *map(flag_name, fields), "regime")

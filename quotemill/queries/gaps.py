@@ -54,7 +54,7 @@ def fill_radial_basis(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def fill_regime_aware(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Inner price gaps filled from the moves of learned peer groups, in their calm or turbulent regime."""
+    """Inner gaps of all fields filled from the moves of learned peer groups, in their calm or turbulent regime."""
     panel = read_table(spark, data_dir, "saved_panel")
     return fill_by_regime(panel, cluster_series(daily_returns(panel)))
 

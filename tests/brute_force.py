@@ -95,3 +95,32 @@ def unit_vectors(returns: pd.DataFrame, min_returns=60) -> pd.DataFrame:
 def strong_pairs(returns: pd.DataFrame, threshold=0.7, min_shared=60) -> dict[tuple[str, str], float]:
     correlations = returns.corr(min_periods=min_shared)
     return {(a, b): r for a in correlations for b, r in correlations[a].items() if a < b and r >= threshold}
+
+
+def b_spline(t: float, knots: np.ndarray) -> float:
+    """The B-spline over some knots, by the recursion of Cox and de Boor."""
+    if len(knots) == 2:
+        return float(knots[0] <= t < knots[1])
+    rising, falling = (t - knots[0]) / (knots[-2] - knots[0]), (knots[-1] - t) / (knots[-1] - knots[1])
+    return rising * b_spline(t, knots[:-1]) + falling * b_spline(t, knots[1:])
+
+
+def local_curve(name: str, x: np.ndarray, y: np.ndarray, at: int) -> float:
+    """One hole's value: the line across its gap, plus a curve fitted to what four points a side leave of that line."""
+    left = np.searchsorted(x, at) - 1
+    near = np.arange(max(left - 3, 0), min(left + 5, len(x)))
+    line = np.poly1d(np.polyfit(x[left:][:2], y[left:][:2], 1))
+    rest, rows = y[near] - line(x[near]), np.append(x[near], at)
+    if name == "RADIAL_BASIS":
+        apart = np.abs(rows[:, None] - x[near])
+        bells = (1 + apart) * np.exp(-apart)
+        return line(at) + bells[-1] @ np.linalg.solve(bells[:-1], rest)
+    places = (rows - rows[0]) / (rows[-2] - rows[0])
+    if name == "CHEBYSHEV":
+        terms, stiffness = np.cos(np.arccos(2 * places - 1)[:, None] * np.arange(6)), 1e-3
+    else:
+        knots = [np.arange(first - 3, first + 2) / 3 for first in range(6)]
+        terms, stiffness = np.array([[b_spline(t, own) for own in knots] for t in places]), 1e-4
+    trust = 0.5 ** np.where(near <= left, left - near, near - left - 1)
+    system = np.vstack([terms[:-1] * trust[:, None], stiffness**0.5 * (x[left + 1] - x[left]) * np.eye(6)])
+    return line(at) + terms[-1] @ np.linalg.lstsq(system, np.append(rest * trust, np.zeros(6)))[0]

@@ -7,7 +7,7 @@ import pandas as pd
 import pytest
 
 from quotemill.functions.sql import assign
-from quotemill.models import forecasts, scalers
+from quotemill.models import clusters, forecasts, scalers
 from quotemill.models.clusters import cluster_series
 from quotemill.models.factors import principal_components
 from quotemill.models.regimes import fill_by_regime, label_regimes
@@ -156,6 +156,23 @@ def test_forecasts_never_see_the_future(spark, odd_tables, tmp_path):
         assert_same_table(rerun, original, rtol=0, atol=0)
 
 
+def test_one_more_training_row_hardly_changes_a_fit(spark):
+    rows = spark.range(2000).selectExpr("id", "sin(id) AS x", "3 * sin(id) AS y")
+    prior = forecasts.LinearModel(0.0, {"x": 1.0})
+    few, below, above, many = (prior.fit(rows.where(f"id < {n}"), "y", 0).weights["x"] for n in (5, 199, 200, 2000))
+    assert 1 < few < below <= above < below + 0.01 < many and many == pytest.approx(3, abs=0.05)
+    with pytest.warns(UserWarning, match="nothing to train on"):
+        assert prior.fit(rows.limit(0), "y", 0) == prior
+
+
+def test_clusters_that_do_not_settle_are_refused(spark, monkeypatch):
+    monkeypatch.setattr(clusters, "SETTLED", -1)
+    monkeypatch.setattr(clusters, "MAX_STEPS", 1)
+    with pytest.raises(ArithmeticError, match="did not settle"):
+        cluster_series(daily(spark, "log_return", a=np.sin(range(70)), b=np.cos(range(70))))
+
+
+@pytest.mark.filterwarnings("ignore:there is nothing to train on")
 def test_forecasts_work_without_any_training_rows(spark, tmp_path):
     panel = daily(spark, "price", a=np.exp(np.random.default_rng(0).normal(0, 0.01, 80).cumsum()), flat=[2] * 80)
     model = forecasts.train_price_model(panel, day(0), str(tmp_path / "model"))

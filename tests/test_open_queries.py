@@ -17,7 +17,7 @@ from quotemill.schema import FIELDS
 from quotemill.settings import Curve
 from quotemill.sources.tables import read_table
 from tests import brute_force
-from tests.support import assert_close, assert_same_table, columns_of
+from tests.support import assert_close, assert_same_table, columns_of, daily
 
 BY_ROW = ["series", "quote_date"]
 
@@ -47,13 +47,36 @@ def test_cubic_spline_matches_a_dense_solve(spark, tables):
     assert filled["price_was_null"] == [int(price is None) for price in saved["price"]]
 
 
+@pytest.mark.parametrize("query", [gaps.fill_b_spline, gaps.fill_chebyshev, gaps.fill_radial_basis])
+def test_local_curves_match_a_dense_solve(spark, tmp_path, query):
+    draw = np.random.default_rng(0)
+    prices, known = 100 + draw.normal(size=60).cumsum(), np.union1d([0, 59], draw.choice(60, 40))
+    panel = daily(spark, "price", a=[price if row in known else None for row, price in enumerate(prices)])
+    panel.write.parquet(str(tmp_path / "saved_panel.parquet"))
+    for hole in np.setdiff1d(np.arange(60), known):
+        prices[hole] = brute_force.local_curve(query.__name__.removeprefix("fill_").upper(), known, prices[known], hole)
+    assert_close(columns_of(query(spark, str(tmp_path)))["price"], prices)
+
+
+def test_compared_curves_report_their_errors_on_hidden_prices(spark, tmp_path):
+    prices, errors = 100 + np.random.default_rng(0).normal(size=30).cumsum(), []
+    daily(spark, "price", a=prices).write.parquet(str(tmp_path / "saved_panel.parquet"))
+    for hole in range(1, 29):
+        shown = np.flatnonzero((np.arange(30) - hole) % 5)
+        guesses = [np.interp(hole, shown, prices[shown])]
+        guesses += list(brute_force.natural_spline(shown, prices[shown], np.array([hole])))
+        guesses += [brute_force.local_curve(curve.name, shown, prices[shown], hole) for curve in list(Curve)[1:]]
+        errors.append(np.abs(np.array(guesses) - prices[hole]))
+    assert gaps.compare_curve_fills(spark, str(tmp_path)).first()[1:] == pytest.approx((28, *np.mean(errors, axis=0)))
+
+
 @pytest.mark.parametrize(
     "query", [gaps.fill_b_spline, gaps.fill_chebyshev, gaps.fill_radial_basis, gaps.fill_regime_aware]
 )
 def test_fitted_fills_close_inner_gaps_and_change_nothing_else(spark, tables, query):
     saved, filled = saved_columns(tables), columns_of(query(spark, tables.folder))
     assert [filled[key] for key in BY_ROW] == [saved[key] for key in BY_ROW]
-    for field in (field for field in FIELDS if field in filled):
+    for field in FIELDS:
         before, after = (np.array(table[field], dtype=object) for table in (saved, filled))
         was_null = np.array([value is None for value in before])
         knots = pd.Series(np.isfinite(before.astype(float))).groupby(saved["series"])
