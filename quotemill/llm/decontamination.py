@@ -75,7 +75,8 @@ def _leaks(docs: DataFrame, benchmark: DataFrame, rule: LeakRule) -> DataFrame:
     with workspace(docs.sparkSession) as keep:
         wanted = keep(_item_windows(benchmark, rule))
         matches = _document_windows(docs, wanted).join(wanted, "window")
-        matches = assign(matches, {"shift": "place - item_place", "span": "sequence(item_place, item_place + width - 1)"})
+        span = "sequence(item_place, item_place + width - 1)"
+        matches = assign(matches, {"shift": "place - item_place", "span": span})
 
         # The windows at one shift form one occurrence of the item, so the item's length bounds these lists.
         gathered = {

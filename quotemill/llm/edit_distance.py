@@ -62,7 +62,8 @@ def banded_distance(left: str, right: str, max_edits: int) -> str:
     step = _let("equal", matches, _let("level", level, advanced))
     walk = f"""aggregate(
         sequence(0, size(pair.columns) - 1),
-        named_struct('rises', {band - above}L, 'falls', {above}L, 'distance', abs(size(pair.rows) - size(pair.columns))),
+        named_struct(
+            'rises', {band - above}L, 'falls', {above}L, 'distance', abs(size(pair.rows) - size(pair.columns))),
         (state, place) -> if(state.distance > {max_edits}, state, {step})).distance"""
     return _let("pair", f"named_struct('rows', split({left}, ''), 'columns', split({right}, ''))", walk)
 

@@ -27,7 +27,9 @@ _FIRST_TYPE = "STRUCT<doc_key: BIGINT, text_hash: BIGINT>"
 _MATRIX_COLUMNS = 4096
 
 
-def jaccard_join(docs: DataFrame, search: PathSearch = PathSearch(), words: int = 5, block_sets: int = 512) -> DataFrame:
+def jaccard_join(
+    docs: DataFrame, search: PathSearch = PathSearch(), words: int = 5, block_sets: int = 512
+) -> DataFrame:
     """Report each document's ``n_links`` to similar ones, and the ``class_id`` of all that it is linked to in steps.
 
     Shingles are runs of ``words`` lower-cased words; a shorter text is one shingle. Two rows are linked if their

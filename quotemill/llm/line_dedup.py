@@ -81,7 +81,8 @@ def _buckets(suspects: DataFrame, max_edits: int, bucket_lines: int) -> DataFram
     """One row per line and ``bucket``. Lines that crowd a segment, as under a template, are parted by their letters."""
     lines = suspects.selectExpr(f"struct({', '.join(_PLACE)}) AS place", "line", "hits", "split(line, '') AS letters")
     refined = letter_class_keys("hit.key", "letters", max_edits)
-    buckets = f"transform(hits, hit -> struct(hit.indexed, if(hit.sharing > {bucket_lines}, {refined}, array(hit.key))))"
+    keys = f"if(hit.sharing > {bucket_lines}, {refined}, array(hit.key))"
+    buckets = f"transform(hits, hit -> struct(hit.indexed, {keys}))"
     lines = assign(lines, {"chars": "length(line)", "parity": letter_parity("letters"), "hits": buckets})
     carried = ["place", "line", "chars", "parity"]
     hits = lines.selectExpr(*carried, "inline_outer(hits) AS (indexed, buckets)")

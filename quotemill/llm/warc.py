@@ -100,7 +100,7 @@ def register(spark: SparkSession) -> None:
 
 
 class WarcSource(sources.DataSource):
-    """Reading takes the options ``maxPartitionBytes`` and ``minPartitions``, and writing ``level`` and ``fileBytes``."""
+    """The options are ``maxPartitionBytes`` and ``minPartitions`` to read, ``level`` and ``fileBytes`` to write."""
 
     @classmethod
     def name(cls) -> str:
@@ -242,4 +242,5 @@ def _encode(row: dict, now: str, level: int) -> bytes:
     if row.get("http_status") is not None:
         block = header_block(f"HTTP/1.1 {row['http_status']} ", dict(row.get("http_headers") or [])) + block
         defaults["content_type"] = "application/http; msgtype=response"
-    return record_bytes({field: row.get(name) or defaults.get(name) for name, field in HEADER_FIELDS.items()}, block, level)
+    fields = {field: row.get(name) or defaults.get(name) for name, field in HEADER_FIELDS.items()}
+    return record_bytes(fields, block, level)

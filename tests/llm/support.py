@@ -41,7 +41,8 @@ def odd_rows(first_id: int = 1000, long_words: int = 20_000) -> list[tuple]:
 
 def documents(spark, rows, clashing=()):
     """A table of (doc_id, text) rows. Each ``clashing`` name becomes an extra column that holds its own name."""
-    columns = {"doc_id": pa.array([row[0] for row in rows], "int64"), "text": pa.array([row[1] for row in rows], "string")}
+    ids, texts = [row[0] for row in rows], [row[1] for row in rows]
+    columns = {"doc_id": pa.array(ids, "int64"), "text": pa.array(texts, "string")}
     extras = ["row", "doc_key", "text_hash", "a.b", *clashing]
     return spark.createDataFrame(pa.table(columns | {name: pa.array([name] * len(rows), "string") for name in extras}))
 

@@ -73,7 +73,8 @@ def test_odd_rows_and_endless_words_equal_the_library(spark, library):
 def test_decoding_skips_null_and_unknown_ids(spark, library):
     rows = [(1, None), (2, []), (None, [320, None, -1, 49_407, 49_408, 2**40, 65])]
     decoded = decode_documents(spark.createDataFrame(rows, "doc_id BIGINT, ids ARRAY<BIGINT>"), PATH)
-    assert as_tuples(decoded) == [(1, ""), (2, ""), (None, library.decode([320, 49_407, 65], skip_special_tokens=False))]
+    known = library.decode([320, 49_407, 65], skip_special_tokens=False)
+    assert as_tuples(decoded) == [(1, ""), (2, ""), (None, known)]
 
 
 def test_other_kinds_of_tokenizer_are_refused(spark):

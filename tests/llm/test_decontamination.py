@@ -7,7 +7,7 @@ from quotemill.llm.decontamination import LeakRule, decontaminate, flag_contamin
 from tests.llm.support import as_tuples, documents, in_order, odd_rows, prose, stored_rows
 
 # Questions made up for the tests.
-QUESTION = "{} carries {} {} of sand to the old mill, where {} takes away {} {} of it. How much sand does {} still carry?"
+QUESTION = "{} carries {} {} of sand to the old mill, where {} takes away {} {} of it. How much does {} still carry?"
 ORIGINAL = QUESTION.format("Alice", 12, "kg", "Bob", 5, "kg", "Alice")
 ITEMS = [(1, ORIGINAL), (1, ORIGINAL), (2, "name the largest gas planet"), (3, "1 + 2 * 3 - 4 / 5 + 6 * 7 - 8 = 9")]
 ODD_ITEMS = [(4, None), (5, ""), (6, "one"), (None, "which river runs through the grey valley at dusk")]
@@ -44,7 +44,8 @@ def test_reparameterised_questions_are_caught_only_with_consistent_slots(spark):
 
 def test_leaks_go_wherever_they_lie_but_never_span_documents(spark):
     long = prose(random.Random(0), 50_000) + " " + ORIGINAL
-    rows = [(1, "name the largest"), (2, "gas planet"), (3, long), (3, long), (3, "clean"), (None, ORIGINAL * 200), (None, None)]
+    rows = [(1, "name the largest"), (2, "gas planet"), (3, long), (3, long), (3, "clean")]
+    rows += [(None, ORIGINAL * 200), (None, None)]
     docs = documents(spark, rows).coalesce(1)
     kept = decontaminate(docs, benchmark(spark, ITEMS))
     assert kept.columns == docs.columns

@@ -56,9 +56,11 @@ def test_the_query_equals_brute_force(spark, data_set):
 def test_runs_reach_the_target_recall_right_at_the_threshold(recall):
     search, pairs = PathSearch(recall=recall), 3000
     tokens = np.random.default_rng(0).integers(0, 2**64, (pairs, 50), np.uint64)
-    left, right = (search.sample_tokens(side.ravel(), np.arange(pairs) * 45) for side in (tokens[:, :45], tokens[:, 5:]))
+    starts = np.arange(pairs) * 45
+    left, right = (search.sample_tokens(side.ravel(), starts) for side in (tokens[:, :45], tokens[:, 5:]))
     shared_paths = (left == right).reshape(pairs, search.runs, search.depth).all(axis=2).sum(axis=1)
-    assert np.mean((shared_paths > search.spare_runs) & ((left == right).sum(axis=1) >= search.least_agreement)) >= recall
+    agreed = (left == right).sum(axis=1)
+    assert np.mean((shared_paths > search.spare_runs) & (agreed >= search.least_agreement)) >= recall
 
 
 def test_one_row_of_each_class_stays_with_its_columns(spark):

@@ -32,7 +32,8 @@ def brute_force(rows, max_edits, min_chars):
         kept, lines, exact, near = [], 0, 0, 0
         for line in (text or "").split("\n"):
             bare = line.strip(" \t\r\x0b\x0c")
-            rivals = [other for other in earlier if abs(len(other) - len(bare)) <= max_edits and len(other) >= min_chars]
+            lengths = range(max(min_chars, len(bare) - max_edits), len(bare) + max_edits + 1)
+            rivals = [other for other in earlier if len(other) in lengths]
             if bare and bare in earlier:
                 exact += 1
             elif len(bare) >= min_chars and any(distance(bare, other) <= max_edits for other in rivals):
@@ -50,7 +51,7 @@ def test_the_banded_distance_equals_the_full_matrix(spark, max_edits):
     texts = ["".join(draw.choices("aab", k=draw.choice([1, 2, 5, 9, 80]))) for _ in range(600)]
     pairs = [(text, edited(draw, text, draw.randint(0, 2 * max_edits + 2))) for text in texts]
     pairs = [(a, b) for a, b in pairs if b and abs(len(a) - len(b)) <= max_edits]
-    found = spark.createDataFrame(pairs, ["a", "b"]).selectExpr("a", "b", banded_distance("a", "b", max_edits)).collect()
+    found = spark.createDataFrame(pairs, ["a", "b"]).selectExpr("*", banded_distance("a", "b", max_edits)).collect()
     assert [min(d, max_edits + 1) for *_, d in found] == [min(distance(a, b), max_edits + 1) for a, b, _ in found]
 
 
@@ -68,11 +69,13 @@ def test_removed_lines_equal_brute_force_however_buckets_are_split(spark, max_ed
 
 def test_null_ids_repeated_rows_long_lines_and_clashing_columns(spark):
     long = prose(random.Random(1), 20_000, 20_000)
-    rows = [(None, "x\nlast"), (2, f"x\n {long[:500]}#{long[501:]}!\r\nz"), (1, f"x\n{long}"), (1, f"x\n{long}"), (1, "y")]
+    near = f"{long[:500]}#{long[501:]}!"
+    rows = [(None, "x\nlast"), (2, f"x\n {near}\r\nz"), (1, f"x\n{long}"), (1, f"x\n{long}"), (1, "y")]
     docs = documents(spark, rows, ["line", "lines", "near", "N_LINES"])
     result = dedup_lines(docs)
     first = (1, f"x\n{long}", 2, 0, 0)
-    assert as_tuples(result, *COLUMNS) == in_order([first, first, (1, "y", 1, 0, 0), (2, "z", 3, 1, 1), (None, "last", 2, 1, 0)])
+    expected = [first, first, (1, "y", 1, 0, 0), (2, "z", 3, 1, 1), (None, "last", 2, 1, 0)]
+    assert as_tuples(result, *COLUMNS) == in_order(expected)
     assert result.columns == [*docs.columns[:-1], *COLUMNS[2:]]
     assert result.first()[2:9] == tuple(docs.columns[2:9])
 

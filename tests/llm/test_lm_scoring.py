@@ -38,7 +38,8 @@ def assert_base_figures(found, rows, is_training):
     total, expected = counts.total(), []
     for (doc_id, _), text in zip(rows, texts):
         base = sum(math.log10((counts[token] + 1) / (total + len(counts) + 1)) for token in text)
-        expected.append((doc_id, not is_training(doc_id), len(text), sum(token in counts for token in text), total, base))
+        known = sum(token in counts for token in text)
+        expected.append((doc_id, not is_training(doc_id), len(text), known, total, base))
     found, expected = (sorted(side, key=lambda row: repr(row[:5])) for side in (found, expected))
     assert [row[:5] for row in found] == [row[:5] for row in expected]
     assert [row[5] for row in found] == pytest.approx([row[5] for row in expected], rel=1e-10)
@@ -57,7 +58,8 @@ def test_gradients_equal_finite_differences(network):
     draw = np.random.default_rng(1)
     window = (*draw.integers(0, 12, (2, 6, 5)), draw.normal(size=(5, 4)))
     nudges = 1e-6 * np.eye(len(network.weights))
-    losses = [[replace(network, weights=network.weights + n).backpropagate(*window)[0] for n in side] for side in (nudges, -nudges)]
+    trials = network.weights + nudges, network.weights - nudges
+    losses = [[replace(network, weights=weights).backpropagate(*window)[0] for weights in side] for side in trials]
     assert (window[0] == 0).any()
     np.testing.assert_allclose(network.backpropagate(*window)[1], np.subtract(*losses) / 2e-6, atol=1e-7)
 

@@ -27,7 +27,8 @@ def test_counts_of_odd_rows_equal_plain_counting(spark):
     rows = [*enumerate(texts), *odd_rows()]
     docs = documents(spark, rows, ["words", "kept", "n_words"]).selectExpr("*", "string(NULL) AS lang", "'' AS source")
     judged = judge_quality(docs)
-    assert as_tuples(judged, "doc_id", *COUNTS, "base_failed") == in_order((id_, *plain_counts(text)) for id_, text in rows)
+    expected = [(doc_id, *plain_counts(text)) for doc_id, text in rows]
+    assert as_tuples(judged, "doc_id", *COUNTS, "base_failed") == in_order(expected)
     assert judged.where("kept IS NULL OR kept AND base_failed").isEmpty()
     kept = filter_quality(docs)
     assert kept.columns == docs.columns and as_tuples(kept, "doc_id") == as_tuples(judged.where("kept"), "doc_id")

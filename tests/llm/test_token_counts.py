@@ -36,7 +36,8 @@ def test_an_empty_table_and_malformed_text(spark):
     path = tokenizer_path(queries.PIECE_BPE)
     assert count_tokens(documents(spark, []), path).isEmpty()
     malformed = spark.sql("SELECT 1L AS doc_id, string(X'61FF') AS text")
-    assert count_tokens(malformed, path).first() == (1, 2, whole_text_counts([(1, "a" + chr(0xFFFD))], queries.PIECE_BPE)[0][2])
+    [(_, _, n_tokens)] = whole_text_counts([(1, "a\N{REPLACEMENT CHARACTER}")], queries.PIECE_BPE)
+    assert count_tokens(malformed, path).first() == (1, 2, n_tokens)
 
 
 def test_the_query_equals_the_library(spark, data_set):

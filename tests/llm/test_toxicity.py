@@ -20,9 +20,11 @@ LABELS = "doc_id BIGINT, toxic INT"
 @pytest.fixture(scope="module")
 def model(spark):
     draw = random.Random(0)
-    sentences = [f"{prose(draw, 4)[:-1]} {draw.choice(INSULTS) * (number % 4 == 0)} {prose(draw, 4)}" for number in range(600)]
-    labels = [*((number, int(number % 4 == 0)) for number in range(600)), (0, 1), (None, 1), (1000, 1), (1003, None), (9999, 1)]
-    return train_toxicity(documents(spark, [*enumerate(sentences), *odd_rows()], ["toxic"]), spark.createDataFrame(labels, LABELS))
+    labels = [(number, int(number % 4 == 0)) for number in range(600)]
+    sentences = [f"{prose(draw, 4)[:-1]} {draw.choice(INSULTS) * toxic} {prose(draw, 4)}" for _, toxic in labels]
+    labels += [(0, 1), (None, 1), (1000, 1), (1003, None), (9999, 1)]
+    docs = documents(spark, [*enumerate(sentences), *odd_rows()], ["toxic"])
+    return train_toxicity(docs, spark.createDataFrame(labels, LABELS))
 
 
 def test_the_kernel_equals_listing_all_subsequences():
@@ -50,7 +52,8 @@ def test_the_machine_reaches_the_widest_margin():
 def test_disguised_and_buried_insults_are_caught(spark, model):
     draw = random.Random(1)
     forms = ["BLOCKHEAD!", "blockxhead", "nincoompooop", "scoundrl", "d.i.m.w.i.t", "d i m w i t", "sco*und-rel"]
-    texts = [*(f"{prose(draw, 30)} {form} {prose(draw, 30)}" for form in forms), prose(draw, 30_000, 30_000) + " dimwit"]
+    texts = [f"{prose(draw, 30)} {form} {prose(draw, 30)}" for form in forms]
+    texts.append(prose(draw, 30_000, 30_000) + " dimwit")
     scored = score_toxicity(documents(spark, list(enumerate(texts))), model)
     assert as_tuples(scored, "doc_id", "predicted") == [(number, 1) for number in range(len(texts))]
 
@@ -65,7 +68,8 @@ def test_odd_rows_are_clean(spark, model):
 @pytest.mark.parametrize(("labels", "predicted"), [([], 0), ([(1, 0)], 0), ([(1, 1)], 1)])
 def test_one_class_or_none(spark, labels, predicted):
     docs = documents(spark, [(1, "you dimwit")])
-    assert score_toxicity(docs, train_toxicity(docs, spark.createDataFrame(labels, LABELS))).first().predicted == predicted
+    trained = train_toxicity(docs, spark.createDataFrame(labels, LABELS))
+    assert score_toxicity(docs, trained).first().predicted == predicted
 
 
 def test_the_query_is_accurate_on_held_out_documents(spark, data_set):

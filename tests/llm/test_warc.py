@@ -80,8 +80,9 @@ def test_damaged_files_are_refused(content):
 @pytest.mark.parametrize("level", [0, 6])
 def test_payloads_survive_a_round_trip_over_many_files(spark, tmp_path, level):
     payloads = [b"", b"\r\n\r\n", b"".join(FOREIGN), gzip.compress(FOREIGN[0]), random.Random(0).randbytes(3_000_000)]
-    rows = [(f"http://é.example/{number}", status, payload) for number, payload in enumerate(payloads) for status in (None, 200)]
-    write_warc(spark.createDataFrame(rows, "target_uri STRING, http_status INT, payload BINARY"), str(tmp_path), level, 500)
+    rows = [(f"http://é.example/{len(payload)}", status, payload) for payload in payloads for status in (None, 200)]
+    records = spark.createDataFrame(rows, "target_uri STRING, http_status INT, payload BINARY")
+    write_warc(records, str(tmp_path), level, file_bytes=500)
     (tmp_path / "lost-attempt.warc.draft").write_bytes(FOREIGN[0])
     assert as_tuples(read_warc(spark, str(tmp_path)), "target_uri", "http_status", "payload") == in_order(rows)
     assert all(gzip.decompress(file.read_bytes()).startswith(b"WARC/1.1\r\n") for file in tmp_path.glob("*.gz"))
