@@ -129,23 +129,16 @@ def _with_shingles(docs: DataFrame, neighbours: DataFrame, words: int) -> DataFr
 
 
 def _exact_links(members: DataFrame, threshold: float, block_sets: int, keep: Keep) -> DataFrame:
-    """Rows of a set's ``first`` document, a ``root`` that it is connected to, and part of its ``n_links``.
-
-    Jaccard distance obeys the triangle inequality, so the sets within half the allowed distance of a large
-    neighbourhood's consensus are all linked. They form its core, and only the others need comparing.
-    """
+    """Rows of a set's ``first`` document, a ``root`` that it is connected to, and part of its ``n_links``."""
 
     def blocks(among: str) -> str:
         shingles = f"sum(if({among}, shingle_count, 0))"
         return f"greatest(ceil(count_if({among}) / {block_sets}), ceil({shingles} / {BLOCK_SHINGLES}))"
 
-    members = assign(members, {"shingle_count": "size(shingles)"})
+    members = assign(members, {"shingle_count": "size(shingles)", "core": "false"})
     large = keep(aggregate(members, ["hood"], {"blocks": blocks("true")}).where("blocks > 1"))
-    voters = members.join(large, "hood").where("pmod(xxhash64(first), blocks) = 0").select("hood", "shingles")
-    centres = keep(voters.groupBy("hood").applyInArrow(_consensus, "hood BIGINT, centre ARRAY<BIGINT>"))
-    compared = assign(members.join(centres, "hood", "left"), {"common": "size(array_intersect(shingles, centre))"})
-    close = f"common > {literal((1 + threshold) / 2)} * (shingle_count + size(centre) - common) + 1e-6"
-    members = keep(assign(compared, {"core": f"coalesce({close}, false)"}).drop("centre", "common"))
+    if not large.isEmpty():
+        members = keep(_sort_out(members, large, threshold, keep))
 
     layout = {
         "rim_blocks": blocks("NOT core"),
@@ -163,6 +156,31 @@ def _exact_links(members: DataFrame, threshold: float, block_sets: int, keep: Ke
     return rim_links.union(placed.where("core").selectExpr("first", "core_root", "core_copies - copies"))
 
 
+def _sort_out(members: DataFrame, large: DataFrame, threshold: float, keep: Keep) -> DataFrame:
+    """Settle most sets of the ``large`` neighbourhoods in linear time, exactly, and leave the rest to the tiles.
+
+    Jaccard distance obeys the triangle inequality, so the sets within half the allowed distance of a consensus
+    are all linked; they are marked as ``core``. Sets that only share a template have too many shingles of their
+    ``own`` to be linked at all, and are dropped.
+    """
+    voters = members.join(large, "hood").where("pmod(xxhash64(first), blocks) = 0").select("hood", "shingles")
+    centres = keep(voters.groupBy("hood").applyInArrow(_consensus, "hood BIGINT, centre ARRAY<BIGINT>"))
+    apart = {"apart": "array_except(shingles, centre)", "centre": "size(centre)"}
+    compared = keep(assign(members.join(centres, "hood", "left"), apart))
+
+    strays = compared.selectExpr("hood", "first.*", "explode(apart) AS shingle")
+    holders = aggregate(strays, ["hood", "shingle"], {"own": "count(*)"} | {name: f"max({name})" for name in KEY})
+    marks = holders.where("own = 1").selectExpr("hood", f"{_FIRST} AS first", "own")
+    marks = marks.union(compared.selectExpr("hood", "first", "0"))
+    owned = keep(aggregate(marks, ["hood", "first"], {"own": "sum(own)"}))
+    bounds = owned.join(keep(aggregate(owned, ["hood"], {"least_own": "min(own)"})), "hood").drop("hood")
+
+    hopeful = f"(shingle_count - own) / (shingle_count + least_own) >= {literal(float(threshold))}"
+    close = f"shingle_count - size(apart) > {literal((1 + threshold) / 2)} * (centre + size(apart)) + 1e-6"
+    marked = assign(compared.join(bounds, "first").where(hopeful), {"core": f"apart IS NOT NULL AND {close}"})
+    return marked.select(members.columns)
+
+
 def _consensus(voters: pa.Table) -> pa.Table:
     """The shingles that most of one block have. Any centre gives exact results; a typical one saves the most."""
     shingles, votes = np.unique(np.asarray(pc.list_flatten(voters["shingles"])), return_counts=True)

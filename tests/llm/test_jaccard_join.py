@@ -48,6 +48,15 @@ def test_crowds_chains_ties_and_odd_rows_equal_brute_force(spark):
     assert as_tuples(result) == brute_force(rows)
 
 
+def test_near_copies_and_mere_templates_need_no_tile(spark, monkeypatch):
+    draw = random.Random(0)
+    copied, template = prose(draw, 100), prose(draw, 100)
+    texts = [f"{copied} {number}" for number in range(100)] + [f"{template} x{n} {prose(draw, 14)}" for n in range(100)]
+    monkeypatch.setattr("quotemill.llm.jaccard_join._compare", None)
+    rows = list(enumerate(texts))
+    assert as_tuples(jaccard_join(documents(spark, rows), block_sets=16)) == brute_force(rows)
+
+
 def test_the_query_equals_brute_force(spark, data_set):
     assert as_tuples(queries.ngram_jaccard_join(spark, data_set.folder)) == brute_force(stored_rows(data_set))
 
