@@ -86,8 +86,8 @@ def _leaks(docs: DataFrame, benchmark: DataFrame, rule: LeakRule) -> DataFrame:
         }
         occurrences = aggregate(matches, [*KEY, *_ITEM, "shift"], gathered)
         consistent = f"{_conflicts('!=')} = 0 AND {_conflicts('=')} <= 1"
-        tokens = f"""transform(if({consistent}, covered, verbatim),
-            token -> struct(token, array_contains(verbatim, token) AS is_verbatim))"""
+        tokens = f"""transform(verbatim, token -> struct(token, true AS is_verbatim)) || transform(
+            if({consistent}, array_except(covered, verbatim), array()), token -> struct(token, false AS is_verbatim))"""
         marks = occurrences.selectExpr(*KEY, *_ITEM, f"inline({tokens})")
         marks = aggregate(marks, [*KEY, *_ITEM, "token"], {"is_verbatim": "max(is_verbatim)"})
         items = aggregate(marks, [*KEY, *_ITEM], {"covered": "count(*)", "verbatim": "count_if(is_verbatim)"})
