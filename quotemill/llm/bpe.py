@@ -1,17 +1,10 @@
-"""Byte-pair encoding by backtracking, and decoding by an offset table.
-
-A token sequence is the one that the merges produce if and only if every two neighbours would stay apart when
-encoded together (Berglund and van der Merwe, 2023). The encoder therefore never replays merges. It takes the
-longest match that is compatible with the token before, and steps back from dead ends. A place can be reached
-only one way and is given up only once, so the time is linear in the length of a word.
-"""
+"""Byte-pair encoding of documents by backtracking, and decoding by an offset table."""
 
 import json
 from array import array
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import lru_cache
 
-import ahocorasick
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -20,19 +13,17 @@ import tokenizers
 from pyspark.sql import DataFrame
 
 from quotemill.llm import batches
+from quotemill.llm.backtracking import END, MergeEncoder
 from quotemill.llm.corpus import ID_SQL, TEXT_SQL
 from quotemill.llm.sharing import once_per_worker, read_tokenizer_file
 
-REMEMBERED_WORDS = 1 << 18
-REMEMBERED_PAIRS = 1 << 19
-
-# Stands for the end-of-word suffix, which is matched as one letter outside the byte alphabet.
-_END = chr(0x200)
+# A process remembers the ids of this many recent pieces, unless they are longer than this.
+REMEMBERED_PIECES, REMEMBERED_CHARS = 1 << 18, 64
 
-# All but Latin letters and ASCII signs, which normal form C leaves alone and every Unicode version treats alike.
-_UNUSUAL = r"[^!-~\x{00c0}-\x{017f}]"
+# Matches all but short words of Latin letters and ASCII signs, which every Unicode version treats alike.
+_UNUSUAL = rf"[^!-~\x{{00c0}}-\x{{017f}}]|^.{{{REMEMBERED_CHARS}}}"
 
-_NORMALIZERS = [
+_WORD_END_NORMALIZERS = [
     {"type": "NFC"},
     {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "},
     {"type": "Lowercase"},
@@ -42,9 +33,9 @@ _NORMALIZERS = [
 def encode_documents(docs: DataFrame, tokenizer_path: str, with_decoded: bool = False) -> DataFrame:
     """Report each ``doc_id``'s token ``ids`` and, if asked, the text that they are ``decoded`` to.
 
-    The file is a ``tokenizers`` BPE with word ends, and the results equal that library's without added special
-    tokens, truncation or padding. Special strings in a text become their tokens. A null or blank text has no ids,
-    and each row is encoded on its own, whatever its id. Nothing is shuffled.
+    The file is a byte-level BPE of ``tokenizers``, with or without word ends. The results equal that library's
+    without added special tokens, truncation or padding, so special strings in a text become their tokens. A null or
+    empty text has no ids, and each row is encoded on its own, whatever its id. Nothing is shuffled.
     """
     load = _load(docs, tokenizer_path)
 
@@ -59,7 +50,7 @@ def encode_documents(docs: DataFrame, tokenizer_path: str, with_decoded: bool =
 
 
 def decode_documents(encoded: DataFrame, tokenizer_path: str) -> DataFrame:
-    """Report each ``doc_id``'s ``decoded`` text: the tokens of its ``ids``, joined by spaces.
+    """Report each ``doc_id``'s text, ``decoded`` from its ``ids``. Tokens with word ends are joined by spaces.
 
     Null or unknown ids are skipped, and a null list gives an empty text.
     """
@@ -75,152 +66,113 @@ def decode_documents(encoded: DataFrame, tokenizer_path: str) -> DataFrame:
     return encoded.selectExpr(ID_SQL, ids).mapInArrow(decode, "doc_id BIGINT, decoded STRING")
 
 
-class MergeEncoder:
-    """Encodes one word, given a vocabulary and its merges from first to last."""
-
-    def __init__(self, vocabulary: dict[str, int], merges: list[tuple[str, str]]) -> None:
-        self._size = size = max(vocabulary.values()) + 1
-        self._ranks, self._halves, self._lengths = [-1] * size, [None] * size, [0] * size
-        self._merge_ranks: dict[int, int] = {}
-        self._compatible: dict[int, bool] = {}
-
-        # A merge counts only if the earlier ones leave its two halves standing side by side.
-        usable = {text: token for text, token in vocabulary.items() if len(text.removesuffix(_END)) == 1}
-        for rank, (left, right) in enumerate(merges):
-            if left in usable and right in usable and self._stay_apart(usable[left], usable[right]):
-                token = usable[left + right] = vocabulary[left + right]
-                self._ranks[token], self._halves[token] = rank, (usable[left], usable[right])
-                self._merge_ranks[usable[left] * size + usable[right]] = rank
-
-        self._matcher, self._shorter = ahocorasick.Automaton(), [-1] * size
-        for text, token in usable.items():
-            self._matcher.add_word(text, (len(text) - 1, token))
-            self._lengths[token] = len(text)
-            prefixes = (text[:length] for length in range(len(text.removesuffix(_END)) - 1, 0, -1))
-            self._shorter[token] = next((usable[prefix] for prefix in prefixes if prefix in usable), -1)
-        self._matcher.make_automaton()
-
-    def encode(self, word: str) -> list[int]:
-        longest = [-1] * (len(word) + 1)
-        for last, (reach, token) in self._matcher.iter(word):
-            longest[last - reach] = token
-        longest[-1] = 0
-        if len(self._compatible) > REMEMBERED_PAIRS:
-            self._compatible.clear()
-
-        lengths, shorter, compatible, size = self._lengths, self._shorter, self._compatible, self._size
-        tokens, place, token, stop = [], 0, longest[0], len(word)
-        while place < stop:
-            if token < 0:
-                longest[place] = -1
-                token = tokens.pop()
-                place -= lengths[token]
-            elif longest[end := place + lengths[token]] >= 0:
-                fits = compatible.get(pair := tokens[-1] * size + token) if tokens else True
-                if fits is None:
-                    fits = compatible[pair] = self._stay_apart(tokens[-1], token)
-                if fits:
-                    tokens.append(token)
-                    place, token = end, longest[end]
-                    continue
-            token = shorter[token]
-        return tokens
-
-    def _stay_apart(self, left: int, right: int) -> bool:
-        """Undo the two tokens' merges, latest first, and see that no merge across their border came earlier."""
-        ranks, before = self._ranks, float("inf")
-        while self._merge_ranks.get(left * self._size + right, before) >= before:
-            if ranks[left] > ranks[right]:
-                before, left = ranks[left], self._halves[left][1]
-            elif ranks[right] >= 0:
-                # Of two merges with one rank the left one goes first, so here a tie crosses the border.
-                before, right = ranks[right] + 1, self._halves[right][0]
-            else:
-                return True
-        return False
-
-
-class WordEndTokenizer:
-    """Encodes and decodes Arrow arrays. White space only separates words, so each distinct word is encoded once."""
+class ByteTokenizer:
+    """Encodes and decodes Arrow arrays by a byte-level BPE.
+
+    The library only normalizes a text and finds its pieces, since Unicode versions differ about rare letters.
+    """
 
     def __init__(self, content: bytes) -> None:
-        spec = json.loads(content)
-        model, pattern = spec["model"], self.split_pattern(spec)
+        self._spec = spec = json.loads(content)
+        model, suffix = spec["model"], spec["model"].get("end_of_word_suffix") or ""
 
         def marked(text: str) -> str:
-            stem = text.removesuffix(model["end_of_word_suffix"])
-            return text if stem == text else stem + _END
+            return text.removesuffix(suffix) + END if suffix and text.endswith(suffix) else text
 
         merges = [merge.split(" ") if isinstance(merge, str) else merge for merge in model["merges"]]
         vocabulary = {marked(text): token for text, token in model["vocab"].items()}
-        encode = MergeEncoder(vocabulary, [(left, marked(right)) for left, right in merges]).encode
+        self._encoder, self._end = MergeEncoder(vocabulary, [(a, marked(b)) for a, b in merges]), marked(suffix)
+        self._remembered = lru_cache(REMEMBERED_PIECES)(self._piece_ids)
+
+        library = tokenizers.Tokenizer.from_buffer(content)
+        self._normalize = str if library.normalizer is None else library.normalizer.normalize_str
+        self._find_pieces = library.pre_tokenizer.pre_tokenize_str
+        self._specials = {token["content"]: token["id"] for token in spec["added_tokens"]}
+        self._split_specials = regex.compile(r"(\L<specials>)", specials=self._specials).split
 
         # Visible bytes stand for themselves in the vocabulary, and the others for the code points from 256 on.
         hidden = [*range(0x21), *range(0x7F, 0xA1), 0xAD]
-        alphabet = "".join(chr(256 + hidden.index(byte) if byte in hidden else byte) for byte in range(256))
-
-        @lru_cache(REMEMBERED_WORDS)
-        def piece_ids(piece: str) -> bytes:
-            return array("i", encode(piece.encode().decode("latin-1").translate(alphabet) + _END)).tobytes()
-
-        self._piece_ids, self._split_plain = piece_ids, regex.compile(pattern).findall
-        self._splitter = tokenizers.pre_tokenizers.Split(tokenizers.Regex(pattern), "removed", invert=True)
-        steps = tokenizers.normalizers
-        self._normalizer = steps.Sequence([steps.NFC(), steps.Lowercase()])
-        self._specials = {token["content"]: token["id"] for token in spec["added_tokens"]}
-        self._split_specials = regex.compile(r"(\L<specials>)", specials=list(self._specials) or [" "]).split
-        self._unusual = "|".join([_UNUSUAL, *map(regex.escape, self._specials)])
-
-        texts = {token: text for text, token in (model["vocab"] | self._specials).items()}
-        self._token_table = pa.array([texts.get(token) for token in range(max(texts) + 2)], pa.string())
-
-    @staticmethod
-    def split_pattern(spec: dict) -> str:
-        """The pattern that finds a text's pieces. Refuses a file that this class would encode wrongly."""
-        model, steps = spec["model"], (spec["pre_tokenizer"] or {}).get("pretokenizers", [])
-        options = [model.get(name) for name in ("dropout", "continuing_subword_prefix", "ignore_merges")]
-        options += [step.get(name) for step in steps for name in ("add_prefix_space", "use_regex")]
-        options += [token[name] for token in spec["added_tokens"] for name in ("single_word", "normalized")]
-        if (
-            not model.get("end_of_word_suffix")
-            or (spec["normalizer"] or {}).get("normalizers") != _NORMALIZERS
-            or [(step["type"], step.get("invert")) for step in steps] != [("Split", True), ("ByteLevel", None)]
-            or any([spec["decoder"], *options])
-        ):
-            raise ValueError("the file is not a lower-casing, byte-level BPE with an end-of-word suffix")
-        return steps[0]["pattern"]["Regex"]
+        self._alphabet = "".join(chr(256 + hidden.index(byte) if byte in hidden else byte) for byte in range(256))
+        spelled = {token: self._spell(text) for text, token in model["vocab"].items()}
+        spelled |= {token: text.encode() for text, token in self._specials.items()}
+        self._token_table = pa.array([spelled.get(token) for token in range(max(spelled) + 2)], pa.binary())
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
-        words = batches.split_words(texts)
-        unusual = pc.match_substring_regex(words.vocabulary, self._unusual).to_numpy(zero_copy_only=False).tolist()
-        cells = [
-            self._unusual_ids(word) if odd else b"".join(map(self._piece_ids, self._split_plain(word.lower())))
-            for word, odd in zip(batches.python_strings(words.vocabulary), unusual, strict=True)
-        ]
-        ids, offsets = batches.unpack(pa.array(cells, pa.binary()), np.int32)
-        return words.expand(batches.list_array(offsets, ids))
+        return _as_lists([self._text_ids(text) for text in batches.python_strings(texts)])
 
     def decode(self, ids: pa.ListArray) -> pa.Array:
-        """Gather from the token table, which is one buffer of bytes and the offset at which each token starts."""
+        return pa.array([text.decode(errors="replace") for text in self._gather(ids, b"").to_pylist()], pa.string())
+
+    def _spell(self, token: str) -> bytes:
+        return bytes(map(self._alphabet.index, token))
+
+    def _gather(self, ids: pa.ListArray, separator: bytes) -> pa.Array:
+        """Join bytes from the token table, which is one buffer and the offset at which each token starts in it."""
         flat, unknown = np.asarray(ids.flatten().fill_null(-1)), len(self._token_table) - 1
         tokens = self._token_table.take(np.where(flat < 0, unknown, np.minimum(flat, unknown)))
         offsets = batches.offsets_of(ids.value_lengths())
         offsets -= np.searchsorted(np.flatnonzero(tokens.is_null()), offsets)
-        return pc.binary_join(batches.list_array(offsets, tokens.drop_null()), " ")
+        return pc.binary_join(batches.list_array(offsets, tokens.drop_null()), separator)
 
-    def _unusual_ids(self, word: str) -> bytes:
-        """Rare letters are normalized and split by the library's own Unicode tables, since versions differ there."""
-        parts = []
-        for part in self._split_specials(word):
+    def _text_ids(self, text: str) -> bytes:
+        found = []
+        for part in self._split_specials(text) if self._specials else [text]:
             if part in self._specials:
-                parts.append(array("i", [self._specials[part]]).tobytes())
-            else:
-                pieces = self._splitter.pre_tokenize_str(self._normalizer.normalize_str(part))
-                parts.extend(self._piece_ids(piece) for piece, _ in pieces)
-        return b"".join(parts)
+                found.append(array("i", [self._specials[part]]).tobytes())
+                continue
+            for piece, _ in self._find_pieces(self._normalize(part)):
+                found.append((self._remembered if len(piece) <= REMEMBERED_CHARS else self._piece_ids)(piece))
+        return b"".join(found)
+
+    def _piece_ids(self, piece: str) -> bytes:
+        return array("i", self._encoder.encode(piece + self._end)).tobytes()
 
 
-def _load(df: DataFrame, tokenizer_path: str):
-    content = read_tokenizer_file(tokenizer_path)
-    WordEndTokenizer.split_pattern(json.loads(content))
-    return once_per_worker(df.sparkSession, WordEndTokenizer, content)
+class WordEndTokenizer(ByteTokenizer):
+    """A lower-casing BPE with word ends. White space only separates words, so each distinct word is encoded once."""
+
+    def encode(self, texts: pa.Array) -> pa.ListArray:
+        find_pieces = regex.compile(self._spec["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"]).findall
+
+        def plain_ids(word: str) -> bytes:
+            ids = b""
+            for piece in find_pieces(word.lower()):
+                spelled = piece if piece.isascii() else piece.encode().decode("latin-1").translate(self._alphabet)
+                ids += self._remembered(spelled)
+            return ids
+
+        words, pattern = batches.split_words(texts), "|".join([_UNUSUAL, *map(regex.escape, self._specials)])
+        unusual = np.asarray(pc.match_substring_regex(words.vocabulary, pattern)).tolist()
+        distinct = zip(batches.python_strings(words.vocabulary), unusual, strict=True)
+        return words.expand(_as_lists([self._text_ids(word) if odd else plain_ids(word) for word, odd in distinct]))
+
+    def decode(self, ids: pa.ListArray) -> pa.Array:
+        return self._gather(ids, b" ").view(pa.string())
+
+    def _spell(self, token: str) -> bytes:
+        return token.encode()
+
+
+def _as_lists(packed_ids: list[bytes]) -> pa.ListArray:
+    ids, offsets = batches.unpack(pa.array(packed_ids, pa.binary()), np.int32)
+    return batches.list_array(offsets, ids)
+
+
+def _load(df: DataFrame, tokenizer_path: str) -> Callable[[], ByteTokenizer]:
+    """Share a tokenizer with the tasks. A file that neither class would reproduce is refused."""
+    spec = json.loads(content := read_tokenizer_file(tokenizer_path))
+    model, splitter = spec["model"], spec["pre_tokenizer"] or {}
+    steps = splitter.get("pretokenizers", [splitter])
+    kinds = [(step.get("type"), step.get("invert")) for step in steps]
+    options = [model.get(name) for name in ("dropout", "continuing_subword_prefix", "ignore_merges")]
+    options += [token[name] for token in spec["added_tokens"] for name in ("single_word", "lstrip", "rstrip")]
+    options += [token["normalized"] and spec["normalizer"] for token in spec["added_tokens"]]
+    if has_word_ends := model.get("end_of_word_suffix"):
+        options += [spec["decoder"], steps[-1].get("add_prefix_space"), steps[-1].get("use_regex")]
+        normalizers = (spec["normalizer"] or {}).get("normalizers")
+        fits = normalizers == _WORD_END_NORMALIZERS and kinds[:-1] == [("Split", True)]
+    else:
+        fits = model["type"] == "BPE" and (spec["decoder"] or {}).get("type") == "ByteLevel"
+    if not fits or any(options) or kinds[-1] != ("ByteLevel", None):
+        raise ValueError(f"{tokenizer_path} is not a plain byte-level BPE")
+    return once_per_worker(df.sparkSession, WordEndTokenizer if has_word_ends else ByteTokenizer, content)

@@ -10,7 +10,8 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from quotemill.llm import queries
-from quotemill.llm.bpe import MergeEncoder, WordEndTokenizer, decode_documents, encode_documents
+from quotemill.llm.backtracking import MergeEncoder
+from quotemill.llm.bpe import WordEndTokenizer, decode_documents, encode_documents
 from tests.llm.support import as_tuples, documents, in_order, odd_rows, stored_rows, tokenizer_path
 
 PATH = tokenizer_path(queries.WORD_BPE)
@@ -77,9 +78,18 @@ def test_decoding_skips_null_and_unknown_ids(spark, library):
     assert as_tuples(decoded) == [(1, ""), (2, ""), (None, known)]
 
 
-def test_other_kinds_of_tokenizer_are_refused(spark):
-    with pytest.raises(ValueError, match="end-of-word suffix"):
-        encode_documents(documents(spark, []), tokenizer_path("byte_bpe_50k.json"))
+def test_without_word_ends_every_text_comes_back_exactly(spark):
+    path = tokenizer_path("byte_bpe_50k.json")
+    encoded = encode_documents(documents(spark, odd_rows()), path)
+    expected = round_trips(tokenizers.Tokenizer.from_file(path), odd_rows())
+    assert as_tuples(encoded) == in_order(row[:2] for row in expected)
+    assert as_tuples(decode_documents(encoded, path)) == in_order((doc_id, text or "") for doc_id, text in odd_rows())
+
+
+def test_other_kinds_of_tokenizer_are_refused(spark, tmp_path):
+    tokenizers.Tokenizer(tokenizers.models.WordPiece({"a": 0})).save(str(tmp_path / "pieces.json"))
+    with pytest.raises(ValueError, match="byte-level BPE"):
+        encode_documents(documents(spark, []), str(tmp_path / "pieces.json"))
 
 
 def test_the_query_equals_the_library(spark, data_set, library):
