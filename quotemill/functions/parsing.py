@@ -68,11 +68,6 @@ def unquote_cell(cell: str) -> str:
     )
 
 
-def drop_carriage_return(line: str) -> str:
-    """A line without the carriage return that a CRLF ending leaves on it."""
-    return rf"if(endswith({line}, '\r'), left({line}, length({line}) - 1), {line})"
-
-
 def header_line(text: str) -> str:
     """The first line of a file, less any byte-order mark."""
     return rf"regexp_replace(substring_index({text}, '\n', 1), '\\A\\uFEFF|\\r\\z', '')"

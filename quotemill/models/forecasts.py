@@ -5,7 +5,6 @@ One aggregate fits it; what it learns is a few numbers, which SQL expressions th
 """
 
 import json
-import math
 import warnings
 from collections.abc import Mapping, Sequence
 from dataclasses import asdict, dataclass
