@@ -48,7 +48,7 @@ def warc_round_trip(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Archive all pages as WARC files in the shared folder, and list what reading them back finds."""
     path = scratch_path(spark, "archive")
     archive_pages(read_corpus_table(spark, sf_dir, "pages"), path)
-    return index_pages(spark, path)
+    return index_pages(spark, path).drop("url")
 
 
 def token_counts(spark: SparkSession, sf_dir: str) -> DataFrame:

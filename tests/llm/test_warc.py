@@ -110,5 +110,5 @@ def test_no_pages_give_an_empty_archive(spark, tmp_path):
 
 
 def test_the_query_matches_its_statement(spark, data_set):
-    found = queries.warc_round_trip(spark, data_set.folder).drop("url")
+    found = queries.warc_round_trip(spark, data_set.folder)
     assert_same_table(found.toArrow(), data_set.sql(queries_sql.ARCHIVED_PAGES))
