@@ -83,7 +83,8 @@ def score_documents(docs: DataFrame, training: str = "true", settings: ModelSett
     texts = docs.selectExpr(ID_SQL, f"coalesce({training}, false) AS training", TEXT_SQL)
     size, ends = texts.selectExpr("coalesce(sum(octet_length(text)), 0)", "count_if(training)").first()
     with workspace(docs.sparkSession) as keep:
-        blocks = keep(_encode_blocks(texts, size // settings.block_bytes + 1, settings.block_bytes))
+        buckets = size // settings.block_bytes + 1
+        blocks = keep(_encode_blocks(texts, buckets, settings.block_bytes), compression="zstd")
         words = blocks.where("bucket IS NOT NULL").select("block", *_WORD_FIELDS)
         symbols, total, distinct = _choose_symbols(words, ends, settings, keep)
         coded = blocks.where("bucket IS NULL").select("block", *_TEXT_FIELDS)

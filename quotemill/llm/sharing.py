@@ -14,7 +14,7 @@ MAX_TOKENIZER_BYTES = 256 << 20
 
 _FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
-Keep = Callable[[DataFrame], DataFrame]
+Keep = Callable[..., DataFrame]
 
 
 def store(df: DataFrame, purpose: str) -> DataFrame:
@@ -24,18 +24,18 @@ def store(df: DataFrame, purpose: str) -> DataFrame:
 
 @contextmanager
 def workspace(spark: SparkSession) -> Iterator[Keep]:
-    """Gives a function like ``store`` whose tables are removed when the block ends."""
+    """Gives a function like ``store`` whose tables are removed when the block ends. It takes Parquet options."""
     with scratch_folder(spark, "work") as folder:
-        yield lambda df: _write(df, f"{folder}/{uuid.uuid4().hex}")
+        yield lambda df, **options: _write(df, f"{folder}/{uuid.uuid4().hex}", **options)
 
 
-def _write(df: DataFrame, path: str) -> DataFrame:
+def _write(df: DataFrame, path: str, **options: str) -> DataFrame:
     """Write and reopen a table. Nothing reads the shuffles behind it again, so their disk is freed at once."""
     spark = df.sparkSession
     earlier = spark.conf.get(_FREE_SHUFFLES)
     spark.conf.set(_FREE_SHUFFLES, True)
     try:
-        df.write.parquet(path)
+        df.write.options(**options).parquet(path)
     finally:
         spark.conf.set(_FREE_SHUFFLES, earlier)
     return spark.read.schema(df.schema).parquet(escape_glob(path))
