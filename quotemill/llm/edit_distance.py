@@ -27,26 +27,40 @@ def substring_keys(text: str, length: str, width: str, max_edits: int) -> str:
     return f"array({', '.join(key for _, key in sorted(keys))})"
 
 
-def letter_parity(letters: str) -> str:
-    """64 bits that say which letters occur an odd number of times. An edit flips at most two."""
-    return f"aggregate({letters}, 0L, (bits, letter) -> bits ^ shiftleft(1L, ascii(letter) % 64))"
+def outline(letters: str) -> dict[str, str]:
+    """Columns for a string's length, and for which letters and letter pairs it holds an odd number of times."""
+    pairs = f"zip_with({letters}, slice({letters}, 2, size({letters})), (a, b) -> hash(a, b))"
+    return {
+        "chars": f"size({letters})",
+        "odd_letters": f"aggregate({letters}, 0L, (bits, letter) -> bits ^ shiftleft(1L, ascii(letter) & 63))",
+        "odd_pairs": f"aggregate({pairs}, 0L, (bits, pair) -> bits ^ shiftleft(1L, pair & 63))",
+    }
 
 
-def letter_class_keys(key: str, letters: str, max_edits: int) -> str:
-    """Refine ``key`` by the string reduced to each of ``2 * max_edits + 1`` classes of letters.
+def may_be_within(left: str, right: str, max_edits: int) -> str:
+    """A quick test on two tables' ``outline``. A substitution flips two and four bits at most, other edits one less."""
+    longer = f"abs({left}.chars - {right}.chars)"
+    limits = {"odd_pairs": 4 * max_edits, "odd_letters": 2 * max_edits}
+    flips = (f"bit_count({left}.{name} ^ {right}.{name}) + {longer} <= {limit}" for name, limit in limits.items())
+    return " AND ".join([*flips, f"{longer} <= {max_edits}"])
+
+
+def letter_class_keys(letters: str, max_edits: int) -> str:
+    """An array with a hash of the string reduced to each of ``2 * max_edits + 1`` classes of letters.
 
     An edit touches at most two classes, so strings within ``max_edits`` agree in at least one of the keys.
     """
     classes = 2 * max_edits + 1
-    reduced = (f"{each}, filter({letters}, letter -> ascii(letter) % {classes} = {each})" for each in range(classes))
-    return f"array({', '.join(f'xxhash64({key}, {part})' for part in reduced)})"
+    reduced = f"concat_ws('', filter({letters}, letter -> ascii(letter) % {classes} = class))"
+    return f"transform(sequence(0, {classes - 1}), class -> xxhash64(class, {reduced}))"
 
 
 def banded_distance(left: str, right: str, max_edits: int) -> str:
     """The edit distance of two non-empty strings whose lengths are within ``max_edits``; any more if it is greater.
 
     This is Myers' bit-vector algorithm on a diagonal band (Hyyrö, 2003). Two words hold where the band's column
-    of the distance matrix rises and falls, and each letter advances them by a few bit operations.
+    of the distance matrix rises and falls, and each letter advances them by a few bit operations. What both
+    strings start or end with is cut off first, which does not change their distance.
     """
     band, above = (1 << 2 * max_edits + 1) - 1, (1 << max_edits) - 1
     matches = " | ".join(
@@ -65,7 +79,18 @@ def banded_distance(left: str, right: str, max_edits: int) -> str:
         named_struct(
             'rises', {band - above}L, 'falls', {above}L, 'distance', abs(size(pair.rows) - size(pair.columns))),
         (state, place) -> if(state.distance > {max_edits}, state, {step})).distance"""
-    return _let("pair", f"named_struct('rows', split({left}, ''), 'columns', split({right}, ''))", walk)
+    spare = f"least(length({left}), length({right})) - 1"
+    head = _longest(spare, f"startswith({left}, left({right}, tried))")
+    tail = _longest(f"{spare} - head", f"endswith({left}, right({right}, tried))")
+    rows, columns = (f"split(substr({side}, head + 1, length({side}) - head - tail), '')" for side in (left, right))
+    pair = f"named_struct('rows', {rows}, 'columns', {columns})"
+    return _let("head", head, _let("tail", tail, _let("pair", pair, walk)))
+
+
+def _longest(limit: str, holds: str) -> str:
+    """By bisection, the greatest length ``tried`` up to ``limit`` for which a condition ``holds``."""
+    longer = _let("tried", "found + shiftleft(1, power)", f"if(tried <= most AND {holds}, tried, found)")
+    return _let("most", limit, f"aggregate(sequence(int(log2(most + 1)), 0), 0, (found, power) -> {longer})")
 
 
 def _let(name: str, value: str, body: str) -> str:

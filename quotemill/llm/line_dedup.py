@@ -13,7 +13,14 @@ from pyspark.sql import functions as F
 
 from quotemill.functions.sql import aggregate, assign, quote
 from quotemill.llm.corpus import KEY, KEY_SQL, keyed
-from quotemill.llm.edit_distance import banded_distance, letter_class_keys, letter_parity, segment_width, substring_keys
+from quotemill.llm.edit_distance import (
+    banded_distance,
+    letter_class_keys,
+    may_be_within,
+    outline,
+    segment_width,
+    substring_keys,
+)
 from quotemill.llm.sharing import Keep, store, workspace
 from quotemill.session import full_parallelism
 
@@ -37,7 +44,7 @@ def dedup_lines(docs: DataFrame, max_edits: int = 2, min_chars: int = 20, bucket
     with workspace(docs.sparkSession) as keep:
         firsts = keep(_first_occurrences(docs, max_edits, min_chars))
         suspects = keep(_with_text(docs, _index_hits(firsts, max_edits, keep)))
-        near = _near_repeats(keep(_buckets(suspects, max_edits, bucket_lines)), max_edits, bucket_lines, keep)
+        near = _near_repeats(suspects, max_edits, bucket_lines, keep)
         marks = firsts.selectExpr(*_PLACE, "false AS near").union(near.selectExpr(*_PLACE, "true"))
         lists = {"firsts": "collect_list(if(near, NULL, line_no))", "near": "collect_set(if(near, line_no, NULL))"}
         return _rebuild(docs, store(aggregate(marks, KEY, lists), "surviving-lines"))
@@ -73,36 +80,40 @@ def _with_text(docs: DataFrame, hits: DataFrame) -> DataFrame:
     wanted = aggregate(hits, KEY, {"wanted": "collect_list(struct(line_no, hits))"})
     found = docs.selectExpr(*KEY_SQL, "text").join(wanted, KEY).dropDuplicates(KEY)
     found = found.selectExpr(*KEY, "wanted", r"explode(array(split(text, '\n'))) AS lines")
-    line = f"struct(one.line_no, one.hits, {_bare('lines[one.line_no]')})"
-    return found.selectExpr(*KEY, f"inline(transform(wanted, one -> {line})) AS (line_no, hits, line)")
+    line = f"struct(struct({', '.join(KEY)}, one.line_no AS line_no), one.hits, {_bare('lines[one.line_no]')})"
+    return found.selectExpr(f"inline_outer(transform(wanted, one -> {line})) AS (place, hits, line)")
 
 
 def _buckets(suspects: DataFrame, max_edits: int, bucket_lines: int) -> DataFrame:
     """One row per line and ``bucket``. Lines that crowd a segment, as under a template, are parted by their letters."""
-    lines = suspects.selectExpr(f"struct({', '.join(_PLACE)}) AS place", "line", "hits", "split(line, '') AS letters")
-    refined = letter_class_keys("hit.key", "letters", max_edits)
-    keys = f"if(hit.sharing > {bucket_lines}, {refined}, array(hit.key))"
-    buckets = f"transform(hits, hit -> struct(hit.indexed, {keys}))"
-    lines = assign(lines, {"chars": "length(line)", "parity": letter_parity("letters"), "hits": buckets})
-    carried = ["place", "line", "chars", "parity"]
-    hits = lines.selectExpr(*carried, "inline_outer(hits) AS (indexed, buckets)")
-    return hits.selectExpr(*carried, "indexed", "explode(buckets) AS bucket")
-
-
-def _near_repeats(entries: DataFrame, max_edits: int, bucket_lines: int, keep: Keep) -> DataFrame:
+    is_crowded = f"hit.sharing > {bucket_lines}"
+    classes = f"if(exists(hits, hit -> {is_crowded}), {letter_class_keys('letters', max_edits)}, array()) AS classes"
+    lines = suspects.selectExpr("place", "hits", "split(line, '') AS letters")
+    lines = assign(lines.selectExpr("*", classes), outline("letters")).drop("letters")
+    buckets = f"if({is_crowded}, transform(classes, class -> xxhash64(hit.key, class)), array(hit.key))"
+    hits = lines.selectExpr("*", "explode_outer(hits) AS hit")
+    hits = hits.selectExpr("*", f"posexplode({buckets}) AS (rank, bucket)")
+    extras = {"indexed": "hit.indexed", "earlier_classes": "slice(classes, 1, rank)"}
+    return assign(hits, extras).drop("hits", "hit", "classes", "rank")
+
+
+def _near_repeats(suspects: DataFrame, max_edits: int, bucket_lines: int, keep: Keep) -> DataFrame:
     """The places of lines with an earlier match. A semi-join stops at a line's first match, and emits no pairs.
 
-    A bucket that is still large becomes a square of tiles, at most enough of them to occupy every task.
+    A bucket that is still large becomes a square of tiles, at most enough of them to occupy every task. Lines that
+    agree in several classes of letters are verified only in the bucket of the first.
     """
+    entries = keep(_buckets(suspects, max_edits, bucket_lines))
     widest = 2 * math.isqrt(full_parallelism(entries.sparkSession))
-    sides = aggregate(entries, ["bucket"], {"side": f"least(ceil(count(*) / {bucket_lines}), {widest})"})
-    entries = assign(entries.join(keep(sides.where("side > 1")), "bucket", "left"), {"side": "coalesce(side, 1)"})
+    sizes = aggregate(entries, ["bucket"], {"lines": "count(*)"}).where("lines > 1")
+    sides = keep(sizes.selectExpr("bucket", f"least(ceil(lines / {bucket_lines}), {widest}) AS side"))
+    entries = keep(entries.join(sides, "bucket").join(suspects.drop("hits"), "place"))
     own, every = "pmod(xxhash64(place), side)", "explode(sequence(0L, side - 1))"
     probes = entries.selectExpr("*", f"{own} AS across", f"{every} AS down").alias("probe")
     index = entries.where("indexed").selectExpr("*", f"{every} AS across", f"{own} AS down").alias("index")
     matched = f"""probe.bucket = index.bucket AND probe.across = index.across AND probe.down = index.down
-        AND if(bit_count(probe.parity ^ index.parity) <= {2 * max_edits}
-            AND abs(probe.chars - index.chars) <= {max_edits} AND index.place < probe.place,
+        AND if({may_be_within("probe", "index", max_edits)} AND index.place < probe.place
+            AND NOT arrays_overlap(probe.earlier_classes, index.earlier_classes),
             {banded_distance("index.line", "probe.line", max_edits)}, NULL) <= {max_edits}"""
     return probes.join(index, F.expr(matched), "left_semi").select("place.*")
 
