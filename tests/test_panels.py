@@ -57,8 +57,9 @@ def test_widening_and_lengthening_undo_each_other(spark):
     wide = widen(long, ["a_b.", "it's `c` \\"], fields=["Vol."])
     assert wide.columns == ["quote_date", "a_b._Vol.", "it's `c` \\_Vol."]
     assert_same_table(lengthen(wide, fields=["Vol."]).toArrow().select(long.columns), long.toArrow())
+    assert lengthen(wide.withColumnRenamed("quote_date", "Date")).columns == ["quote_date", "series", "volume"]
     with pytest.raises(ValueError, match="none of the fields"):
-        lengthen(wide)
+        lengthen(wide, fields=["price"])
 
 
 def test_names_are_never_expanded_as_variables(spark):
