@@ -1,6 +1,6 @@
 """Prepares text corpora for training language models. Nothing else in quotemill depends on it.
 
-The operators take a DataFrame with ``doc_id`` and ``text``, and share these rules:
+The operators take a DataFrame with an integer ``doc_id`` and a ``text``, and share these rules:
 
 - A null text is an empty text, and texts of any length are processed whole.
 - An empty table gives an empty result with the usual columns.

@@ -115,7 +115,8 @@ def _near_repeats(suspects: DataFrame, max_edits: int, bucket_lines: int, keep:
         AND if({may_be_within("probe", "index", max_edits)} AND index.place < probe.place
             AND NOT arrays_overlap(probe.earlier_classes, index.earlier_classes),
             {banded_distance("index.line", "probe.line", max_edits)}, NULL) <= {max_edits}"""
-    return probes.join(index, F.expr(matched), "left_semi").select("place.*")
+    # Near copies compress so well that their files would pass for small enough to broadcast.
+    return probes.join(index.hint("merge"), F.expr(matched), "left_semi").select("place.*")
 
 
 def _rebuild(docs: DataFrame, marks: DataFrame) -> DataFrame:
