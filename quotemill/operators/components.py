@@ -3,9 +3,11 @@
 from pyspark.sql import DataFrame
 
 from quotemill.functions.sql import aggregate
-from quotemill.operators.joins import join_lookup
+from quotemill.operators.joins import splittable
 from quotemill.sources.scratch import materialize
 
+LINKS_PER_TASK = 1_000_000
+
 
 def connected_components(links: DataFrame) -> DataFrame:
     """Given links from a ``node`` to a lesser ``root``, link every node to the least of its component.
@@ -14,8 +16,10 @@ def connected_components(links: DataFrame) -> DataFrame:
     and a hub's neighbours are only ever aggregated or joined in slices, never gathered.
     """
     links = materialize(links.select("node", "root").distinct())
-    while not _are_stars(links):
-        links = materialize(_small_star(materialize(_large_star(links))))
+    # No step adds links, and they are often far fewer than the rows that the session's partitions are sized for.
+    tasks = max(links.count() // LINKS_PER_TASK, links.sparkSession.sparkContext.defaultParallelism)
+    while not _are_stars(links := links.coalesce(tasks)):
+        links = materialize(_small_star(materialize(_large_star(links)).coalesce(tasks)))
     return links
 
 
@@ -29,12 +33,11 @@ def _are_stars(links: DataFrame) -> bool:
 def _large_star(links: DataFrame) -> DataFrame:
     """Link each node past its root, to the least neighbour of that root."""
     least = aggregate(links, ["node"], {"least": "min(root)"}).withColumnRenamed("node", "root")
-    passed_on = join_lookup(links, least, ["root"], ["node"])
-    return passed_on.selectExpr("node", "coalesce(least, root) AS root").distinct()
+    return links.join(splittable(least), "root", "left").selectExpr("node", "coalesce(least, root) AS root")
 
 
 def _small_star(links: DataFrame) -> DataFrame:
     """Link each node, and all its roots, to the least of those roots."""
     least = aggregate(links, ["node"], {"least": "min(root)"})
-    gathered = join_lookup(links, least, ["node"], ["root"])
+    gathered = links.join(splittable(least), "node")
     return gathered.selectExpr("if(root = least, node, root) AS node", "least AS root").distinct()

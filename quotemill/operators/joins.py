@@ -20,6 +20,15 @@ def broadcast_if_small(narrow: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) ->
     return F.broadcast(narrow) if narrow.count() <= max_rows else narrow
 
 
+def splittable(summary: DataFrame) -> DataFrame:
+    """Let adaptive execution split the heavy keys of a join with an aggregate, which then needs no counting pass.
+
+    Spark does that only if both sides come straight from a shuffle. This merges no partitions, but makes the
+    planner forget that the aggregate is already partitioned by its keys.
+    """
+    return summary.coalesce(2**31 - 1)
+
+
 def join_lookup(
     rows: DataFrame,
     lookup: DataFrame,
