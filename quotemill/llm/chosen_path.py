@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame
 from quotemill.functions.sql import aggregate
 from quotemill.llm.batches import mix, owners_of, unpack
 from quotemill.llm.sharing import Keep
+from quotemill.operators.joins import splittable
 
 
 @dataclass(frozen=True)
@@ -83,7 +84,7 @@ def candidate_links(sets: DataFrame, search: PathSearch, keep: Keep) -> DataFram
     rows, leaves = sets.selectExpr("node", f"inline_outer({starts})"), None
     while levels:
         rows = rows.selectExpr("node", f"xxhash64(path, {levels.pop(0)}) AS path", *levels)
-        shared = keep(aggregate(rows, ["path"], {"sets": "count(*)", "root": "min(node)"}).where("sets > 1"))
+        shared = splittable(aggregate(rows, ["path"], {"sets": "count(*)", "root": "min(node)"}).where("sets > 1"))
         rows = keep(rows.join(shared, "path"))
         small = rows.where(f"sets <= {search.bucket_sets}").select("path", "node")
         rows, leaves = rows.where(f"sets > {search.bucket_sets}"), small if leaves is None else leaves.union(small)

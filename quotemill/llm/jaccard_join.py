@@ -19,6 +19,7 @@ from quotemill.llm.chosen_path import PathSearch, candidate_links, least_linked
 from quotemill.llm.corpus import ID_SQL, KEY, KEY_SQL, TEXT_SQL, keyed
 from quotemill.llm.sharing import Keep, store, workspace
 from quotemill.operators.components import connected_components
+from quotemill.operators.joins import splittable
 
 BLOCK_SHINGLES = 500_000
 
@@ -83,7 +84,8 @@ def _classes(docs: DataFrame, search: PathSearch, words: int, block_sets: int =
         for more in (links.drop("root"), roots.withColumnRenamed("node", "first")):
             facts = facts.unionByName(more, allowMissingColumns=True)
         summed = {"high": "max(high)", "low": "max(low)", "root": "min(root)", "n_links": "sum(n_links)"}
-        rows = signed.join(keep(aggregate(facts, ["first"], summed).where("n_links > 0")), ["high", "low"], "left")
+        linked = aggregate(facts, ["first"], summed).where("n_links > 0")
+        rows = signed.join(splittable(linked), ["high", "low"], "left")
         found = [f"coalesce(root, {_FIRST}) AS root", "coalesce(n_links, 0) AS n_links"]
         return store(rows.selectExpr("doc_id", *KEY, *found), "classes")
 
@@ -146,7 +148,7 @@ def _exact_links(members: DataFrame, threshold: float, block_sets: int, keep: Ke
         "core_copies": "sum(if(core, copies, 0))",
         "core_root": "min(if(core, first, NULL))",
     }
-    placed = members.join(keep(aggregate(members, ["hood"], layout)), "hood")
+    placed = members.join(splittable(aggregate(members, ["hood"], layout)), "hood")
     block = "if(core, rim_blocks + pmod(xxhash64(first), core_blocks), pmod(xxhash64(first), rim_blocks)) AS block"
     others = "explode(sequence(0L, rim_blocks + if(core, 0, core_blocks) - 1)) AS other"
     tiled = placed.where("rim_blocks > 0").selectExpr("hood", "first", "copies", "shingles", block, others)
@@ -164,7 +166,7 @@ def _sort_out(members: DataFrame, large: DataFrame, threshold: float, keep: Keep
     ``own`` to be linked at all, and are dropped.
     """
     voters = members.join(large, "hood").where("pmod(xxhash64(first), blocks) = 0").select("hood", "shingles")
-    centres = keep(voters.groupBy("hood").applyInArrow(_consensus, "hood BIGINT, centre ARRAY<BIGINT>"))
+    centres = splittable(voters.groupBy("hood").applyInArrow(_consensus, "hood BIGINT, centre ARRAY<BIGINT>"))
     apart = {"apart": "array_except(shingles, centre)", "centre": "size(centre)"}
     compared = keep(assign(members.join(centres, "hood", "left"), apart))
 
@@ -173,7 +175,7 @@ def _sort_out(members: DataFrame, large: DataFrame, threshold: float, keep: Keep
     marks = holders.where("own = 1").selectExpr("hood", f"{_FIRST} AS first", "own")
     marks = marks.union(compared.selectExpr("hood", "first", "0"))
     owned = keep(aggregate(marks, ["hood", "first"], {"own": "sum(own)"}))
-    bounds = owned.join(keep(aggregate(owned, ["hood"], {"least_own": "min(own)"})), "hood").drop("hood")
+    bounds = owned.join(splittable(aggregate(owned, ["hood"], {"least_own": "min(own)"})), "hood").drop("hood")
 
     hopeful = f"(shingle_count - own) / (shingle_count + least_own) >= {literal(float(threshold))}"
     close = f"shingle_count - size(apart) > {literal((1 + threshold) / 2)} * (centre + size(apart)) + 1e-6"
