@@ -89,3 +89,14 @@ def test_only_the_needed_field_is_read(plan_of):
 def test_rows_are_thinned_before_they_are_shuffled(plan_of):
     assert "partial_min_by" in plan_of(exports.clean_quote_exports)
     assert "row_number(), 10, Partial" in plan_of(features.daily_volatility_leaders)
+
+
+def test_a_heavy_key_is_split_in_a_join_with_a_splittable_aggregate(spark, configure, capsys):
+    configure("spark.sql.autoBroadcastJoinThreshold", "-1")
+    configure("spark.sql.adaptive.advisoryPartitionSizeInBytes", "1k")
+    configure("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "1k")
+    rows = spark.range(20_000).selectExpr("if(id % 20 = 0, id, 0) AS key", "id")
+    joined = rows.join(joins.splittable(aggregate(rows, ["key"], {"least": "min(id)"})), "key")
+    assert len(joined.collect()) == 20_000
+    joined.explain()
+    assert "skew=true" in capsys.readouterr().out
