@@ -19,12 +19,14 @@ from quotemill.llm.chosen_path import PathSearch, candidate_links, least_linked
 from quotemill.llm.corpus import ID_SQL, KEY, KEY_SQL, TEXT_SQL, keyed
 from quotemill.llm.sharing import Keep, store, workspace
 from quotemill.operators.components import connected_components
-from quotemill.operators.joins import splittable
+from quotemill.operators.joins import broadcast_if_small, splittable
+from quotemill.session import full_parallelism
 
 BLOCK_SHINGLES = 500_000
 
 _FIRST = f"struct({', '.join(KEY)})"
 _FIRST_TYPE = "STRUCT<doc_key: BIGINT, text_hash: BIGINT>"
+_TILE = ["hood", "down", "across"]
 _MATRIX_COLUMNS = 4096
 
 
@@ -154,7 +156,9 @@ def _exact_links(members: DataFrame, threshold: float, block_sets: int, keep: Ke
     tiled = placed.where("rim_blocks > 0").selectExpr("hood", "first", "copies", "shingles", block, others)
     tiled = assign(tiled, {"down": "least(block, other)", "across": "greatest(block, other)"})
     schema = f"first {_FIRST_TYPE}, root {_FIRST_TYPE}, n_links BIGINT"
-    rim_links = tiled.groupBy("hood", "down", "across").applyInArrow(lambda tile: _compare(tile, threshold), schema)
+    # Left alone, Spark would reuse the join's partitioning, and run all tiles of a neighbourhood in one task.
+    tiles = tiled.repartition(full_parallelism(members.sparkSession), *_TILE).groupBy(*_TILE)
+    rim_links = tiles.applyInArrow(lambda tile: _compare(tile, threshold), schema)
     return rim_links.union(placed.where("core").selectExpr("first", "core_root", "core_copies - copies"))
 
 
@@ -165,7 +169,8 @@ def _sort_out(members: DataFrame, large: DataFrame, threshold: float, keep: Keep
     are all linked; they are marked as ``core``. Sets that only share a template have too many shingles of their
     ``own`` to be linked at all, and are dropped.
     """
-    voters = members.join(large, "hood").where("pmod(xxhash64(first), blocks) = 0").select("hood", "shingles")
+    dealt = members.join(broadcast_if_small(large), "hood")
+    voters = dealt.where("pmod(xxhash64(first), blocks) = 0").select("hood", "shingles")
     centres = splittable(voters.groupBy("hood").applyInArrow(_consensus, "hood BIGINT, centre ARRAY<BIGINT>"))
     apart = {"apart": "array_except(shingles, centre)", "centre": "size(centre)"}
     compared = keep(assign(members.join(centres, "hood", "left"), apart))
