@@ -52,6 +52,8 @@ def text_batches(batches: Iterable[pa.RecordBatch], limit: int = BATCH_BYTES) ->
     for batch in batches:
         for start, stop in balanced_ranges(pc.binary_length(batch["text"]), limit):
             yield batch.slice(start, stop - start)
+    # The process stays alive between tasks, and would hold on to its peak while other stages need the memory.
+    pa.default_memory_pool().release_unused()
 
 
 def offsets_of(lengths) -> np.ndarray:

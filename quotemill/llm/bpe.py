@@ -18,7 +18,7 @@ from quotemill.llm.corpus import ID_SQL, TEXT_SQL
 from quotemill.llm.sharing import once_per_worker, read_tokenizer_file
 
 # A process remembers the ids of this many recent pieces, unless they are longer than this.
-REMEMBERED_PIECES, REMEMBERED_CHARS = 1 << 18, 64
+REMEMBERED_PIECES, REMEMBERED_CHARS = 1 << 16, 64
 
 # Matches all but short words of Latin letters and ASCII signs, which every Unicode version treats alike.
 _UNUSUAL = rf"[^!-~\x{{00c0}}-\x{{017f}}]|^.{{{REMEMBERED_CHARS}}}"
@@ -40,7 +40,7 @@ def encode_documents(docs: DataFrame, tokenizer_path: str, with_decoded: bool =
     load = _load(docs, tokenizer_path)
 
     def encode(incoming: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches.text_batches(incoming):
+        for batch in batches.text_batches(incoming, batches.BATCH_BYTES // 2):
             ids = load().encode(batch["text"])
             decoded = {"decoded": load().decode(ids)} if with_decoded else {}
             yield pa.record_batch({"doc_id": batch["doc_id"], "ids": ids} | decoded)
@@ -73,7 +73,7 @@ class ByteTokenizer:
     """
 
     def __init__(self, content: bytes) -> None:
-        self._spec = spec = json.loads(content)
+        spec = json.loads(content)
         model, suffix = spec["model"], spec["model"].get("end_of_word_suffix") or ""
 
         def marked(text: str) -> str:
@@ -86,7 +86,7 @@ class ByteTokenizer:
 
         library = tokenizers.Tokenizer.from_buffer(content)
         self._normalize = str if library.normalizer is None else library.normalizer.normalize_str
-        self._find_pieces = library.pre_tokenizer.pre_tokenize_str
+        self._splitting, self._find_pieces = spec["pre_tokenizer"], library.pre_tokenizer.pre_tokenize_str
         self._specials = {token["content"]: token["id"] for token in spec["added_tokens"]}
         self._split_specials = regex.compile(r"(\L<specials>)", specials=self._specials).split
 
@@ -132,7 +132,7 @@ class WordEndTokenizer(ByteTokenizer):
     """A lower-casing BPE with word ends. White space only separates words, so each distinct word is encoded once."""
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
-        find_pieces = regex.compile(self._spec["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"]).findall
+        find_pieces = regex.compile(self._splitting["pretokenizers"][0]["pattern"]["Regex"]).findall
 
         def plain_ids(word: str) -> bytes:
             ids = b""
