@@ -1,13 +1,15 @@
 """A Spark data source for WARC files, named ``warc``.
 
-The reader packs files into partitions by size. Filters on header columns are pushed down and decided from a
-record's header, so the blocks of unwanted records are never decoded, and none are if no column needs them.
+The reader packs files, and pieces of large ones, into partitions by size. Filters on ``file`` prune those. Filters
+on header columns are pushed down and decided from a record's header, so the blocks of unwanted records are never
+decoded, and none are if no column needs them.
 
 Prefer ``read_warc`` to ``format("warc")``. Spark 4.1 keeps the filters last pushed into a loaded Python source for
-all queries on it, so a table that is loaded directly must be loaded again for each different filter.
+all queries on it, so a table that is loaded directly takes filters only on request, and then serves one query.
 """
 
 import io
+import json
 import operator
 import re
 import uuid
@@ -15,7 +17,7 @@ import zlib
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from datetime import UTC, datetime
-from itertools import chain
+from itertools import chain, pairwise, starmap
 
 import pyarrow as pa
 from pyarrow import fs as arrow_fs
@@ -24,7 +26,7 @@ from pyspark.sql import datasource as sources
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from quotemill.functions.sql import quote, quoted
+from quotemill.functions.sql import aggregate, quote, quoted
 from quotemill.llm.batches import BATCH_BYTES, balanced_ranges
 from quotemill.llm.warc_format import RecordReader, header_block, record_bytes, split_http
 from quotemill.session import full_parallelism
@@ -42,7 +44,10 @@ HEADER_FIELDS = {
     "content_type": "Content-Type",
 }
 BLOCK_COLUMNS = {"http_status": "INT", "http_headers": "MAP<STRING, STRING>", "payload": "BINARY"}
-COLUMNS = dict.fromkeys(["file", *HEADER_FIELDS], "STRING") | {"content_length": "BIGINT"} | BLOCK_COLUMNS
+PLACE_COLUMNS = {"file": "STRING", "record_offset": "BIGINT"}
+COLUMNS = PLACE_COLUMNS | dict.fromkeys(HEADER_FIELDS, "STRING") | {"content_length": "BIGINT"} | BLOCK_COLUMNS
+
+PARTITION_BYTES = 128 << 20
 
 # A column under this prefix is a copy that takes no pushed filter.
 _COPY = "copy_of_"
@@ -62,7 +67,13 @@ _TESTS = {
 }
 
 
-def read_warc(spark: SparkSession, path: str, columns: Iterable[str] = COLUMNS, where: str = "true") -> DataFrame:
+def read_warc(
+    spark: SparkSession,
+    path: str,
+    columns: Iterable[str] = COLUMNS,
+    where: str = "true",
+    partition_bytes: int = PARTITION_BYTES,
+) -> DataFrame:
     """Read those records of a file, or of all ``.warc`` and ``.warc.gz`` files below a folder, that match ``where``.
 
     Name only the ``columns`` you need, since Spark does not tell Python sources which are used. An absent header
@@ -70,16 +81,33 @@ def read_warc(spark: SparkSession, path: str, columns: Iterable[str] = COLUMNS,
     without archives gives no rows, and a damaged file fails the read with its name.
 
     Only ``where`` is pushed down. The result's columns are copies, so it can safely serve any number of queries.
+
+    A file with the work of several tasks is split between them. A payload may look like a record, so the places
+    to cut are never guessed: a first job finds them from the headers alone. Only a file that was gzipped as a whole,
+    and not record by record, cannot be cut; its ``record_offset`` is null after the first record.
     """
     register(spark)
+    url, tasks = Location(spark, path).url, full_parallelism(spark)
     copies = {_COPY + name: name for name in columns}
-    loaded = copies | {name: name for name in (*COLUMNS, *copies.values()) if name.lower() in where.lower()}
-    schema = ", ".join(f"{quote(alias)} {COLUMNS.get(name, 'STRING')}" for alias, name in loaded.items())
-    reader = spark.read.format("warc").schema(schema).option("minPartitions", full_parallelism(spark))
-    return reader.load(Location(spark, path).url).where(where).select(quoted(copies)).toDF(*copies.values())
+    tested = [name for name in dict.fromkeys([*COLUMNS, *copies.values()]) if name.lower() in where.lower()]
+
+    def load(names: Iterable[str], condition: str, cuts: dict[str, list[int]]) -> DataFrame:
+        typed = (f"{quote(name)} {COLUMNS.get(name.removeprefix(_COPY), 'STRING')}" for name in dict.fromkeys(names))
+        reader = spark.read.format("warc").schema(", ".join(typed))
+        sizing = {"maxPartitionBytes": partition_bytes, "minPartitions": tasks, "cuts": json.dumps(cuts)}
+        return reader.load(url, pushFilters=True, **sizing).where(condition)
+
+    cuts = {}
+    if BLOCK_COLUMNS.keys() & {*copies.values(), *tested}:
+        names, condition = ([], "true") if BLOCK_COLUMNS.keys() & tested else (tested, where)
+        sizes = _archive_sizes(url)
+        share = max(partition_bytes, sum(sizes.values()) // tasks)
+        if large := [file for file, size in sizes.items() if size > 2 * share]:
+            cuts = _find_cuts(load([*PLACE_COLUMNS, *names], condition, {}), large, share)
+    return load([*copies, *tested], where, cuts).select(quoted(copies)).toDF(*copies.values())
 
 
-def write_warc(records: DataFrame, path: str, level: int = 1, file_bytes: int = 128 << 20) -> None:
+def write_warc(records: DataFrame, path: str, level: int = 1, file_bytes: int = PARTITION_BYTES) -> None:
     """Add files of about ``file_bytes`` to a folder, gzipped record by record at ``level``, or plain at level 0.
 
     ``records`` has any of the reader's columns; others are ignored. A null type is ``resource``, a null id or date is
@@ -95,12 +123,18 @@ def write_warc(records: DataFrame, path: str, level: int = 1, file_bytes: int =
 
 def register(spark: SparkSession) -> None:
     """Make ``format("warc")`` available in a session, with filter pushdown."""
+    # Spark looks Python sources up in the calling thread's active session, which a new thread does not have.
+    spark._jvm.org.apache.spark.sql.SparkSession.setActiveSession(spark._jsparkSession)
     spark.conf.set("spark.sql.python.filterPushdown.enabled", True)
     spark.dataSource.register(WarcSource)
 
 
 class WarcSource(sources.DataSource):
-    """The options are ``maxPartitionBytes`` and ``minPartitions`` to read, ``level`` and ``fileBytes`` to write."""
+    """Writing takes the options ``level`` and ``fileBytes``.
+
+    Reading takes ``pushFilters``, ``maxPartitionBytes``, ``minPartitions``, and ``cuts``: a JSON object from a
+    ``file`` to the ascending values of ``record_offset`` at which it is split.
+    """
 
     @classmethod
     def name(cls) -> str:
@@ -110,13 +144,20 @@ class WarcSource(sources.DataSource):
         return ", ".join(f"{name} {kind}" for name, kind in COLUMNS.items())
 
     def reader(self, schema: StructType) -> "WarcReader":
-        sizing = int(self.options.get("maxPartitionBytes", 128 << 20)), int(self.options.get("minPartitions", 1))
-        return WarcReader(self._url(), to_arrow_schema(schema), *sizing)
+        return WarcReader(
+            self._url(),
+            to_arrow_schema(schema),
+            partition_bytes=int(self.options.get("maxPartitionBytes", PARTITION_BYTES)),
+            min_partitions=int(self.options.get("minPartitions", 1)),
+            cuts=json.loads(self.options.get("cuts", "{}")),
+            takes_filters=self.options.get("pushFilters", "false").lower() == "true",
+        )
 
     def writer(self, schema: StructType, overwrite: bool) -> "WarcWriter":
         if overwrite:
             raise ValueError("archives are only ever added to; write to a new folder")
-        return WarcWriter(self._url(), int(self.options.get("level", 1)), int(self.options.get("fileBytes", 128 << 20)))
+        level, file_bytes = int(self.options.get("level", 1)), int(self.options.get("fileBytes", PARTITION_BYTES))
+        return WarcWriter(self._url(), level, file_bytes)
 
     def _url(self) -> str:
         path = self.options["path"]
@@ -129,26 +170,31 @@ class WarcReader(sources.DataSourceReader):
     schema: pa.Schema
     partition_bytes: int
     min_partitions: int
+    cuts: dict[str, list[int]]
+    takes_filters: bool
     pushed: Sequence[sources.Filter] = ()
 
     def pushFilters(self, filters: list[sources.Filter]) -> Iterable[sources.Filter]:
+        if not self.takes_filters:
+            return filters
         self.pushed = [each for each in filters if _is_on_header(each)]
         return [each for each in filters if not _is_on_header(each)]
 
     def partitions(self) -> list[sources.InputPartition]:
-        file_system, root = task_file_system(self.url)
-        files = [file_system.get_file_info(root)]
-        if not files[0].is_file:
-            entries = file_system.get_file_info(arrow_fs.FileSelector(root, recursive=True))
-            files = [each for each in entries if each.is_file and re.search(r"(?i)\.warc(\.gz)?$", each.path)]
-        files.sort(key=lambda each: each.path)
-        sizes = [each.size + _OPEN_COST_BYTES for each in files]
+        on_file = [each for each in self.pushed if _tested(each).attribute == ("file",)]
+        pieces = [
+            (path, start, stop)
+            for path, size in _archive_sizes(self.url).items()
+            if all(_holds(each, {"file": path}) for each in on_file)
+            for start, stop in pairwise([0, *self.cuts.get(path, []), size])
+        ]
+        sizes = [stop - start + _OPEN_COST_BYTES for _, start, stop in pieces]
         ranges = balanced_ranges(sizes, min(self.partition_bytes, sum(sizes) // self.min_partitions + 1))
-        return [sources.InputPartition([each.path for each in files[start:stop]]) for start, stop in ranges]
+        return [sources.InputPartition(pieces[first:last]) for first, last in ranges]
 
     def read(self, partition: sources.InputPartition | None) -> Iterator[pa.RecordBatch]:
         rows, size = [], 0
-        for row in chain.from_iterable(map(self._rows, partition.value if partition else [])):
+        for row in chain.from_iterable(starmap(self._rows, partition.value if partition else [])):
             rows.append(row)
             size += len(row.get("payload", b""))
             if size >= BATCH_BYTES or len(rows) >= _BATCH_RECORDS:
@@ -164,14 +210,14 @@ class WarcReader(sources.DataSourceReader):
     def _batch(self, rows: list[dict]) -> pa.RecordBatch:
         return pa.record_batch([[row[name] for row in rows] for name in self._columns], schema=self.schema)
 
-    def _rows(self, path: str) -> Iterator[dict]:
+    def _rows(self, path: str, start: int, stop: int) -> Iterator[dict]:
         names = {name: HEADER_FIELDS.get(name, name.replace("_", "-")).lower() for name in self._columns}
         needs_block = [names.pop(name) for name in BLOCK_COLUMNS if name in names]
         try:
             with io.BufferedReader(task_file_system(self.url)[0].open_input_file(path), 1 << 16) as file:
-                for fields in (records := RecordReader(file)):
+                for fields in (records := RecordReader(file, start, stop)):
                     row = {name: fields.get(field) for name, field in names.items()}
-                    row |= {"file": path, "content_length": int(fields["content-length"])}
+                    row.update(file=path, record_offset=records.offset, content_length=int(fields["content-length"]))
                     if all(_holds(each, row) for each in self.pushed):
                         yield row | _decode(fields, records.block()) if needs_block else row
         except (ValueError, zlib.error) as error:
@@ -211,11 +257,33 @@ class WarcWriter(sources.DataSourceArrowWriter):
             file_system.move(draft, draft.removesuffix(".draft"))
 
 
+def _archive_sizes(url: str) -> dict[str, int]:
+    """The size of a file, or of each archive below a folder, in order of their paths."""
+    file_system, root = task_file_system(url)
+    files = [file_system.get_file_info(root)]
+    if not files[0].is_file:
+        entries = file_system.get_file_info(arrow_fs.FileSelector(root, recursive=True))
+        files = [each for each in entries if each.is_file and re.search(r"(?i)\.warc(\.gz)?$", each.path)]
+    return dict(sorted((each.path, each.size) for each in files))
+
+
+def _find_cuts(headers: DataFrame, files: list[str], share: int) -> dict[str, list[int]]:
+    """The first record of every ``share`` bytes of some files. That is one number for each task that will read them."""
+    starts = headers.where(headers["file"].isin(files)).where(f"record_offset >= {share}")
+    starts = starts.selectExpr(*PLACE_COLUMNS, f"record_offset div {share} AS piece")
+    firsts = aggregate(starts, ["file", "piece"], {"cut": "min(record_offset)"})
+    return dict(aggregate(firsts, ["file"], {"cuts": "sort_array(collect_list(cut))"}).collect())
+
+
+def _tested(condition: sources.Filter) -> sources.Filter:
+    """A filter without its negations."""
+    return _tested(condition.child) if isinstance(condition, sources.Not) else condition
+
+
 def _is_on_header(condition: sources.Filter) -> bool:
-    if isinstance(condition, sources.Not):
-        return _is_on_header(condition.child)
-    known, column = (*_TESTS, sources.IsNull, sources.IsNotNull), condition.attribute[0]
-    return type(condition) in known and column not in BLOCK_COLUMNS and not column.startswith(_COPY)
+    test = _tested(condition)
+    known, column = (*_TESTS, sources.IsNull, sources.IsNotNull), test.attribute[0]
+    return type(test) in known and column not in BLOCK_COLUMNS and not column.startswith(_COPY)
 
 
 def _holds(condition: sources.Filter, row: dict) -> bool | None:

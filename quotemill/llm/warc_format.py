@@ -1,6 +1,7 @@
 """The bytes of WARC records (ISO 28500): writing them, and reading headers without touching their blocks."""
 
 import io
+import math
 import re
 import struct
 import zlib
@@ -55,17 +56,21 @@ class RecordReader:
 
     A block that is not asked for is passed by a seek. Only in gzip members that do not state their size must it
     be inflated, and then it is discarded in bounded steps. A malformed or truncated file raises ``ValueError``.
+
+    ``offset`` is where the current record begins, or None if that is inside a gzip member. Another reader may
+    ``start`` at any such offset, and ``stop`` before any other.
     """
 
-    def __init__(self, file: io.BufferedReader) -> None:
-        self._file, self._size = file, file.seek(0, io.SEEK_END)
+    def __init__(self, file: io.BufferedReader, start: int = 0, stop: float = math.inf) -> None:
+        self._file, self._size, self._stop = file, file.seek(0, io.SEEK_END), stop
         file.seek(0)
         self._is_gzip = file.peek(2).startswith(_GZIP_MAGIC)
+        self.offset: int | None = file.seek(start)
         self._buffer, self._unread = bytearray(), 0
         self._inflater, self._member_end, self._member_left = None, 0, -1
 
     def __iter__(self) -> Iterator[dict[str, str]]:
-        while header := self._next_header():
+        while (header := self._next_header()) and (self.offset is None or self.offset < self._stop):
             version, fields = parse_header(header)
             if not version.startswith("WARC/") or not fields.get("content-length", "").isdecimal():
                 raise ValueError(f"no WARC record before byte {self._file.tell()}")
@@ -81,14 +86,17 @@ class RecordReader:
         return block
 
     def _next_header(self) -> bytes:
+        self.offset = None
         while True:
             self._buffer = self._buffer.lstrip(b"\r\n")
+            if not self._is_gzip or not self._buffer and self._inflater is None:
+                self.offset = self._file.tell() - len(self._buffer)
             if end := _END_OF_HEADER.search(self._buffer):
                 header, self._buffer = bytes(self._buffer[: end.start()]), self._buffer[end.end() :]
                 return header
             if len(self._buffer) > _MAX_HEADER_BYTES:
                 raise ValueError("a WARC header does not end")
-            if not self._buffer and self._inflater is None and self._file.tell() == self._size:
+            if self.offset == self._size:
                 return b""
             self._need(max(_HEADER_STEP, len(self._buffer)))
 

@@ -2,12 +2,15 @@ import gzip
 import hashlib
 import io
 import random
+from collections import Counter
+from concurrent.futures import ThreadPoolExecutor
+from itertools import accumulate
 
 import pytest
 
 from quotemill.llm import queries, queries_sql
 from quotemill.llm.page_archive import archive_pages, index_pages
-from quotemill.llm.warc import read_warc, write_warc
+from quotemill.llm.warc import read_warc, register, write_warc
 from quotemill.llm.warc_format import RecordReader, record_bytes
 from tests.llm.support import as_tuples, in_order
 from tests.support import assert_same_table
@@ -57,12 +60,45 @@ def test_header_filters_are_decided_by_the_source(spark, foreign, capsys, condit
     assert [row.record_type for row in records.collect()] == kinds * 3
 
 
-def test_one_table_serves_queries_with_different_filters(spark, foreign):
-    records = read_warc(spark, foreign)
+@pytest.mark.parametrize("directly", [False, True])
+def test_one_table_serves_queries_with_different_filters(spark, foreign, directly):
+    register(spark)
+    records = spark.read.format("warc").load(foreign) if directly else read_warc(spark, foreign)
     responses, others = records.where("record_type = 'response'"), records.where("content_length < 9")
     assert [responses.count(), records.count(), responses.union(others).count()] == [3, 9, 9]
 
 
+def test_archives_can_be_written_and_read_from_any_thread(spark, foreign, tmp_path_factory):
+    copy = str(tmp_path_factory.mktemp("copy"))
+    with ThreadPoolExecutor(1) as pool:
+        pool.submit(lambda: write_warc(read_warc(spark, foreign), copy)).result()
+    assert read_warc(spark, copy).count() == 9
+
+
+def test_unwanted_files_are_never_opened(spark, foreign, tmp_path):
+    # Deliberately damaged, so that opening it would fail.
+    (tmp_path / "damaged.warc").write_bytes(b"<html>\r\n\r\n" * 1000)
+    assert read_warc(spark, foreign, where="file NOT LIKE '%damaged.warc'", partition_bytes=100).count() == 9
+
+
+@pytest.mark.parametrize("packing", ["plain", "members", "sized members", "whole"])
+def test_a_large_file_is_split_only_between_real_records(spark, tmp_path, packing):
+    draw, lookalike = random.Random(0), b"\r\n\r\n" + b"".join(FOREIGN) + gzip.compress(FOREIGN[1])
+    payloads = [draw.randbytes(draw.choice([0, 50, 3000])) + lookalike for _ in range(300)]
+    records = [record_bytes({"WARC-Type": "resource"}, block, int(packing == "sized members")) for block in payloads]
+    records = [gzip.compress(record, 0) for record in records] if packing == "members" else records
+    (tmp_path / "large.warc").write_bytes(gzip.compress(b"".join(records)) if packing == "whole" else b"".join(records))
+
+    found = read_warc(spark, str(tmp_path), where="record_type = 'resource'", partition_bytes=10_000)
+    rows = found.selectExpr("record_offset", "payload", "spark_partition_id() AS task").collect()
+    assert [row.payload for row in rows] == payloads
+    if packing == "whole":
+        assert [row.record_offset for row in rows] == [0, *[None] * 299]
+    else:
+        assert [row.record_offset for row in rows] == [0, *accumulate(map(len, records[:-1]))]
+        assert max(Counter(row.task for row in rows).values()) < 120
+
+
 def test_unwanted_blocks_are_never_decoded():
     large = bytearray(record_bytes({"WARC-Type": "resource"}, random.Random(0).randbytes(100_000), level=1))
     # Deliberately corrupted, so that decoding it would fail.
