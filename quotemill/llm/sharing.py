@@ -1,5 +1,6 @@
 """What tasks share: tables in the folder named by ``spark.checkpoint.dir``, and small read-only models."""
 
+import threading
 import uuid
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
@@ -14,6 +15,10 @@ MAX_TOKENIZER_BYTES = 256 << 20
 
 _FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
+# For each session, what that setting was before its running writes began, once for each of them.
+_RUNNING_WRITES: dict[SparkSession, list[str]] = {}
+_LOCK = threading.Lock()
+
 Keep = Callable[..., DataFrame]
 
 
@@ -32,15 +37,28 @@ def workspace(spark: SparkSession) -> Iterator[Keep]:
 def _write(df: DataFrame, path: str, **options: str) -> DataFrame:
     """Write and reopen a table. Nothing reads the shuffles behind it again, so their disk is freed at once."""
     spark = df.sparkSession
-    earlier = spark.conf.get(_FREE_SHUFFLES)
-    spark.conf.set(_FREE_SHUFFLES, True)
-    try:
+    with _freeing_shuffles(spark):
         df.write.options(**options).parquet(path)
-    finally:
-        spark.conf.set(_FREE_SHUFFLES, earlier)
     return spark.read.schema(df.schema).parquet(escape_glob(path))
 
 
+@contextmanager
+def _freeing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Threads share a session's settings, so the last write to end restores what the first one found."""
+    with _LOCK:
+        running = _RUNNING_WRITES.setdefault(spark, [])
+        running.append(running[0] if running else spark.conf.get(_FREE_SHUFFLES))
+        spark.conf.set(_FREE_SHUFFLES, True)
+    try:
+        yield
+    finally:
+        with _LOCK:
+            earlier = running.pop()
+            if not running:
+                del _RUNNING_WRITES[spark]
+                spark.conf.set(_FREE_SHUFFLES, earlier)
+
+
 def once_per_worker(spark: SparkSession, build: Callable, *plain_data) -> Callable:
     """Broadcast data of a bounded size. Tasks call the result for ``build(*plain_data)``, made once per process."""
     shared = spark.sparkContext.broadcast({"data": plain_data})

@@ -1,5 +1,6 @@
 """What holds for the corpus jobs as a whole."""
 
+from contextlib import ExitStack
 from pathlib import Path
 from urllib.parse import urlsplit
 
@@ -31,6 +32,16 @@ def test_working_tables_are_removed_even_if_the_job_fails(spark):
     assert result.count() == 3 and not any(Path(urlsplit(file).path).exists() for file in files)
 
 
+def test_overlapping_writes_leave_the_session_as_they_found_it(spark, configure):
+    configure(sharing._FREE_SHUFFLES, "false")
+    with ExitStack() as first:
+        first.enter_context(sharing._freeing_shuffles(spark))
+        with sharing._freeing_shuffles(spark):
+            first.close()
+            assert spark.conf.get(sharing._FREE_SHUFFLES) == "true"
+    assert spark.conf.get(sharing._FREE_SHUFFLES) == "false"
+
+
 def test_the_command_line_saves_a_query(spark, data_set, tmp_path):
     main(["token_counts", data_set.folder, str(tmp_path / "counts")])
     assert spark.read.parquet(str(tmp_path / "counts")).count() == len(stored_rows(data_set))
