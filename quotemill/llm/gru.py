@@ -4,8 +4,10 @@ The model predicts a token's class and then its place in the class, which takes
 work of one softmax. Token ids are sorted by class, and token 0 both starts and ends a document.
 """
 
+import math
 from dataclasses import dataclass
-from itertools import pairwise
+from functools import cached_property
+from itertools import accumulate, pairwise
 
 import numpy as np
 
@@ -16,6 +18,9 @@ Arrays = dict[str, np.ndarray]
 # States are turned into probabilities this many at a time, so that they stay in the processor's cache.
 _SCORED_AT_ONCE = 8192
 
+# Single precision holds the sum of the exponentials of any logits within this distance of zero.
+_SAFE_LOGIT = 75
+
 
 @dataclass
 class Gru:
@@ -44,7 +49,7 @@ class Gru:
     def named(self, vector: np.ndarray) -> Arrays:
         """Views of a vector of weights or gradients. The three gates are update, reset and candidate."""
         shapes = self._shapes()
-        parts = np.split(vector, np.cumsum([np.prod(shape) for shape in shapes.values()])[:-1])
+        parts = (vector[start:stop] for start, stop in pairwise(accumulate(map(math.prod, shapes.values()), initial=0)))
         return {name: part.reshape(shape) for (name, shape), part in zip(shapes.items(), parts, strict=True)}
 
     def log_likelihoods(self, tokens: np.ndarray, offsets: np.ndarray) -> np.ndarray:
@@ -55,7 +60,7 @@ class Gru:
         own, lengths = self.named(self.weights), np.diff(offsets)
         order = np.argsort(-lengths, kind="stable")
         running = np.searchsorted(-lengths[order], -np.arange(lengths.max()))
-        drives = own["embedding"] @ own["input"] + own["gate_bias"]
+        drives, recurrent = self._gate_weights(own)
         state, totals = np.zeros((len(order), self.hidden), self.weights.dtype), np.zeros(len(order))
         windows = np.flatnonzero(np.diff(offsets_of(running)[:-1] // _SCORED_AT_ONCE, prepend=-1))
         for start, stop in pairwise([*windows, len(running)]):
@@ -65,7 +70,7 @@ class Gru:
             gates = drives.take(np.where(places > 0, tokens[at - 1], 0), axis=1)
             states = np.empty((len(at), self.hidden), state.dtype)
             for low, high in pairwise(steps.tolist()):
-                _advance(own["recurrent"], gates[:, low:high], state[: high - low], states[low:high])
+                _advance(recurrent, gates[:, low:high], state[: high - low], states[low:high])
                 state = states[low:high]
             totals += np.bincount(docs, self._predict(own, states, tokens[at]), len(order))
         return totals
@@ -86,14 +91,14 @@ class Gru:
         own, gradient = self.named(self.weights), np.zeros_like(self.weights)
         grads, (steps, lanes), flat = self.named(gradient), inputs.shape, (-1, self.hidden)
         embedded = own["embedding"].take(inputs.ravel(), axis=0)
-        drives = own["embedding"] @ own["input"] + own["gate_bias"]
+        drives, recurrent = self._gate_weights(own)
         gates = drives.take(inputs, axis=1)
         before, after, echoes = np.empty((3, steps, lanes, self.hidden), state.dtype)
-        fresh = [np.flatnonzero(step == 0) for step in inputs]
+        fresh = [starting.nonzero()[0] for starting in inputs == 0]
         for step in range(steps):
             before[step] = state
             before[step, fresh[step]] = 0
-            echoes[step] = _advance(own["recurrent"], gates[:, step], before[step], after[step])
+            echoes[step] = _advance(recurrent, gates[:, step], before[step], after[step])
             state = after[step]
 
         pulls = np.empty_like(after)
@@ -122,30 +127,38 @@ class Gru:
 
     def _predict(self, own: Arrays, states, targets, grads: Arrays | None = None, pulls=None) -> np.ndarray:
         """The log probability of each target. Given ``grads``, also fill in those of the outputs and the states."""
-        classes = owners_of(self.bounds).astype(np.uint16)[targets]
-        order = np.argsort(classes, kind="stable")
-        states, targets, classes = states.take(order, axis=0), targets[order], classes[order]
-        edges = np.searchsorted(classes, np.arange(len(self.bounds))).tolist()
-        choices = [("class", slice(None), slice(None), classes)]
-        for (first, last), (low, high) in zip(pairwise(self.bounds.tolist()), pairwise(edges), strict=True):
+        order = np.argsort(classes := self._token_classes.take(targets), kind="stable")
+        states, targets, classes = states.take(order, axis=0), targets[order], classes[order].astype(np.intp)
+        edges, places = np.searchsorted(classes, np.arange(len(self.bounds))), np.arange(len(order))
+        # Each softmax has a matrix of options by rows. These are the targets' cells in those matrices.
+        cells = {
+            "class": classes * len(order) + places,
+            "token": (targets - self.bounds[classes]) * np.diff(edges)[classes] + places - edges[classes],
+        }
+        choices = [("class", slice(None), slice(None))]
+        for options, (low, high) in zip(pairwise(self.bounds.tolist()), pairwise(edges.tolist()), strict=True):
             if low < high:
-                choices.append(("token", slice(first, last), slice(low, high), targets[low:high] - first))
+                choices.append(("token", slice(*options), slice(low, high)))
 
+        # States lie between -1 and 1, so the weights bound the logits.
+        reach = max((np.abs(own[layer]).sum(axis=1) + np.abs(own[f"{layer}_bias"][:, 0])).max() for layer in cells)
+        ones = np.ones(max(len(order), self.bounds[-1]), states.dtype)
         logs, pulled = np.zeros(len(order), states.dtype), np.zeros_like(states)
-        for layer, options, rows, chosen in choices:
-            logits = own[layer][options] @ states[rows].T
+        for layer, options, rows in choices:
+            weights, given, picked = own[layer][options], states[rows], cells[layer][rows]
+            logits = weights.dot(given.T)
             logits += own[f"{layer}_bias"][options]
-            logits -= logits.max(axis=0)
-            picked = chosen * np.intp(len(chosen)) + np.arange(len(chosen))
-            logs[rows] += logits.take(picked)
-            total = np.exp(logits, out=logits).sum(axis=0)
-            logs[rows] -= np.log(total)
+            if reach > _SAFE_LOGIT:
+                logits -= logits.max(axis=0)
+            chosen = logits.take(picked)
+            total = ones[: len(weights)].dot(np.exp(logits, out=logits))
+            logs[rows] += chosen - np.log(total)
             if grads is not None:
-                logits *= 1 / total
+                logits /= total
                 logits.ravel()[picked] -= 1
-                grads[layer][options] = logits @ states[rows]
-                grads[f"{layer}_bias"][options, 0] = logits.sum(axis=1)
-                pulled[rows] += logits.T @ own[layer][options]
+                logits.dot(given, out=grads[layer][options])
+                logits.dot(ones[: len(given)], out=grads[f"{layer}_bias"][options, 0])
+                pulled[rows] += logits.T.dot(weights)
 
         back = np.empty_like(order)
         back[order] = np.arange(len(order))
@@ -153,6 +166,15 @@ class Gru:
             pulls[:] = pulled.take(back, axis=0)
         return logs[back]
 
+    @cached_property
+    def _token_classes(self) -> np.ndarray:
+        return owners_of(self.bounds).astype(np.uint16)
+
+    def _gate_weights(self, own: Arrays) -> tuple[np.ndarray, np.ndarray]:
+        """Each token's drive on the gates, and the recurrent weights, halved where a sigmoid follows."""
+        scales = np.array([0.5, 0.5, 1], self.weights.dtype)[:, None, None]
+        return own["embedding"] @ (own["input"] * scales) + own["gate_bias"] * scales, own["recurrent"] * scales
+
     def _shapes(self) -> dict[str, tuple[int, ...]]:
         tokens, classes, hidden = int(self.bounds[-1]), len(self.bounds) - 1, self.hidden
         return {
@@ -191,8 +213,8 @@ def _advance(recurrent: np.ndarray, gates: np.ndarray, state: np.ndarray, out: n
     """
     echo = state @ recurrent
     switches, candidate = gates[:2], gates[2]
+    # The sigmoid of x is (1 + tanh(x / 2)) / 2.
     switches += echo[:2]
-    switches *= 0.5
     np.tanh(switches, out=switches)
     switches *= 0.5
     switches += 0.5

@@ -54,6 +54,16 @@ def test_state_is_carried_across_windows_to_the_end_of_each_document(network, mo
     assert np.exp(network.log_likelihoods(np.arange(12), np.arange(13))).sum() == pytest.approx(1)
 
 
+@pytest.mark.filterwarnings("error")
+@pytest.mark.parametrize("shift", [-200, 0, 200])
+def test_large_weights_do_not_overflow_single_precision(network, shift):
+    for name in ("class_bias", "token_bias"):
+        network.named(network.weights)[name] += shift
+    network.named(network.weights)["gate_bias"][1] += shift
+    single, doc = replace(network, weights=network.weights.astype(np.float32)), np.arange(12)[::-1]
+    assert single.log_likelihoods(doc, np.array([0, 12])) == pytest.approx(plain_log_likelihood(network, doc), rel=1e-4)
+
+
 def test_gradients_equal_finite_differences(network):
     draw = np.random.default_rng(1)
     window = (*draw.integers(0, 12, (2, 6, 5)), draw.normal(size=(5, 4)))
