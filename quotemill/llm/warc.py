@@ -89,7 +89,8 @@ def read_warc(
     register(spark)
     url, tasks = Location(spark, path).url, full_parallelism(spark)
     copies = {_COPY + name: name for name in columns}
-    tested = [name for name in dict.fromkeys([*COLUMNS, *copies.values()]) if name.lower() in where.lower()]
+    known = dict.fromkeys([*COLUMNS, *copies.values()])
+    tested = [name for name in known if re.search(rf"(?i)(?<!\w){re.escape(name)}(?!\w)", where)]
 
     def load(names: Iterable[str], condition: str, cuts: dict[str, list[int]]) -> DataFrame:
         typed = (f"{quote(name)} {COLUMNS.get(name.removeprefix(_COPY), 'STRING')}" for name in dict.fromkeys(names))

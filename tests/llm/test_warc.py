@@ -148,3 +148,17 @@ def test_no_pages_give_an_empty_archive(spark, tmp_path):
 def test_the_query_matches_its_statement(spark, data_set):
     found = queries.warc_round_trip(spark, data_set.folder)
     assert_same_table(found.toArrow(), data_set.sql(queries_sql.ARCHIVED_PAGES))
+
+
+def test_a_condition_on_the_digest_header_reads_no_payload(spark, tmp_path, capsys):
+    rows = [("<a>", "sha1:a", b"first"), ("<b>", "sha1:b", b"second"), ("<c>", None, None)]
+    write_warc(spark.createDataFrame(rows, "record_id STRING, payload_digest STRING, payload BINARY"), str(tmp_path))
+
+    by_header = read_warc(spark, str(tmp_path), ["record_id"], where="Payload_Digest = 'sha1:b'")
+    by_header.explain()
+    plan = capsys.readouterr().out
+    assert "payload_digest#" in plan and "payload#" not in plan
+    assert [row.record_id for row in by_header.collect()] == ["<b>"]
+
+    by_payload = read_warc(spark, str(tmp_path), ["record_id"], where="length(`PAYLOAD`)=5")
+    assert [row.record_id for row in by_payload.collect()] == ["<a>"]
