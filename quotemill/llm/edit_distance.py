@@ -1,5 +1,11 @@
 """Spark SQL expressions that find and verify strings within a few edits of each other."""
 
+# The band of the bit-vector algorithm has to fit one word.
+MAX_BAND_EDITS = 30
+
+# From this length on, a walk along that band costs less than Spark's own distance.
+_VERY_LONG = 10_000
+
 
 def segment_width(length: str, max_edits: int) -> str:
     """The width of a string's ``max_edits + 1`` segments.
@@ -79,12 +85,25 @@ def banded_distance(left: str, right: str, max_edits: int) -> str:
         named_struct(
             'rises', {band - above}L, 'falls', {above}L, 'distance', abs(size(pair.rows) - size(pair.columns))),
         (state, place) -> if(state.distance > {max_edits}, state, {step})).distance"""
+    pair = "named_struct('rows', split(rest.one, ''), 'columns', split(rest.two, ''))"
+    return _let("rest", _differing_parts(left, right), _let("pair", pair, walk))
+
+
+def is_within(left: str, right: str, edits: str) -> str:
+    """Whether two non-empty strings are within ``edits``, an expression that may exceed ``MAX_BAND_EDITS``."""
+    narrow = f"{banded_distance('cut.one', 'cut.two', MAX_BAND_EDITS)} <= least({edits}, {MAX_BAND_EDITS})"
+    pays = f"length(cut.one) >= {_VERY_LONG} AND abs(length(cut.one) - length(cut.two)) <= {MAX_BAND_EDITS}"
+    within = f"if({pays}, {narrow}, false) OR levenshtein(cut.one, cut.two, {edits}) >= 0"
+    return _let("cut", _differing_parts(left, right), within)
+
+
+def _differing_parts(left: str, right: str) -> str:
+    """A struct of both strings, ``one`` and ``two``, without their common start and end. Neither becomes empty."""
     spare = f"least(length({left}), length({right})) - 1"
     head = _longest(spare, f"startswith({left}, left({right}, tried))")
     tail = _longest(f"{spare} - head", f"endswith({left}, right({right}, tried))")
-    rows, columns = (f"split(substr({side}, head + 1, length({side}) - head - tail), '')" for side in (left, right))
-    pair = f"named_struct('rows', {rows}, 'columns', {columns})"
-    return _let("head", head, _let("tail", tail, _let("pair", pair, walk)))
+    one, two = (f"substr({side}, head + 1, length({side}) - head - tail)" for side in (left, right))
+    return _let("head", head, _let("tail", tail, f"named_struct('one', {one}, 'two', {two})"))
 
 
 def _longest(limit: str, holds: str) -> str:

@@ -4,6 +4,8 @@
 2. Distinct lines are split into segments, and probe each other's by hash. No text is shuffled for this.
 3. Only lines that hit another fetch their text, and look for an earlier line within the edit threshold.
 4. Each document is rebuilt from the numbers of its surviving lines.
+
+Steps 2 and 3 are here for short lines, whose threshold is fixed, and in ``long_lines`` where it grows with length.
 """
 
 import math
@@ -14,6 +16,7 @@ from pyspark.sql import functions as F
 from quotemill.functions.sql import aggregate, assign, quote
 from quotemill.llm.corpus import KEY, KEY_SQL, keyed
 from quotemill.llm.edit_distance import (
+    MAX_BAND_EDITS,
     banded_distance,
     letter_class_keys,
     may_be_within,
@@ -21,14 +24,20 @@ from quotemill.llm.edit_distance import (
     segment_width,
     substring_keys,
 )
+from quotemill.llm.long_lines import long_repeats
 from quotemill.llm.sharing import Keep, store, workspace
 from quotemill.session import full_parallelism
 
 _PLACE = [*KEY, "line_no"]
 
 
-def dedup_lines(docs: DataFrame, max_edits: int = 2, min_chars: int = 20, bucket_lines: int = 256) -> DataFrame:
-    """Remove from ``text`` every line that an earlier line of the corpus equals or is within ``max_edits`` of.
+def dedup_lines(
+    docs: DataFrame, max_edits: int = 2, min_chars: int = 20, bucket_lines: int = 256, edit_percent: int = 5
+) -> DataFrame:
+    """Remove from ``text`` every line that an earlier line of the corpus equals or is near to.
+
+    Two lines are near if their edit distance is at most ``edit_percent`` of the longer one's length, or at most
+    ``max_edits`` where that is more.
 
     Lines are ordered by document id and then by place, and are compared without surrounding white space. The
     earlier line need not survive itself. Lines under ``min_chars`` match only exactly, and blank lines stay.
@@ -37,15 +46,21 @@ def dedup_lines(docs: DataFrame, max_edits: int = 2, min_chars: int = 20, bucket
     Every row is returned with its other columns. A text that loses all its lines becomes empty, and a null or
     blank one is unchanged. Rows equal in id and text are one document, and null ids come last.
 
-    ``bucket_lines`` only shapes the work: index entries shared by more lines are split up.
+    ``bucket_lines`` only shapes the work: index entries shared by more short lines are split up.
     """
-    if not 0 <= max_edits <= 30 or min_chars <= max_edits:
-        raise ValueError("max_edits must be from 0 to 30, and less than min_chars")
+    if not 0 <= max_edits <= MAX_BAND_EDITS or min_chars <= max_edits:
+        raise ValueError(f"max_edits must be from 0 to {MAX_BAND_EDITS}, and less than min_chars")
+    if not isinstance(edit_percent, int) or not 0 <= edit_percent <= 30:
+        raise ValueError("edit_percent must be a whole number from 0 to 30")
     with workspace(docs.sparkSession) as keep:
-        firsts = keep(_first_occurrences(docs, max_edits, min_chars))
-        suspects = keep(_with_text(docs, _index_hits(firsts, max_edits, keep)))
+        firsts = keep(_first_occurrences(docs), compression="zstd")
+        lines = firsts.where(f"chars >= {min_chars}")
+        short = keep(_with_keys(lines.where(f"chars * {edit_percent}L div 100 <= {max_edits}"), max_edits))
+        suspects = keep(_index_hits(short, max_edits, keep).join(short.select("place", "line"), "place"))
         near = _near_repeats(suspects, max_edits, bucket_lines, keep)
-        marks = firsts.selectExpr(*_PLACE, "false AS near").union(near.selectExpr(*_PLACE, "true"))
+        if edit_percent:
+            near = near.union(long_repeats(lines, edit_percent, max_edits + 1, keep))
+        marks = firsts.selectExpr("place.*", "false AS near").union(near.selectExpr("place.*", "true"))
         lists = {"firsts": "collect_list(if(near, NULL, line_no))", "near": "collect_set(if(near, line_no, NULL))"}
         return _rebuild(docs, store(aggregate(marks, KEY, lists), "surviving-lines"))
 
@@ -54,34 +69,32 @@ def _bare(line: str) -> str:
     return rf"btrim({line}, ' \t\r\u000B\u000C')"
 
 
-def _first_occurrences(docs: DataFrame, max_edits: int, min_chars: int) -> DataFrame:
-    """The place and the index ``keys`` of each distinct line. Lines are told apart by a 128-bit hash."""
+def _first_occurrences(docs: DataFrame) -> DataFrame:
+    """Each distinct ``line`` with its ``chars``, first ``place`` and an ``id``. A 128-bit hash tells lines apart."""
     lines = docs.selectExpr(*KEY_SQL, "text").selectExpr(*KEY, r"posexplode(split(text, '\n')) AS (line_no, line)")
     lines = assign(assign(lines, {"line": _bare("line")}).where("line != ''"), {"chars": "length(line)"})
+    entry = f"struct(struct({', '.join(_PLACE)}) AS place, chars, line) AS entry"
+    hashed = lines.selectExpr("xxhash64(line) AS high", "xxhash64(chars, line) AS low", entry)
+    firsts = aggregate(hashed, ["high", "low"], {"entry": "min(entry)"})
+    return firsts.selectExpr("monotonically_increasing_id() AS id", "entry.*")
+
+
+def _with_keys(lines: DataFrame, max_edits: int) -> DataFrame:
+    """The place, text and index ``keys`` of each line."""
     changes = {"own": 0, "narrower": -max_edits, "wider": max_edits}
     lines = assign(lines, {name: segment_width(f"chars + {change}", max_edits) for name, change in changes.items()})
     own, narrower, wider = (substring_keys("line", "chars", width, max_edits) for width in changes)
     keys = f"concat({own}, if(narrower = own, array(), {narrower}), if(wider = own, array(), {wider}))"
-    entry = f"struct({', '.join(_PLACE)}, if(chars < {min_chars}, array(), array_distinct({keys})) AS keys) AS entry"
-    hashed = lines.selectExpr("xxhash64(line) AS high", "xxhash64(chars, line) AS low", entry)
-    return aggregate(hashed, ["high", "low"], {"entry": "min(entry)"}).select("entry.*")
+    return lines.selectExpr("place", "line", f"array_distinct({keys}) AS keys")
 
 
-def _index_hits(firsts: DataFrame, max_edits: int, keep: Keep) -> DataFrame:
+def _index_hits(lines: DataFrame, max_edits: int, keep: Keep) -> DataFrame:
     """For each line that has any, the ``hits``: its keys that are one line's segment and are probed by another."""
-    keys = firsts.selectExpr(*_PLACE, "posexplode(keys) AS (key_no, key)")
-    keys = keys.selectExpr(*_PLACE, "key", f"key_no <= {max_edits} AS indexed")
+    keys = lines.selectExpr("place", "posexplode(keys) AS (key_no, key)")
+    keys = keys.selectExpr("place", "key", f"key_no <= {max_edits} AS indexed")
     tally = aggregate(keys, ["key"], {"sharing": "count(*)", "is_segment": "max(indexed)"})
     shared = keep(tally.where("sharing > 1 AND is_segment").drop("is_segment"))
-    return aggregate(keys.join(shared, "key"), _PLACE, {"hits": "collect_list(struct(key, indexed, sharing))"})
-
-
-def _with_text(docs: DataFrame, hits: DataFrame) -> DataFrame:
-    wanted = aggregate(hits, KEY, {"wanted": "collect_list(struct(line_no, hits))"})
-    found = docs.selectExpr(*KEY_SQL, "text").join(wanted, KEY).dropDuplicates(KEY)
-    found = found.selectExpr(*KEY, "wanted", r"explode(array(split(text, '\n'))) AS lines")
-    line = f"struct(struct({', '.join(KEY)}, one.line_no AS line_no), one.hits, {_bare('lines[one.line_no]')})"
-    return found.selectExpr(f"inline_outer(transform(wanted, one -> {line})) AS (place, hits, line)")
+    return aggregate(keys.join(shared, "key"), ["place"], {"hits": "collect_list(struct(key, indexed, sharing))"})
 
 
 def _buckets(suspects: DataFrame, max_edits: int, bucket_lines: int) -> DataFrame:
@@ -116,7 +129,7 @@ def _near_repeats(suspects: DataFrame, max_edits: int, bucket_lines: int, keep:
             AND NOT arrays_overlap(probe.earlier_classes, index.earlier_classes),
             {banded_distance("index.line", "probe.line", max_edits)}, NULL) <= {max_edits}"""
     # Near copies compress so well that their files would pass for small enough to broadcast.
-    return probes.join(index.hint("merge"), F.expr(matched), "left_semi").select("place.*")
+    return probes.join(index.hint("merge"), F.expr(matched), "left_semi").select("place")
 
 
 def _rebuild(docs: DataFrame, marks: DataFrame) -> DataFrame:

@@ -30,7 +30,7 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
 
 
 def line_dedup(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Every document without the lines that an earlier line equals or is within two edits of."""
+    """Every document without the lines that an earlier line equals, or is within 5% or two edits of."""
     return dedup_lines(read_corpus_table(spark, sf_dir).select("doc_id", "text"))
 
 

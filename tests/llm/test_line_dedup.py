@@ -2,6 +2,7 @@ import random
 
 import pytest
 
+import corpus_pipeline
 from quotemill.llm import queries
 from quotemill.llm.edit_distance import banded_distance
 from quotemill.llm.line_dedup import dedup_lines
@@ -67,6 +68,37 @@ def test_removed_lines_equal_brute_force_however_buckets_are_split(spark, max_ed
     assert as_tuples(result, *COLUMNS) == expected and sum(row[-1] for row in expected) > 80
 
 
+def test_lines_with_one_or_two_replaced_words_go_from_the_query_and_the_stage(spark, tmp_path):
+    words = prose(random.Random(2), 60, 60).split()
+    changes = [{}, {7: "harvest"}, {0: "barley", 59: "copper."}, dict.fromkeys(range(0, 60, 6), "quartz")]
+    texts = [" ".join(change.get(place, word) for place, word in enumerate(words)) for change in changes]
+    docs = documents(spark, list(enumerate(texts))).selectExpr("doc_id", "text", "0L AS n_chars")
+    docs.write.parquet(str(tmp_path / "documents.parquet"))
+    result = queries.line_dedup(spark, str(tmp_path))
+    assert as_tuples(result, "doc_id", "n_near_repeats") == [(0, 0), (1, 1), (2, 1), (3, 0)]
+    assert as_tuples(corpus_pipeline.remove_repeated_lines(spark, docs, str(tmp_path)), "doc_id") == [(0,), (3,)]
+
+
+def test_the_threshold_grows_with_length_however_lines_are_spaced(spark):
+    # Deliberately corrupted texts, made up for the test. Edits lie evenly and at both ends, to spoil most segments.
+    draw, lines, expected = random.Random(3), [], []
+    for length in (40, 56, 57, 58, 59, 60, 61, 66, 79, 80, 95, 100, 114, 140, 240, 700):
+        for spaces in (0, 0.3, 0.6, 1):
+            for surplus in (0, 1):
+                words = prose(draw, length, length).split()
+                stem = "".join(word + " " * (draw.random() < spaces) for word in words)[: length - 1] + "."
+                copy, edits = stem, length // 20 + surplus
+                new, cut = draw.choice([("", 1), ("x", 1), ("\U0001f33e", 1), ("x", 0)])
+                for edit in reversed(range(edits)):
+                    place = edit * (length - 1) // (edits - 1)
+                    copy = copy[:place] + new + copy[place + cut :]
+                pair = draw.sample([stem, copy.strip()], 2)
+                lines += pair
+                expected += [0, int(distance(*pair) <= max(2, max(map(len, pair)) // 20))]
+    result = dedup_lines(documents(spark, list(enumerate(lines))))
+    assert as_tuples(result, "doc_id", "n_near_repeats") == in_order(enumerate(expected)) and 60 < sum(expected) < 90
+
+
 def test_null_ids_repeated_rows_long_lines_and_clashing_columns(spark):
     long = prose(random.Random(1), 20_000, 20_000)
     near = f"{long[:500]}#{long[501:]}!"
@@ -84,6 +116,8 @@ def test_an_empty_table_and_unusable_settings(spark):
     assert dedup_lines(documents(spark, [])).isEmpty()
     with pytest.raises(ValueError, match="max_edits"):
         dedup_lines(documents(spark, []), max_edits=3, min_chars=3)
+    with pytest.raises(ValueError, match="edit_percent"):
+        dedup_lines(documents(spark, []), edit_percent=0.05)
 
 
 def test_the_query_leaves_no_line_twice(spark, data_set):
