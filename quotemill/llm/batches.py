@@ -121,3 +121,11 @@ def hash_windows(hashes: np.ndarray, width: int) -> np.ndarray:
         windows *= _GOLDEN
         windows[:-step] += hashes[step:]
     return windows
+
+
+def hash_spans(hashes: np.ndarray, starts: np.ndarray, widths: np.ndarray) -> np.ndarray:
+    """What ``hash_windows`` gives at ``starts``, for windows that each have a width of their own."""
+    inverse = np.uint64(pow(int(_GOLDEN), -1, 1 << 64))
+    powers, inverses = (np.cumprod(np.full(len(hashes), base)) for base in (_GOLDEN, inverse))
+    sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(hashes * inverses)])
+    return (sums[starts + widths] - sums[starts]) * powers[starts + widths - 1]

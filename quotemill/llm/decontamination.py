@@ -19,7 +19,7 @@ from quotemill.llm.sharing import store, workspace
 # The filter has this many 64-bit words (8 MB). A huge benchmark only lets more windows through to the join.
 _FILTER_BITS = 20
 
-_WINDOW_SCHEMA = "place BIGINT, window BIGINT, slots ARRAY<BIGINT>"
+_WINDOW_SCHEMA = "width BIGINT, place BIGINT, window BIGINT, slots ARRAY<BIGINT>"
 _ITEM = ["item_id", "item_hash", "item_tokens"]
 
 
@@ -28,6 +28,8 @@ class LeakRule:
     """An item has leaked if matching windows cover ``min_share`` of its tokens, or ``enough_tokens`` of them.
 
     An item shorter than ``window`` tokens must match whole, and one under ``shortest_item`` says too little to count.
+    A template window that is mostly slots grows until it holds half a ``window`` of literal tokens, or the whole
+    item. An item of nothing but slots matches only as written.
     """
 
     window: int = 8
@@ -74,7 +76,7 @@ def _leaks(docs: DataFrame, benchmark: DataFrame, rule: LeakRule) -> DataFrame:
     """One row per document and leaked item, with the number of its tokens ``covered``, and covered ``verbatim``."""
     with workspace(docs.sparkSession) as keep:
         wanted = keep(_item_windows(benchmark, rule))
-        matches = _document_windows(docs, wanted).join(wanted, "window")
+        matches = _document_windows(docs, wanted, rule).drop("width").join(wanted, "window")
         span = "sequence(item_place, item_place + width - 1)"
         matches = assign(matches, {"shift": "place - item_place", "span": span})
 
@@ -101,24 +103,40 @@ def _conflicts(comparison: str) -> str:
     return f"size({pairs}) - least(size(array_distinct({pairs}.item_slots)), size(array_distinct({pairs}.slots)))"
 
 
+def _cut_items(tokens: templates.Tokens, rule: LeakRule) -> Iterator[tuple[bool, dict]]:
+    """Groups of the items' windows, each after whether they were widened."""
+    lengths = np.diff(tokens.offsets)
+    usual = np.minimum(lengths, rule.window)
+    for width, is_template, hashes in tokens.windows(range(rule.shortest_item, rule.window + 1)):
+        starts = np.flatnonzero(np.repeat(usual, lengths) == width)
+        if is_template:
+            starts = np.setdiff1d(starts, tokens.slot_dense(width))
+        yield False, tokens.describe(starts, width, is_template, hashes[starts])
+
+    literals = np.diff(tokens.literals_before()[tokens.offsets])
+    few_literals = (2 * literals < usual) & (lengths >= rule.shortest_item)
+    whole = tokens.offsets[:-1][few_literals], lengths[few_literals]
+    for widened, spans in ((True, tokens.widened(rule.window)), (False, whole)):
+        yield widened, tokens.describe(*spans, True, batches.hash_spans(tokens.masked(), *spans))
+
+
 def _item_windows(benchmark: DataFrame, rule: LeakRule) -> DataFrame:
     def cut(incoming: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches.text_batches(incoming, 1 << 20):
             tokens = templates.tokenize(batch["text"])
             lengths = np.diff(tokens.offsets)
-            widths = np.repeat(np.minimum(lengths, rule.window), lengths)
-            for width, is_template, hashes in tokens.windows(range(rule.shortest_item, rule.window + 1)):
-                found = tokens.describe(np.flatnonzero(widths == width), width, is_template, hashes)
+            for widened, found in _cut_items(tokens, rule):
                 rows = found.pop("row")
                 own = {name: batch[name].take(rows) for name in ("item_id", "item_hash")}
-                yield pa.record_batch(own | {"item_tokens": lengths[rows], "width": np.full(len(rows), width)} | found)
+                own |= {"item_tokens": lengths[rows], "widened": np.full(len(rows), widened)}
+                yield pa.record_batch(own | found)
 
     items = benchmark.selectExpr("bigint(item_id) AS item_id", "xxhash64(text) AS item_hash", TEXT_SQL)
-    windows = items.mapInArrow(cut, ", ".join([*(f"{name} BIGINT" for name in (*_ITEM, "width")), _WINDOW_SCHEMA]))
-    return windows.withColumnsRenamed({"place": "item_place", "slots": "item_slots"})
+    schema = ", ".join([*(f"{name} BIGINT" for name in _ITEM), "widened BOOLEAN", _WINDOW_SCHEMA])
+    return items.mapInArrow(cut, schema).withColumnsRenamed({"place": "item_place", "slots": "item_slots"})
 
 
-def _document_windows(docs: DataFrame, wanted: DataFrame) -> DataFrame:
+def _document_windows(docs: DataFrame, wanted: DataFrame, rule: LeakRule) -> DataFrame:
     """The documents' windows that pass the filter: a hash's top bits choose a word, and the next two bits in it."""
     word_shift, bit_shifts = 64 - _FILTER_BITS, (58 - _FILTER_BITS, 52 - _FILTER_BITS)
     bits = " | ".join(f"shiftleft(1L, int(shiftright(window, {shift}) & 63))" for shift in bit_shifts)
@@ -127,18 +145,30 @@ def _document_windows(docs: DataFrame, wanted: DataFrame) -> DataFrame:
     bitmap = np.zeros(1 << _FILTER_BITS, np.int64)
     bitmap[np.asarray(words["word"])] = np.asarray(words["bits"])
     shared = docs.sparkSession.sparkContext.broadcast(bitmap.view(np.uint64))
-    widths = [row.width for row in wanted.select("width").distinct().collect()]
+    shapes = {row[0] for row in wanted.selectExpr("if(widened, NULL, width)").distinct().collect()}
+    widths, any_widened = shapes - {None}, None in shapes
 
     def probe(incoming: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         in_use = shared.value != 0
-        for batch in batches.text_batches(incoming):
-            tokens = templates.tokenize(batch["text"])
+
+        def passing(hashes: np.ndarray) -> np.ndarray:
+            left = np.flatnonzero(in_use[(hashes >> word_shift).view(np.int64)])
+            for shift in bit_shifts:
+                left = left[shared.value[hashes[left] >> word_shift] >> (hashes[left] >> shift & 63) & 1 == 1]
+            return left
+
+        def cut(tokens: templates.Tokens) -> Iterator[dict]:
             for width, is_template, hashes in tokens.windows(widths):
-                starts = np.flatnonzero(in_use[(hashes >> word_shift).view(np.int64)])
-                for shift in bit_shifts:
-                    passing = shared.value[hashes[starts] >> word_shift] >> (hashes[starts] >> shift & 63) & 1
-                    starts = starts[passing == 1]
-                found = tokens.describe(starts, width, is_template, hashes)
+                starts = passing(hashes)
+                yield tokens.describe(starts, width, is_template, hashes[starts])
+            if any_widened:
+                starts, grown = tokens.widened(rule.window)
+                hashes = batches.hash_spans(tokens.masked(), starts, grown)
+                left = passing(hashes)
+                yield tokens.describe(starts[left], grown[left], True, hashes[left])
+
+        for batch in batches.text_batches(incoming):
+            for found in cut(templates.tokenize(batch["text"])):
                 rows = found.pop("row")
                 yield pa.record_batch({name: batch[name].take(rows) for name in KEY} | found)
 

@@ -39,31 +39,55 @@ class Tokens(NamedTuple):
     kinds: np.ndarray
     offsets: np.ndarray
 
+    def masked(self) -> np.ndarray:
+        """The hashes, with that of its kind for each slot."""
+        return np.where(self.kinds == LITERAL, self.hashes, batches.mix(np.arange(4))[self.kinds])
+
+    def literals_before(self) -> np.ndarray:
+        """How many literal tokens lie before each token, and before the end."""
+        return batches.offsets_of(self.kinds == LITERAL)
+
     def windows(self, widths: Iterable[int]) -> Iterator[tuple[int, bool, np.ndarray]]:
         """For each width, the hash of the window from every token on: once as written, and once as a template."""
-        masked = np.where(self.kinds == LITERAL, self.hashes, batches.mix(np.arange(4))[self.kinds])
+        masked = self.masked()
         for width in widths:
             yield width, False, batches.hash_windows(self.hashes, width)
             yield width, True, batches.hash_windows(masked, width)
 
-    def describe(self, starts: np.ndarray, width: int, is_template: bool, hashes: np.ndarray) -> dict:
-        """Columns for those windows that lie within one text: its ``row``, ``place``, ``window`` hash and ``slots``.
+    def slot_dense(self, width: int) -> np.ndarray:
+        """The starts of the windows that are less than half literal, and say too little as templates."""
+        before = self.literals_before()
+        return np.flatnonzero(2 * (before[width:] - before[:-width]) < width)
+
+    def widened(self, width: int) -> tuple[np.ndarray, np.ndarray]:
+        """Starts and widths of the slot-dense windows, grown to either side until they hold ``width / 2`` literals."""
+        dense, before, needed = self.slot_dense(width), self.literals_before(), (width + 1) // 2
+        literals = np.flatnonzero(self.kinds == LITERAL)
+        onward, back = dense[before[dense] + needed <= len(literals)], dense[before[dense + width] >= needed]
+        starts = np.concatenate([onward, literals[before[back + width] - needed]])
+        stops = np.concatenate([literals[before[onward] + needed - 1] + 1, back + width])
+        return starts, stops - starts
+
+    def describe(self, starts: np.ndarray, widths: int | np.ndarray, is_template: bool, hashes: np.ndarray) -> dict:
+        """Columns for the windows within one text: its ``row``, ``width``, ``place``, ``window`` hash and ``slots``.
 
-        A template must have a slot, and be at least half literal so that it still says something.
+        A template must have both a slot and a literal token.
         """
+        widths = np.broadcast_to(widths, starts.shape)
         rows = np.searchsorted(self.offsets, starts, side="right") - 1
-        whole = starts + width <= self.offsets[rows + 1]
-        starts, rows = starts[whole], rows[whole]
-        spans = starts[:, None] + np.arange(width)
+        whole = starts + widths <= self.offsets[rows + 1]
+        starts, widths, rows, hashes = starts[whole], widths[whole], rows[whole], hashes[whole]
+        spans, owners = batches.run_indices(starts, widths), batches.owners_of(batches.offsets_of(widths))
         is_slot = (self.kinds[spans] != LITERAL) & is_template
-        counts = is_slot.sum(axis=1)
-        usable = (0 < counts) & (2 * counts <= width) if is_template else slice(None)
-        slots = spans[usable][is_slot[usable]]
+        counts = np.bincount(owners[is_slot], minlength=len(starts))
+        usable = (0 < counts) & (counts < widths) | (not is_template)
+        slots = spans[is_slot & usable[owners]]
         values = (self.hashes[slots] << 2 | self.kinds[slots]).view(np.int64)
         return {
             "row": rows[usable],
+            "width": widths[usable],
             "place": (starts - self.offsets[rows])[usable],
-            "window": hashes[starts[usable]].view(np.int64),
+            "window": hashes[usable].view(np.int64),
             "slots": batches.list_array(batches.offsets_of(counts[usable]), values),
         }
 

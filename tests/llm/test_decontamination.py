@@ -42,6 +42,24 @@ def test_reparameterised_questions_are_caught_only_with_consistent_slots(spark):
     assert as_tuples(flagged.drop("coverage")) == in_order(expected)
 
 
+def test_questions_that_are_mostly_slots_are_caught_with_other_values(spark):
+    # Questions made up for the test.
+    race = "{} ran {} km in {} minutes and {} ran {} km in {} minutes. Who won?"
+    series = "the mean of {} {} {} {} {} {} {} {} {}"
+    items = [(1, race.format("Tom", 5, 30, "Ann", 8, 45)), (2, series.format(*range(9)))]
+    cases = {
+        race.format("Kim", 7, 41, "Lee", 9, 52): ([1], 1.0, True),
+        race.format("Kim", 7, 41, "Kim", 9, 52): ([], 0.0, False),
+        series.format(*range(20, 29)): ([2], 1.0, True),
+        series.format(*[20] * 9): ([], 0.0, False),
+    }
+    draw = random.Random(0)
+    rows = [(number, f"{prose(draw, 30)} {text} {prose(draw, 30)}") for number, text in enumerate(cases)]
+    flagged = flag_contaminated(documents(spark, rows), benchmark(spark, items))
+    expected = [(number, *verdict) for number, verdict in enumerate(cases.values())]
+    assert as_tuples(flagged.drop("contaminated")) == expected
+
+
 def test_leaks_go_wherever_they_lie_but_never_span_documents(spark):
     long = prose(random.Random(0), 50_000) + " " + ORIGINAL
     rows = [(1, "name the largest"), (2, "gas planet"), (3, long), (3, long), (3, "clean")]
