@@ -6,6 +6,7 @@ from datetime import date, datetime
 from pathlib import Path
 from types import SimpleNamespace
 
+import pyarrow.parquet as pq
 import pytest
 
 from quotemill.functions.sql import assign
@@ -98,6 +99,11 @@ def test_a_merge_rewrites_only_the_partitions_it_touches(spark, tmp_path):
     assert [Path(folder).name for folder in table.unused_folders()] == ["stored_in=2024-01-01"]
 
 
+def test_stored_tables_are_compressed_tightly(spark, tmp_path):
+    StoredTable(spark, str(tmp_path)).write(daily(spark, a=[1, 2]))
+    assert {pq.read_metadata(file).row_group(0).column(2).compression for file in tmp_path.rglob("part-*")} == {"ZSTD"}
+
+
 def test_cleaning_up_removes_only_what_this_run_wrote_and_replaced(spark, tmp_path):
     StoredTable(spark, str(tmp_path / "earlier")).write(daily(spark, a=[0]))
     folder = shutil.copytree(tmp_path / "earlier", tmp_path / "table")
