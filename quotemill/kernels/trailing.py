@@ -119,3 +119,32 @@ def measurer(values: np.ndarray, present: np.ndarray) -> Callable[[Measure], tup
         return np.sqrt(variance) if measure.stat == "std" else variance, count >= max(measure.min_samples, 2)
 
     return measured
+
+
+def last_measure(values: np.ndarray, present: np.ndarray, measure: Measure) -> tuple[np.ndarray, np.ndarray]:
+    """What ``measurer`` gives on the last row of each series, from plain sums and without any earlier row's result."""
+    if isinstance(measure, Ewma):
+        valid = present[:, -1] & (present.sum(axis=1) >= measure.min_samples)
+        return _last_weighted_mean(values, present, measure), valid
+    values, present = values[:, -measure.window_size :], present[:, -measure.window_size :]
+    count = present.sum(axis=1)
+    first = values[np.arange(len(values)), np.isfinite(values).argmax(axis=1)]
+    anchor = np.where(np.isfinite(first), first, 0.0)
+    offsets = np.where(present, values - anchor[:, None], 0.0)
+    offset = offsets.sum(axis=1) / count
+    if measure.stat == "mean":
+        return anchor + offset, count >= measure.min_samples
+    np.subtract(offsets, offset[:, None], out=offsets, where=present)
+    variance = np.vecdot(offsets, offsets) / (count - 1)
+    return np.sqrt(variance) if measure.stat == "std" else variance, count >= max(measure.min_samples, 2)
+
+
+def _last_weighted_mean(values: np.ndarray, present: np.ndarray, setting: Ewma) -> np.ndarray:
+    if not setting.adjust or setting.ignore_nulls or setting.rate == 1:
+        return weighted_mean(values, present, setting)[:, -1]
+    weights = setting.rate * (1.0 - setting.rate) ** np.arange(values.shape[1])[::-1]
+    finite = np.isfinite(values)
+    mean = np.where(finite, values, 0.0) @ weights / (present @ weights)
+    mean = np.clip(mean, np.fmin.reduce(values, axis=1), np.fmax.reduce(values, axis=1))
+    spoiled = values.sum(axis=1, where=present & ~finite)
+    return np.where(spoiled == 0, mean, spoiled)

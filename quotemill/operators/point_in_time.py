@@ -5,11 +5,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from quotemill.functions.sql import assign
-from quotemill.kernels.trailing import measurer
+from quotemill.kernels.trailing import last_measure
 from quotemill.operators.by_series import with_doubles
 from quotemill.operators.cleaning import DELIVERY_ORDER, keep_last
 from quotemill.session import full_parallelism
-from quotemill.settings import Ewma, FeatureSettings
+from quotemill.settings import FeatureSettings
 from quotemill.sources.scratch import materialize
 from quotemill.timeline import DAILY, Timeline
 
@@ -62,23 +62,23 @@ def _replay(rows: pa.Table) -> pa.Table:
 def _last_day_features(values: np.ndarray, present: np.ndarray) -> dict[str, pa.Array]:
     with np.errstate(all="ignore"):
         features = _default_features(values, present)
-    return {name: pa.array(results[:, -1], mask=~valid[:, -1]) for name, (results, valid) in features.items()}
+    return {name: pa.array(results, mask=~valid) for name, (results, valid) in features.items()}
 
 
 def _default_features(values: np.ndarray, present: np.ndarray) -> dict[str, tuple[np.ndarray, np.ndarray]]:
-    """Each feature with its not-null marks. Frames get just enough days to be right on the last one."""
+    """Each feature on the last day, with its not-null marks."""
     settings = FeatureSettings()
     latest = np.maximum.accumulate(present * np.arange(present.shape[1]), axis=1)
     filled, known = (np.take_along_axis(part, latest, axis=1) for part in (values, present))
     returns = np.diff(np.log(filled)), known[:, :-1]
 
-    def measured(series, measure):
-        needed = slice(None) if isinstance(measure, Ewma) else slice(-measure.window_size, None)
-        return measurer(*(part[:, needed] for part in series))(measure)
-
-    columns = {"field_value": (filled, known), "was_null": (1.0 - present, np.ones_like(present))}
-    columns |= {each.suffix: measured((filled, known), each) for each in (*settings.moving_averages, *settings.ewmas)}
-    columns["log_return"] = returns
+    columns = {
+        "field_value": (filled[:, -1], known[:, -1]),
+        "was_null": (1.0 - present[:, -1], np.ones(len(present), bool)),
+    }
+    columns |= {each.suffix: last_measure(filled, known, each) for each in (*settings.moving_averages, *settings.ewmas)}
+    columns["log_return"] = tuple(part[:, -1] for part in returns)
     for each in settings.rolling:
-        columns |= {each.suffix: measured((filled, known), each), f"log_return_{each.suffix}": measured(returns, each)}
+        columns[each.suffix] = last_measure(filled, known, each)
+        columns[f"log_return_{each.suffix}"] = last_measure(*returns, each)
     return columns
