@@ -7,11 +7,15 @@ from pyspark.sql import DataFrame
 from quotemill.functions.parsing import parse_date, parse_number, strip_marks
 from quotemill.functions.sql import aggregate, assign, quoted
 from quotemill.schema import NUMERIC_CELLS
+from quotemill.session import full_parallelism
 from quotemill.timeline import DAILY, INTRADAY, Timeline
 
 LINE_ORDER = ("file_name", "line_no")
 DELIVERY_ORDER = ("received_at", "update_id")
 
+# The lines of a series that have no date, of which there can be any number, are dealt over this many tasks.
+UNDATED_SLICES = 64
+
 
 def parse_dates(lines: DataFrame) -> DataFrame:
     """Replace ``date_text`` with ``quote_date``, null unless the text is a real month/day/year date."""
@@ -65,7 +69,20 @@ def clean_quotes(lines: DataFrame, allow_empty: bool = False) -> DataFrame:
     """
     if not allow_empty and lines.isEmpty():
         raise ValueError("the input holds no export, so there is no series")
-    return parse_numbers(first_lines(parse_dates(lines.drop("fetched_at"))))
+    thinned = parse_numbers(_thin_lines(parse_dates(lines.drop("fetched_at"))))
+    return first_lines(DAILY.spread(thinned))
+
+
+def _thin_lines(lines: DataFrame) -> DataFrame:
+    """Leave each series one line per date, and at most ``UNDATED_SLICES`` without one.
+
+    Spark sorts a task's rows to pick the first of each key. Dealing them out beforehand sizes that sort by the
+    shuffle partitions, and not by a split of the input, whose text unpacks to some twenty times its bytes.
+    """
+    keys = [*DAILY.columns, "_slice"]
+    own_slice = f"if(quote_date IS NULL, pmod(hash({', '.join(LINE_ORDER)}), {UNDATED_SLICES}), 0)"
+    dealt = assign(lines, {"_slice": own_slice}).repartition(full_parallelism(lines.sparkSession), *keys)
+    return keep_first(dealt, keys, LINE_ORDER).drop("_slice")
 
 
 def latest_versions(updates: DataFrame) -> DataFrame:

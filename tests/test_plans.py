@@ -6,7 +6,7 @@ import pytest
 
 from quotemill.functions.sql import aggregate
 from quotemill.operators import joins
-from quotemill.queries import correlations, exports, features, gaps, intraday, scaling
+from quotemill.queries import correlations, exports, features, gaps, intraday, panels, scaling
 
 
 @pytest.fixture
@@ -91,6 +91,14 @@ def test_rows_are_thinned_before_they_are_shuffled(plan_of):
     assert "row_number(), 10, Partial" in plan_of(features.daily_volatility_leaders)
 
 
+@pytest.mark.parametrize(
+    "query", [exports.clean_quote_exports, exports.check_reported_change, panels.combine_quote_sources]
+)
+def test_no_task_sorts_a_whole_split_of_export_lines(plan_of, query):
+    found = nodes(plan_of(query).partition("quote_lines.parquet")[2])
+    assert found.index("Exchange") < found.index("Sort")
+
+
 def test_a_heavy_key_is_split_in_a_join_with_a_splittable_aggregate(spark, configure, capsys):
     configure("spark.sql.autoBroadcastJoinThreshold", "-1")
     configure("spark.sql.adaptive.advisoryPartitionSizeInBytes", "1k")
