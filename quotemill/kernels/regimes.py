@@ -35,6 +35,28 @@ def turbulence(returns: np.ndarray) -> np.ndarray:
     return belief[:, variance.argmax()]
 
 
+def bridge(
+    values: np.ndarray, present: np.ndarray, followed: np.ndarray, clock: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """Fill the nulls between finite values along the log path ``followed``, and give the not-null marks.
+
+    What the path misses of the value at a gap's end is shared out by ``clock``. A gap beside a value that is not
+    positive takes a straight line.
+    """
+    known, gaps = np.flatnonzero(np.isfinite(values)), np.flatnonzero(~present)
+    places = np.searchsorted(known, gaps)
+    inner = (places > 0) & (places < len(known))
+    gaps, before, after = gaps[inner], known[places[inner] - 1], known[places[inner]]
+    start, end = values[before], values[after]
+    shortfall = np.log(end / start) - (followed[after] - followed[before])
+    share = (clock[gaps] - clock[before]) / (clock[after] - clock[before])
+    path = start * np.exp(followed[gaps] - followed[before] + share * shortfall)
+    line = start + (end - start) * (gaps - before) / (after - before)
+    values, present = values.copy(), present.copy()
+    values[gaps], present[gaps] = np.where((start > 0) & (end > 0), path, line), True
+    return values, present
+
+
 def _smooth(evidence: np.ndarray, switch: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Each row's regime probabilities, and the expected number of moves between the regimes."""
     steps = switch * evidence[:, None, :]

@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame
 from quotemill.functions import ieee
 from quotemill.functions.names import flag_name
 from quotemill.functions.sql import aggregate, assign
-from quotemill.kernels.regimes import MAX_MOVE, turbulence
+from quotemill.kernels.regimes import MAX_MOVE, bridge, turbulence
 from quotemill.operators.by_series import map_series
-from quotemill.operators.gaps import estimate, flag_nulls, with_neighbours
+from quotemill.operators.gaps import flag_nulls
 from quotemill.operators.joins import join_lookup
 from quotemill.operators.returns import quote_returns
 from quotemill.schema import FIELDS
@@ -120,17 +120,13 @@ def _learn_paths(rows: DataFrame) -> DataFrame:
 
 def _bridge_gaps(rows: DataFrame, fields: list[str]) -> DataFrame:
     """Follow the learned path through each gap, bent so that it meets the known value at the far end."""
-    known, fills = {}, {}
-    for field in fields:
-        followed = "0D" if field == "volume" else "followed"
-        marks = {f"known_{field}": field, f"followed_{field}": followed, f"clock_{field}": "clock"}
-        known |= {name: f"if({ieee.is_finite(field)}, {sql}, NULL)" for name, sql in marks.items()}
-        start, start_followed, start_clock = (estimate(column, "ffill") for column in marks)
-        end, end_followed, end_clock = (estimate(column, "bfill") for column in marks)
-        shortfall = f"ln({end} / {start}) - ({end_followed} - {start_followed})"
-        share = f"(clock - {start_clock}) / ({end_clock} - {start_clock})"
-        path = f"{start} * exp({followed} - {start_followed} + {share} * ({shortfall}))"
-        line = estimate(f"known_{field}", "linear")
-        fills[field] = f"coalesce({field}, if({start} > 0 AND {end} > 0, {path}, {line}))"
-    bridged = assign(flag_nulls(with_neighbours(assign(rows, known), list(known)), fields), fills)
+
+    def kernel(values: np.ndarray, present: np.ndarray):
+        followed, clock = values[-2:]
+        for field, own, is_given in zip(fields, values, present):
+            yield bridge(own, is_given, np.zeros_like(followed) if field == "volume" else followed, clock)
+
+    inputs = [*fields, "followed", "clock"]
+    flagged = flag_nulls(rows.select(*DAILY.columns, *inputs, "regime"), fields)
+    bridged = map_series(flagged, DAILY, inputs, fields, kernel)
     return bridged.select(*DAILY.columns, *fields, *map(flag_name, fields), "regime")
