@@ -131,7 +131,8 @@ def last_measure(values: np.ndarray, present: np.ndarray, measure: Measure) -> t
     first = values[np.arange(len(values)), np.isfinite(values).argmax(axis=1)]
     anchor = np.where(np.isfinite(first), first, 0.0)
     offsets = np.where(present, values - anchor[:, None], 0.0)
-    offset = offsets.sum(axis=1) / count
+    # Summed in order, so that a mean equals that of ``frame_moments`` to the last bit.
+    offset = offsets.cumsum(axis=1)[:, -1] / count
     if measure.stat == "mean":
         return anchor + offset, count >= measure.min_samples
     np.subtract(offsets, offset[:, None], out=offsets, where=present)

@@ -27,6 +27,13 @@ def test_the_last_measure_equals_the_end_of_the_whole_history(measure):
     np.testing.assert_allclose(found[valid], expected[valid], rtol=1e-12)
 
 
+def test_the_last_mean_is_the_same_to_the_last_bit():
+    values, mean = np.random.default_rng(1).uniform(1, 99, (50, 200)).round(2), MovingAverage(200)
+    with np.errstate(all="ignore"):
+        expected, _ = trailing.measurer(values, values > 0)(mean)
+    assert list(trailing.last_measure(values, values > 0, mean)[0]) == list(expected[:, -1])
+
+
 def test_no_feature_is_computed_for_the_days_before_a_delivery(spark, monkeypatch):
     for name in ("weighted_mean", "frame_moments"):
         monkeypatch.delattr(trailing, name)
