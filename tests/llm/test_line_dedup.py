@@ -3,9 +3,10 @@ import random
 import pytest
 
 import corpus_pipeline
-from quotemill.llm import queries
+from quotemill.llm import long_lines, queries
 from quotemill.llm.edit_distance import banded_distance
 from quotemill.llm.line_dedup import dedup_lines
+from quotemill.llm.sharing import workspace
 from tests.llm.support import ODD_TEXTS, as_tuples, documents, in_order, prose, stored_rows
 
 COLUMNS = ("doc_id", "text", "n_lines", "n_exact_repeats", "n_near_repeats")
@@ -99,6 +100,28 @@ def test_the_threshold_grows_with_length_however_lines_are_spaced(spark):
     assert as_tuples(result, "doc_id", "n_near_repeats") == in_order(enumerate(expected)) and 60 < sum(expected) < 90
 
 
+def test_a_crowd_of_almost_similar_lines_is_settled_exactly_without_rows_of_pairs(spark, monkeypatch):
+    # Deliberately corrupted texts, made up for the test. Most are a little too far apart to match.
+    monkeypatch.setattr(long_lines, "_SAMPLE_CHARS", 50_000)
+    draw, sizes = random.Random(4), []
+    stem = prose(draw, 80, 80)[:237]
+    texts = dict.fromkeys(edited(draw, stem, draw.randint(12, 28)).strip() for _ in range(400))
+    lines = spark.createDataFrame(enumerate(texts), "id BIGINT, line STRING")
+    lines = lines.selectExpr("*", "struct(id AS doc_key) AS place", "length(line) AS chars")
+    near = "b.id < a.id AND levenshtein(a.line, b.line, int(greatest(a.chars, b.chars) div 20)) >= 0"
+    expected = {row.id for row in lines.alias("a").join(lines.alias("b")).where(near).select("a.id").collect()}
+    with workspace(spark) as keep:
+
+        def counting(table):
+            kept = keep(table)
+            sizes.append(kept.count())
+            return kept
+
+        found = {row.place.doc_key for row in long_lines.long_repeats(lines, 5, 3, 64, counting).collect()}
+    assert found == expected and 40 < len(expected) < 360
+    assert max(sizes) < 20 * len(texts)
+
+
 def test_null_ids_repeated_rows_long_lines_and_clashing_columns(spark):
     long = prose(random.Random(1), 20_000, 20_000)
     near = f"{long[:500]}#{long[501:]}!"
