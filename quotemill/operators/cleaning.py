@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from quotemill.functions.parsing import parse_date, parse_number, strip_marks
 from quotemill.functions.sql import aggregate, assign, quoted
 from quotemill.schema import NUMERIC_CELLS
-from quotemill.session import full_parallelism
+from quotemill.session import sorting_parallelism
 from quotemill.timeline import DAILY, INTRADAY, Timeline
 
 LINE_ORDER = ("file_name", "line_no")
@@ -76,12 +76,12 @@ def clean_quotes(lines: DataFrame, allow_empty: bool = False) -> DataFrame:
 def _thin_lines(lines: DataFrame) -> DataFrame:
     """Leave each series one line per date, and at most ``UNDATED_SLICES`` without one.
 
-    Spark sorts a task's rows to pick the first of each key. Dealing them out beforehand sizes that sort by the
-    shuffle partitions, and not by a split of the input, whose text unpacks to some twenty times its bytes.
+    Spark sorts a task's rows to pick the first of each key. Dealing them out beforehand keeps that sort small, however
+    large the input or one of its splits, whose text unpacks to some twenty times its bytes.
     """
     keys = [*DAILY.columns, "_slice"]
     own_slice = f"if(quote_date IS NULL, pmod(hash({', '.join(LINE_ORDER)}), {UNDATED_SLICES}), 0)"
-    dealt = assign(lines, {"_slice": own_slice}).repartition(full_parallelism(lines.sparkSession), *keys)
+    dealt = assign(lines, {"_slice": own_slice}).repartition(sorting_parallelism(lines), *keys)
     return keep_first(dealt, keys, LINE_ORDER).drop("_slice")
 
 

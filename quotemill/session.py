@@ -1,6 +1,6 @@
 """A Spark session for running on one machine. On a cluster, pass the jobs your own."""
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Batch work wants throughput over short pauses, and the code generated for wide tables is worth compiling.
 JVM_OPTIONS = (
@@ -10,6 +10,13 @@ JVM_OPTIONS = (
     "-XX:-DontCompileHugeMethods",
 )
 
+# Stored quotes unpack to some twenty times their bytes when a task sorts them.
+TASK_INPUT_BYTES = 8 << 20
+
+# To feed more tasks than this, Spark buffers each whole input split. That only pays once a task's share is large.
+UNBUFFERED_TASKS = 200
+MAX_TASK_INPUT_BYTES = 64 << 20
+
 
 def local_session(cores: int = 8, memory: str = "8g") -> SparkSession:
     """Start, or join, a local session that is sized for ``cores`` and for many small files."""
@@ -38,3 +45,22 @@ def full_parallelism(spark: SparkSession) -> int:
     if is_local(spark):
         return spark.sparkContext.defaultParallelism
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def sorting_parallelism(df: DataFrame) -> int:
+    """``full_parallelism``, doubled until each task's share of the files behind ``df`` is small enough to sort.
+
+    Steps over the same files get the same number, so that they can share a shuffle.
+    """
+    tasks, size = full_parallelism(df.sparkSession), _stored_bytes(df)
+    while size / tasks > (TASK_INPUT_BYTES if 2 * tasks <= UNBUFFERED_TASKS else MAX_TASK_INPUT_BYTES):
+        tasks *= 2
+    return tasks
+
+
+def _stored_bytes(df: DataFrame) -> int:
+    """The size of the file tables that ``df`` reads, as Spark has already listed them. Each counts once."""
+    leaves = df._jdf.queryExecution().analyzed().collectLeaves()
+    sources = (leaves.apply(number) for number in range(leaves.size()))
+    tables = {source.relation() for source in sources if source.nodeName() == "LogicalRelation"}
+    return sum(table.sizeInBytes() for table in tables if table.getClass().getSimpleName() == "HadoopFsRelation")

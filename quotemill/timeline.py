@@ -7,7 +7,7 @@ from pyspark.sql.types import DateType
 
 from quotemill.functions.sql import quoted
 from quotemill.schema import DATE_HEADER
-from quotemill.session import full_parallelism
+from quotemill.session import sorting_parallelism
 
 SO_FAR = "ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW"
 EARLIER = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
@@ -82,11 +82,11 @@ class Timeline:
         """Shuffle bounded series over all tasks; Spark skips this if it is already done.
 
         Left alone, adaptive execution would merge partitions by the bytes that go in, although per-series
-        work is heavy for its bytes and often writes twenty times as many.
+        work is heavy for its bytes and often writes twenty times as many. A larger input gets more tasks.
         """
         self.require_bounded(df)
         keys = self.dealt_by or self.keys
-        return df.repartition(full_parallelism(df.sparkSession), *quoted(keys)) if keys else df
+        return df.repartition(sorting_parallelism(df), *quoted(keys)) if keys else df
 
 
 DAILY = Timeline()

@@ -1,6 +1,7 @@
 """The shape of the physical plans, on which behaviour at scale depends."""
 
 import re
+from pathlib import Path
 
 import pytest
 
@@ -99,6 +100,22 @@ def test_no_task_sorts_a_whole_split_of_export_lines(plan_of, query):
     assert found.index("Exchange") < found.index("Sort")
 
 
+def assert_sorts_are_sized_by_the_input(spark, folder, plan_of, configure, query):
+    rows, shuffles = sorted(map(repr, query(spark, folder).collect())), nodes(plan_of(query)).count("Exchange")
+    table = Path(folder) / "quote_lines.parquet"
+    size = sum(file.stat().st_size for file in [table, *table.glob("*.parquet")] if file.is_file())
+    # Spark now takes the export lines for 40 MB, which is too much for one task a core.
+    configure("spark.sql.sources.fileCompressionFactor", str(40e6 / size))
+    tasks = [int(count) for count in re.findall(r"Arguments: hashpartitioning\(.*, (\d+)\)", plan_of(query))]
+    assert len(tasks) == shuffles and min(tasks) > spark.sparkContext.defaultParallelism
+    assert sorted(map(repr, query(spark, folder).collect())) == rows
+
+
+@pytest.mark.parametrize("query", [exports.check_reported_change, features.build_custom_features])
+def test_more_export_lines_get_more_tasks_and_no_more_shuffles(spark, odd_tables, plan_of, configure, query):
+    assert_sorts_are_sized_by_the_input(spark, odd_tables.folder, plan_of, configure, query)
+
+
 def test_a_heavy_key_is_split_in_a_join_with_a_splittable_aggregate(spark, configure, capsys):
     configure("spark.sql.autoBroadcastJoinThreshold", "-1")
     configure("spark.sql.adaptive.advisoryPartitionSizeInBytes", "1k")
