@@ -116,6 +116,10 @@ def test_more_export_lines_get_more_tasks_and_no_more_shuffles(spark, odd_tables
     assert_sorts_are_sized_by_the_input(spark, odd_tables.folder, plan_of, configure, query)
 
 
+def test_larger_sources_get_more_tasks_when_they_are_combined(spark, odd_tables, plan_of, configure):
+    assert_sorts_are_sized_by_the_input(spark, odd_tables.folder, plan_of, configure, panels.combine_quote_sources)
+
+
 def test_a_heavy_key_is_split_in_a_join_with_a_splittable_aggregate(spark, configure, capsys):
     configure("spark.sql.autoBroadcastJoinThreshold", "-1")
     configure("spark.sql.adaptive.advisoryPartitionSizeInBytes", "1k")
