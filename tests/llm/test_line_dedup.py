@@ -4,7 +4,7 @@ import pytest
 
 import corpus_pipeline
 from quotemill.llm import long_lines, queries
-from quotemill.llm.edit_distance import banded_distance
+from quotemill.llm.edit_distance import banded_distance, distance_at_most
 from quotemill.llm.line_dedup import dedup_lines
 from quotemill.llm.sharing import workspace
 from tests.llm.support import ODD_TEXTS, as_tuples, documents, in_order, prose, stored_rows
@@ -122,6 +122,56 @@ def test_a_crowd_of_almost_similar_lines_is_settled_exactly_without_rows_of_pair
     assert max(sizes) < 20 * len(texts)
 
 
+def searched(spark, texts) -> tuple[set[int], list]:
+    """The numbers of the texts that repeat an earlier one, and the rows of every table stored on the way."""
+    lines = spark.createDataFrame(enumerate(texts), "id BIGINT, line STRING")
+    lines, stored = lines.selectExpr("*", "struct(id AS doc_key) AS place", "length(line) AS chars"), []
+    with workspace(spark) as keep:
+
+        def recording(table):
+            kept = keep(table)
+            stored.extend(kept.collect())
+            return kept
+
+        return {row.place.doc_key for row in long_lines.long_repeats(lines, 5, 3, 64, recording).collect()}, stored
+
+
+@pytest.mark.parametrize("task_chars", [1, 10**6])
+def test_lines_that_only_share_a_phrase_are_never_compared(spark, monkeypatch, task_chars):
+    monkeypatch.setattr(long_lines, "_TASK_CHARS", task_chars)
+    draw = random.Random(5)
+    texts = [f"harvest of barley fell {prose(draw, 250, 250)}"[:1000] for _ in range(60)]
+    found, stored = searched(spark, [*texts, f"{texts[7]} again"])
+    assert found == {60}
+    assert {row.id for row in stored if "line" in row} == {7, 60}
+
+
+def test_matches_are_found_across_turns_whichever_line_is_longer(spark, monkeypatch):
+    monkeypatch.setattr(long_lines, "_SAMPLE_CHARS", 30_000)
+    draw = random.Random(6)
+    stems = [prose(draw, 80, 80)[:length] for length in range(80, 280)]
+    texts = [text for stem in stems for text in draw.sample([stem, stem[len(stem) // 20 :]], 2)]
+    assert searched(spark, texts)[0] == set(range(1, len(texts), 2))
+
+
+def test_a_few_long_lines_in_a_large_crowd_are_spread_over_all_tasks(spark):
+    members = spark.range(100).selectExpr("id % 2 AS bucket", "600 AS chars", "if(id % 2 = 0, 50, 7000) AS lines")
+    slices = long_lines._slices(members.selectExpr("*", "boolean(NULL) AS settled"), 256, 12)
+    assert as_tuples(slices) == [(0, 1), (1, 12)]
+
+
+def test_the_anchored_distance_is_never_too_small_and_is_exact_for_scattered_edits(spark):
+    # Deliberately corrupted texts, made up for the test.
+    draw = random.Random(8)
+    texts = [prose(draw, words, words) for words in (1, 10, 50, 300)] + ["ab " * 100, "a" * 200]
+    pairs = [(text, edited(draw, text, edits) or "a") for text in texts for edits in range(0, 90, 3)]
+    pairs += [(left, right) for left in texts for right in texts]
+    pairs.append((texts[3], f"{texts[3][3:700]}\U0001f33e#{texts[3][701:]}!"))
+    bounds = [distance_at_most("a", "b", "30"), "levenshtein(a, b)"]
+    found = spark.createDataFrame(pairs, ["a", "b"]).selectExpr(*bounds).collect()
+    assert all(bound >= exact for bound, exact in found) and tuple(found[-1]) == (6, 6)
+
+
 def test_null_ids_repeated_rows_long_lines_and_clashing_columns(spark):
     long = prose(random.Random(1), 20_000, 20_000)
     near = f"{long[:500]}#{long[501:]}!"
