@@ -1,10 +1,11 @@
 import random
+import time
 
 import pytest
 
 import corpus_pipeline
-from quotemill.llm import long_lines, queries
-from quotemill.llm.edit_distance import banded_distance, distance_at_most
+from quotemill.llm import line_dedup, long_lines, queries
+from quotemill.llm.edit_distance import banded_distance, distance_at_most, distance_up_to, is_within
 from quotemill.llm.line_dedup import dedup_lines
 from quotemill.llm.sharing import workspace
 from tests.llm.support import ODD_TEXTS, as_tuples, documents, in_order, prose, stored_rows
@@ -172,6 +173,47 @@ def test_the_anchored_distance_is_never_too_small_and_is_exact_for_scattered_edi
     assert all(bound >= exact for bound, exact in found) and tuple(found[-1]) == (6, 6)
 
 
+def test_the_distance_along_diagonals_is_exact_on_both_sides_of_its_limit(spark):
+    # Deliberately corrupted texts, made up for the test.
+    draw = random.Random(9)
+    texts = [prose(draw, words, words) for words in (1, 10, 50, 300)] + ["a", "ab " * 100, "a" * 257]
+    texts += ["".join(draw.choices("aab", k=length)) for length in (2, 3, 4, 8, 16, 17, 128)]
+    pairs = [(text, edited(draw, text, edits) or "a") for text in texts for edits in range(40)]
+    pairs += [(left, right) for left in texts for right in texts]
+    pairs += [(text, text[turn:] + text[:turn]) for text in texts for turn in (1, 5, 40)]
+    table = spark.createDataFrame(pairs + [pair[::-1] for pair in pairs], ["a", "b"])
+    table = table.selectExpr("*", "levenshtein(a, b) AS exact")
+    table = table.selectExpr("*", "explode(array(0, 7, greatest(exact - 1, 0), exact, exact + 1)) AS edits")
+    found = table.selectExpr("exact", "edits", distance_up_to("a", "b", "edits"), is_within("a", "b", "edits"))
+    for exact, edits, *answers in found.collect():
+        assert answers == ([exact, True] if exact <= edits else [None, False])
+
+
+def test_comparing_very_long_lines_takes_time_by_their_edits(spark):
+    # A deliberately corrupted text, made up for the test. Time by the square of its length would be minutes.
+    line = prose(random.Random(10), 70_000, 70_000)[:400_000]
+    copy = "".join(f"#{line[start + 1 : start + 2000]}" for start in range(0, len(line), 2000))
+    pair = spark.createDataFrame([(line, copy)], ["a", "b"])
+    began = time.monotonic()
+    assert tuple(pair.selectExpr(is_within("a", "b", "199"), is_within("a", "b", "200")).first()) == (False, True)
+    assert time.monotonic() - began < 30
+
+
+def test_a_reader_of_some_lengths_skips_most_of_the_stored_lines(spark, monkeypatch):
+    scanned = []
+
+    def reading(lines, *settings):
+        some = lines.where("chars BETWEEN 100 AND 104")
+        assert len(some.collect()) == 500
+        scan = some._jdf.queryExecution().executedPlan().collectLeaves().head()
+        scanned.append(scan.metrics().apply("numOutputRows").value())
+        return some.select("place")
+
+    monkeypatch.setattr(line_dedup, "long_repeats", reading)
+    dedup_lines(spark.range(30_000).selectExpr("id AS doc_id", "rpad(id, int(60 + id % 300), 'x') AS text"))
+    assert scanned[0] < 10_000
+
+
 def test_null_ids_repeated_rows_long_lines_and_clashing_columns(spark):
     long = prose(random.Random(1), 20_000, 20_000)
     near = f"{long[:500]}#{long[501:]}!"
