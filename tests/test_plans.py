@@ -120,6 +120,20 @@ def test_larger_sources_get_more_tasks_when_they_are_combined(spark, odd_tables,
     assert_sorts_are_sized_by_the_input(spark, odd_tables.folder, plan_of, configure, panels.combine_quote_sources)
 
 
+def test_the_calendar_of_combined_sources_is_found_without_grouping_their_rows(spark, odd_tables, monkeypatch, capsys):
+    frame = type(spark.range(0))
+    first = frame.first
+
+    def explaining(df):
+        df.explain("formatted")
+        return first(df)
+
+    monkeypatch.setattr(frame, "first", explaining)
+    panels.combine_quote_sources(spark, odd_tables.folder)
+    plan = capsys.readouterr().out
+    assert nodes(plan).count("Scan") == 3 and "hashpartitioning" not in plan
+
+
 def test_a_heavy_key_is_split_in_a_join_with_a_splittable_aggregate(spark, configure, capsys):
     configure("spark.sql.autoBroadcastJoinThreshold", "-1")
     configure("spark.sql.adaptive.advisoryPartitionSizeInBytes", "1k")
