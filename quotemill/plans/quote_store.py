@@ -7,34 +7,41 @@ from quotemill.functions.sql import assign
 from quotemill.operators.calendar import align_calendar, date_range
 from quotemill.operators.cleaning import DELIVERY_ORDER, LINE_ORDER, first_lines, keep_first, keep_last, parse_dates
 from quotemill.schema import FIELDS, NUMERIC_CELLS
+from quotemill.sources.scratch import for_each_part
 from quotemill.sources.stored_table import StoredTable
 from quotemill.timeline import DAILY, Timeline
 
 
-def merge_exports(table: StoredTable, lines: DataFrame) -> None:
+def merge_exports(table: StoredTable, lines: DataFrame, dates_parsed: bool = False) -> None:
     """Merge one load of export lines into a table of clean quotes.
 
     Stored rows remember their file_name and line_no, so the first line wins whichever load brings it,
     and no earlier load is cleaned again. Numbers are parsed only on the lines that win.
+    ``dates_parsed`` says that the lines have been through ``parse_dates`` already.
     """
-    cells = {field: cell for cell, field in NUMERIC_CELLS.items() if field in FIELDS and cell in lines.columns}
+    cells = _field_cells(lines)
 
     def combine(rows: DataFrame) -> DataFrame:
         first = assign(first_lines(rows), {cell: strip_marks(cell) for cell in cells.values()})
         parsed = {field: f"coalesce({field}, {parse_number(cell)})" for field, cell in cells.items()}
         return assign(first, parsed).drop(*cells.values())
 
-    dated = assign(parse_dates(lines).where("quote_date IS NOT NULL"), dict.fromkeys(FIELDS, "double(NULL)"))
+    dated = (lines if dates_parsed else parse_dates(lines)).where("quote_date IS NOT NULL")
+    dated = assign(dated, dict.fromkeys(FIELDS, "double(NULL)"))
     table.merge(dated.select(*DAILY.columns, *FIELDS, *LINE_ORDER, *cells.values()), combine)
 
 
 def merge_exports_by_year(table: StoredTable, lines: DataFrame) -> None:
-    """Merge a backlog of export lines as one load per year of fetched_at, oldest first."""
-    years = sorted(row[0] for row in lines.selectExpr("year(fetched_at)").distinct().collect())
-    for year in years:
-        start = f"TIMESTAMP_NTZ '{year:04d}-01-01'"
-        merge_exports(table, lines.where(f"fetched_at >= {start} AND fetched_at < {start} + INTERVAL 1 YEAR"))
-    if not years:
+    """Merge a backlog of export lines as one load per year of fetched_at, oldest first.
+
+    One pass parses the dates and splits the backlog by year, so each load reads only its own lines.
+    """
+    cells = _field_cells(lines).values()
+    backlog = parse_dates(lines).selectExpr(*DAILY.columns, *LINE_ORDER, *cells, "year(fetched_at) AS fetched_year")
+    # Prices and volumes repeat too seldom for dictionaries to pay in files that are read once.
+    plain = {f"parquet.enable.dictionary#{cell}": False for cell in cells}
+    for_each_part(backlog, "fetched_year", lambda load: merge_exports(table, load, dates_parsed=True), **plain)
+    if not table.exists():
         merge_exports(table, lines)
 
 
@@ -76,3 +83,8 @@ def upsert_revisions(table: StoredTable, updates: DataFrame) -> None:
 
     dated = updates.where("quote_date IS NOT NULL")
     table.merge(dated.selectExpr(*DAILY.columns, *FIELDS, *DELIVERY_ORDER, "'inserted' AS outcome"), resolve)
+
+
+def _field_cells(lines: DataFrame) -> dict[str, str]:
+    """By field, the text column of ``lines`` that it is parsed from."""
+    return {field: cell for cell, field in NUMERIC_CELLS.items() if field in FIELDS and cell in lines.columns}

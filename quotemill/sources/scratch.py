@@ -2,7 +2,7 @@
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,6 +10,13 @@ from pyspark.sql import DataFrame, SparkSession
 from quotemill.session import is_local
 from quotemill.sources.files import Location, escape_glob
 
+# A task fills this many parts side by side. Only beyond that does Spark sort the rest of its split by part.
+OPEN_PARTS = 32
+
+_OPEN_FILES = "spark.sql.maxConcurrentOutputFileWriters"
+_LEAST_SPLITS = "spark.sql.files.minPartitionNum"
+_NULL_PART = "__HIVE_DEFAULT_PARTITION__"
+
 
 def _shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
@@ -48,3 +55,38 @@ def land(df: DataFrame, purpose: str) -> DataFrame:
     path = scratch_path(df.sparkSession, purpose)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(escape_glob(path))
+
+
+def for_each_part(df: DataFrame, column: str, step: Callable[[DataFrame], None], **options: object) -> None:
+    """Split ``df`` by an integer column, and run ``step`` on each part in ascending order, without that column.
+
+    One pass lands the parts with the given Parquet ``options``. Each reads only its own files, which are then removed.
+    """
+    spark = df.sparkSession
+    with scratch_folder(spark, "parts") as folder:
+        with _setting(spark, _OPEN_FILES, OPEN_PARTS):
+            df.write.options(**options).partitionBy(column).parquet(folder, mode="append")
+        values = [name.partition("=")[2] for name in Location(spark, folder).names() if name.startswith(f"{column}=")]
+        if _NULL_PART in values:
+            raise TypeError(f"{column} has to be an integer, but is null on some rows")
+        usual_splits = int(spark.conf.get(_LEAST_SPLITS, None) or spark.sparkContext.defaultParallelism)
+        for value in sorted(map(int, values)):
+            files = Location(spark, f"{folder}/{column}={value}")
+            part = spark.read.schema(df.drop(column).schema).parquet(escape_glob(files.url))
+            # A file holds one split's share of the part. Packing several into a task would give it more to sort.
+            with _setting(spark, _LEAST_SPLITS, max(usual_splits, len(part.inputFiles()))):
+                step(part)
+            files.remove()
+
+
+@contextmanager
+def _setting(spark: SparkSession, key: str, value: int) -> Iterator[None]:
+    earlier = spark.conf.get(key, None)
+    spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        if earlier is None:
+            spark.conf.unset(key)
+        else:
+            spark.conf.set(key, earlier)
