build_extra_column_features: stack the fields after the shuffle

Symptom: A feature run that keeps extra columns shuffled 145 MB for 16 MB of archived exports.
Evidence: Each quote became five rows before the calendar shuffle, which so carried 3,534,526 rows and 47 MB.
Fix: Shuffle and align the five fields as one row a day, and stack them afterwards. Extra columns are still spread over the tasks one by one, and every field still gets its features.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1528 -> 1454 s, shuffle 1.90 -> 1.42 GB, spill 0.00 -> 0.00 GB, read 0.32 -> 0.30 GB, longest task 14 -> 12 s, peak JVM execution memory of a task 126 -> 120 MB; at 6 GB of input CPU 6863 -> 6555 s, shuffle 12.87 -> 8.65 GB, spill 0.00 -> 0.00 GB, read 2.79 -> 2.26 GB, longest task 30 -> 32 s, peak JVM execution memory of a task 436 -> 344 MB; with hot keys, at 1 GB of input CPU 1512 -> 1491 s, shuffle 1.90 -> 1.42 GB, spill 0.00 -> 0.00 GB, read 0.32 -> 0.30 GB, longest task 12 -> 12 s, peak JVM execution memory of a task 126 -> 120 MB.

@@ -92,7 +92,11 @@ def features_from_folder(
         panel, rejected = panel_from_folder(spark, root)
         return Ingested(add_features(panel, settings), rejected)
     fields, rejected = fields_from_folder(spark, root)
-    table = add_features(fields.select(*DAILY.columns, *BY_FIELD.keys[1:], "field_value"), settings, timeline=BY_FIELD)
+    # Rows are sorted with their name only once, so an extra field gets its field_name back afterwards.
+    usual_name = "if(is_extra, NULL, field_name) AS field_name"
+    rows = fields.selectExpr(*DAILY.columns, usual_name, "extra_name", "field_value")
+    names = {"field_name": "coalesce(extra_name, field_name)", "extra_name": "extra_name IS NOT NULL"}
+    table = assign(add_features(rows, settings, timeline=BY_FIELD), names).withColumnRenamed("extra_name", "is_extra")
     return Ingested(table.toDF(*(name.removeprefix("field_value_") for name in table.columns)), rejected)
 
 

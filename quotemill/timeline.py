@@ -90,5 +90,7 @@ class Timeline:
 
 
 DAILY = Timeline()
-BY_FIELD = Timeline(keys=("series", "field_name", "is_extra"))
+# The five fields of a series have no extra_name and go to one task. Extra fields, of any number, are dealt out singly.
+BY_EXTRA = Timeline(keys=("series", "extra_name"))
+BY_FIELD = Timeline(keys=(*BY_EXTRA.keys, "field_name"), dealt_by=BY_EXTRA.keys)
 INTRADAY = Timeline(order=("quoted_at", "quote_id"))
