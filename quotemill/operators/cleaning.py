build_extra_column_features: shuffle lines without unused columns

Symptom: Picking each day's first export line was the largest shuffle of a feature run that keeps extra columns.
Evidence: It moved 67 MB. Every line carried its reported change and a second copy of its file name and line number, which this run never reads.
Fix: keep_first can leave columns out of the row that it keeps, and this run leaves out those three. Rejected files are still reported by name.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1528 -> 1454 s, shuffle 1.90 -> 1.42 GB, spill 0.00 -> 0.00 GB, read 0.32 -> 0.30 GB, longest task 14 -> 12 s, peak JVM execution memory of a task 126 -> 120 MB; at 6 GB of input CPU 6863 -> 6555 s, shuffle 12.87 -> 8.65 GB, spill 0.00 -> 0.00 GB, read 2.79 -> 2.26 GB, longest task 30 -> 32 s, peak JVM execution memory of a task 436 -> 344 MB; with hot keys, at 1 GB of input CPU 1512 -> 1491 s, shuffle 1.90 -> 1.42 GB, spill 0.00 -> 0.00 GB, read 0.32 -> 0.30 GB, longest task 12 -> 12 s, peak JVM execution memory of a task 126 -> 120 MB.

@@ -32,14 +32,21 @@ def parse_numbers(lines: DataFrame) -> DataFrame:
 
 
 def keep_first(
-    df: DataFrame, keys: Sequence[str], order: Sequence[str], totals: Mapping[str, str] | None = None
+    df: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str],
+    totals: Mapping[str, str] | None = None,
+    without: Sequence[str] = (),
 ) -> DataFrame:
     """Keep the whole first row per key, along with any ``totals``: ``{name: aggregate of the key's rows}``.
 
     This is an aggregate and not a window, so each task thins its own rows before the shuffle and a key
     with millions of repeats costs no more than any other.
+
+    Spark shuffles the kept row whole, whatever is selected later. The columns in ``without`` are left out of it,
+    even if they are part of ``order``.
     """
-    return _keep_one(df, keys, order, "min_by", totals or {})
+    return _keep_one(df, keys, order, "min_by", totals or {}, without)
 
 
 def keep_last(
@@ -50,9 +57,14 @@ def keep_last(
 
 
 def _keep_one(
-    df: DataFrame, keys: Sequence[str], order: Sequence[str], pick: str, totals: Mapping[str, str]
+    df: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str],
+    pick: str,
+    totals: Mapping[str, str],
+    without: Sequence[str] = (),
 ) -> DataFrame:
-    rest = ", ".join(quoted(name for name in df.columns if name not in (*keys, *totals)))
+    rest = ", ".join(quoted(name for name in df.columns if name not in (*keys, *totals, *without)))
     kept = aggregate(df, keys, {"_kept": f"{pick}(struct({rest}), struct({', '.join(quoted(order))}))", **totals})
     return kept.select(*quoted(keys), "_kept.*", *quoted(totals))
 

@@ -31,6 +31,20 @@ def test_the_five_fields_are_shuffled_once_and_as_one_row_a_day(spark, tmp_path,
     assert re.findall("Generate stack|Exchange", after_union) == ["Generate stack", "Exchange"]
 
 
+def test_first_lines_are_shuffled_without_unused_columns(spark, downloads, monkeypatch, capsys):
+    land = ingest.land
+    monkeypatch.setattr(ingest, "land", lambda rows, purpose: rows.explain("formatted") or land(rows, purpose))
+    ingest.fields_from_folder(spark, str(downloads))
+    carried = re.search(r"partial_min_by\(struct\((.*?)\), struct", capsys.readouterr().out)[1]
+    assert "price_text" in carried and not re.search("change_text|file_name|line_no", carried)
+
+
+def test_rejected_files_are_reported_by_name(spark, tmp_path):
+    exports = {"Tin/a.csv": "Date,Open Int.\n1/1/2024,1", "Tin/b.csv": "Price,Open Int.\n1,2", "Tin/c.csv": ""}
+    rejected = ingest.fields_from_folder(spark, str(write_files(tmp_path, exports))).rejected
+    assert sorted(rejected.collect()) == [("Tin", "b.csv", "no date column"), ("Tin", "c.csv", "no date column")]
+
+
 def test_many_extra_columns_of_one_series_are_spread_over_tasks(spark, tmp_path):
     write_files(tmp_path, {"Tin/a.csv": f"Date{''.join(f',x{n}' for n in range(40))}\n1/1/2024{',1' * 40}"})
     fields = ingest.fields_from_folder(spark, str(tmp_path)).table.selectExpr("is_extra", "spark_partition_id()")
